@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers, reports, sketches, stores
-from tillhouse.plans.queries import warehouse_with_mart
+from tillhouse.plans.temporary import warehouse_with_mart
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.feed import read_feed
 from tillhouse.warehouse.star import StagedStar

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -84,11 +84,9 @@ def segment_customers(feed: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return customers.select(*report, F.lit(1).alias("segment"))
     measures = [F.log1p(F.greatest(name, F.lit(0))) for name in ("spend", "order_count", "recency_days")]
     placed = customers.withColumn("point", _standardized(customers, measures))
-    model = _k_means(placed.groupBy("point").count(), segments)
-    spends = [centre[0] for centre in model.clusterCenters()]
-    by_spend = sorted(range(len(spends)), key=lambda cluster: -spends[cluster])
-    segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int").alias("segment")
-    return model.transform(placed.withColumn("features", array_to_vector(F.col("point")))).select(*report, segment)
+    centres = sorted(_k_means(placed.groupBy("point").count(), segments), reverse=True)
+    distances = F.array(*[sum((F.col("point")[axis] - x) ** 2 for axis, x in enumerate(centre)) for centre in centres])
+    return placed.select(*report, F.array_position(distances, F.array_min(distances)).cast("int").alias("segment"))
 
 
 def _purchases(feed: DataFrame) -> DataFrame:
@@ -131,13 +129,14 @@ def _standardized(rows: DataFrame, measures: Sequence[Column]) -> Column:
     return F.array(*scaled)
 
 
-def _k_means(points: DataFrame, clusters: int) -> KMeansModel:
-    """Fit to distinct points weighted by their ``count``, starting anew if a cluster ends up empty."""
-    points = materialize(points).withColumn("features", array_to_vector(F.col("point")))
-    wanted = min(clusters, points.count())
-    for start in range(MAX_STARTS):
-        k_means = KMeans(k=clusters, weightCol="count", seed=start, initSteps=2 + start)
-        model = k_means.setTol(CENTRE_TOLERANCE).setMaxIter(MAX_STEPS).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+def _k_means(points: DataFrame, clusters: int) -> list[list[float]]:
+    """Centres for distinct points weighted by their ``count``. A fit that leaves a cluster empty starts anew."""
+    points = materialize(points)
+    if points.count() <= clusters:
+        return [row.point for row in points.collect()]
+    k_means = KMeans(k=clusters, weightCol="count", initSteps=clusters, tol=CENTRE_TOLERANCE, maxIter=MAX_STEPS)
+    for seed in range(MAX_STARTS):
+        model = k_means.setSeed(seed).fit(points.withColumn("features", array_to_vector(F.col("point"))))
+        if all(model.summary.clusterSizes):
             break
-    return model
+    return [centre.tolist() for centre in model.clusterCenters()]

@@ -23,6 +23,8 @@ HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 21
 # Each weekday starts with this many average orders, which keeps its factor near 1 on thin data.
 PRIOR_ORDERS = 20
+# No day weighs more than a day at this quantile, so that one sale event doesn't pass for a weekly rhythm.
+BUSY_DAY_QUANTILE = 0.99
 WEEK = 7
 
 
@@ -74,6 +76,8 @@ def _forecast(history: DataFrame, last_known: int, known_days: int, horizon: int
 
 
 def _weekday_factors(history: DataFrame, share_of_days: np.ndarray) -> np.ndarray:
-    counted = dict(history.groupBy(F.pmod("day", WEEK)).sum("orders").collect())
+    days = history.groupBy("day").agg(F.sum("orders").alias("orders"))
+    busy_day = days.agg(F.percentile_approx("orders", BUSY_DAY_QUANTILE)).first()[0]
+    counted = dict(days.groupBy(F.pmod("day", WEEK)).agg(F.sum(F.least("orders", F.lit(busy_day)))).collect())
     orders = np.array([counted.get(weekday, 0) for weekday in range(WEEK)])
     return (orders + PRIOR_ORDERS) / (orders.sum() * share_of_days + PRIOR_ORDERS)

@@ -6,6 +6,7 @@ join shuffles, and the rows of each hot key are split over as many tasks as its
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sets import union_all
 from tillhouse.session import materialize
 
-BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Spark holds its threshold against compressed files. Members are measured uncompressed, so they
+# may be this many times as large, up to a hard limit.
+COMPRESSION_RATIO = 6
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
 # Hot keys are spotted on this share of the rows. It decides where rows go, never which are kept.
@@ -55,11 +58,18 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -
     return rows
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """In bytes; negative if the session has switched broadcasts off."""
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+    return min(COMPRESSION_RATIO * threshold, MAX_BROADCAST_BYTES)
+
+
 def _fit_broadcast(spark: SparkSession, lookups: Sequence[Lookup]) -> set[int]:
     """Positions of the lookups whose members, uncompressed, are within the broadcast limit."""
-    if not lookups or spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = _broadcast_limit(spark)
+    if not lookups or limit < 0:
         return set()
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def row_sizes(index: int, members: DataFrame) -> DataFrame:
         fields = [f"{BYTES_PER_FIELD}L + coalesce(octet_length(string(`{name}`)), 0)" for name in members.columns]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import ascending, greatest_number, number_rows
@@ -12,16 +12,25 @@ from tillhouse.operators.sets import null_safe_join
 from tillhouse.session import materialize
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """One row per key in which each attribute is its own maximum, so they may stem from different rows.
+def variants(rows: DataFrame, columns: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+    """The distinct values of ``columns``, each with the maxima of ``numbers``.
 
     Spark can take the maximum of text only by sorting its input. The rows of a key mostly repeat
-    their text, so a hash aggregation first reduces them to their variants, and only those are sorted.
+    their text, so it pays to reduce them to their variants first, by hashing. The filter drops
+    nothing; without it the optimizer would take this step for redundant and remove it.
     """
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_rows"), *_maxima(numbers))
+    return counted.where("_rows > 0").drop("_rows")
+
+
+def greatest_per_key(rows: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """One row per key in which each attribute is its own maximum, so they may stem from different rows."""
+    if not attributes:
+        return rows.select(*key).distinct()
     types = dict(rows.dtypes)
-    texts = [name for name in attributes if types[name] == "string"]
-    variants = _maxima(rows, [*key, *texts], [name for name in attributes if name not in texts])
-    return _maxima(variants, key, attributes) if texts else variants
+    if texts := [name for name in attributes if types[name] == "string"]:
+        rows = variants(rows, [*key, *texts], [name for name in attributes if name not in texts])
+    return rows.groupBy(*key).agg(*_maxima(attributes))
 
 
 def best_row_per_key(rows: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -50,7 +59,5 @@ def upsert_greatest(stored: DataFrame, rows: DataFrame, surrogate: str, key: Seq
     return merged.where(~is_new).unionByName(inserted).select(*stored.columns, "change")
 
 
-def _maxima(rows: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    if not attributes:
-        return rows.select(*key).distinct()
-    return rows.groupBy(*key).agg(*[F.expr(f"max({name}) AS {name}") for name in attributes])
+def _maxima(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"max({name}) AS {name}") for name in columns]

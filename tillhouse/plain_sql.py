@@ -11,16 +11,22 @@ from pathlib import Path
 
 USES = "-- uses:"
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement_names() -> list[str]:
+    """The results that there is SQL for."""
+    return sorted(_FILES)
+
 
 def statement(name: str) -> str:
     """One self-contained query for the named result."""
-    files = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
     ordered: dict[str, str] = {}
 
     def include(relation: str) -> None:
         if relation in ordered:
             return
-        text = files[relation].read_text(encoding="utf-8")
+        text = _FILES[relation].read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(USES):
                 for used in line.removeprefix(USES).split(","):

@@ -9,44 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import checks, exchange, increments
-from tillhouse.plans.build import WAREHOUSE_TABLES, rebuild, refresh, replace_marts, replace_snowflake
-from tillhouse.plans.load import load_files, load_folders, seed_staging
-from tillhouse.schemas import SOURCE_A, SOURCE_B, SOURCE_FILE, SOURCES, Source
-from tillhouse.session import concurrently, literal_rows
+from tillhouse.plans.build import WAREHOUSE_TABLES, rebuild, refresh
+from tillhouse.plans.load import load_files, load_folders
+from tillhouse.plans.temporary import (
+    landing_and_staging,
+    warehouse_with_all_tables,
+    warehouse_with_mart,
+    warehouse_with_snowflake,
+)
+from tillhouse.schemas import SOURCE_A, SOURCE_B, SOURCE_FILE, Source
+from tillhouse.session import literal_rows
 from tillhouse.sources.csv_files import land_archive, list_files
 from tillhouse.sources.dataset import read_arrivals, read_staging
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.dimensions import build_dimension
 from tillhouse.warehouse.feed import read_feed
-from tillhouse.warehouse.marts import STORE_MART, TIME_MART, Mart
+from tillhouse.warehouse.marts import STORE_MART, TIME_MART
 from tillhouse.warehouse.model import CUSTOMER, PET
 from tillhouse.warehouse.star import StagedStar, StoredStar
 
 DATABASE_COPY_OF_A = "tillhouse_staging_a"
 
 
-def warehouse_with_snowflake(spark: SparkSession, data_dir: str) -> TableStore:
-    """A new warehouse that holds the dimensions and the fact."""
-    warehouse = TableStore.temporary(spark)
-    replace_snowflake(*read_staging(spark, data_dir), warehouse)
-    return warehouse
-
-
-def warehouse_with_all_tables(spark: SparkSession, data_dir: str) -> TableStore:
-    """A new warehouse that holds the snowflake and the six marts."""
-    warehouse = warehouse_with_snowflake(spark, data_dir)
-    replace_marts(warehouse)
-    return warehouse
-
-
-def warehouse_with_mart(spark: SparkSession, data_dir: str, mart: Mart) -> TableStore:
-    """A new warehouse that holds just one mart, built straight from staging."""
-    warehouse = TableStore.temporary(spark)
-    warehouse.replace(mart.table, mart.build(StagedStar.read(spark, data_dir)))
-    return warehouse
-
-
 def load_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load source A's files into an empty staging table, binding fields by position; return the table."""
     return _load_into_empty_table(spark, data_dir, SOURCE_A)
@@ -59,7 +44,7 @@ def load_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the waiting files to copies of both staging tables, and report the counts."""
-    return load_folders(*_landing_and_staging(spark, data_dir))
+    return load_folders(*landing_and_staging(spark, data_dir))
 
 
 def build_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +59,7 @@ def build_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files, rebuild everything, and report the rows and revenue of all 17 tables."""
-    folders, staging = _landing_and_staging(spark, data_dir)
+    folders, staging = landing_and_staging(spark, data_dir)
     warehouse = TableStore.temporary(spark)
     refresh(folders, staging, warehouse)
     return checks.control_totals(staging, warehouse)
@@ -115,7 +100,7 @@ def expected_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def federated_source_read(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Copy source A to a database, then read it from there together with source B's files."""
-    database = database or Database.from_session(spark)
+    database = database or Database.configured(spark) or Database.embedded(spark)
     staging_a, staging_b = read_staging(spark, data_dir)
     exchange.copy_to_database(staging_a, database, DATABASE_COPY_OF_A)
     return exchange.federated_sales(database, DATABASE_COPY_OF_A, exchange.SLICE_COLUMN, staging_b)
@@ -123,7 +108,7 @@ def federated_source_read(spark: SparkSession, data_dir: str, database: Database
 
 def publish_mart_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the store mart, publish it again over that copy, and return what the database holds."""
-    database = database or Database.from_session(spark)
+    database = database or Database.configured(spark) or Database.embedded(spark)
     warehouse = warehouse_with_mart(spark, data_dir, STORE_MART)
     exchange.publish_mart(warehouse, STORE_MART, database)
     return exchange.publish_mart(warehouse, STORE_MART, database)
@@ -157,15 +142,3 @@ def _load_into_empty_table(spark: SparkSession, data_dir: str, source: Source) -
     staging = TableStore.temporary(spark, "staging")
     load_files(list_files(spark, land_archive(spark, data_dir, source)), staging, source)
     return staging[source.table].drop(SOURCE_FILE)
-
-
-def _landing_and_staging(spark: SparkSession, data_dir: str) -> tuple[dict[Source, str], TableStore]:
-    """Landing folders with the waiting files, and staging tables that start as copies of the given ones."""
-    staging = TableStore.temporary(spark, "staging")
-    given = dict(zip(SOURCES, read_staging(spark, data_dir), strict=True))
-
-    def prepare(source: Source) -> tuple[Source, str]:
-        seed_staging(given[source], staging, source)
-        return source, land_archive(spark, data_dir, source)
-
-    return dict(concurrently(spark, prepare, SOURCES)), staging

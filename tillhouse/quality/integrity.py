@@ -13,12 +13,12 @@ from tillhouse.operators.sets import union_all
 from tillhouse.session import literal_rows
 from tillhouse.warehouse.fact import with_loss_reason
 from tillhouse.warehouse.feed import conform
-from tillhouse.warehouse.model import FACT, FACT_DIMENSIONS
+from tillhouse.warehouse.model import FACT, FACT_DIMENSIONS, TWO_LEVEL
 
 # Each link is a child table and the dimension that it points at.
 LINKS = (
     *((FACT, dimension) for dimension in FACT_DIMENSIONS),
-    *((dimension.table, dimension.parent) for dimension in FACT_DIMENSIONS if dimension.parent),
+    *((dimension.table, dimension.parent) for dimension in TWO_LEVEL),
 )
 
 

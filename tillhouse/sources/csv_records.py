@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import covers, number_sql, split_fields, unquote
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import SALE_COLUMNS, TEXT_COLUMNS, Source
 from tillhouse.session import materialize
@@ -41,8 +42,7 @@ def parse_records(records: DataFrame, source: Source) -> DataFrame:
     source that binds by name the rows also need their file's ``layout``.
     """
     split = records.withColumn("_fields", split_fields("record_text"))
-    # Passing through a generator keeps a later filter from repeating the split for each column.
-    bound = split.select(*records.columns, F.explode(F.array(_values(source))).alias("_values"))
+    bound = split.select(*records.columns, evaluated_once(_values(source)).alias("_values"))
 
     columns, misfits = [], []
     for index, field in enumerate(source.schema):

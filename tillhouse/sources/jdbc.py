@@ -28,14 +28,14 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database that the ``spark.tillhouse.jdbc.*`` settings name, else an embedded one."""
+    def configured(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's ``spark.tillhouse.jdbc.*`` settings name, if any."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(options.pop("url"), options) if "url" in options else cls.embedded(spark)
+        return cls(options.pop("url"), options) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:

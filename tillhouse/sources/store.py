@@ -79,6 +79,10 @@ class TableStore:
             raise MissingTableError(f"{self.root} has no table {', '.join(missing)}")
         return {name: self.read(versions[name]) for name in names}
 
+    def folders(self, name: str) -> list[str]:
+        """Where the table's Parquet files lie now, for tools that read them directly."""
+        return [self.path(folder) for folder in self.versions()[name].folders]
+
     def notes(self, name: str) -> dict[str, Any]:
         """What the table's last writer noted; nothing for a missing table."""
         version = self.versions().get(name)

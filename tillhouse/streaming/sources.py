@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import new_folder
 
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the files in a folder, oldest file first, and of those that land later."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts, date_key, date_problem, sale_day
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.operators.numbering import ascending, number_rows
-from tillhouse.operators.survivorship import greatest_per_key
+from tillhouse.operators.survivorship import greatest_per_key, variants
 from tillhouse.session import materialize
 from tillhouse.warehouse.model import DATE, Dimension
 
@@ -61,8 +61,8 @@ def unlinked_members(feed: DataFrame, dimension: Dimension) -> DataFrame:
     the other members need to be checked against everyone's rows.
     """
     key, link = list(dimension.natural_key), list(dimension.parent.natural_key)
-    variants = feed.select(*key, *link).distinct()
-    merged = variants.groupBy(*key).agg(
+    seen = variants(feed, key + link)
+    merged = seen.groupBy(*key).agg(
         F.max(F.struct(*link)).alias("greatest_row"), *[F.max(name).alias(name) for name in link]
     )
     mixed = merged.where(F.col("greatest_row") != F.struct(*link))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.operators.numbering import number_rows
 from tillhouse.session import concurrently
 from tillhouse.warehouse.dimensions import key_lookup, unlinked_members
-from tillhouse.warehouse.feed import row_defect
-from tillhouse.warehouse.model import ENTITIES, FACT_COLUMNS, FACT_DIMENSIONS, MEASURES, Dimension
+from tillhouse.warehouse.feed import NULLABLE_TEXT, all_known, dated, row_defect
+from tillhouse.warehouse.model import DATE, FACT_COLUMNS, FACT_DIMENSIONS, MEASURES, TWO_LEVEL, Dimension
 
 
 def resolve_keys(
@@ -28,7 +29,9 @@ def resolve_keys(
     A row that a dimension doesn't know is dropped, or gets a null key if ``how`` is 'left'.
     """
     natural_keys = [column for dimension in dimensions for column in dimension.natural_key]
-    rows = feed.withColumn("full_date", sale_day()).selectExpr(*dict.fromkeys([*carry, *natural_keys, *MEASURES]))
+    if DATE in dimensions:
+        feed = feed.withColumn("full_date", evaluated_once(sale_day()))
+    rows = feed.selectExpr(*dict.fromkeys([*carry, *natural_keys, *MEASURES]))
     resolved = lookup_all(rows, [key_lookup(tables[dimension.table], dimension) for dimension in dimensions], how)
     keys = [dimension.key for dimension in dimensions]
     return resolved.selectExpr(*carry, *keys, *[f"{column} AS {name}" for column, name in MEASURES.items()])
@@ -39,18 +42,26 @@ def build_fact(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return number_rows(resolve_keys(feed, tables), "sale_key").select(*FACT_COLUMNS)
 
 
+def fact_rows(feed: DataFrame) -> DataFrame:
+    """The feed rows that the fact table holds, with their ``sale_day``.
+
+    No dimension has to be built to tell: it takes only the members that would find no parent.
+    """
+    return dated(lookup_all(feed.where(all_known(NULLABLE_TEXT)), _unlinked(feed), "left_anti"))
+
+
 def with_loss_reason(feed: DataFrame) -> DataFrame:
     """Add the first ``reason`` for which the fact table leaves a row out; null for a sale.
 
-    The reasons are 'date', 'customer_key', 'seller_key', 'pet' and 'category'. No dimension has to
-    be built for this: it takes only the members that would find no parent.
+    The reasons are 'date', 'customer_key', 'seller_key', 'pet' and 'category'.
     """
+    flags = {f"_no_{dimension.parent.name}": dimension.parent.name for dimension in TWO_LEVEL}
+    flagged = [
+        Lookup(members.withColumn(flag, F.lit(reason)), on)
+        for (members, on), (flag, reason) in zip(_unlinked(feed), flags.items(), strict=True)
+    ]
+    return lookup_all(feed, flagged, "left").withColumn("reason", F.coalesce(row_defect(), *flags)).drop(*flags)
 
-    def flagged(dimension: Dimension) -> Lookup:
-        members = unlinked_members(feed, dimension).withColumn(f"_lost_{dimension.name}", F.lit(dimension.parent.name))
-        return Lookup(members, dimension.natural_key)
 
-    two_level = [dimension for dimension in ENTITIES if dimension.parent]
-    flags = [f"_lost_{dimension.name}" for dimension in two_level]
-    marked = lookup_all(feed, concurrently(feed.sparkSession, flagged, two_level), "left")
-    return marked.withColumn("reason", F.coalesce(row_defect(), *flags)).drop(*flags)
+def _unlinked(feed: DataFrame) -> list[Lookup]:
+    return concurrently(feed.sparkSession, lambda root: Lookup(unlinked_members(feed, root), root.natural_key), TWO_LEVEL)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import FRACTION_COLUMNS, SALE_COLUMNS, SOURCE_FILE, SOURCES, TEXT_COLUMNS, check_schema
 from tillhouse.sources.dataset import read_staging
@@ -60,7 +61,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated(feed: DataFrame) -> DataFrame:
     """The rows with a valid sale date, which is added as ``sale_day``."""
-    return feed.withColumn("sale_day", sale_day()).where(F.col("sale_day").isNotNull())
+    return feed.withColumn("sale_day", evaluated_once(sale_day())).where(F.col("sale_day").isNotNull())
 
 
 def all_known(columns: Sequence[str]) -> Column:

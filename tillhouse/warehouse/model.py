@@ -119,6 +119,7 @@ SUPPLIER = Dimension(
 )
 
 ENTITIES = (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
+TWO_LEVEL = tuple(dimension for dimension in ENTITIES if dimension.parent)
 FACT_DIMENSIONS = (*ENTITIES, DATE)
 DIMENSIONS = (DATE, PET, CATEGORY, *ENTITIES)
 

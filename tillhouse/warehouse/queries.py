@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.build import replace_dimensions, replace_marts
-from tillhouse.plans.queries import warehouse_with_mart, warehouse_with_snowflake
+from tillhouse.plans.temporary import warehouse_with_mart, warehouse_with_snowflake
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.dataset import read_arrivals

@@ -14,14 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_parts, sale_day
+from tillhouse.functions.dates import calendar_parts
 from tillhouse.operators.lookup import Lookup, lookup, lookup_all
 from tillhouse.operators.sets import null_safe_join
 from tillhouse.operators.survivorship import greatest_per_key
 from tillhouse.session import materialize
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.dimensions import unlinked_members
-from tillhouse.warehouse.fact import with_loss_reason
+from tillhouse.warehouse.fact import fact_rows
 from tillhouse.warehouse.feed import read_feed
 from tillhouse.warehouse.model import DATE, ENTITIES, FACT, FACT_DIMENSIONS, MEASURES, SNOWFLAKE_TABLES, Dimension
 
@@ -114,7 +114,7 @@ class StagedStar(Star):
     def sales(self) -> DataFrame:
         keys = [F.struct(*dimension.natural_key).alias(dimension.key) for dimension in ENTITIES]
         measures = [F.col(column).alias(name) for column, name in MEASURES.items()]
-        return with_loss_reason(self._feed).where("reason IS NULL").select(*keys, sale_day().alias(DATE.key), *measures)
+        return fact_rows(self._feed).select(*keys, F.col("sale_day").alias(DATE.key), *measures)
 
     def members(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         merged = self._merged(dimension, columns)
