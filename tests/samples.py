@@ -140,7 +140,7 @@ def _awkward_sale(dice: random.Random, newcomer: bool = False) -> dict:
 
     # The last two sort one way by code point and the other way in UTF-16.
     texts = (None, "", " ", "a", "B", "Zoé", "Zoe\N{COMBINING ACUTE ACCENT}", 'say "hi",\nback\\slash', "ｚ", "🐕")
-    valid_dates = ("1/3/2021", "01/03/2021", "1/30/2021", "1/31/2021", "12/31/2021", "1/1/2022", "4/9/2022", "2/29/2024")
+    valid_dates = "1/3/2021 01/03/2021 1/30/2021 1/31/2021 12/31/2021 1/1/2022 4/9/2022 2/29/2024".split()
     invalid_dates = (None, "", "2/29/2023", "13/1/2022", "1/1/0000", "3/7/22", " 1/3/2021", "1/3/2021\n", "١/٣/٢٠٢١")
     row = {name: pick(*texts) if name in TEXT_COLUMNS else pick(None, 0, 1, 2, -1, 999) for name in SALE_COLUMNS}
     return row | {

@@ -20,6 +20,7 @@ from tillhouse.quality.matching import match_customers
 from tillhouse.quality.queries import fuzzy_customer_matching
 from tillhouse.session import literal_rows
 from tillhouse.warehouse.feed import read_feed
+from tillhouse.warehouse.model import CUSTOMER
 
 
 def exact(data_dir, name):
@@ -167,7 +168,9 @@ def test_fuzzy_matching_forgives_slips_but_not_strangers(spark):
         return sale(customer=(first, last, email), **details)
 
     # Everyone else shares a placeholder email, which must not make them one person.
-    crowd = [person(f"{n**7:x}", f"{n**9:o}", "none@example.com", n % 70, f"{n**3}", f"{n**5:x}") for n in range(99, 400)]
+    crowd = [
+        person(f"{n**7:x}", f"{n**9:o}", "none@example.com", n % 70, f"{n**3}", f"{n**5:x}") for n in range(99, 400)
+    ]
     one_person = [
         person("Zoé", "Miller", "zm@example.com"),
         person(" ZOE\N{COMBINING ACUTE ACCENT} Ann", "Milelr", "ZM@example.com", age=41),
@@ -177,7 +180,7 @@ def test_fuzzy_matching_forgives_slips_but_not_strangers(spark):
     relative = person("Joe", "Miller", "joe@example.net", age=12, pet_name="Bubbles")
     links = match_customers(samples.feed(spark, [*crowd, *one_person, relative]))
     matched = {key for link in links.where("is_match").collect() for key in (link[:3], link[3:6])}
-    assert matched == {(row["customer_first_name"], row["customer_last_name"], row["customer_email"]) for row in one_person}
+    assert matched == {tuple(map(row.get, CUSTOMER.natural_key)) for row in one_person}
     assert links.count() < len(crowd)
 
 

@@ -121,8 +121,10 @@ def test_an_upsert_can_be_stopped_and_repeated(spark, store):
         increments.upsert_dimension(arrivals, store, CUSTOMER)
     assert store[CUSTOMER.table].collect() == before
     for changes in (["updated", "inserted"], ["unchanged", "unchanged"]):
-        assert [row.change for row in sorted(increments.upsert_dimension(arrivals, store, CUSTOMER).collect())] == changes
-        assert [row[:4] for row in sorted(store[CUSTOMER.table].collect())] == [(1, "Ann", "Lee", 50), (2, "Abe", "New", 1)]
+        merged = increments.upsert_dimension(arrivals, store, CUSTOMER)
+        assert [row.change for row in sorted(merged.collect())] == changes
+        stored = [row[:4] for row in sorted(store[CUSTOMER.table].collect())]
+        assert stored == [(1, "Ann", "Lee", 50), (2, "Abe", "New", 1)]
 
 
 def test_an_export_is_divided_by_month_and_replaces_the_last(spark, store):

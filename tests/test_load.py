@@ -36,7 +36,7 @@ def load(store, landing, source=SOURCE_A, **options):
 
 @pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
 def test_values_survive_the_round_trip(store, landing, source):
-    rows = [sale(id=number, store_name=text, supplier_country=text, customer_age=None) for number, text in enumerate(TEXTS)]
+    rows = [sale(id=n, store_name=text, supplier_country=text, customer_age=None) for n, text in enumerate(TEXTS)]
     write_file(landing / "plain.csv", HEADER, *map(csv_record, rows))
     write_file(landing / "windows.csv", csv_files.BYTE_ORDER_MARK + HEADER, *map(csv_record, rows), line_end="\r\n")
     (landing / "unended.csv").write_bytes("\n".join([HEADER, *map(csv_record, rows)]).encode())
@@ -55,7 +55,8 @@ def test_numbers(spark):
         *[("product_price", text, None) for text in ("99999999.995", "NaN", "1f", "0x10", "١", '""', ".", "1e999")],
         *[("customer_age", text, None) for text in ("41.0", "4 1", "1e2", "2147483648", " ", "٤١")],
     ]
-    records = literal_rows(spark, [(csv_record(sale(), **{name: text}),) for name, text, _ in cases], "record_text string")
+    texts = [(csv_record(sale(), **{name: text}),) for name, text, _ in cases]
+    records = literal_rows(spark, texts, "record_text string")
     for row, (name, text, value) in zip(parse_records(records, SOURCE_A).collect(), cases, strict=True):
         assert (row[name], row.bad_column) == (value, name if value is None else None), text
 

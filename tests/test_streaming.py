@@ -49,7 +49,12 @@ def inbox(spark, tmp_path):
     ("start", "table", "columns", "expected"),
     [
         (ingest.start_message_staging, ingest.STAGED_MESSAGES, "message_id", [(1,), (2,), (3,), (4,)]),
-        (monitors.start_monthly_revenue, monitors.LIVE_TIME_MART, "order_count cumulative_revenue_ytd", [(3, 11), (1, 15)]),
+        (
+            monitors.start_monthly_revenue,
+            monitors.LIVE_TIME_MART,
+            "order_count cumulative_revenue_ytd",
+            [(3, 11), (1, 15)],
+        ),
         (monitors.start_hourly_sales, monitors.HOURLY_SALES, "order_count revenue", [(3, 13), (1, 2)]),
         (monitors.start_top_customers, monitors.TOP_CUSTOMERS, "purchase_rank total_purchases", [(1, 8), (2, 7)]),
     ],
@@ -100,14 +105,22 @@ def test_product_keys_never_change(spark, store, tmp_path):
     assert sorted(products.collect()) == [(1, "Rope", 3), (2, "Ball", 10)]
 
 
-def test_a_stop_between_the_resolved_and_the_parked_doubles_nothing(spark, inbox, store):
+def test_parking_survives_a_stop_and_can_be_undone(spark, inbox, store):
     dimensions = replace_dimensions(samples.feed(spark, [sale()]), store, ENTITIES)
     inbox.deliver(message(1, sale_date="7/1/2024"), message(2, customer=BEA), message(3, sale_date=""))
     with stopped_after_writing(ingest.RESOLVED_SALES):
         ingest.start_fact_lookup(inbox.stream, dimensions, store, PACE).awaitTermination()
     ingest.start_fact_lookup(inbox.stream, dimensions, store, PACE).awaitTermination()
     outcomes = ingest.lookup_outcomes(store).select("message_id", "customer_key", "date_key", "status")
-    assert sorted(outcomes.collect()) == [(1, 1, 20240701, "resolved"), (2, None, 20210103, "parked"), (3, 1, None, "parked")]
+    assert sorted(outcomes.collect()) == [
+        (1, 1, 20240701, "resolved"),
+        (2, None, 20210103, "parked"),
+        (3, 1, None, "parked"),
+    ]
+
+    ingest.retry_parked(replace_dimensions(samples.feed(spark, [sale(), sale(customer=BEA)]), store, ENTITIES), store)
+    outcomes = ingest.lookup_outcomes(store).select("message_id", "customer_key", "status")
+    assert sorted(outcomes.collect()) == [(1, 1, "resolved"), (2, 2, "resolved"), (3, 1, "parked")]
 
 
 def test_files_are_loaded_as_they_land(store, tmp_path):

@@ -58,7 +58,11 @@ def warehouse(spark):
             "customer_key email pet_key",
             [(1, "", 2), (2, "ann@example.com", 2), (3, "di@example.com", 2), (4, None, 2)],
         ),
-        ("dim_product", "product_key name rating release_date", [(1, "Ball", 4, "9/1/2020"), (2, "Rope", None, "9/1/2020")]),
+        (
+            "dim_product",
+            "product_key name rating release_date",
+            [(1, "Ball", 4, "9/1/2020"), (2, "Rope", None, "9/1/2020")],
+        ),
         ("fact_sales", "customer_key total_price", [(1, 20), (2, 10), (2, 10), (2, None), (3, 5)]),
         ("fact_sales", "sale_key", [(1,), (2,), (3,), (4,), (5,)]),
         ("report_sales_by_product", "revenue_rank total_revenue total_quantity_sold", [(1, 40, 4), (2, 5, 1)]),

@@ -1,11 +1,11 @@
-"""What customers are worth, whether they come back, and what they buy."""
+"""What customers are worth, whether they come back, and what they buy and return."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum, revenue
+from tillhouse.functions.money import exact, exact_sum, revenue
 from tillhouse.operators.numbering import ascending, descending, rank_and_accumulate
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.session import materialize
@@ -84,3 +84,16 @@ def products_bought_together(star: Star) -> DataFrame:
         "baskets_1 AS visits_1",
         "baskets_2 AS visits_2",
     )
+
+
+def return_rates(star: Star) -> DataFrame:
+    """Per product, the units sold and returned, the money refunded, and returns per unit sold."""
+    totals = star.sales.groupBy(PRODUCT.key).agg(
+        F.sum(F.greatest("quantity", F.lit(0))).alias("units_sold"),
+        (-F.sum(F.least("quantity", F.lit(0)))).alias("units_returned"),
+        (-F.sum(F.least(exact("total_price"), F.lit(0)))).cast("double").alias("refunds"),
+    )
+    described = (*PRODUCT.natural_key, "product_category")
+    return star.describe(totals, *described).selectExpr(
+        *described, "units_sold", "units_returned", "refunds", "try_divide(units_returned, units_sold) AS return_rate"
+    )

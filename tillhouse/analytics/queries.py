@@ -18,135 +18,140 @@ from tillhouse.warehouse.star import StagedStar
 
 
 def customer_pet_links(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
-    """Every customer with their pet, or any ten of them as a preview."""
+    """Who owns what kind of pet, by way of the second-level key; ``preview`` shows just ten rows."""
     links = reports.customer_pet_links(StagedStar.read(spark, data_dir))
     return reports.preview(links) if preview else links
 
 
 def product_category_links(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
-    """Every product with its category, or any ten of them as a preview."""
+    """Where each product is filed, by way of the second-level key; ``preview`` shows just ten rows."""
     links = reports.product_category_links(StagedStar.read(spark, data_dir))
     return reports.preview(links) if preview else links
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue."""
+    """The head of the product mart: ten bestsellers by takings."""
     return _from_mart(spark, data_dir, reports.top_products)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers who spent the most."""
+    """The head of the customer mart: the ten biggest spenders."""
     return _from_mart(spark, data_dir, reports.top_customers)
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stores with the most revenue."""
+    """The head of the store mart: five shops by takings."""
     return _from_mart(spark, data_dir, reports.top_stores)
 
 
 def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five supplier and category combinations with the most revenue."""
+    """The head of the supplier mart: five rows, each one supplier's goods in one category."""
     return _from_mart(spark, data_dir, reports.top_suppliers)
 
 
 def best_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated products sold."""
+    """Ten products that buyers like most, with what they bring in."""
     return _from_mart(spark, data_dir, reports.best_rated_products)
 
 
 def worst_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst-rated products sold."""
+    """Ten products that buyers like least, with how many still sell."""
     return _from_mart(spark, data_dir, reports.worst_rated_products)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and units per product category."""
+    """Which kinds of goods carry the business, largest first."""
     return _from_mart(spark, data_dir, reports.revenue_by_category)
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 customer countries with the most revenue."""
+    """The 15 largest markets by where the buyers live."""
     return _from_mart(spark, data_dir, reports.customers_by_country)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time mart in calendar order."""
+    """The months from first to last, ready to be plotted."""
     return _from_mart(spark, data_dir, reports.monthly_trend)
 
 
 def annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders per year."""
+    """The months added up to years, to set one year against the next."""
     return _from_mart(spark, data_dir, reports.annual_revenue)
 
 
 def stores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and number of selling stores per country."""
+    """The markets by where the shops are, largest first."""
     return _from_mart(spark, data_dir, reports.stores_by_country)
 
 
 def suppliers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and number of supplier and category combinations per supplier country."""
+    """Which countries the goods sold come from, largest first."""
     return _from_mart(spark, data_dir, reports.suppliers_by_country)
 
 
 def sales_by_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, revenue and mean units in four rating bands."""
+    """Whether better-rated products sell more, seen in four coarse bands."""
     return _from_mart(spark, data_dir, reports.sales_by_rating_band)
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-on-month and year-on-year revenue growth per store country."""
+    """How fast each market grows against last month and last year; a month without sales counts as 0."""
     return stores.monthly_growth(StagedStar.read(spark, data_dir))
 
 
 def store_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily revenue next to its revenue and orders of the last 28 days."""
+    """Each shop's days beside its last four weeks, which evens out the weekly rhythm."""
     return stores.trailing_revenue(StagedStar.read(spark, data_dir))
 
 
 def store_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and customers per store, city and country, and in total."""
+    """A drill-down from the whole business to single shops. Customers are counted anew at each level."""
     return stores.revenue_subtotals(StagedStar.read(spark, data_dir))
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue in each store country and year."""
+    """Each market's ten bestsellers of each year, which the overall ranking hides."""
     return stores.top_products_per_country(StagedStar.read(spark, data_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative share of revenue down the whole ranking of customers."""
+    """How far the business depends on a few buyers: the Pareto curve over all paying customers."""
     return customers.revenue_concentration(StagedStar.read(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new customers buy again in later months."""
+    """Whether customers stay: those won in each month, counted again in every later month."""
     return customers.cohort_retention(StagedStar.read(spark, data_dir))
 
 
 def pet_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which animals' products the owners of each kind of pet buy."""
+    """Whether owners shop for their own kind of pet, measured as lift over chance."""
     return customers.pet_category_affinity(StagedStar.read(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that customers buy in the same visit, at least twice."""
+    """Candidates for bundles: products that went into the same basket more than once."""
     return customers.products_bought_together(StagedStar.read(spark, data_dir))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and refunds per product, which the marts net against the sales and so hide."""
+    return customers.return_rates(StagedStar.read(spark, data_dir))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per store country and period, from stored monthly sketches."""
+    """Reach per market and month, year or all time. Counts of buyers don't add up, but stored sketches do."""
     monthly = sketches.buyer_sketches(read_feed(spark, data_dir))
     return sketches.distinct_buyers(TableStore.temporary(spark).replace("buyer_sketches", monthly))
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of the sale total per store country and year."""
+    """The typical and the large sale per market and year, since a few big totals distort the mean."""
     return sketches.check_quantiles(read_feed(spark, data_dir))
 
 
 def frequent_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that hold at least 1% of the rows."""
+    """The members with at least 1% of the rows: placeholder accounts, bestsellers and likely skew."""
     return sketches.frequent_keys(read_feed(spark, data_dir))
 
 

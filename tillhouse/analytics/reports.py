@@ -21,9 +21,9 @@ LOWEST_RATING_BAND = "Очень низкий (<2)"
 
 def customer_pet_links(star: Star) -> DataFrame:
     """Every customer with their pet's type and breed."""
-    columns = ("customer_first_name", "customer_last_name", "customer_country", "customer_pet_type", "customer_pet_breed")
-    links = star.members(CUSTOMER, columns).select(*columns)
-    return links.toDF("first_name", "last_name", "country", "pet_type", "pet_breed")
+    names = ("first_name", "last_name", "country", "pet_type", "pet_breed")
+    columns = [f"customer_{name}" for name in names]
+    return star.members(CUSTOMER, columns).select(*columns).toDF(*names)
 
 
 def product_category_links(star: Star) -> DataFrame:

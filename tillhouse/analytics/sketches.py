@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
+from tillhouse.session import shuffle_partitions
 from tillhouse.warehouse.feed import all_known, dated
 from tillhouse.warehouse.model import CUSTOMER, ENTITIES, Dimension
 
 # 2^14 HyperLogLog buckets take at most 16 KiB and have a standard error of 0.8%.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most this fraction's inverse.
+# A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+KEY_PARTS = ("key_1", "key_2", "key_3")
 
 
 def buyer_sketches(feed: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def buyer_sketches(feed: DataFrame) -> DataFrame:
 
     Sketches of later sales can simply be appended to a table of these.
     """
-    purchases = dated(feed.where(all_known(CUSTOMER.natural_key)))
+    purchases = _in_few_tasks(dated(feed.where(all_known(CUSTOMER.natural_key))))
     hashed = purchases.select(
         "store_country", month_label(F.col("sale_day")).alias("month"), F.xxhash64(*CUSTOMER.natural_key).alias("buyer")
     )
@@ -45,7 +47,7 @@ def check_quantiles(feed: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of the sale total per store country and year."""
     estimates = F.percentile_approx("sale_total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        dated(feed.where("sale_total_price IS NOT NULL"))
+        _in_few_tasks(dated(feed.where("sale_total_price IS NOT NULL")))
         .groupBy("store_country", F.year("sale_day").alias("year"))
         .agg(F.count("*").alias("row_count"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
     )
@@ -58,14 +60,20 @@ def frequent_keys(feed: DataFrame, share: float = 0.01) -> DataFrame:
     miss a frequent key. A second scan counts just those keys, to weed out the ones that aren't.
     """
     hashes = feed.select(*[F.xxhash64(*dimension.natural_key).alias(dimension.name) for dimension in ENTITIES])
-    summaries = hashes.freqItems(hashes.columns, share / 2).first()
+    summaries = _in_few_tasks(hashes).freqItems(hashes.columns, share / 2).first()
 
     def candidate(dimension: Dimension, summary: list[int]) -> Column:
-        parts = [*map(F.col, dimension.natural_key), F.lit(None).cast("string")][:3]
-        key = F.struct(F.lit(dimension.name).alias("dimension"), *[part.alias(f"key_{n}") for n, part in enumerate(parts, 1)])
+        parts = [F.expr(part).alias(name) for part, name in zip((*dimension.natural_key, "string(NULL)"), KEY_PARTS)]
+        key = F.struct(F.lit(dimension.name).alias("dimension"), *parts)
         listed = ", ".join(f"{value}L" for value in summary) or "NULL"
         return F.when(F.expr(f"xxhash64({', '.join(dimension.natural_key)}) IN ({listed})"), key)
 
     keys = feed.select(F.explode(F.array(*map(candidate, ENTITIES, summaries))).alias("key")).where("key IS NOT NULL")
-    counts = keys.select("key.*").groupBy("dimension", "key_1", "key_2", "key_3").agg(F.count("*").alias("approx_rows"))
+    counts = keys.select("key.*").groupBy("dimension", *KEY_PARTS).agg(F.count("*").alias("approx_rows"))
     return counts.where(F.col("approx_rows") / max(feed.count(), 1) >= share)
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's summaries are merged in one place, so their number should follow the cluster, not the input."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))

@@ -14,19 +14,19 @@ from tillhouse.analytics import queries as analytics_queries
 from tillhouse.models import queries as model_queries
 from tillhouse.plans import build, checks, exchange, increments
 from tillhouse.plans import queries as plan_queries
-from tillhouse.plans.load import load_folders
+from tillhouse.plans.load import load_folders, seed_staging
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.integrity import link_integrity
 from tillhouse.schemas import SALE_MESSAGE, SOURCE_A, SOURCE_B
 from tillhouse.session import build_session
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import ingest, monitors
 from tillhouse.streaming import queries as stream_queries
 from tillhouse.streaming.sink import Pace
 from tillhouse.streaming.sources import watch_parquet
 from tillhouse.warehouse import queries as warehouse_queries
-from tillhouse.warehouse.marts import MARTS
+from tillhouse.warehouse.marts import MART_TABLES
 from tillhouse.warehouse.model import SNOWFLAKE_TABLES
 from tillhouse.warehouse.star import StoredStar
 
@@ -45,6 +45,13 @@ def load(spark: SparkSession, landing_a: str, landing_b: str, staging: str) -> D
     return load_folders({SOURCE_A: landing_a, SOURCE_B: landing_b}, TableStore(spark, staging))
 
 
+def pull(spark: SparkSession, source: str, table: str, split_column: str, staging: str) -> DataFrame:
+    """Append a table of the configured database to the staging table of source a or b."""
+    chosen, store = {SOURCE_A.name: SOURCE_A, SOURCE_B.name: SOURCE_B}[source], TableStore(spark, staging)
+    seed_staging(exchange.read_source(spark, _database(spark), table, split_column, chosen), store, chosen)
+    return checks.count_rows(spark, store.snapshot([chosen.table]))
+
+
 def snowflake(spark: SparkSession, staging: str, warehouse: str) -> DataFrame:
     """Replace the dimensions and the fact from the staging tables."""
     store = TableStore(spark, warehouse)
@@ -83,6 +90,12 @@ def links(spark: SparkSession, warehouse: str) -> DataFrame:
     return link_integrity(TableStore(spark, warehouse).snapshot(SNOWFLAKE_TABLES))
 
 
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run one Spark SQL statement over the tables of a warehouse."""
+    TableStore(spark, warehouse).register_views()
+    return spark.sql(statement)
+
+
 def export(spark: SparkSession, warehouse: str, exports: str) -> None:
     """Write the flat sales table by month, and print its folder."""
     store = TableStore(spark, exports)
@@ -90,13 +103,11 @@ def export(spark: SparkSession, warehouse: str, exports: str) -> None:
     print(*store.folders(exchange.WIDE_SALES))
 
 
-def publish(spark: SparkSession, warehouse: str) -> None:
-    """Copy the six marts to the database that the spark.tillhouse.jdbc.* settings name."""
-    database = Database.configured(spark)
-    if database is None:
-        raise SystemExit("Set spark.tillhouse.jdbc.url to the database to publish to")
-    for mart in MARTS:
-        exchange.publish_mart(TableStore(spark, warehouse), mart, database)
+def publish(spark: SparkSession, warehouse: str, tables: str | None = None) -> None:
+    """Copy the six marts, or the comma-separated --tables, to the configured database."""
+    database = _database(spark)
+    for name, rows in TableStore(spark, warehouse).snapshot(tables.split(",") if tables else MART_TABLES).items():
+        database.replace(name, rows)
 
 
 def watch_files(spark: SparkSession, landing_a: str, landing_b: str, staging: str, every: str | None = None) -> None:
@@ -123,7 +134,22 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     return spark.read.parquet(output)
 
 
-COMMANDS = (load, snowflake, marts, refresh, append, check, links, export, publish, watch_files, watch_messages, query)
+COMMANDS = (
+    load,
+    pull,
+    snowflake,
+    marts,
+    refresh,
+    append,
+    check,
+    links,
+    sql,
+    export,
+    publish,
+    watch_files,
+    watch_messages,
+    query,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -154,6 +180,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report.show(SHOWN_ROWS, truncate=40)
 
 
+def _database(spark: SparkSession) -> Database:
+    if database := Database.configured(spark):
+        return database
+    raise SystemExit(f"This command needs a database: set {SETTINGS_PREFIX}url")
+
+
 def _staged(spark: SparkSession, staging: str) -> list[DataFrame]:
     return list(TableStore(spark, staging).snapshot(checks.STAGING_TABLES).values())
 

@@ -44,4 +44,5 @@ def number_sql(value: str, kind: str) -> str:
     number = f"try_cast({value} AS {kind})"
     if kind in ("int", "bigint"):
         return number
-    return f"CASE WHEN {value} RLIKE r'{FRACTION}' AND abs(try_cast({value} AS double)) < double('inf') THEN {number} END"
+    is_finite = f"abs(try_cast({value} AS double)) < double('inf')"
+    return f"CASE WHEN {value} RLIKE r'{FRACTION}' AND {is_finite} THEN {number} END"

@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import ascending, number_rows
 from tillhouse.operators.survivorship import greatest_per_key
 from tillhouse.session import materialize
@@ -63,6 +64,7 @@ def _classify(examples: DataFrame, unknown: DataFrame) -> DataFrame:
     categories = examples.select("known_category").distinct()
     labels = number_rows(categories, "label", ascending("known_category"), after=-1)
     vocabulary = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(examples.join(labels, "known_category")))
-    predictions = model.transform(vocabulary.transform(unknown)).withColumn("label", F.col("prediction").cast("bigint"))
-    return predictions.join(labels.withColumnRenamed("known_category", "predicted_category"), "label")
+    model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(lookup(examples, labels, ["known_category"])))
+    scored = model.transform(vocabulary.transform(unknown))
+    predictions = scored.selectExpr(*unknown.columns, "bigint(prediction) AS label")
+    return lookup(predictions, labels.withColumnRenamed("known_category", "predicted_category"), ["label"])

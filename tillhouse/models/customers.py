@@ -36,12 +36,10 @@ def repeat_purchase_scores(feed: DataFrame, arrivals: DataFrame, horizon: int =
     before them. The arrivals only supply ``bought_again``, against which the score is checked and logged.
     """
     last_day = _last_day(feed)
-    cutoff = last_day - horizon
-    customers = materialize(
-        _purchases(feed).groupBy(*CUSTOMER.natural_key).agg(_habits(last_day).alias("now"), _habits(cutoff).alias("then"))
-    )
-    examples = customers.where("then.orders > 0").select(
-        _habit_vector("then").alias("features"), (F.col("now.recency") < horizon).cast("double").alias("label")
+    habits = (_habits(last_day).alias("now"), _habits(last_day - horizon).alias("earlier"))
+    customers = materialize(_purchases(feed).groupBy(*CUSTOMER.natural_key).agg(*habits))
+    examples = customers.where("earlier.orders > 0").select(
+        _habit_vector("earlier").alias("features"), (F.col("now.recency") < horizon).cast("double").alias("label")
     )
     scored = _with_probability(examples, customers.withColumn("features", _habit_vector("now")))
     returned = arrivals.select(*CUSTOMER.natural_key).distinct().withColumn("returned", F.lit(True))

@@ -34,8 +34,11 @@ def backtest(feed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     One row per day and category with earlier sales: ``actual_revenue``, ``forecast_revenue`` and
     ``baseline_revenue``, the category's daily mean over as many days before.
     """
-    by_day = dated(feed).groupBy("product_category", F.unix_date("sale_day").alias("day"))
-    daily = materialize(by_day.agg(F.zeroifnull(revenue("sale_total_price")).alias("revenue"), F.count("*").alias("orders")))
+    daily = materialize(
+        dated(feed)
+        .groupBy("product_category", F.unix_date("sale_day").alias("day"))
+        .agg(F.zeroifnull(revenue("sale_total_price")).alias("revenue"), F.count("*").alias("orders"))
+    )
     first_day, last_day = (day or 0 for day in daily.agg(F.min("day"), F.max("day")).first())
     last_known = last_day - horizon
 
@@ -54,8 +57,8 @@ def backtest(feed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 def squared_errors(outcome: DataFrame) -> tuple[float | None, float | None]:
     """The summed squared errors of a backtest's model and of its baseline."""
-    errors = [F.sum((F.col(guess) - F.col("actual_revenue")) ** 2) for guess in ("forecast_revenue", "baseline_revenue")]
-    return tuple(outcome.agg(*errors).first())
+    errors = [F.col(guess) - F.col("actual_revenue") for guess in ("forecast_revenue", "baseline_revenue")]
+    return tuple(outcome.agg(*[F.sum(error**2) for error in errors]).first())
 
 
 def _forecast(history: DataFrame, last_known: int, known_days: int, horizon: int) -> DataFrame:

@@ -11,30 +11,30 @@ from tillhouse.warehouse.star import StagedStar
 
 
 def rating_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, how strongly ratings go with units sold and with revenue."""
+    """Whether ratings move with sales within each category, as coefficients rather than bands."""
     return products.rating_correlation(StagedStar.read(spark, data_dir))
 
 
 def sales_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a product's units sold depend on its rating, reviews and price."""
+    """The units that one more star, review or unit of price goes with, by least squares."""
     return products.volume_model(StagedStar.read(spark, data_dir))
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily revenue in the last four weeks, and its forecast from the days before."""
+    """A trial of the four-week forecast: each category's last 28 days as predicted beforehand and as they came."""
     return forecast.backtest(read_feed(spark, data_dir)).drop("baseline_revenue")
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category for each new or uncategorized product."""
+    """Where to file products that are new or have no category, going by their wording."""
     return categories.suggest_categories(read_feed(spark, data_dir), read_arrivals(spark, data_dir))
 
 
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each customer is to buy again in the next three months."""
+    """Whom to expect back within three months, and so whom a campaign needs to win back."""
     return customers.repeat_purchase_scores(read_feed(spark, data_dir), read_arrivals(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of customers by how recently, how often and how much they buy."""
+    """Customers in five groups of similar buying habits, so that each group can be addressed in its own way."""
     return customers.segment_customers(read_feed(spark, data_dir))

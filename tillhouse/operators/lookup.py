@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sets import union_all
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 # Spark holds its threshold against compressed files. Members are measured uncompressed, so they
 # may be this many times as large, up to a hard limit.
@@ -60,7 +60,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -
 
 def _broadcast_limit(spark: SparkSession) -> int:
     """In bytes; negative if the session has switched broadcasts off."""
-    number, unit = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", setting.strip().lower()).groups()
     threshold = int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
     return min(COMPRESSION_RATIO * threshold, MAX_BROADCAST_BYTES)
 
@@ -87,7 +88,7 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[DataFrame]:
     """
     if not lookups:
         return []
-    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes = F.array(*[F.xxhash64(*entry.on) for entry in lookups])
     probe = rows.sample(PROBE_FRACTION, seed=0).select(F.posexplode(hashes).alias("index", "_hash"))
     counts = materialize(probe.groupBy("index", "_hash").count())

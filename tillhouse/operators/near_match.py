@@ -44,7 +44,9 @@ def near_pairs(rows: DataFrame, group: str, text: str, crowd: int = CROWD) -> Da
 def _small_buckets(texts: DataFrame, crowd: int) -> DataFrame:
     """Entries of ``group``, ``text``, ``bucket`` and whether the text is an ``owner`` or a visitor."""
     surplus = F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length("text")))).alias("surplus")
-    entries = texts.select("*", surplus).selectExpr("*", "xxhash64(group) AS bucket", "text AS rest", "surplus = 0 AS owner")
+    entries = texts.select("*", surplus).selectExpr(
+        "*", "xxhash64(group) AS bucket", "text AS rest", "surplus = 0 AS owner"
+    )
     settled = []
     while True:
         entries = _split_by_thirds(entries)

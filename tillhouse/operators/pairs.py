@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup, lookup, lookup_all
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 ITEMS_PER_TILE = 256
 
@@ -56,7 +56,7 @@ def _tiled_pairs(items: DataFrame) -> DataFrame:
     earlier_tile = F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile")
     meetings = split.where("tile > 0").select("basket", earlier_tile, F.col("items").alias("others"))
     # Two tiles are few bytes but many pairs. A fixed partition count keeps Spark from merging them.
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(items.sparkSession)
     across = (
         meetings.join(split, ["basket", "tile"])
         .repartition(partitions, "items", "others")

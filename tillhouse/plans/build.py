@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.plans.load import load_folders, prepare_staging
 from tillhouse.schemas import SOURCES, Source
@@ -94,7 +93,7 @@ def rebuild(
     _marts(StoredStar(tables), MARTS, draft)
     with warehouse.change() as change:
         for name in (*WAREHOUSE_TABLES, DATE_SPELLINGS):
-            change.adopt(name, DRAFT_PREFIX + name)
+            change.promote(DRAFT_PREFIX + name, name)
         change.note(PROGRESS)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import exact, exact_sum
 from tillhouse.operators.numbering import greatest_number, number_rows
-from tillhouse.operators.sets import null_safe_join
 from tillhouse.operators.survivorship import upsert_greatest
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.store import Change, TableStore

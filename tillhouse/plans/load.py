@@ -102,7 +102,7 @@ def _waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _load_portion(files: Sequence[Row], staging: TableStore, change: Change, source: Source) -> Counter:
-    """Read the files twice, to judge and then to store them; that is cheaper than parking their rows."""
+    """Read the files twice, to check and then to store them, so that no unchecked rows need parking."""
     listed = {file[SOURCE_FILE]: file for file in files}
     records = read_records(staging.spark, {path: file.file_bytes for path, file in listed.items()})
     parsed = parse_records(records, source)

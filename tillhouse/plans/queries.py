@@ -33,32 +33,32 @@ DATABASE_COPY_OF_A = "tillhouse_staging_a"
 
 
 def load_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load source A's files into an empty staging table, binding fields by position; return the table."""
+    """Source A's waiting files as staged rows. Its headers can't be trusted, so only field order counts."""
     return _load_into_empty_table(spark, data_dir, SOURCE_A)
 
 
 def load_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load source B's files into an empty staging table, each by its own header; return the table."""
+    """Source B's waiting files as staged rows. Its column order varies, so each file's header decides."""
     return _load_into_empty_table(spark, data_dir, SOURCE_B)
 
 
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the waiting files to copies of both staging tables, and report the counts."""
+    """Run a load on top of what is already staged, and tell per source how many files and rows it took."""
     return load_folders(*landing_and_staging(spark, data_dir))
 
 
 def build_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dimensions and the fact, and report each table's rows and keys."""
+    """Normalize staging into the snowflake. Equal row, key and last-key figures show that no key is skipped."""
     return checks.key_summary(warehouse_with_snowflake(spark, data_dir))
 
 
 def build_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the six marts from the stored snowflake, and report their rows, revenue and last rank."""
+    """Derive the marts from a stored snowflake. Equal revenues show that none loses or doubles a sale."""
     return checks.mart_summary(warehouse_with_all_tables(spark, data_dir))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting files, rebuild everything, and report the rows and revenue of all 17 tables."""
+    """The nightly run from files to marts, with control totals that follow the money through all 17 tables."""
     folders, staging = landing_and_staging(spark, data_dir)
     warehouse = TableStore.temporary(spark)
     refresh(folders, staging, warehouse)
@@ -66,7 +66,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild in two runs, the first stopping before the fact, and report which run wrote each table."""
+    """Rebuild in two runs, the first ending before the fact, to show which work the second could keep."""
     sources = read_staging(spark, data_dir)
     stopped = TableStore.temporary(spark)
     rebuild(*sources, stopped, stop_after_dimensions=True)
@@ -78,28 +78,28 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the answers of the 17 standard checks and reports, and count their rows."""
+    """Keep the 17 standard answers for one state of the warehouse, and tell how long each is."""
     warehouse = warehouse_with_all_tables(spark, data_dir)
     return checks.run_check_suite(*read_staging(spark, data_dir), warehouse, TableStore.temporary(spark, "answers"))
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of both sources and of the fact table."""
+    """Staged rows beside fact rows: the quickest sign that a build loses sales."""
     return checks.source_row_counts(*read_staging(spark, data_dir), StagedStar.read(spark, data_dir).sales)
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table of a complete warehouse with its row count."""
+    """An inventory of a complete warehouse: whatever tables it turns out to hold, and their sizes."""
     return checks.table_sizes(warehouse_with_all_tables(spark, data_dir))
 
 
 def expected_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected tables of a warehouse whose marts aren't built yet, and so show 0 rows."""
+    """A roll call of the tables that tools need, here before the marts are built, which so show 0."""
     return checks.expected_table_counts(warehouse_with_snowflake(spark, data_dir))
 
 
 def federated_source_read(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Copy source A to a database, then read it from there together with source B's files."""
+    """Copy source A to a database, then query it there together with source B's files as if they were one."""
     database = database or Database.configured(spark) or Database.embedded(spark)
     staging_a, staging_b = read_staging(spark, data_dir)
     exchange.copy_to_database(staging_a, database, DATABASE_COPY_OF_A)
@@ -107,7 +107,7 @@ def federated_source_read(spark: SparkSession, data_dir: str, database: Database
 
 
 def publish_mart_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Publish the store mart, publish it again over that copy, and return what the database holds."""
+    """Hand the store mart to a database twice, as two nights would, and return the one copy it holds."""
     database = database or Database.configured(spark) or Database.embedded(spark)
     warehouse = warehouse_with_mart(spark, data_dir, STORE_MART)
     exchange.publish_mart(warehouse, STORE_MART, database)
@@ -115,25 +115,25 @@ def publish_mart_to_database(spark: SparkSession, data_dir: str, database: Datab
 
 
 def export_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the stored snowflake into one table in month folders, and read it back."""
+    """The sales with their descriptions joined in, in month folders, for tools that can't follow a snowflake."""
     star = StoredStar.of(warehouse_with_snowflake(spark, data_dir))
     return exchange.export_wide_sales(star, TableStore.temporary(spark, "exports"))
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the arriving customers into the stored dimension, kept without its pet link."""
+    """Bring the arriving customers into the dimension, here kept without pets, so that stored facts stay valid."""
     warehouse = TableStore.temporary(spark)
     warehouse.replace(CUSTOMER.table, build_dimension(read_feed(spark, data_dir), CUSTOMER).drop(PET.key))
     return increments.upsert_dimension(read_arrivals(spark, data_dir), warehouse, CUSTOMER)
 
 
 def append_fact_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the arriving sales to the stored snowflake, and return the new fact rows."""
+    """Extend a stored snowflake by the arriving sales at the cost of those alone; return the new fact rows."""
     return increments.append_sales(read_arrivals(spark, data_dir), warehouse_with_snowflake(spark, data_dir))
 
 
 def merge_late_sales_into_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the arriving sales into the stored time mart, and return it."""
+    """Correct a stored time mart for the arriving sales, some of which belong to months long closed."""
     warehouse = warehouse_with_mart(spark, data_dir, TIME_MART)
     return increments.merge_into_time_mart(read_arrivals(spark, data_dir), warehouse)
 

@@ -43,7 +43,8 @@ def identity_groups(feed: DataFrame) -> DataFrame:
     email = plain("customer_email")
     node = F.when(email != "", F.concat(F.lit("@"), email)).otherwise(F.to_json(key))
     address = F.array(*map(plain, ("customer_first_name", "customer_last_name", "customer_postal_code")))
-    variants = feed.where(all_known(CUSTOMER.natural_key)).select(*CUSTOMER.natural_key, "customer_postal_code").distinct()
+    named = feed.where(all_known(CUSTOMER.natural_key))
+    variants = named.select(*CUSTOMER.natural_key, "customer_postal_code").distinct()
     sightings = materialize(variants.select(key.alias("key"), node.alias("node"), address.alias("address")))
 
     residents = sightings.where(~F.array_contains("address", "")).select("address", F.col("node").alias("one"))

@@ -12,7 +12,7 @@ from tillhouse.operators.numbering import ascending, number_within
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import Source
 from tillhouse.session import materialize
-from tillhouse.sources.csv_records import attach_layouts, parse_records
+from tillhouse.sources.csv_records import SALE_COLUMNS_SQL, attach_layouts, parse_records, with_header_names
 
 # A file's signature has four parts of 15 hexadecimal digits, each of which fits a bigint.
 SIGNATURE_PARTS = 4
@@ -32,6 +32,36 @@ def bad_records(archives: Mapping[Source, DataFrame]) -> DataFrame:
     return union_all(map(of_source, archives))
 
 
+def header_drift(archives: Mapping[Source, DataFrame]) -> DataFrame:
+    """The columns that a file's header has 'missing', 'unknown' or 'misplaced', with positions from 1.
+
+    None of these stops a load, which is why they do harm: a missing column fills with defaults, and a
+    misplaced one lands in another's place. Order matters only to a source that binds by position.
+    Since that source never reads its headers, their case and spacing are forgiven.
+    """
+
+    def of_source(source: Source) -> DataFrame:
+        name = "coalesce(name, '')" if source.by_name else "lower(replace(trim(coalesce(name, '')), ' ', '_'))"
+        headers = with_header_names(archives[source].where("record_no = 0"), "record_text").selectExpr(
+            "file_id", f"transform(names, name -> {name}) AS names", f"{SALE_COLUMNS_SQL} AS expected"
+        )
+        finding = (
+            F.when(F.col("expected_position").isNull(), "unknown")
+            .when(F.col("found_position").isNull(), "missing")
+            .when(F.expr("found_position != expected_position") & F.lit(not source.by_name), "misplaced")
+        )
+        columns = headers.withColumn("column_name", F.explode(F.array_union("names", "expected"))).selectExpr(
+            f"'{source.name}' AS source",
+            "file_id",
+            "column_name",
+            "int(nullif(array_position(expected, column_name), 0)) AS expected_position",
+            "int(nullif(array_position(names, column_name), 0)) AS found_position",
+        )
+        return columns.withColumn("finding", finding).where("finding IS NOT NULL")
+
+    return union_all(map(of_source, archives))
+
+
 def resent_files(archives: Mapping[Source, DataFrame]) -> DataFrame:
     """Each file with the least id among the files of its source that have the same records in the same order.
 

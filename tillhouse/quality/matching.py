@@ -66,7 +66,7 @@ def match_customers(feed: DataFrame, threshold: float = 0.9) -> DataFrame:
     values = profiles.select("profile.*").select(*FIELDS).unpivot([], None, "field", "value")
     frequencies = materialize(values.groupBy("field", "value").count().where("count > 1"))
 
-    fields = ", ".join(f"named_struct('field', '{name}', 'value', one.{name}, 'rival', other.{name})" for name in FIELDS)
+    fields = ", ".join(f"struct('{name}' AS field, one.{name} AS value, other.{name} AS rival)" for name in FIELDS)
     compared = _candidates(profiles).selectExpr("one.key AS key_1", "other.key AS key_2", f"inline(array({fields}))")
     known = lookup(compared.where("value != '' AND rival != ''"), frequencies, ["field", "value"], "left")
     chance = F.coalesce("count", F.lit(1)) / population
@@ -92,12 +92,13 @@ def _profiles(feed: DataFrame) -> DataFrame:
     A middle name may sit in either name column, so only the outer words count.
     """
     plausible_age = F.when(F.col("customer_age").between(1, OLDEST_AGE), F.col("customer_age"))
+    whole_fields = ("email", "postal_code", "country", "pet_name", "pet_type")
     profile = F.struct(
         F.struct(*CUSTOMER.key_order).alias("key"),
         F.substring_index(folded("customer_first_name"), " ", 1).alias("given_name"),
         F.substring_index(folded("customer_last_name"), " ", -1).alias("surname"),
         F.coalesce(F.col("customer_age").cast("string"), F.lit("")).alias("age"),
-        *[folded(f"customer_{name}").alias(name) for name in ("email", "postal_code", "country", "pet_name", "pet_type")],
+        *[folded(f"customer_{name}").alias(name) for name in whole_fields],
     )
     return merge_members(feed.withColumn("customer_age", plausible_age), CUSTOMER).select(profile.alias("profile"))
 
@@ -118,7 +119,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     near = near_pairs(leaders, "block", "text")
     for side, name in ((1, "one"), (2, "other")):
-        near = near.join(leaders.selectExpr("block", f"text AS text_{side}", f"one AS {name}"), ["block", f"text_{side}"])
+        holders = leaders.selectExpr("block", f"text AS text_{side}", f"one AS {name}")
+        near = near.join(holders, ["block", f"text_{side}"])
     pairs = alike.select("one", "other").union(near.selectExpr("least(one, other)", "greatest(one, other)"))
     return materialize(pairs.distinct())
 
@@ -127,9 +129,8 @@ def _evidence(chance: Column) -> Column:
     """Bits for or against a match from one field, where ``chance`` is the share of keys with its value."""
     rates = F.create_map(*[part for name, rate in FIELDS.items() for part in (F.lit(name), F.lit(list(rate)))])
     near_rate, different_rate = (rates[F.col("field")][index] for index in range(2))
-    is_near = F.when(
-        F.col("field") == "age", F.abs(F.col("value").try_cast("int") - F.col("rival").try_cast("int")) <= NEAR_AGE_YEARS
-    ).otherwise(F.levenshtein("value", "rival", MAX_EDITS) >= 0)
+    near_in_years = F.abs(F.col("value").try_cast("int") - F.col("rival").try_cast("int")) <= NEAR_AGE_YEARS
+    is_near = F.when(F.col("field") == "age", near_in_years).otherwise(F.levenshtein("value", "rival", MAX_EDITS) >= 0)
     return F.log2(
         F.when(F.col("value") == F.col("rival"), (1 - near_rate - different_rate) / chance)
         .when(is_near, near_rate / F.least(NEAR_VALUES * chance, F.lit(1.0)))

@@ -13,66 +13,75 @@ from tillhouse.warehouse.model import PRODUCT
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that makes a waiting file fail to load, with the reason."""
+    """A repair list for rejected files: all their faulty records, where the load log names only the first."""
     return _quarantine(spark).replace("csv_bad_records", files.bad_records(_archives(spark, data_dir)))
 
 
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header changes that a load would accept in silence, such as two name columns swapped."""
+    return files.header_drift(_archives(spark, data_dir))
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every waiting file, and whether it repeats one with a lower id."""
+    """Which waiting files repeat an earlier one. The loader would take them, and count their sales twice."""
     return files.resent_files(_archives(spark, data_dir))
 
 
 def bad_date_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The sale dates that can't be read, with the rows and revenue they hold back."""
+    """The date texts that a build can't read, and the sales they hold back; ``strict`` fails instead."""
     return staging.quarantine_bad_dates(_as_staged(spark, data_dir), _quarantine(spark), strict)
 
 
 def drop_reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged record once, with how often each source held it."""
+    """Staging as it would be had nothing been loaded twice, with the number of copies each source held."""
     records = staging.distinct_records(read_feed(spark, data_dir))
     return TableStore.temporary(spark, "staging").replace("distinct_records", records)
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, distinct values and value ranges of every column of both sources."""
+    """A first look at the raw data: how full, how varied and how extreme each column of each source is."""
     return staging.column_profile(_as_staged(spark, data_dir))
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the rows of one member disagree on each attribute."""
+    """How much the dimensions paper over: per attribute, the members whose rows contradict each other."""
     return staging.attribute_conflicts(read_feed(spark, data_dir))
 
 
+def sale_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store gives away or overcharges against list prices; the fact table just copies the totals."""
+    return staging.total_audit(read_feed(spark, data_dir))
+
+
 def source_member_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many members each source knows alone, and how many both know."""
+    """How far the two sources describe the same customers, goods and places."""
     return staging.member_overlap(read_feed(spark, data_dir))
 
 
 def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged sale that misses the fact table, with the reason."""
+    """The rows that a build drops without a word, each with what would have to be fixed."""
     lost = _quarantine(spark).replace("lost_sales", integrity.lost_sales(_as_staged(spark, data_dir)))
-    return lost.select(
-        "source", "id", "customer_email", "seller_email", *PRODUCT.natural_key, "sale_date", "sale_total_price", "reason"
-    )
+    parties = ("customer_email", "seller_email", *PRODUCT.natural_key)
+    return lost.select("source", "id", *parties, "sale_date", "sale_total_price", "reason")
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and revenue of each source against the fact table, month by month."""
+    """The bridge that accounting needs from each source's monthly figures to the warehouse's."""
     return integrity.revenue_reconciliation(read_feed(spark, data_dir))
 
 
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products of one brand whose names nearly match."""
+    """Names within a brand that differ by a slip or two, and so probably split one product's sales."""
     return duplicates.similar_product_names(read_feed(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer keys that belong to one person across changes of email, name and spelling."""
+    """Customer keys gathered into people by firm rules: a shared email, or a shared name and postal code."""
     return duplicates.identity_groups(read_feed(spark, data_dir))
 
 
 def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of customer keys with the probability that they are one person despite typing slips."""
+    """Likely doubles that firm rules miss: pairs of customer keys with the odds that they are one person."""
     return matching.match_customers(read_feed(spark, data_dir))
 
 

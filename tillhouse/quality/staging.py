@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_problem
-from tillhouse.functions.money import revenue
+from tillhouse.functions.money import exact, revenue
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import FRACTION_COLUMNS, INTEGER_COLUMNS, SALE_COLUMNS, SOURCES, TEXT_COLUMNS
 from tillhouse.session import literal_rows
 from tillhouse.sources.store import TableStore
-from tillhouse.warehouse.model import CATEGORY, ENTITIES, PET, Dimension
+from tillhouse.warehouse.model import CATEGORY, ENTITIES, PET, STORE, Dimension
 
 BAD_DATES = "bad_dates"
 
@@ -105,6 +105,33 @@ def attribute_conflicts(feed: DataFrame) -> DataFrame:
     )
 
 
+def total_audit(feed: DataFrame) -> DataFrame:
+    """Each store's rows by how the total compares with price times quantity, with both sums.
+
+    The ``outcome`` is 'unknown' if either can't be told, else 'return', 'list_price', 'free',
+    'discount' or 'overcharge'. Source B writes a missing total as 0, so it shows as 'free'.
+    """
+    is_priced = (F.col("product_price") > 0) & (F.col("sale_quantity") != 0)
+    listed, paid = F.col("listed"), exact("sale_total_price")
+    outcome = (
+        F.when(listed.isNull() | paid.isNull(), "unknown")
+        .when((F.col("sale_quantity") < 0) | (paid < 0), "return")
+        .when(paid == listed, "list_price")
+        .when(paid == 0, "free")
+        .when(paid < listed, "discount")
+        .otherwise("overcharge")
+    )
+    return (
+        feed.withColumn("listed", F.when(is_priced, exact("product_price") * F.col("sale_quantity")))
+        .groupBy(*STORE.natural_key, outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("row_count"),
+            revenue("listed").alias("list_value"),
+            revenue("sale_total_price").alias("revenue"),
+        )
+    )
+
+
 def member_overlap(feed: DataFrame) -> DataFrame:
     """Per dimension, the number of natural keys that only source A has, only source B, or both."""
 

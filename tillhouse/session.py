@@ -32,7 +32,6 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A refresh runs hundreds of small stages, many of them alike.
         "spark.sql.codegen.cache.maxEntries": "4000",
@@ -42,11 +41,15 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session has been sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def working_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out. It then gets a temporary folder
-    that is removed when the process ends.
+    Only a session on a single machine may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -58,12 +61,17 @@ def working_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            temporary = tempfile.mkdtemp(prefix="tillhouse-")
-            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-            context.setCheckpointDir(temporary)
+            context.setCheckpointDir(local_folder())
         return context.getCheckpointDir()
 
 
+def local_folder() -> str:
+    """A new folder on this machine, which is removed when the process ends. It is for local mode only."""
+    folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the working folder."""
     return f"{working_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

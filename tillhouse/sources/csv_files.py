@@ -127,11 +127,12 @@ def _with_record_no(lines: DataFrame) -> DataFrame:
         return F.when(F.col("starts_inside"), odd_count).otherwise(line_count - odd_count)
 
     earlier = Window.partitionBy(SOURCE_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    ends_of_block = record_ends(F.col("lines"), F.col("odd_lines"))
     starts = (
         counted.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd_lines"), F.max_by("odd", "line_no").alias("flips"))
         .withColumn("starts_inside", F.zeroifnull(F.sum("flips").over(earlier)) % 2 == 1)
-        .withColumn("records_before", F.zeroifnull(F.sum(record_ends(F.col("lines"), F.col("odd_lines"))).over(earlier)))
+        .withColumn("records_before", F.zeroifnull(F.sum(ends_of_block).over(earlier)))
         .select(*block, "starts_inside", "records_before")
     )
     ended_in_block = record_ends(F.col("line_no"), F.col("odd_so_far") - F.col("odd"))

@@ -11,6 +11,8 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import SALE_COLUMNS, TEXT_COLUMNS, Source
 from tillhouse.session import materialize
 
+SALE_COLUMNS_SQL = f"array({', '.join(map(repr, SALE_COLUMNS))})"
+
 
 def with_header_names(headers: DataFrame, text: str) -> DataFrame:
     """Add the array ``names`` for the header in column ``text``; null if it is blank or broken."""
@@ -21,8 +23,7 @@ def with_header_names(headers: DataFrame, text: str) -> DataFrame:
 
 def with_layout(headers: DataFrame, text: str) -> DataFrame:
     """Add a header's ``layout``: its ``width`` and the ``positions`` of the sale columns, -1 if absent."""
-    wanted = ", ".join(f"'{name}'" for name in SALE_COLUMNS)
-    positions = F.expr(f"transform(array({wanted}), name -> int(array_position(names, name)) - 1)")
+    positions = F.expr(f"transform({SALE_COLUMNS_SQL}, name -> int(array_position(names, name)) - 1)")
     layout = F.struct(F.size("names").alias("width"), positions.alias("positions"))
     named = with_header_names(headers, text)
     return named.withColumn("layout", F.when(F.col("names").isNotNull(), layout)).drop("names")

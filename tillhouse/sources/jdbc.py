@@ -5,11 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import new_folder, working_folder
+from tillhouse.session import local_folder
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 ROWS_PER_EXCHANGE = "5000"
@@ -40,12 +39,11 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside Spark's own process, for trying jobs out. It opens no port."""
-        folder = urlsplit(new_folder(spark, "derby"))
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) or folder.scheme != "file":
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Only local mode can use an embedded database; set {SETTINGS_PREFIX}url")
-        log_file = f"{urlsplit(working_folder(spark)).path}/derby.log"
-        spark.sparkContext.setSystemProperty("derby.stream.error.file", log_file)
-        return cls(f"jdbc:derby:{folder.path};create=true")
+        folder = local_folder()
+        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(f"jdbc:derby:{folder}/database;create=true")
 
     def read(self, spark: SparkSession, table: str, split_column: str) -> DataFrame:
         """The table, read over several connections that each take a range of an integer column.
@@ -55,8 +53,8 @@ class Database:
         """
         quoted = self._quoted(spark, split_column)
         lowest, highest = self._ask(spark, f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}")
-        lowest, highest = int(lowest or 0), int(highest or 0)
-        return spark.read.jdbc(self.url, table, split_column, lowest, highest, self.connections, None, self._properties())
+        bounds = (int(lowest or 0), int(highest or 0))
+        return spark.read.jdbc(self.url, table, split_column, *bounds, self.connections, properties=self._properties())
 
     def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
         """Create or replace the table.

@@ -79,6 +79,11 @@ class TableStore:
             raise MissingTableError(f"{self.root} has no table {', '.join(missing)}")
         return {name: self.read(versions[name]) for name in names}
 
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to Spark SQL under their names."""
+        for name, table in self.snapshot(self.names()).items():
+            table.createOrReplaceTempView(name)
+
     def folders(self, name: str) -> list[str]:
         """Where the table's Parquet files lie now, for tools that read them directly."""
         return [self.path(folder) for folder in self.versions()[name].folders]
@@ -195,9 +200,10 @@ class Change:
         kept = [folder for folder in earlier.folders if folder.rpartition("/")[2] not in parts]
         self.written[name] = TableVersion(kept + [f"{batch}/{entry}" for entry in parts], earlier.schema, earlier.notes)
 
-    def adopt(self, name: str, other: str) -> None:
-        """Make the stored table ``other`` the table ``name`` too, without copying it."""
-        self.written[name] = self.base[other]
+    def promote(self, draft: str, name: str) -> None:
+        """Turn the bookkeeping table ``draft`` into the table ``name``, without copying its rows."""
+        self.written[name] = self.base[draft]
+        self.note(draft)
 
     def note(self, name: str, **notes: Any) -> None:
         """Keep notes under a bookkeeping name that has no rows."""

@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tillhouse.functions.dates import date_key, sale_day
 from tillhouse.operators.survivorship import upsert_greatest
 from tillhouse.plans.load import FILES_PER_COMMIT, load_files, prepare_staging
-from tillhouse.schemas import Source
+from tillhouse.schemas import SALE_RECORD, Source
 from tillhouse.session import cached
 from tillhouse.sources.csv_files import watch_files
 from tillhouse.sources.store import Change, TableStore
@@ -26,7 +27,16 @@ LIVE_PRODUCTS = "live_products"
 RESOLVED_SALES = "resolved_sales"
 PARKED_MESSAGES = "parked_messages"
 
-RESOLVED_COLUMNS = ("message_id", *FACT_KEYS, *MEASURES.values())
+LOOKUP_COLUMNS = (*NATURAL_KEY_COLUMNS, "sale_date")
+RESOLVED_SCHEMA = StructType(
+    [
+        StructField("message_id", LongType()),
+        *(StructField(dimension.key, LongType()) for dimension in ENTITIES),
+        StructField(DATE.key, IntegerType()),
+        StructField("quantity", IntegerType()),
+        StructField("total_price", DoubleType()),
+    ]
+)
 
 
 def start_csv_load(
@@ -85,27 +95,36 @@ def start_fact_lookup(
     """Resolve each message against fixed dimension tables.
 
     Messages with all six keys go to ``resolved_sales``. The others go to ``parked_messages`` with the
-    keys that were found, and with their natural keys and date text for another try.
+    keys that were found, and with their natural keys and date text for ``retry_parked``.
     """
-    kept = (*NATURAL_KEY_COLUMNS, "sale_date")
-    messages = first_deliveries(conform(deliveries).select("message_id", *kept, *MEASURES))
-    keys = [f"bigint(NULL) AS {dimension.key}" for dimension in ENTITIES]
-    measures = [f"{column} AS {name}" for column, name in MEASURES.items()]
-    parked_shape = messages.selectExpr("message_id", *keys, f"int(NULL) AS {DATE.key}", *measures, *kept)
-    store.ensure(PARKED_MESSAGES, parked_shape.schema)
-    store.ensure(RESOLVED_SALES, parked_shape.select(*RESOLVED_COLUMNS).schema)
+    messages = first_deliveries(conform(deliveries).select("message_id", *LOOKUP_COLUMNS, *MEASURES))
+    store.ensure(RESOLVED_SALES, RESOLVED_SCHEMA)
+    store.ensure(PARKED_MESSAGES, StructType([*RESOLVED_SCHEMA, *(SALE_RECORD[name] for name in LOOKUP_COLUMNS)]))
 
     def write(batch: DataFrame, change: Change) -> None:
         with cached(batch):
-            keyed = resolve_keys(batch, dimensions, ENTITIES, "left", carry=["message_id", *kept])
-            with cached(keyed.withColumn(DATE.key, date_key(sale_day()))) as looked_up:
-                change.append(RESOLVED_SALES, looked_up.where(all_known(FACT_KEYS)).select(*RESOLVED_COLUMNS))
-                change.append(PARKED_MESSAGES, looked_up.where(~all_known(FACT_KEYS)))
+            _resolve_or_park(batch, dimensions, change)
 
     return start_commits(messages, store, RESOLVED_SALES, write, pace)
 
 
+def retry_parked(dimensions: Mapping[str, DataFrame], store: TableStore) -> None:
+    """Look the parked messages up again, while the stream is stopped, after the dimensions gained members."""
+    with store.change() as change:
+        parked = change[PARKED_MESSAGES]
+        change.create(PARKED_MESSAGES, parked.schema)
+        measures = [f"{name} AS {column}" for column, name in MEASURES.items()]
+        _resolve_or_park(parked.selectExpr("message_id", *LOOKUP_COLUMNS, *measures), dimensions, change)
+
+
 def lookup_outcomes(store: TableStore) -> DataFrame:
     """Every message that the fact lookup has seen, with its keys and ``status``: 'resolved' or 'parked'."""
     resolved, parked = store.snapshot([RESOLVED_SALES, PARKED_MESSAGES]).values()
-    return resolved.withColumn("status", F.lit("resolved")).union(parked.select(*RESOLVED_COLUMNS, F.lit("parked")))
+    return resolved.withColumn("status", F.lit("resolved")).union(parked.select(*resolved.columns, F.lit("parked")))
+
+
+def _resolve_or_park(messages: DataFrame, dimensions: Mapping[str, DataFrame], change: Change) -> None:
+    keyed = resolve_keys(messages, dimensions, ENTITIES, "left", carry=["message_id", *LOOKUP_COLUMNS])
+    with cached(keyed.withColumn(DATE.key, date_key(sale_day()))) as looked_up:
+        change.append(RESOLVED_SALES, looked_up.where(all_known(FACT_KEYS)).select(*RESOLVED_SCHEMA.names))
+        change.append(PARKED_MESSAGES, looked_up.where(~all_known(FACT_KEYS)))

@@ -13,7 +13,7 @@ from tillhouse.functions.money import revenue
 from tillhouse.plans.build import replace_dimensions
 from tillhouse.plans.load import file_report
 from tillhouse.schemas import SALE_MESSAGE, SOURCE_A, SOURCE_FILE, SOURCES
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, shuffle_partitions
 from tillhouse.sources.csv_files import land_archive, list_files, restored_file_id
 from tillhouse.sources.dataset import ARRIVALS, table_path
 from tillhouse.sources.store import TableStore
@@ -25,7 +25,7 @@ from tillhouse.warehouse.model import ENTITIES
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load source A's files as they land; report each file's status, stored rows and revenue."""
+    """Load source A's files without waiting for the nightly run; tell per file what reached the table."""
     folder = land_archive(spark, data_dir, SOURCE_A)
     staging = TableStore.temporary(spark, "staging")
     files_per_batch = max(math.ceil(len(list_files(spark, folder).inputFiles()) / REPLAY_BATCHES), 1)
@@ -40,12 +40,12 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each arriving message exactly once, and return the table."""
+    """The arriving messages as a staging table, in which no redelivery counts a second time."""
     return _after_all_arrivals(spark, data_dir, ingest.start_message_staging)[ingest.STAGED_MESSAGES]
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the streams of both sources into one row per product, and return the table."""
+    """A product list that follows both sources batch by batch, under keys that others can hold on to."""
     streams = concurrently(
         spark, lambda source: replay_table(spark, table_path(data_dir, source.table), source.schema), SOURCES
     )
@@ -55,7 +55,7 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the arriving sales against the stored dimensions; return the resolved and the parked."""
+    """Arriving sales keyed for the fact table at once. Those that can't be are parked instead of lost."""
     dimensions = replace_dimensions(read_feed(spark, data_dir), TableStore.temporary(spark), ENTITIES)
 
     def start(deliveries: DataFrame, store: TableStore, pace: Pace) -> StreamingQuery:
@@ -65,17 +65,17 @@ def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a time mart current from the arriving sales, and return it."""
+    """A time mart of the arriving sales that is right after every batch, however late a sale comes."""
     return _after_all_arrivals(spark, data_dir, monitors.start_monthly_revenue)[monitors.LIVE_TIME_MART]
 
 
 def stream_hourly_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the arriving sales per store country and hour of sending, and return the table."""
+    """An operations view of the tills: what each market sends per hour, and how much is late or undated."""
     return _after_all_arrivals(spark, data_dir, monitors.start_hourly_sales)[monitors.HOURLY_SALES]
 
 
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live list of the ten customers who spend the most, and return its last state."""
+    """A running leaderboard of ten buyers, as it stands after the last message."""
     return _after_all_arrivals(spark, data_dir, monitors.start_top_customers)[monitors.TOP_CUSTOMERS]
 
 
@@ -88,7 +88,7 @@ def _after_all_arrivals(
     """
     path = table_path(data_dir, ARRIVALS)
     useful = max(spark.sparkContext.defaultParallelism, len(spark.read.schema(SALE_MESSAGE).parquet(path).inputFiles()))
-    pace = Pace(partitions=min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    pace = Pace(partitions=min(useful, shuffle_partitions(spark)))
     store = TableStore.temporary(spark)
     start(replay_table(spark, path, SALE_MESSAGE), store, pace).awaitTermination()
     return store

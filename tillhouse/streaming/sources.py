@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,5 +37,15 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each message once. The ids are kept without a watermark, since a repeat may come at any time."""
-    return deliveries.dropDuplicates(["message_id"])
+    """Each message once. The ids are kept without a watermark, since a repeat may come at any time.
+
+    A stream, unlike a batch job, shuffles all copies before it drops any. Each task therefore thins
+    out its own first, so that a till stuck on one message can't flood a state partition.
+    """
+
+    def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return deliveries.mapInArrow(without_local_repeats, deliveries.schema).dropDuplicates(["message_id"])

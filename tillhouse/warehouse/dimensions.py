@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts, date_key, date_problem, sale_day
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.operators.numbering import ascending, number_rows
-from tillhouse.operators.survivorship import greatest_per_key, variants
+from tillhouse.operators.survivorship import greatest_per_key
 from tillhouse.session import materialize
 from tillhouse.warehouse.model import DATE, Dimension
 
@@ -60,13 +60,14 @@ def unlinked_members(feed: DataFrame, dimension: Dimension) -> DataFrame:
     If a member's maxima occur together in one of its own rows, that row is also its greatest. Only
     the other members need to be checked against everyone's rows.
     """
-    key, link = list(dimension.natural_key), list(dimension.parent.natural_key)
-    seen = variants(feed, key + link)
-    merged = seen.groupBy(*key).agg(
+    key, link = dimension.natural_key, dimension.parent.natural_key
+    merged = feed.groupBy(*key).agg(
         F.max(F.struct(*link)).alias("greatest_row"), *[F.max(name).alias(name) for name in link]
     )
-    mixed = merged.where(F.col("greatest_row") != F.struct(*link))
-    return materialize(mixed.join(feed.select(*link).distinct(), link, "left_anti").select(*key))
+    mixed = merged.withColumn("parent", F.struct(*link)).where("parent != greatest_row")
+    # On a key that is packed after the distinct, both sides shuffle plainly, so Spark can split a hot one.
+    parents = feed.select(*link).distinct().select(F.struct(*link).alias("parent"))
+    return materialize(mixed.join(parents, "parent", "left_anti").select(*key))
 
 
 def key_lookup(table: DataFrame, dimension: Dimension) -> Lookup:

@@ -64,4 +64,6 @@ def with_loss_reason(feed: DataFrame) -> DataFrame:
 
 
 def _unlinked(feed: DataFrame) -> list[Lookup]:
-    return concurrently(feed.sparkSession, lambda root: Lookup(unlinked_members(feed, root), root.natural_key), TWO_LEVEL)
+    return concurrently(
+        feed.sparkSession, lambda dimension: Lookup(unlinked_members(feed, dimension), dimension.natural_key), TWO_LEVEL
+    )

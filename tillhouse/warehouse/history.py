@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day
@@ -10,6 +10,7 @@ from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.numbering import ascending, number_rows
 from tillhouse.operators.sets import null_safe_join
 from tillhouse.operators.survivorship import best_row_per_key
+from tillhouse.operators.versions import dated_versions
 from tillhouse.warehouse.feed import dated
 from tillhouse.warehouse.model import CUSTOMER, PET, PRODUCT, Dimension
 
@@ -38,23 +39,20 @@ def daily_prices(feed: DataFrame) -> DataFrame:
 
 
 def price_history(feed: DataFrame) -> DataFrame:
-    """One dated version per run of days on which a product had the same price.
+    """One dated version per run of days on which a product had the same price."""
+    return dated_versions(daily_prices(feed), PRODUCT.natural_key, "sale_day")
 
-    Days without a sale don't end a run. ``valid_to`` is exclusive, and null for the current version.
-    The windows see one row per day, however often the product sells.
+
+def address_history(feed: DataFrame) -> DataFrame:
+    """One dated version per run of days on which a customer gave the same country and postal code.
+
+    Incomplete addresses are no evidence of a move and are passed over. Of several on one day, the
+    greatest counts.
     """
-    in_time = Window.partitionBy(*PRODUCT.natural_key).orderBy("sale_day")
-    with_previous = daily_prices(feed).withColumn("previous", F.lag("price").over(in_time))
-    changes = with_previous.where(~F.col("price").eqNullSafe(F.col("previous")))
-    valid_to = F.lead("sale_day").over(in_time)
-    return changes.select(
-        *PRODUCT.natural_key,
-        F.row_number().over(in_time).alias("version"),
-        "price",
-        F.col("sale_day").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-    )
+    key, address = ["first_name", "last_name", "email"], ["country", "postal_code"]
+    rows = dated(feed).selectExpr(*CUSTOMER.to_table_names(*CUSTOMER.columns), "sale_day")
+    daily = best_row_per_key(rows.where("country != '' AND postal_code != ''"), [*key, "sale_day"], address)
+    return dated_versions(daily, key, "sale_day")
 
 
 def estimated_totals(feed: DataFrame) -> DataFrame:

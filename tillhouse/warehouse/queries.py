@@ -17,109 +17,115 @@ from tillhouse.warehouse.model import CATEGORY, CUSTOMER, DATE, FACT, PET, PRODU
 
 
 def conformed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sources as one feed with common types and defaults, tagged by origin."""
+    """Every staged row in the one shape that all later steps read, with the source it came from."""
     return read_feed(spark, data_dir)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which something was sold."""
+    """The calendar for time reports: each day that a sale names. Unreadable dates share one row of nulls."""
     return _dimension(spark, data_dir, DATE)
 
 
 def dim_pet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pets, the second level under customers."""
+    """Each combination of pet type, name and breed once, for customers to point at."""
     return _dimension(spark, data_dir, PET)
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of product and pet category, the second level under products."""
+    """Each combination of product kind and target animal once, for products to point at."""
     return _dimension(spark, data_dir, CATEGORY)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per customer, linked to a pet."""
+    """Each buyer once, with the greatest of their conflicting details and the key of their pet."""
     return _dimension(spark, data_dir, CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per seller."""
+    """Each clerk once, with the greatest of their conflicting addresses."""
     return _dimension(spark, data_dir, SELLER)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per product, linked to a category."""
+    """Each name and brand once, with the greatest of its conflicting details and the key of its category."""
     return _dimension(spark, data_dir, PRODUCT)
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per store."""
+    """Each shop once. Chains reuse names, so a shop is told by name, city and country."""
     return _dimension(spark, data_dir, STORE)
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per supplier."""
+    """Each supplier desk once. Firms have several, so a desk is told by name and email."""
     return _dimension(spark, data_dir, SUPPLIER)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale with the keys of its six dimensions."""
+    """The narrow table that reports add up: quantity and total of each sale, and keys in place of its text."""
     return warehouse_with_snowflake(spark, data_dir)[FACT]
 
 
 def report_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units, rating and revenue rank of every product sold."""
+    """What sells: each product's takings and units, ranked, from the stored snowflake."""
     return _mart(spark, data_dir, marts.PRODUCT_MART)
 
 
 def report_sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend, orders, average check and spend rank of every buying customer."""
+    """Who buys: what each customer spent in how many orders, ranked, from the stored snowflake."""
     return _mart(spark, data_dir, marts.CUSTOMER_MART)
 
 
 def report_sales_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, orders, average order and year-to-date revenue."""
+    """When it sells: each month's takings and the year so far, from the stored snowflake."""
     return _mart(spark, data_dir, marts.TIME_MART)
 
 
 def report_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders, average check and revenue rank of every store."""
+    """Where it sells: each shop's takings and typical order, ranked, from the stored snowflake."""
     return _mart(spark, data_dir, marts.STORE_MART)
 
 
 def report_sales_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, mean product price, distinct products and rank per supplier and category."""
+    """Whose goods sell: takings, range and price level per supplier and category, from the stored snowflake."""
     return _mart(spark, data_dir, marts.SUPPLIER_MART)
 
 
 def report_product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating, reviews, units and revenue of every product sold, ranked by rating."""
+    """Whether good products sell: ratings beside units and takings, from the stored snowflake."""
     return _mart(spark, data_dir, marts.QUALITY_MART)
 
 
 def report_sales_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's revenue, orders, customers and rank in their country."""
+    """How the clerks do. They are ranked within their country, since markets differ in size."""
     return warehouse_with_mart(spark, data_dir, marts.SELLER_MART)[marts.SELLER_MART.table]
 
 
 def dim_customer_latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A customer dimension taken from each customer's latest row."""
+    """Customers as last seen, for when mixed maxima won't do: it invents no pets and loses nobody."""
     customers = history.customers_by_latest_row(read_feed(spark, data_dir))
     return TableStore.temporary(spark).replace("dim_customer_latest_row", customers)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price as dated versions."""
+    """What each product cost from when to when; the dimension remembers only its highest price."""
     versions = history.price_history(read_feed(spark, data_dir))
     return TableStore.temporary(spark).replace("product_price_history", versions)
 
 
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each customer lived from when to when, so that old sales keep their old region."""
+    versions = history.address_history(read_feed(spark, data_dir))
+    return TableStore.temporary(spark).replace("customer_address_history", versions)
+
+
 def estimate_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales without a total, valued at the product's price as of the sale day."""
+    """What the sales without a total were probably worth, since every revenue figure leaves them out."""
     return history.estimated_totals(read_feed(spark, data_dir))
 
 
 def customer_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customer keys move when the dimension is rebuilt with the arriving sales."""
+    """A table from old to new customer keys, for systems that kept keys which a rebuild has shifted."""
     staged = read_feed(spark, data_dir).selectExpr(*SALE_COLUMNS)
     enlarged = staged.union(conform(read_arrivals(spark, data_dir)).selectExpr(*SALE_COLUMNS))
     old, new = concurrently(spark, lambda feed: build_dimension(feed, CUSTOMER), [staged, enlarged])
