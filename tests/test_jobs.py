@@ -97,6 +97,10 @@ def test_appending_sales(spark, store):
     assert store[increments.QUARANTINED_MESSAGES].select("message_id", "reason").collect() == [(3, "date")]
     assert {row.orphan_rows for row in link_integrity(store.snapshot(SNOWFLAKE_TABLES)).collect()} == {0}
 
+    replace_marts(store, [TIME_MART])
+    for _ in range(2):
+        assert sum(month.monthly_revenue for month in increments.merge_into_time_mart(arrivals, store).collect()) == 7
+
 
 def test_a_late_sale_restates_its_year_once_and_again_after_a_rebuild(spark, store):
     star = StagedStar(samples.feed(spark, [sale(1, sale_date="3/1/2021"), sale(2, sale_date="1/1/2022")]))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.plans.increments import APPENDED_THROUGH
 from tillhouse.plans.load import load_folders, prepare_staging
 from tillhouse.schemas import SOURCES, Source
 from tillhouse.session import concurrently
@@ -52,7 +53,9 @@ def replace_snowflake(staging_a: DataFrame, staging_b: DataFrame, warehouse: Tab
 def replace_marts(warehouse: TableStore, marts: Sequence[Mart] = MARTS) -> None:
     """Replace report tables from the stored snowflake alone."""
     with warehouse.change() as change:
-        _marts(StoredStar.of(warehouse), marts, _replacing(change))
+        star = StoredStar({name: change[name] for name in SNOWFLAKE_TABLES})
+        extent = {APPENDED_THROUGH: change.base[FACT].notes.get(APPENDED_THROUGH)}
+        _marts(star, marts, _replacing(change, **extent))
 
 
 def rebuild(
@@ -119,8 +122,8 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{row_count}:{checksum}"
 
 
-def _replacing(change: Change) -> Keeper:
-    return lambda name, compute: change.replace(name, compute())
+def _replacing(change: Change, **notes: object) -> Keeper:
+    return lambda name, compute: change.replace(name, compute(), **notes)
 
 
 def _dimensions(feed: DataFrame, keep: Keeper, roots: Sequence[Dimension] = FACT_DIMENSIONS) -> dict[str, DataFrame]:

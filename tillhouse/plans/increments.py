@@ -2,7 +2,8 @@
 
 Each commits all its tables together, and each may be run again with the same messages. Where that
 takes a ledger of the messages already added, the target table names its ledger in a note. A rebuild
-writes the table without the note, which voids the ledger along with the rows it stood for.
+writes the table without the note, which voids the ledger along with the rows it stood for. A mart
+that is built from an extended fact notes how far the fact went, since it holds those messages too.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ APPENDED_MESSAGES = "_appended_messages"
 QUARANTINED_MESSAGES = "_quarantined_messages"
 MERGED_MESSAGES = "_merged_messages"
 
+# The note that holds the fact's greatest sale key after its last append.
+APPENDED_THROUGH = "appended_through"
+
 
 def upsert_dimension(arrivals: DataFrame, warehouse: TableStore, dimension: Dimension) -> DataFrame:
     """Merge the arriving members into a stored dimension by column-wise maximum, keeping all keys.
@@ -63,7 +67,8 @@ def append_sales(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
         sales = conform(messages.where("reason IS NULL"))
         tables = concurrently(warehouse.spark, lambda root: (root.table, _extend(change, root, sales)), FACT_DIMENSIONS)
         added = number_rows(resolve_keys(sales, dict(tables), carry=["message_id"]), "sale_key", after=last_key)
-        fact = change.append(FACT, added.select(*FACT_COLUMNS), ledger=APPENDED_MESSAGES)
+        extent = {APPENDED_THROUGH: max(last_key, greatest_number(added, "sale_key"))}
+        fact = change.append(FACT, added.select(*FACT_COLUMNS), ledger=APPENDED_MESSAGES, **extent)
         ledger = change.append(APPENDED_MESSAGES, added.select("message_id", "sale_key"))
     return ledger.join(fact, "sale_key").where(F.col("sale_key") > last_key).select("message_id", *FACT_COLUMNS)
 
@@ -79,7 +84,11 @@ def merge_into_time_mart(arrivals: DataFrame, warehouse: TableStore) -> DataFram
         stored = change[TIME_MART.table].select(
             "year", "month", exact("monthly_revenue").alias("amount"), "order_count", F.lit(0).alias("added")
         )
-        fresh = materialize(_unsettled(sales, _ledger(change, TIME_MART.table, MERGED_MESSAGES, "message_id bigint")))
+        notes = change.base[TIME_MART.table].notes | {"ledger": MERGED_MESSAGES}
+        settled = _ledger(change, TIME_MART.table, MERGED_MESSAGES, "message_id bigint")
+        if through := notes.get(APPENDED_THROUGH):
+            settled = settled.union(change[APPENDED_MESSAGES].where(F.col("sale_key") <= through).select("message_id"))
+        fresh = materialize(_unsettled(sales, settled))
         added = fresh.select(F.year("day"), F.month("day"), exact("sale_total_price"), F.lit(1), F.lit(1))
         months = (
             stored.union(added)
@@ -91,7 +100,7 @@ def merge_into_time_mart(arrivals: DataFrame, warehouse: TableStore) -> DataFram
             )
         )
         report = materialize(time_report(months))
-        change.replace(TIME_MART.table, report.drop("added_orders"), ledger=MERGED_MESSAGES)
+        change.replace(TIME_MART.table, report.drop("added_orders"), **notes)
         change.append(MERGED_MESSAGES, fresh.select("message_id"))
     return report
 

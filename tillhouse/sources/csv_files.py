@@ -88,11 +88,12 @@ def _read_text(spark: SparkSession, paths: Sequence[str], **options: str | bool)
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    split = files.select(SOURCE_FILE, split_records(F.ltrim("value", F.lit(BYTE_ORDER_MARK))).alias("records"))
-    laid_out = with_layout(split.withColumn("header", _without_return(F.get("records", 0))), "header")
+    text = F.expr(f"trim(LEADING '{BYTE_ORDER_MARK}' FROM value)")
+    split = files.select(SOURCE_FILE, split_records(text).alias("records"))
+    laid_out = with_layout(split.withColumn("header", _without_return("get(records, 0)")), "header")
     records = laid_out.select(SOURCE_FILE, "layout", F.posexplode_outer("records").alias("record_no", "record_text"))
     return records.withColumns(
-        {"record_no": F.col("record_no").cast("bigint"), "record_text": _without_return(F.col("record_text"))}
+        {"record_no": F.col("record_no").cast("bigint"), "record_text": _without_return("record_text")}
     )
 
 
@@ -104,9 +105,9 @@ def _records_of_blocks(lines: DataFrame) -> DataFrame:
         .agg(_joined("value", "line_no").alias("value"))
         .withColumn("value", F.when(F.octet_length("value") <= RUNAWAY_RECORD_BYTES, F.col("value")))
     )
-    text = F.when(F.count("value") == F.count("*"), _without_return(_joined("value", "block")))
+    text = F.when(F.count("value") == F.count("*"), _joined("value", "block"))
     records = pieces.groupBy(SOURCE_FILE, "record_no").agg(text.alias("record_text"))
-    return attach_layouts(materialize(records), SOURCE_FILE)
+    return attach_layouts(materialize(records.withColumn("record_text", _without_return("record_text"))), SOURCE_FILE)
 
 
 def _with_record_no(lines: DataFrame) -> DataFrame:
@@ -143,5 +144,5 @@ def _joined(text: str, order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
 
 
-def _without_return(record: Column) -> Column:
-    return F.rtrim(record, F.lit("\r"))
+def _without_return(record: str) -> Column:
+    return F.expr(rf"trim(TRAILING '\r' FROM {record})")
