@@ -168,7 +168,7 @@ def test_near_pairs(spark, crowd):
 
 def test_connected_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     dice = random.Random(5)
-    edges = [(number, number + 1) for number in range(400)]
+    edges = [(number, number + 1) for number in range(10_000, 15_000)]
     edges += [(1000, number) for number in range(1001, 2000)]
     edges += [(dice.randrange(3000, 3600), dice.randrange(3000, 3600)) for _ in range(300)] + [(9000, 9000)]
     members = {node: {node} for edge in edges if edge[0] != edge[1] for node in edge}

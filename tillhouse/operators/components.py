@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup, lookup, lookup_all
-from tillhouse.session import materialize
+from tillhouse.session import write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,14 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         later = labels.toDF("component", "final")
         followed = lookup(merges.pop(), later, ["component"], "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+        labels = write_out(followed.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, in one direction, without loops."""
     ends = (F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    return materialize(edges.where("one != other").select(*ends).distinct())
+    return write_out(edges.where("one != other").select(*ends).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -47,4 +47,4 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("one", "other")).alias("node"), F.least(ranked("one"), ranked("other")).alias("offer")
     )
-    return materialize(offers.groupBy("node").agg(F.min("offer")["target"].alias("component")))
+    return write_out(offers.groupBy("node").agg(F.min("offer")["target"].alias("component")))

@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sets import union_all
@@ -53,9 +53,14 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -
     hot_keys = _hot_keys(rows, large)
     for index in sorted(fits):
         rows = rows.join(F.broadcast(lookups[index].members), list(lookups[index].on), how)
+    if not large:
+        return rows
+    # Unlike a random number, this is the same when a lost task is run again, yet it spreads even exact copies.
+    keys = [name for entry in lookups for name in entry.on]
+    rows = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *keys))
     for entry, hot in zip(large, hot_keys, strict=True):
         rows = _salted_join(rows, entry, hot, how)
-    return rows
+    return rows.drop("_spread")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -99,21 +104,15 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[DataFrame]:
 
 
 def _salted_join(rows: DataFrame, entry: Lookup, hot: DataFrame, how: str) -> DataFrame:
-    """Shuffle join in which a hot key's member is repeated once for each slice of its rows.
+    """Shuffle join in which ``_spread`` deals a hot key's rows into slices, and its member joins each slice."""
 
-    A row's slice follows from its values and its input partition. Unlike a random number, that is
-    the same when a lost task is run again, and it still spreads rows that are exact copies.
-    """
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*entry.on)).join(F.broadcast(hot), "_hash", "left")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", F.xxhash64(*entry.on)).join(F.broadcast(hot), "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_slices")
 
-    slices = F.col("_slices")
-    one_slice = F.when(slices.isNull(), 0).otherwise(F.pmod(F.xxhash64("_origin", *rows.columns), slices))
-    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(slices - 1, F.lit(0))))
+    slices = F.coalesce("_slices", F.lit(1))
     # Equal keys must hash alike on both sides, which takes equal types.
     members = entry.members.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in entry.on})
-    left = with_slices(rows.withColumn("_origin", F.spark_partition_id())).withColumn("_salt", one_slice)
-    right = with_slices(members).withColumn("_salt", every_slice)
-    helpers = ("_hash", "_slices", "_origin")
-    return left.drop(*helpers).join(right.drop(*helpers), [*entry.on, "_salt"], how).drop("_salt")
+    left = salted(rows, F.pmod("_spread", slices))
+    right = salted(members, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return left.join(right, [*entry.on, "_salt"], how).drop("_salt")

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sets import union_all
-from tillhouse.session import materialize
+from tillhouse.session import materialize, write_out
 
 MAX_EDITS = 2
-CROWD = 256
+CROWD = 128
 
 
 def near_pairs(rows: DataFrame, group: str, text: str, crowd: int = CROWD) -> DataFrame:
@@ -30,8 +30,12 @@ def near_pairs(rows: DataFrame, group: str, text: str, crowd: int = CROWD) -> Da
     """
     texts = materialize(rows.select(F.col(group).alias("group"), F.col(text).alias("text")).dropna().distinct())
     entries = _small_buckets(texts, crowd)
-    owners = entries.where("owner").select("group", "bucket", F.col("text").alias("other"))
-    met = entries.join(owners, ["group", "bucket"]).where(F.col("text") != F.col("other"))
+    owners = entries.where("owner").selectExpr("group", "bucket", "text AS other", "rest AS other_rest")
+    # Texts of equal length visit each other, so one of the two visits is enough. The rests are the
+    # cheaper test, and in the bucket of their untouched third they are as near as the texts.
+    met = entries.join(owners, ["group", "bucket"]).where(
+        f"(surplus > 0 OR text < other) AND levenshtein(rest, other_rest, {MAX_EDITS}) >= 0"
+    )
     compared = met.select(
         F.col("group").alias(group),
         F.least("text", "other").alias("text_1"),
@@ -42,7 +46,7 @@ def near_pairs(rows: DataFrame, group: str, text: str, crowd: int = CROWD) -> Da
 
 
 def _small_buckets(texts: DataFrame, crowd: int) -> DataFrame:
-    """Entries of ``group``, ``text``, ``bucket`` and whether the text is an ``owner`` or a visitor."""
+    """Entries of ``group``, ``text``, ``bucket``, ``rest``, ``surplus``, and ``owner``, false for a visitor."""
     surplus = F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length("text")))).alias("surplus")
     entries = texts.select("*", surplus).selectExpr(
         "*", "xxhash64(group) AS bucket", "text AS rest", "surplus = 0 AS owner"
@@ -50,15 +54,27 @@ def _small_buckets(texts: DataFrame, crowd: int) -> DataFrame:
     settled = []
     while True:
         entries = _split_by_thirds(entries)
-        buckets = entries.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.max(F.when(F.col("owner"), F.length("rest"))).alias("owners_rest")
-        )
-        crowded = materialize(buckets.where(f"size > {crowd} AND (owners_rest IS NULL OR owners_rest > {MAX_EDITS})"))
+        crowded = materialize(_crowded_buckets(entries, crowd))
         if crowded.isEmpty():
-            return union_all(part.select("group", "text", "bucket", "owner") for part in (*settled, entries))
+            return union_all(part.select(*entries.columns) for part in (*settled, entries))
         marked = lookup(entries, crowded, ["bucket"], "left")
-        settled.append(marked.where("size IS NULL"))
-        entries = materialize(marked.where("owners_rest IS NOT NULL").select(*entries.columns))
+        settled.append(marked.where("needed IS NULL"))
+        entries = write_out(marked.where("needed").select(*entries.columns))
+
+
+def _crowded_buckets(entries: DataFrame, crowd: int) -> DataFrame:
+    """The buckets that must not be compared as they are, and whether each is ``needed`` at all.
+
+    A bucket without an owner holds no pair. Texts with the same first third meet in its bucket, and
+    so do texts with the same last third; a later bucket that holds only such texts adds nothing.
+    """
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.max(F.when(F.col("owner"), F.length("rest"))).alias("owners_rest"),
+        F.expr("(min(head) = max(head) OR min(tail) = max(tail)) IS TRUE").alias("redundant"),
+    )
+    assessed = buckets.withColumn("needed", F.expr("owners_rest IS NOT NULL AND NOT redundant"))
+    return assessed.where(f"size > {crowd} AND (NOT needed OR owners_rest > {MAX_EDITS})").select("bucket", "needed")
 
 
 def _split_by_thirds(entries: DataFrame) -> DataFrame:
@@ -82,4 +98,6 @@ def _split_by_thirds(entries: DataFrame) -> DataFrame:
         "xxhash64(bucket, span, third, substr(rest, start + 1, stop - start)) AS bucket",
         "concat(substr(rest, 1, start), substr(rest, stop + 1)) AS rest",
         "owner AND shift = 0 AS owner",
+        "if(third > 0, xxhash64(left(rest, int(span / 3))), NULL) AS head",
+        "if(third = 1, xxhash64(right(rest, span - int(span * 2 / 3))), NULL) AS tail",
     )

@@ -83,6 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop they
+    soon have millions of digits and planning grinds to a halt. A table's size is known instead.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. What an executor loses is recomputed."""
