@@ -17,8 +17,10 @@ from tillhouse.plans.load import file_report, load_files, load_folders
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_A, SOURCE_B, SOURCE_FILE, SOURCES
 from tillhouse.session import literal_rows, session_settings
 from tillhouse.sources import csv_files
-from tillhouse.sources.csv_files import list_files, read_records
+from tillhouse.sources.csv_files import list_files, read_records, restore_files, restored_file_id
 from tillhouse.sources.csv_records import parse_records
+from tillhouse.sources.dataset import RECORD_SCHEMA
+from tillhouse.streaming.ingest import start_csv_load
 
 TEXTS = (None, "", " padded ", '"', '""', "a,b", "line\nbreak", "\n", "cr\r\nlf", "back\\", "\\N", "#hash", "Ёж 🐕")
 
@@ -123,6 +125,18 @@ def test_a_file_read_in_blocks_gives_the_same_records(spark, landing, line_end):
     assert sorted(in_blocks.select(*whole.columns).collect()) == sorted(whole.collect())
 
 
+def test_a_file_in_pieces_loads_whole_or_not_at_all_even_across_batches(spark, store, tmp_path):
+    columns = SALE_COLUMNS[::-1]
+    good = [",".join(columns), *[csv_record(sale(id=n, store_name="two\nlines"), columns) for n in range(35)]]
+    bad = [*good, "short"]
+    records = [(file_id, *record) for file_id, file in enumerate([good, bad, good[:2]]) for record in enumerate(file)]
+    restore_files(literal_rows(spark, records, RECORD_SCHEMA), str(tmp_path / "pieces"), records_per_piece=3)
+    start_csv_load(str(tmp_path / "pieces"), store, SOURCE_B, files_per_batch=10).awaitTermination()
+    assert sorted(row.id for row in store[SOURCE_B.table].collect()) == [0, *range(35)]
+    verdicts = file_report(store, SOURCE_B).select(restored_file_id(), "record_count", "first_bad_record")
+    assert sorted(verdicts.collect()) == [(0, 35, None), (1, 36, 36), (2, 1, None)]
+
+
 def test_a_quote_that_never_closes_is_not_gathered(spark, landing, monkeypatch):
     monkeypatch.setattr(csv_files, "RUNAWAY_RECORD_BYTES", 1000)
     write_file(landing / "large.csv", HEADER, csv_record(sale(), store_name='"open'), *[csv_record(sale())] * 100)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -132,14 +133,16 @@ def _dimensions(feed: DataFrame, keep: Keeper, roots: Sequence[Dimension] = FACT
 
 
 def _dimension_branch(feed: DataFrame, dimension: Dimension, keep: Keeper) -> dict[str, DataFrame]:
-    """Store a dimension, after its parent if it has one."""
+    """Store a dimension, and its parent if it has one."""
     if dimension is DATE:
         spellings = keep(DATE_SPELLINGS, lambda: date_spellings(feed))
         _report_invalid_dates(spellings)
         return {DATE.table: keep(DATE.table, lambda: build_calendar(spellings))}
-    tables = _dimension_branch(feed, dimension.parent, keep) if dimension.parent else {}
-    parent_table = tables[dimension.parent.table] if dimension.parent else None
-    return tables | {dimension.table: keep(dimension.table, lambda: build_dimension(feed, dimension, parent_table))}
+    if not dimension.parent:
+        return {dimension.table: keep(dimension.table, lambda: build_dimension(feed, dimension))}
+    keep_parent = cache(lambda: keep(dimension.parent.table, lambda: build_dimension(feed, dimension.parent)))
+    table = keep(dimension.table, lambda: build_dimension(feed, dimension, keep_parent))
+    return {dimension.parent.table: keep_parent(), dimension.table: table}
 
 
 def _report_invalid_dates(spellings: DataFrame) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_FILE, Source, check_schema
 from tillhouse.session import concurrently, literal_rows
-from tillhouse.sources.csv_files import list_files, read_records
+from tillhouse.sources.csv_files import list_files, listed_files, read_records
 from tillhouse.sources.csv_records import parse_records
 from tillhouse.sources.store import Change, TableStore
 
@@ -93,9 +93,7 @@ def file_report(staging: TableStore, source: Source) -> DataFrame:
 
 
 def _waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    files = listing.selectExpr(
-        f"path AS {SOURCE_FILE}", "length AS file_bytes", "unix_millis(modificationTime) AS modified_millis"
-    )
+    files = listed_files(listing)
     unchanged = (files["file_bytes"] == ledger["file_bytes"]) & (files["modified_millis"] == ledger["modified_millis"])
     settled = (files[SOURCE_FILE] == ledger[SOURCE_FILE]) & ((ledger["status"] == LOADED) | unchanged)
     return files.join(ledger, settled, "left_anti")

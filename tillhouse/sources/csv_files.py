@@ -3,12 +3,15 @@
 Quoted fields may hold line breaks, so a file can't simply be split at line ends. A small file is
 cut up by the task that reads it, with no shuffle. A large one is read in blocks by many tasks,
 which learn from each other's quote counts where their records begin.
+
+A file that is too large for one writer may land as a folder of pieces, cut at line ends and lying in
+the subfolders ``piece=0``, ``piece=1`` and so on. It counts as one file, whose path ends in a slash.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +30,9 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint"
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 # A record that runs on for more than this within one block is taken for a quote that was never closed.
 RUNAWAY_RECORD_BYTES = 32 * 1024 * 1024
+# Archived files with more records than this are restored in pieces.
+RECORDS_PER_PIECE = 10_000
+PIECE = r"(?<=/)piece=(\d+)/[^/]*\z"
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -42,29 +48,43 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder).drop("content")
 
 
+def listed_files(listing: DataFrame) -> DataFrame:
+    """``source_file``, ``file_bytes`` and ``modified_millis`` of each file, with pieces taken together."""
+    return listing.groupBy(F.regexp_replace("path", PIECE, "").alias(SOURCE_FILE)).agg(
+        F.sum("length").alias("file_bytes"), F.unix_millis(F.max("modificationTime")).alias("modified_millis")
+    )
+
+
 def read_records(spark: SparkSession, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """``source_file``, ``record_no``, ``record_text`` and ``layout`` of every record of the files.
 
     ``sizes`` maps the path of each file to its length. Records may end in LF or CR LF.
     """
+    small = {path for path, size in sizes.items() if size <= whole_file_bytes and not path.endswith("/")}
     parts = []
-    if small := [path for path, size in sizes.items() if size <= whole_file_bytes]:
+    if small:
         parts.append(_records_of_whole_files(_read_text(spark, small, wholetext=True)))
-    if large := [path for path, size in sizes.items() if size > whole_file_bytes]:
-        parts.append(_records_of_blocks(_read_text(spark, large, lineSep="\n")))
+    if large := sizes.keys() - small:
+        parts.append(_records_of_blocks(_read_text(spark, large, lineSep="\n", recursiveFileLookup=True)))
     return union_all(parts)
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
+def restore_files(archive: DataFrame, folder: str, records_per_piece: int = RECORDS_PER_PIECE) -> None:
     """Write archived records back out as CSV files, each in a subfolder named for its ``file_id``.
 
-    A file that was archived without a header gets a blank first line, so that its first sale isn't
-    taken for one. Records stream into their file in order; they are never gathered in memory.
+    A long file is written in pieces by many tasks. A file that was archived without a header gets a
+    blank first line, so that its first sale isn't taken for one.
     """
-    headless = archive.groupBy("file_id").agg(F.bool_or(F.col("record_no") == 0).alias("headed")).where("NOT headed")
-    lines = archive.unionByName(headless.selectExpr("file_id", "0L AS record_no", "'' AS record_text"))
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", F.col("record_no") != 0, "record_no")
-    in_order.select("file_id", "record_text").write.partitionBy("file_id").text(folder, lineSep="\n")
+    files = archive.groupBy("file_id").agg(
+        F.expr("NOT bool_or(record_no = 0) AS headless"), (F.count("*") > records_per_piece).alias("is_long")
+    )
+    unusual = materialize(files.where("headless OR is_long"))
+    lines = archive.unionByName(unusual.where("headless").selectExpr("file_id", "0L AS record_no", "'' AS record_text"))
+    piece = F.expr(f"if(is_long, string(greatest(record_no, 0) DIV {records_per_piece}), 'all')")
+    target = ("file_id", "piece")
+    placed = lookup(lines, unusual, ["file_id"], "left").withColumn("piece", piece).repartition(*target)
+    in_order = placed.sortWithinPartitions(*target, F.col("record_no") != 0, "record_no")
+    in_order.select(*target, "record_text").write.partitionBy(*target).text(folder, lineSep="\n")
 
 
 def land_archive(spark: SparkSession, data_dir: str, source: Source) -> str:
@@ -76,15 +96,19 @@ def land_archive(spark: SparkSession, data_dir: str, source: Source) -> str:
 
 def restored_file_id() -> Column:
     """The ``file_id`` that ``restore_files`` put into a row's ``source_file``."""
-    return F.regexp_extract(SOURCE_FILE, r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
-
-
-def _read_text(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
-    """``value``, ``source_file`` as listed, and the offset of the ``block`` that the task read."""
-    without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    listed_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    text = spark.read.text(without_wildcards, **options)
-    return text.select("value", listed_path.alias(SOURCE_FILE), F.col("_metadata.file_block_start").alias("block"))
+    return F.regexp_extract(SOURCE_FILE, r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
+
+
+def _read_text(spark: SparkSession, paths: Collection[str], **options: str | bool) -> DataFrame:
+    """``value``, ``source_file`` as listed, and the piece and offset of the ``block`` that the task read."""
+    without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    piece = F.regexp_extract(path, PIECE, 1).try_cast("bigint").alias("piece")
+    return spark.read.text(without_wildcards, **options).select(
+        "value",
+        F.regexp_replace(path, PIECE, "").alias(SOURCE_FILE),
+        F.struct(piece, "_metadata.file_block_start").alias("block"),
+    )
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:

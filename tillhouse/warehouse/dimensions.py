@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from tillhouse.functions.dates import calendar_parts, date_key, date_problem, sa
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.operators.numbering import ascending, number_rows
 from tillhouse.operators.survivorship import greatest_per_key
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 from tillhouse.warehouse.model import DATE, Dimension
 
 
@@ -47,11 +50,16 @@ def key_members(
     return numbered.selectExpr(dimension.key, *dimension.to_table_names(*dimension.columns), *links)
 
 
-def build_dimension(feed: DataFrame, dimension: Dimension, parent_table: DataFrame | None = None) -> DataFrame:
-    """The dimension's table. Its parent's table is derived from the feed too unless it is given."""
-    if dimension.parent and parent_table is None:
-        parent_table = build_dimension(feed, dimension.parent)
-    return key_members(merge_members(feed, dimension), dimension, parent_table)
+def build_dimension(
+    feed: DataFrame, dimension: Dimension, build_parent: Callable[[], DataFrame] | None = None
+) -> DataFrame:
+    """The dimension's table. Its parent's table is built alongside, by ``build_parent`` if that is given."""
+    members = merge_members(feed, dimension)
+    if not dimension.parent:
+        return key_members(members, dimension)
+    steps = (partial(materialize, members), build_parent or partial(build_dimension, feed, dimension.parent))
+    members, parent_table = concurrently(feed.sparkSession, lambda step: step(), steps)
+    return key_members(members, dimension, parent_table)
 
 
 def unlinked_members(feed: DataFrame, dimension: Dimension) -> DataFrame:
