@@ -85,6 +85,15 @@ def test_the_measured_size_of_the_members_picks_the_join(spark, capsys):
         assert "_salt" in plan(10_000)
 
 
+def test_an_increment_does_not_shuffle_large_members(spark, capsys):
+    rows, members = spark.range(-5, 5), spark.range(100_000).selectExpr("id", "id * 2 AS label")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        joined = lookup(rows, members, ["id"], "left", few_rows=True)
+        joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(joined.collect(), [(n, 2 * n if n >= 0 else None) for n in range(-5, 5)])
+
+
 def test_as_of_join(spark):
     dice = random.Random(2)
     days = [date(2022, 1, 1) + timedelta(number) for number in range(40)]

@@ -38,18 +38,24 @@ class Lookup(NamedTuple):
     on: Sequence[str]
 
 
-def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "inner", few_rows: bool = False
+) -> DataFrame:
     """Join ``rows`` to one set of members; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""
-    return lookup_all(rows, [Lookup(members, on)], how)
+    return lookup_all(rows, [Lookup(members, on)], how, few_rows)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner", few_rows: bool = False) -> DataFrame:
     """Join ``rows`` to several sets of members, each on columns that ``rows`` already has.
 
-    Broadcast joins come first, so that their key columns can be pruned before any shuffle.
+    Broadcast joins come first, so that their key columns can be pruned before any shuffle. Pass
+    ``few_rows`` for an increment: large sets are then scanned for the members it names, not shuffled.
     """
     fits = _fit_broadcast(rows.sparkSession, lookups)
     large = [entry for index, entry in enumerate(lookups) if index not in fits]
+    if large and few_rows:
+        named = [entry if index in fits else _named_by(rows, entry) for index, entry in enumerate(lookups)]
+        return lookup_all(rows, named, how)
     hot_keys = _hot_keys(rows, large)
     for index in sorted(fits):
         rows = rows.join(F.broadcast(lookups[index].members), list(lookups[index].on), how)
@@ -86,6 +92,13 @@ def _fit_broadcast(spark: SparkSession, lookups: Sequence[Lookup]) -> set[int]:
     return {index for index in range(len(lookups)) if totals.get(index, 0) <= limit}
 
 
+def _named_by(rows: DataFrame, entry: Lookup) -> Lookup:
+    keys = materialize(rows.select(*entry.on).distinct())
+    if not _fit_broadcast(rows.sparkSession, [Lookup(keys, entry.on)]):
+        return entry
+    return Lookup(materialize(entry.members.join(F.broadcast(keys), list(entry.on), "left_semi")), entry.on)
+
+
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[DataFrame]:
     """For each lookup, the hashes of the keys that fill more than one slice, and their slice counts.
 

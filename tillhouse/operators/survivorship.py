@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import ascending, greatest_number, number_rows
-from tillhouse.operators.sets import null_safe_join
 from tillhouse.session import materialize
 
 
@@ -29,17 +29,20 @@ def upsert_greatest(stored: DataFrame, rows: DataFrame, surrogate: str, key: Seq
 
     New members get the next numbers in ``key`` order; null matches null. The result has the columns
     of ``stored`` and ``change``: 'inserted', 'updated' or 'unchanged'. Merging twice changes nothing.
+    While the arriving members are few, the stored ones are not shuffled.
     """
     attributes = [name for name in stored.columns if name != surrogate and name not in key]
-    arriving = greatest_per_key(rows, key, attributes).select(*key, F.struct(*attributes).alias("_arriving"))
-    merged_values = [F.greatest(F.col(name), F.col(f"_arriving.{name}")).alias(name) for name in attributes]
-    change = (
-        F.when(F.col(surrogate).isNull(), "inserted")
-        .when(F.struct(*merged_values) == F.struct(*attributes), "unchanged")
-        .otherwise("updated")
+    packed_key = F.struct(*key).alias("_key")
+    arriving = materialize(
+        greatest_per_key(rows, key, attributes).select(packed_key, F.struct(*attributes).alias("_new"))
     )
-    matched = null_safe_join(stored, arriving, key, "full")
-    merged = materialize(matched.select(surrogate, *key, *merged_values, change.alias("change")))
-    is_new = F.col(surrogate).isNull()
-    inserted = number_rows(merged.where(is_new), surrogate, ascending(*key), greatest_number(stored, surrogate))
-    return merged.where(~is_new).unionByName(inserted).select(*stored.columns, "change")
+    matched = lookup(stored.select("*", packed_key), arriving, ["_key"], "left")
+
+    merged = [F.greatest(F.col(name), F.col(f"_new.{name}")).alias(name) for name in attributes]
+    change = F.when(F.struct(*merged) == F.struct(*attributes), "unchanged").otherwise("updated")
+    kept = matched.select(surrogate, *key, *merged, change.alias("change"))
+
+    unseen = arriving.join(matched.where("_new IS NOT NULL").select("_key"), "_key", "left_anti")
+    newcomers = unseen.select("_key.*", "_new.*", F.lit("inserted").alias("change"))
+    inserted = number_rows(newcomers, surrogate, ascending(*key), after=greatest_number(stored, surrogate))
+    return kept.unionByName(inserted).select(*stored.columns, "change")

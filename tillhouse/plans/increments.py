@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import exact, exact_sum
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import greatest_number, number_rows
 from tillhouse.operators.survivorship import upsert_greatest
 from tillhouse.session import concurrently, materialize
@@ -57,7 +58,7 @@ def append_sales(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
     each with its ``message_id``.
     """
     with warehouse.change() as change:
-        last_key = greatest_number(change[FACT], "sale_key")
+        last_key = warehouse.notes(FACT).get(APPENDED_THROUGH) or greatest_number(change[FACT], "sale_key")
         settled = _ledger(change, FACT, APPENDED_MESSAGES, "message_id bigint, sale_key bigint").select("message_id")
         if QUARANTINED_MESSAGES in change.base:
             settled = settled.union(change[QUARANTINED_MESSAGES].select("message_id"))
@@ -66,7 +67,8 @@ def append_sales(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
 
         sales = conform(messages.where("reason IS NULL"))
         tables = concurrently(warehouse.spark, lambda root: (root.table, _extend(change, root, sales)), FACT_DIMENSIONS)
-        added = number_rows(resolve_keys(sales, dict(tables), carry=["message_id"]), "sale_key", after=last_key)
+        keyed = resolve_keys(sales, dict(tables), carry=["message_id"], few_rows=True)
+        added = number_rows(keyed, "sale_key", after=last_key)
         extent = {APPENDED_THROUGH: max(last_key, greatest_number(added, "sale_key"))}
         fact = change.append(FACT, added.select(*FACT_COLUMNS), ledger=APPENDED_MESSAGES, **extent)
         ledger = change.append(APPENDED_MESSAGES, added.select("message_id", "sale_key"))
@@ -112,8 +114,8 @@ def _ledger(change: Change, target: str, name: str, schema: str) -> DataFrame:
 
 
 def _unsettled(deliveries: DataFrame, settled: DataFrame) -> DataFrame:
-    """Repeats are dropped before the join, so a message delivered very often is no hot key."""
-    return deliveries.dropDuplicates(["message_id"]).join(settled, "message_id", "left_anti")
+    """Each message once, unless its id is among the settled ones."""
+    return lookup(deliveries.dropDuplicates(["message_id"]), settled, ["message_id"], "left_anti", few_rows=True)
 
 
 def _extend(change: Change, dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -122,8 +124,7 @@ def _extend(change: Change, dimension: Dimension, rows: DataFrame) -> DataFrame:
     if dimension is DATE:
         days = build_calendar(rows).join(table.select(DATE.key), DATE.key, "left_anti")
         return change.append(DATE.table, days)
-    known, natural_key = key_lookup(table, dimension)
-    unseen = merge_members(rows, dimension).join(known, list(natural_key), "left_anti")
+    unseen = lookup(merge_members(rows, dimension), *key_lookup(table, dimension), "left_anti", few_rows=True)
     parent_table = None
     if dimension.parent:
         unseen = materialize(unseen)

@@ -124,7 +124,7 @@ def lookup_outcomes(store: TableStore) -> DataFrame:
 
 
 def _resolve_or_park(messages: DataFrame, dimensions: Mapping[str, DataFrame], change: Change) -> None:
-    keyed = resolve_keys(messages, dimensions, ENTITIES, "left", carry=["message_id", *LOOKUP_COLUMNS])
+    keyed = resolve_keys(messages, dimensions, ENTITIES, "left", carry=["message_id", *LOOKUP_COLUMNS], few_rows=True)
     with cached(keyed.withColumn(DATE.key, date_key(sale_day()))) as looked_up:
         change.append(RESOLVED_SALES, looked_up.where(all_known(FACT_KEYS)).select(*RESOLVED_SCHEMA.names))
         change.append(PARKED_MESSAGES, looked_up.where(~all_known(FACT_KEYS)))

@@ -23,16 +23,19 @@ def resolve_keys(
     dimensions: Sequence[Dimension] = FACT_DIMENSIONS,
     how: str = "inner",
     carry: Sequence[str] = (),
+    few_rows: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns, surrogate keys and measures of each row.
 
     A row that a dimension doesn't know is dropped, or gets a null key if ``how`` is 'left'.
+    ``few_rows`` says that the rows are an increment, which names few of the members.
     """
     natural_keys = [column for dimension in dimensions for column in dimension.natural_key]
     if DATE in dimensions:
         feed = feed.withColumn("full_date", evaluated_once(sale_day()))
     rows = feed.selectExpr(*dict.fromkeys([*carry, *natural_keys, *MEASURES]))
-    resolved = lookup_all(rows, [key_lookup(tables[dimension.table], dimension) for dimension in dimensions], how)
+    lookups = [key_lookup(tables[dimension.table], dimension) for dimension in dimensions]
+    resolved = lookup_all(rows, lookups, how, few_rows)
     keys = [dimension.key for dimension in dimensions]
     return resolved.selectExpr(*carry, *keys, *[f"{column} AS {name}" for column, name in MEASURES.items()])
 
