@@ -123,7 +123,7 @@ def test_parking_survives_a_stop_and_can_be_undone(spark, inbox, store):
     assert sorted(outcomes.collect()) == [(1, 1, "resolved"), (2, 2, "resolved"), (3, 1, "parked")]
 
 
-def test_files_are_loaded_as_they_land(store, tmp_path):
+def test_files_are_loaded_as_they_land_however_old_they_are(store, tmp_path):
     def catch_up():
         ingest.start_csv_load(str(tmp_path / "landing"), store, SOURCE_A, files_per_batch=2).awaitTermination()
 
@@ -132,6 +132,7 @@ def test_files_are_loaded_as_they_land(store, tmp_path):
         catch_up()
     write_file(tmp_path / "landing" / "2.csv", HEADER, csv_record(sale(id=2)), "made,up,short,record")
     write_file(tmp_path / "landing" / "3.csv", HEADER, csv_record(sale(id=3)))
+    os.utime(tmp_path / "landing" / "3.csv", (NOON.timestamp(),) * 2)
     catch_up()
     assert sorted(row.id for row in store[SOURCE_A.table].collect()) == [1, 3]
     assert [row.status for row in sorted(file_report(store, SOURCE_A).collect())] == ["loaded", "rejected", "loaded"]

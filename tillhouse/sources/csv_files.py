@@ -33,7 +33,10 @@ RUNAWAY_RECORD_BYTES = 32 * 1024 * 1024
 # Archived files with more records than this are restored in pieces.
 RECORDS_PER_PIECE = 10_000
 PIECE = r"(?<=/)piece=(\d+)/[^/]*\z"
+# By default a stream passes over files dated a week before the newest, but a moved file keeps its date.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+BLOCK = (SOURCE_FILE, "block")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -45,7 +48,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, in which each file shows up once it has landed."""
     reader = spark.readStream.format("binaryFile").schema(f"{LISTING_SCHEMA}, content binary")
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder).drop("content")
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return reader.load(folder).drop("content")
 
 
 def listed_files(listing: DataFrame) -> DataFrame:
@@ -122,46 +126,40 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _records_of_blocks(lines: DataFrame) -> DataFrame:
-    """Join lines into records: first within each block, then across the ends of blocks."""
-    pieces = (
-        _with_record_no(lines)
-        .groupBy(SOURCE_FILE, "block", "record_no")
-        .agg(_joined("value", "line_no").alias("value"))
-        .withColumn("value", F.when(F.octet_length("value") <= RUNAWAY_RECORD_BYTES, F.col("value")))
-    )
+    """Join lines into records within each block. Only the fragments at its two ends go on to meet others."""
+    fragments = _with_total_before(materialize(_fragments(lines)), "ends")
+    numbered = fragments.withColumn("record_no", F.col("ends_before") + F.col("index"))
+    at_edge = (F.col("index") == 0) | (F.col("ends") == 0)
     text = F.when(F.count("value") == F.count("*"), _joined("value", "block"))
-    records = pieces.groupBy(SOURCE_FILE, "record_no").agg(text.alias("record_text"))
-    return attach_layouts(materialize(records.withColumn("record_text", _without_return("record_text"))), SOURCE_FILE)
+    stitched = numbered.where(at_edge).groupBy(SOURCE_FILE, "record_no").agg(text.alias("value"))
+    records = materialize(stitched).union(numbered.where(~at_edge).select(*stitched.columns))
+    return attach_layouts(records.withColumn("record_text", _without_return("value")).drop("value"), SOURCE_FILE)
 
 
-def _with_record_no(lines: DataFrame) -> DataFrame:
-    """A line ends a record if the file has an even number of quotes up to there.
+def _fragments(lines: DataFrame) -> DataFrame:
+    """What each block holds of each record: its ``index`` there, its ``value``, and 1 if it ``ends`` there.
 
-    Each block first counts for itself how many of its lines end on an odd number. The totals of the
-    earlier blocks then tell whether it began inside quotes, in which case odd and even swap roles.
+    A line ends a record if the file has an even number of quotes up to there. The lines are
+    materialized because Spark may cut a file into other blocks when it reads it again.
     """
-    block = [SOURCE_FILE, "block"]
-    in_block = Window.partitionBy(*block).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    counted = materialize(
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("odd", F.sum(F.regexp_count("value", F.lit('"'))).over(in_block) % 2)
-        .withColumns({"line_no": F.row_number().over(in_block) - 1, "odd_so_far": F.sum("odd").over(in_block)})
+    counts = {"place": F.monotonically_increasing_id(), "quotes": F.regexp_count("value", F.lit('"'))}
+    counted = _with_total_before(materialize(lines.withColumns(counts)), "quotes")
+    so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counted.withColumn("ends", 1 - (F.col("quotes_before") + F.sum("quotes").over(so_far)) % 2)
+        .withColumn("index", F.sum("ends").over(so_far) - F.col("ends"))
+        .groupBy(*BLOCK, "index")
+        .agg(_joined("value", "place").alias("value"), F.max("ends").alias("ends"))
+        .withColumn("value", F.when(F.octet_length("value") <= RUNAWAY_RECORD_BYTES, F.col("value")))
     )
 
-    def record_ends(line_count: Column, odd_count: Column) -> Column:
-        return F.when(F.col("starts_inside"), odd_count).otherwise(line_count - odd_count)
 
+def _with_total_before(rows: DataFrame, count: str) -> DataFrame:
+    """Add the sum of a column over the file's earlier blocks, named for the column and '_before'."""
     earlier = Window.partitionBy(SOURCE_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    ends_of_block = record_ends(F.col("lines"), F.col("odd_lines"))
-    starts = (
-        counted.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd_lines"), F.max_by("odd", "line_no").alias("flips"))
-        .withColumn("starts_inside", F.zeroifnull(F.sum("flips").over(earlier)) % 2 == 1)
-        .withColumn("records_before", F.zeroifnull(F.sum(ends_of_block).over(earlier)))
-        .select(*block, "starts_inside", "records_before")
-    )
-    ended_in_block = record_ends(F.col("line_no"), F.col("odd_so_far") - F.col("odd"))
-    return lookup(counted, materialize(starts), block).withColumn("record_no", F.col("records_before") + ended_in_block)
+    blocks = rows.groupBy(*BLOCK).agg(F.sum(count).alias(count))
+    totals = blocks.select(*BLOCK, F.zeroifnull(F.sum(count).over(earlier)).alias(f"{count}_before"))
+    return lookup(rows, materialize(totals), BLOCK)
 
 
 def _joined(text: str, order: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import new_folder
+from tillhouse.sources.csv_files import ANY_FILE_AGE
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
@@ -20,7 +21,7 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the files in a folder, oldest file first, and of those that land later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
