@@ -7,17 +7,16 @@ import os
 import pytest
 
 from tests import samples
-from tillhouse.session import build_session, session_settings
+from tillhouse.session import SMALL_DATA_SETTINGS, build_session, session_settings
 from tillhouse.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **SMALL_DATA_SETTINGS,
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Results must not depend on the zone, so the tests run in one that is no whole hour off UTC.

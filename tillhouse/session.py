@@ -22,6 +22,15 @@ from tillhouse.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For small data on one machine, where setting up tasks takes longer than running them.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
