@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.increments import APPENDED_THROUGH
-from tillhouse.plans.load import load_folders, prepare_staging
+from tillhouse.plans.load import load_folders
 from tillhouse.schemas import SOURCES, Source
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Change, TableStore
@@ -102,12 +102,10 @@ def rebuild(
 
 
 def refresh(folders: Mapping[Source, str], staging: TableStore, warehouse: TableStore) -> DataFrame:
-    """The whole job, from landing folders to report marts. Returns the load report.
+    """The whole job, from both sources' landing folders to the report marts. Returns the load report.
 
     After a stop, running it again loads no file twice and keeps the tables that were finished.
     """
-    for source in SOURCES:
-        prepare_staging(staging, source)
     report = load_folders(folders, staging)
     current = staging.versions()
     versions = [current[source.table] for source in SOURCES]

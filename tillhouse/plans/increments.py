@@ -70,9 +70,10 @@ def append_sales(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
         keyed = resolve_keys(sales, dict(tables), carry=["message_id"], few_rows=True)
         added = number_rows(keyed, "sale_key", after=last_key)
         extent = {APPENDED_THROUGH: max(last_key, greatest_number(added, "sale_key"))}
-        fact = change.append(FACT, added.select(*FACT_COLUMNS), ledger=APPENDED_MESSAGES, **extent)
-        ledger = change.append(APPENDED_MESSAGES, added.select("message_id", "sale_key"))
-    return ledger.join(fact, "sale_key").where(F.col("sale_key") > last_key).select("message_id", *FACT_COLUMNS)
+        change.append(FACT, added.select(*FACT_COLUMNS), ledger=APPENDED_MESSAGES, **extent)
+        change.append(APPENDED_MESSAGES, added.select("message_id", "sale_key"))
+    stored = change[APPENDED_MESSAGES].join(change[FACT], "sale_key")
+    return stored.where(F.col("sale_key") > last_key).select("message_id", *FACT_COLUMNS)
 
 
 def merge_into_time_mart(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
@@ -120,14 +121,17 @@ def _unsettled(deliveries: DataFrame, settled: DataFrame) -> DataFrame:
 
 def _extend(change: Change, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Append the members of ``rows`` that the dimension lacks, and their parents; return the table."""
+    change.append(dimension.table, _unseen_members(change, dimension, rows))
+    return change[dimension.table]
+
+
+def _unseen_members(change: Change, dimension: Dimension, rows: DataFrame) -> DataFrame:
     table = change[dimension.table]
     if dimension is DATE:
-        days = build_calendar(rows).join(table.select(DATE.key), DATE.key, "left_anti")
-        return change.append(DATE.table, days)
+        return build_calendar(rows).join(table.select(DATE.key), DATE.key, "left_anti")
     unseen = lookup(merge_members(rows, dimension), *key_lookup(table, dimension), "left_anti", few_rows=True)
     parent_table = None
     if dimension.parent:
         unseen = materialize(unseen)
         parent_table = _extend(change, dimension.parent, unseen)
-    new_rows = key_members(unseen, dimension, parent_table, after=greatest_number(table, dimension.key))
-    return change.append(dimension.table, new_rows)
+    return key_members(unseen, dimension, parent_table, after=greatest_number(table, dimension.key))

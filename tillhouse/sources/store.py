@@ -27,6 +27,7 @@ from tillhouse.session import literal_rows, new_folder
 from tillhouse.sources.filesystem import SharedPath
 
 BOOKKEEPING_PREFIX = "_"
+PART = "part="
 
 
 class MissingTableError(LookupError):
@@ -139,7 +140,10 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small appends as evenly sized files."""
         with self.change() as change:
-            change.replace(name, change[name].hint("rebalance"), **self.notes(name))
+            rows, version = change[name], change.base[name]
+            # A table kept by parts is rewritten as it goes, and must keep its parts apart.
+            if len(version.folders) > 1 and PART not in version.folders[0]:
+                change.replace(name, rows.hint("rebalance"), **version.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and unfinished writes. They may go once no job is running."""
@@ -178,17 +182,16 @@ class Change:
         self.written[name] = TableVersion([self._write(name, rows, partition_by)], rows.schema.jsonValue(), notes)
         return self[name]
 
-    def append(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows`` without touching the stored ones, and return the whole table."""
+    def append(self, name: str, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` without touching, or even listing, the stored ones."""
         earlier = self._extendable(name, rows)
         folders = [*earlier.folders, self._write(name, rows)]
         self.written[name] = TableVersion(folders, earlier.schema, earlier.notes | notes)
-        return self[name]
 
     def parts(self, name: str, labels: Sequence[str]) -> DataFrame:
         """The rows that some parts of a table held when this change began."""
         earlier = self.base[name]
-        folders = [folder for folder in earlier.folders if folder.rpartition("/part=")[2] in labels]
+        folders = [folder for folder in earlier.folders if folder.rpartition(PART)[2] in labels]
         return self._store.read(TableVersion(folders, earlier.schema))
 
     def replace_parts(self, name: str, rows: DataFrame, label: Column) -> None:
@@ -196,7 +199,7 @@ class Change:
         earlier = self._extendable(name, rows)
         batch = self._write(name, rows.withColumn("part", label).hint("rebalance", "part"), ["part"])
         entries = SharedPath(self._store.spark, self._store.path(batch)).children()
-        parts = [entry for entry in entries if entry.startswith("part=")]
+        parts = [entry for entry in entries if entry.startswith(PART)]
         kept = [folder for folder in earlier.folders if folder.rpartition("/")[2] not in parts]
         self.written[name] = TableVersion(kept + [f"{batch}/{entry}" for entry in parts], earlier.schema, earlier.notes)
 
