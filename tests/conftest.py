@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Results must not depend on the zone, so the tests run in one that is no whole hour off UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -51,6 +51,13 @@ ORDERED = {
     "sales_by_rating_band",
 }
 
+# Results that come highest revenue first, with ties in any order.
+BY_REVENUE = {
+    "revenue_by_category": "category_revenue",
+    "stores_by_country": "country_revenue",
+    "suppliers_by_country": "country_revenue",
+}
+
 TESTED_ELSEWHERE = {
     "refresh_warehouse",
     "approx_distinct_buyers",
@@ -87,6 +94,9 @@ def check(spark, data_dir, name):
         keys = sorted(row[0] for row in result.select(FREE_KEYS[name]).collect())
         assert keys[0] >= 1 and keys == list(range(keys[0], keys[0] + len(keys)))
         result = result.drop(FREE_KEYS[name])
+    if name in BY_REVENUE:
+        revenues = [row[BY_REVENUE[name]] for row in result.collect()]
+        assert revenues == sorted(revenues, key=lambda revenue: (revenue is None, -(revenue or 0)))
     assert_matches_sql(result, connect(data_dir), statement(STATEMENTS[name]), ordered=name in ORDERED)
 
 

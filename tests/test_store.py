@@ -82,6 +82,14 @@ def test_checkpoints_go_where_the_session_says(spark, tmp_path):
     assert list(Path(tmp_path).rglob("part-*"))
 
 
+def test_a_single_machine_without_the_setting_gets_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(working_folder(local)).is_dir()
+    assert working_folder(local) == chosen[1]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
