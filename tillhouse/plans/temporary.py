@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.build import replace_marts, replace_snowflake
@@ -40,9 +42,7 @@ def landing_and_staging(spark: SparkSession, data_dir: str) -> tuple[dict[Source
     """Landing folders with the waiting files, and staging tables that start as copies of the given ones."""
     staging = TableStore.temporary(spark, "staging")
     given = dict(zip(SOURCES, read_staging(spark, data_dir), strict=True))
-
-    def prepare(source: Source) -> tuple[Source, str]:
-        seed_staging(given[source], staging, source)
-        return source, land_archive(spark, data_dir, source)
-
-    return dict(concurrently(spark, prepare, SOURCES)), staging
+    landings = [partial(land_archive, spark, data_dir, source) for source in SOURCES]
+    copies = [partial(seed_staging, rows, staging, source) for source, rows in given.items()]
+    folders = concurrently(spark, lambda step: step(), landings + copies)[: len(landings)]
+    return dict(zip(SOURCES, folders, strict=True)), staging
