@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup, lookup_all
 from tillhouse.operators.near_match import near_pairs
 from tillhouse.operators.numbering import ascending, descending, number_rows, number_within, rank_and_accumulate
 from tillhouse.operators.pairs import repeated_pairs
@@ -75,6 +75,14 @@ def test_a_lookup_spreads_exact_copies_of_a_hot_row(spark, as_if_large):
     assert max(sizes) < 30_000
 
 
+def test_a_hot_key_within_one_partition_is_spread_by_the_named_column(spark, as_if_large):
+    rows = spark.range(0, 120_000, 1, 1).selectExpr("id", "0L AS key")
+    joined = lookup_all(rows, [Lookup(spark.range(10).toDF("key"), ["key"], spread_by=["id"])])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120_000
+    assert max(sizes) < 30_000
+
+
 def test_the_measured_size_of_the_members_picks_the_join(spark, capsys):
     def plan(width: int) -> str:
         lookup(spark.range(10), spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text"), ["id"]).explain()

@@ -31,11 +31,13 @@ SLICES_PER_PARTITION = 8
 class Lookup(NamedTuple):
     """Members with at most one row per value of ``on``. Null matches nothing.
 
-    They are read more than once, so they should be stored or materialized.
+    They are read more than once, so they should be stored or materialized. ``spread_by`` may name
+    columns that tell the rows of one key apart, so that a hot key is split even within a partition.
     """
 
     members: DataFrame
     on: Sequence[str]
+    spread_by: Sequence[str] = ()
 
 
 def lookup(
@@ -61,9 +63,10 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner", f
         rows = rows.join(F.broadcast(lookups[index].members), list(lookups[index].on), how)
     if not large:
         return rows
-    # Unlike a random number, this is the same when a lost task is run again, yet it spreads even exact copies.
-    keys = [name for entry in lookups for name in entry.on]
-    rows = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *keys))
+    # Unlike a random number, this is the same when a lost task is run again. It spreads even exact
+    # copies, because each input partition sends them to the next slice.
+    columns = [name for entry in lookups for name in (*entry.on, *entry.spread_by)]
+    rows = rows.withColumn("_spread", F.hash(*columns).cast("bigint") + F.spark_partition_id())
     for entry, hot in zip(large, hot_keys, strict=True):
         rows = _salted_join(rows, entry, hot, how)
     return rows.drop("_spread")

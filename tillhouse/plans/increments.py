@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import exact, exact_sum
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_all
 from tillhouse.operators.numbering import greatest_number, number_rows
 from tillhouse.operators.survivorship import upsert_greatest
 from tillhouse.session import concurrently, materialize
@@ -129,7 +129,7 @@ def _unseen_members(change: Change, dimension: Dimension, rows: DataFrame) -> Da
     table = change[dimension.table]
     if dimension is DATE:
         return build_calendar(rows).join(table.select(DATE.key), DATE.key, "left_anti")
-    unseen = lookup(merge_members(rows, dimension), *key_lookup(table, dimension), "left_anti", few_rows=True)
+    unseen = lookup_all(merge_members(rows, dimension), [key_lookup(table, dimension)], "left_anti", few_rows=True)
     parent_table = None
     if dimension.parent:
         unseen = materialize(unseen)

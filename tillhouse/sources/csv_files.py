@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import split_records
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup, lookup_all
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import SOURCE_FILE, Source
 from tillhouse.session import materialize, new_folder
@@ -86,7 +86,8 @@ def restore_files(archive: DataFrame, folder: str, records_per_piece: int = RECO
     lines = archive.unionByName(unusual.where("headless").selectExpr("file_id", "0L AS record_no", "'' AS record_text"))
     piece = F.expr(f"if(is_long, string(greatest(record_no, 0) DIV {records_per_piece}), 'all')")
     target = ("file_id", "piece")
-    placed = lookup(lines, unusual, ["file_id"], "left").withColumn("piece", piece).repartition(*target)
+    flagged = lookup_all(lines, [Lookup(unusual, ["file_id"], spread_by=["record_no"])], "left")
+    placed = flagged.withColumn("piece", piece).repartition(*target)
     in_order = placed.sortWithinPartitions(*target, F.col("record_no") != 0, "record_no")
     in_order.select(*target, "record_text").write.partitionBy(*target).text(folder, lineSep="\n")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import covers, number_sql, split_fields, unquote
 from tillhouse.functions.evaluation import evaluated_once
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.schemas import SALE_COLUMNS, TEXT_COLUMNS, Source
 from tillhouse.session import materialize
 
@@ -32,7 +32,7 @@ def with_layout(headers: DataFrame, text: str) -> DataFrame:
 def attach_layouts(records: DataFrame, file: str) -> DataFrame:
     """Give every record the ``layout`` of its file's record 0."""
     layouts = with_layout(records.where("record_no = 0"), "record_text").select(file, "layout")
-    return lookup(records, materialize(layouts), [file], "left")
+    return lookup_all(records, [Lookup(materialize(layouts), [file], spread_by=["record_no"])], "left")
 
 
 def parse_records(records: DataFrame, source: Source) -> DataFrame:

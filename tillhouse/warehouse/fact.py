@@ -60,8 +60,8 @@ def with_loss_reason(feed: DataFrame) -> DataFrame:
     """
     flags = {f"_no_{dimension.parent.name}": dimension.parent.name for dimension in TWO_LEVEL}
     flagged = [
-        Lookup(members.withColumn(flag, F.lit(reason)), on)
-        for (members, on), (flag, reason) in zip(_unlinked(feed), flags.items(), strict=True)
+        Lookup(entry.members.withColumn(flag, F.lit(reason)), entry.on)
+        for entry, (flag, reason) in zip(_unlinked(feed), flags.items(), strict=True)
     ]
     return lookup_all(feed, flagged, "left").withColumn("reason", F.coalesce(row_defect(), *flags)).drop(*flags)
 

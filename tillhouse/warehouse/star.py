@@ -53,18 +53,18 @@ class Star(ABC):
         wanted: dict[Dimension, list[str]] = {}
         for column in columns:
             wanted.setdefault(_OWNERS[column], []).append(column)
-        lookups = [Lookup(self._descriptions(owner, names, skewed), [owner.key]) for owner, names in wanted.items()]
+        found = {owner.key: self._descriptions(owner, names, skewed) for owner, names in wanted.items()}
         if skewed:
-            return lookup_all(rows, lookups)
-        for members, on in lookups:
-            rows = rows.join(members, on)
+            spread_by = [name for name in rows.columns if name == "sale_key"]
+            return lookup_all(rows, [Lookup(members, [key], spread_by) for key, members in found.items()])
+        for key, members in found.items():
+            rows = rows.join(members, key)
         return rows
 
     def sales_with(self, *columns: str) -> DataFrame:
         """One row per sale with just these keys, measures and descriptive columns."""
         descriptive = [column for column in columns if column in _OWNERS]
-        needed = dict.fromkeys(_OWNERS[column].key if column in _OWNERS else column for column in columns)
-        return self.describe(self.sales.select(*needed), *descriptive, skewed=True).select(*columns)
+        return self.describe(self.sales, *descriptive, skewed=True).select(*columns)
 
     def _descriptions(self, dimension: Dimension, columns: Sequence[str], reread: bool) -> DataFrame:
         return self.members(dimension, columns)
