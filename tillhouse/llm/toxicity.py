@@ -1,35 +1,41 @@
 """Toxicity by a linear classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
-A feature is the presence of a hashed n-gram anywhere in the lower-cased text, so one insult counts as much in a
-long document as in a short one. Its value is the log of the ratio between its frequencies in toxic and in other
-documents, which makes the regularisation spare the n-grams that are telling by themselves.
+A feature is the presence of an n-gram in any lower-cased word of the text, the word's ends included, so one insult
+counts as much in a long document as in a short one. Its value is the log of the ratio between its frequencies in
+toxic and in other documents, which makes the regularisation spare the n-grams that are telling by themselves.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import stored
 from tillhouse.llm.texts import (
+    MEBIBYTE,
+    Words,
     bounded_batches,
     extend_hashes,
     lower_code_points,
     map_texts,
     offsets_of,
     sorted_distinct,
+    split_words,
     utf8,
 )
 from tillhouse.llm.training import Adam, labelled_sample, sigmoid
 
-GRAM_LENGTHS = range(3, 7)
-HASH_BITS = 22
-BATCH_BYTES = 64 * 1024
+GRAM_LENGTHS = range(3, 13)
+# N-grams are hashed for this much vocabulary at a time, which stays in the processor's cache.
+VOCABULARY_BYTES = 64 * 1024
+PUNCTUATION = string.punctuation.encode()
 
 
 class ToxicityModel(NamedTuple):
@@ -84,32 +90,47 @@ def fit_toxicity_model(
     return ToxicityModel(grams, ratios, *_logistic_regression(present, ratios, rows["label"].to_numpy(), prior, penalty))
 
 
-def _hashed_grams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The n-grams of the texts with the number of the text of each, a few at a time to stay in the cache."""
-    done = 0
-    for batch in bounded_batches(texts, BATCH_BYTES):
-        points, owners = lower_code_points(batch, " ", " ")
-        hashes = np.zeros(len(points) + 1, np.uint64)
+def _grams_of_words(words: pa.Array) -> pa.LargeListArray:
+    """The 64-bit hashes of each word's n-grams. Punctuation around a word gives way to one space on either side."""
+    lists = [pa.array([], pa.large_list(pa.int64()))]
+    for batch in bounded_batches(words.to_pylist(), VOCABULARY_BYTES):
+        points, owners = lower_code_points([word.strip(PUNCTUATION) for word in batch], " ", " ")
+        hashes, grams, holders = np.zeros(len(points) + 1, np.uint64), [], []
         for length in range(1, GRAM_LENGTHS.stop):
             hashes = extend_hashes(hashes[:-1], points[length - 1 :])
             if length in GRAM_LENGTHS:
-                within = owners[: len(hashes)] == owners[length - 1 :]
-                yield (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)[within], owners[length - 1 :][within] + done
-        done += len(batch)
+                within = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
+                grams.append(hashes[within].view(np.int64))
+                holders.append(owners[within])
+        holders = np.concatenate(holders)
+        lists.append(_lists(holders, np.concatenate(grams)[np.argsort(holders, kind="stable")], len(batch)))
+    return pa.concat_arrays(lists)
+
+
+def _lists(holders: np.ndarray, values: np.ndarray, count: int) -> pa.LargeListArray:
+    """Cut values that are in the order of their holders into one list for each of ``count`` holders."""
+    return pa.LargeListArray.from_arrays(offsets_of(np.bincount(holders, minlength=count)), values)
+
+
+def _held_by_texts(words: Words, by_word: pa.LargeListArray) -> Iterator[np.ndarray]:
+    """For each text, the distinct values in the lists of its words."""
+    for entries in np.split(words.entries, offsets_of(words.per_text)[1:-1]):
+        yield sorted_distinct(by_word.take(sorted_distinct(entries)).flatten().to_numpy())
 
 
 def _telling_grams(sample: DataFrame, clean: int, toxic: int, min_significance: float) -> DataFrame:
     """Each ``gram`` with its ``ratio``, the most significant first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, 1 << HASH_BITS), np.int32)
-        for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                holders[label][np.concatenate([grams for grams, _ in _hashed_grams([text])])] += 1
-        seen = np.flatnonzero(holders[0] | holders[1])
-        yield pa.record_batch([seen, holders[0][seen], holders[1][seen]], ["gram", "clean", "toxic"])
-
-    partial_counts = sample.select("label", utf8("text").alias("text")).mapInArrow(count, "gram long, clean int, toxic int")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for some in bounded_batches(rows, 2 * MEBIBYTE, lambda row: len(row["text"])):
+            for label in (0, 1):
+                words = split_words([row["text"] for row in some if row["label"] == label])
+                held = np.concatenate(list(_held_by_texts(words, _grams_of_words(words.vocabulary))))
+                grams, holders = np.unique(held, return_counts=True)
+                yield pa.record_batch([grams, holders * (1 - label), holders * label], ["gram", "clean", "toxic"])
+
+    partial_counts = sample.select("label", utf8("text").alias("text")).mapInArrow(count, "gram long, clean long, toxic long")
     counts = partial_counts.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic + 1)
     # Each class is smoothed by one document of the average kind, so that a rare n-gram doesn't favour the smaller class.
@@ -122,17 +143,12 @@ def _telling_grams(sample: DataFrame, clean: int, toxic: int, min_significance:
 
 def _present_features(batches: Iterator[list[bytes]], grams: np.ndarray) -> Iterator[pa.ListArray]:
     """For each text, the places in ``grams`` of those that it holds."""
-    places = np.full(1 << HASH_BITS, -1, np.min_scalar_type(-len(grams) - 1))
-    places[grams] = np.arange(len(grams))
     for texts in batches:
-        hits = []
-        for hashed, owners in _hashed_grams(texts):
-            features = places.take(hashed)
-            found = np.flatnonzero(features >= 0)
-            hits.append(owners[found].astype(np.int64) << HASH_BITS | features[found])
-        owners, features = np.divmod(sorted_distinct(np.concatenate(hits)), 1 << HASH_BITS)
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        yield pa.ListArray.from_arrays(offsets.astype(np.int32), features.astype(np.int32))
+        words = split_words(texts)
+        spelled = _grams_of_words(words.vocabulary)
+        places = pc.index_in(spelled.flatten(), pa.array(grams))
+        holders = spelled.value_parent_indices().filter(places.is_valid()).to_numpy()
+        yield pa.array(_held_by_texts(words, _lists(holders, places.drop_null(), len(spelled))), pa.list_(pa.int32()))
 
 
 def _row_sums(present: pa.ListArray, values: np.ndarray) -> np.ndarray:
