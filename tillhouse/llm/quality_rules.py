@@ -82,11 +82,13 @@ class DivergenceRules:
         words or if the language has no reference; a null ``lang`` is 'und'. Long texts are measured whole.
         Each row is judged by itself, repeated or not, and no rows give no rows.
         """
-        rows = documents.select(F.struct("*").alias("row"), _language(F.col("lang")).alias("lang"))
-        listed = references.withColumn("common_words", F.array_join("common_words", ","))
-        rows = lookup(rows, listed, ["lang"], "left").withColumn("text", F.coalesce("row.text", F.lit("")))
+        aliases = {name: f"given_{place}" for place, name in enumerate(documents.columns)}
+        rows = documents.toDF(*aliases.values()).withColumns(
+            {"lang": _language(F.col(aliases["lang"])), "text": F.coalesce(aliases["text"], F.lit(""))}
+        )
+        rows = lookup(rows, references.withColumn("common_words", F.array_join("common_words", ",")), ["lang"], "left")
         # The generators make each step's results plain columns, which later lambdas and filters don't compute again.
-        rows = _measured(rows).select("row", "word_shares", "class_shares", F.inline(F.array("measures")))
+        rows = _measured(rows).select(*aliases.values(), "word_shares", "class_shares", F.inline(F.array("measures")))
 
         is_long = F.col("n_words") >= self.min_words
         by_classes = jensen_shannon_distance(_shares("classes", "word_chars"), F.col("class_shares"))
@@ -99,7 +101,7 @@ class DivergenceRules:
         diverges |= self._exceeds("word_distance", self.max_word_distance, "n_words")
         added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
         added += ["class_distance", "word_distance"]
-        own = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
+        own = [F.col(alias).alias(name) for name, alias in aliases.items() if name.lower() not in added]
         return rows.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges}).select(*own, *added)
 
     def _exceeds(self, distance: str, limit: float, observations: str) -> Column:
