@@ -42,7 +42,7 @@ def exact_duplicates(documents: DataFrame, false_alarm_rate: float = 1 / 1024) -
     is returned each time. A row without an id counts in its group and is never kept. Other columns are
     ignored, and no rows give no rows.
     """
-    screened = stored(_screened(documents, false_alarm_rate))
+    screened = stored(screen_for_suspects(documents, false_alarm_rate))
     suspects = screened.where("suspect IS NOT NULL")
     same_text = ["text_sha256", "suspect"]
     groups = stored(suspects.groupBy(*same_text).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
@@ -52,7 +52,7 @@ def exact_duplicates(documents: DataFrame, false_alarm_rate: float = 1 / 1024) -
     return alone.unionByName(verified).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
-def _screened(documents: DataFrame, false_alarm_rate: float) -> DataFrame:
+def screen_for_suspects(documents: DataFrame, false_alarm_rate: float) -> DataFrame:
     """Each document's digest and, as ``suspect``, its text if another document has the same fingerprint."""
     spark = documents.sparkSession
     total = documents.count()
