@@ -78,8 +78,9 @@ def _survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is ``kept``, each once even if its row is repeated. Rows without an id go."""
     per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     unusual = stored(per_id.where("NOT kept OR rows > 1"))
-    single = lookup(docs.where("doc_id IS NOT NULL"), unusual.select("doc_id"), ["doc_id"], "left_anti")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    single = lookup(rows, unusual.select("doc_id"), ["doc_id"], "left_anti")
     repeated = unusual.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        single = single.unionByName(lookup(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
-    return single.select(*[f"`{name}`" for name in docs.columns])
+        single = single.unionByName(lookup(rows, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    return single.select("row.*")
