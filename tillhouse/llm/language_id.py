@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.linear_chain import Posterior
-from tillhouse.llm.texts import Words, extend_hashes, map_texts, offsets_of, run_starts, split_words
+from tillhouse.llm.texts import MEBIBYTE, Words, extend_hashes, map_texts, offsets_of, run_starts, split_words
 from tillhouse.llm.training import Adam, texts_of
 from tillhouse.operators.numbering import top_per_group
 
@@ -31,6 +31,8 @@ LONGEST_AFFIX = 4
 HASH_BITS = 17
 LEXICON_WORDS = 200
 WORDS_AT_ONCE = 8192
+# Forward-backward takes a step per word of a batch's longest text, so it gains from large batches.
+SWEEP_BYTES = 3 * MEBIBYTE
 
 EXCERPT_CHARACTERS = 1000
 SEQUENCES_PER_STEP = 96
@@ -60,7 +62,7 @@ class LanguageTagger(NamedTuple):
         column expression it leaves other columns, repeated rows and empty tables as they are.
         """
         valid = F.make_valid_utf8(text)
-        return map_texts(F.when(valid.rlike(LETTER), valid), lambda batches: map(self.predictions, batches), PREDICTION)
+        return map_texts(F.when(valid.rlike(LETTER), valid), lambda batches: map(self.predictions, batches), PREDICTION, SWEEP_BYTES)
 
     def predictions(self, texts: Sequence[bytes]) -> pa.StructArray:
         """The results for a batch of texts."""

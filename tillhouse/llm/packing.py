@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.scratch import stored
-from tillhouse.llm.texts import MEBIBYTE, binary_array, bounded_batches, map_texts, offsets_of
+from tillhouse.llm.texts import as_bytes, binary_array, bounded_batches, map_texts, offsets_of
 from tillhouse.llm.tokens import ID_TYPE, WordCache
 
 # The tokenizer keeps about a hundred bytes per token, so it is given this much text at a time.
@@ -41,7 +41,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
         encode = _encoder(Tokenizer.from_str(definition))
         return (_pieces(encode(texts), capacity, end_id) for texts in batches)
 
-    cut = map_texts("text", task, "array<struct<piece: int, start: long, length: long, ids: binary>>", 2 * MEBIBYTE)
+    cut = map_texts("text", task, "array<struct<piece: int, start: long, length: long, ids: binary>>")
     return stored(documents.select("doc_id", cut.alias("pieces")).select("doc_id", F.inline("pieces")))
 
 
@@ -148,7 +148,7 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], pa.ListArray]:
     def encode_together(words: list[bytes]) -> list[bytes]:
         ids = np.array(ids_of(b"".join(words)), ID_TYPE)
         bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of([len(word) for word in words]))
-        return binary_array(ids, bounds * ID_TYPE.itemsize).to_pylist()
+        return as_bytes(binary_array(ids, bounds * ID_TYPE.itemsize))
 
     def encode_words(words: list[bytes]) -> list[bytes]:
         # A space and a visible character begin a new match whatever comes before, so such words can share a call.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.session import session_settings, write_out
 
-# Nothing reads a step's shuffle files once its table is written, so Spark may release them at once.
 STEP_SETTINGS = {
+    # Nothing reads a step's shuffle files once its table is written, so Spark may release them at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

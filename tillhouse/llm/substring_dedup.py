@@ -15,6 +15,7 @@ and travel together as one *piece* of text, and all pieces with one anchor form
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -40,6 +41,7 @@ from tillhouse.llm.texts import (
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.operators.sets import union_all
 
+ROWS_AT_ONCE = 256
 WINDOWS_AT_ONCE = 16_384
 # Small buckets are sorted together, in blocks that suit the processor's cache.
 BLOCK_BYTES = 96 * 1024
@@ -123,7 +125,8 @@ def _fetched(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(batch[name].to_pylist() for name in columns), strict=True)
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield from zip(*(batch[name].slice(first, ROWS_AT_ONCE).to_pylist() for name in columns), strict=True)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator[pa.RecordBatch]:
@@ -134,7 +137,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator
         for first in range(0, len(data) - length + 1, WINDOWS_AT_ONCE)
         for piece in _pieces(data[first : first + WINDOWS_AT_ONCE + length - 1], origin + first, length, slack)
     )
-    for rows in bounded_batches(pieces, 200_000):
+    for rows in bounded_batches(pieces, MEBIBYTE, sys.getsizeof):
         yield _record_batch(rows, PIECE)
 
 
@@ -168,7 +171,7 @@ def _slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, origin, data, wanted in _rows(batches, "doc_id", "origin", "data", "wanted")
         for anchor, start, stop in wanted
     )
-    for rows in bounded_batches(pieces, 4 * MEBIBYTE, lambda piece: len(piece[-1])):
+    for rows in bounded_batches(pieces, MEBIBYTE, lambda piece: len(piece[-1])):
         yield _record_batch(rows, STRETCH)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 
 MEBIBYTE = 1 << 20
+# Tasks hold some dozens of bytes for each byte of text that they work on at once.
+BATCH_BYTES = MEBIBYTE
 # The odd integer nearest to 2**64 divided by the golden ratio, for multiplicative hashing.
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,6 +36,16 @@ def bounded_batches(items: Iterable[Item], limit: int, size: Callable[[Item], in
         yield batch
 
 
+def text_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[list[bytes]]:
+    """The texts of an array as bounded batches of bytes, copied out one batch at a time."""
+    return bounded_batches((text.as_py() for text in texts), limit)
+
+
+def as_bytes(words: pa.Array) -> list[bytes]:
+    """The values of a binary array. For short ones this is ten times as fast as ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def map_arrays(
     values: Column | str, compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
 ) -> Column:
@@ -50,12 +62,12 @@ def map_texts(
     text: Column | str,
     compute: Callable[[Iterator[list[bytes]]], Iterator[pa.Array]],
     result_type: str,
-    batch_bytes: int = 4 * MEBIBYTE,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """One result per text. ``compute`` answers each batch of whole texts, as bytes, with an array."""
 
     def batched(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return compute(batch for array in arrays for batch in bounded_batches(array.to_pylist(), batch_bytes))
+        return compute(batch for array in arrays for batch in text_batches(array, batch_bytes))
 
     return map_arrays(utf8(text), batched, result_type)
 

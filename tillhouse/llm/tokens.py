@@ -8,14 +8,14 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.texts import MEBIBYTE, binary_array, offsets_of
+from tillhouse.llm.texts import MEBIBYTE, as_bytes, binary_array, offsets_of
 
 # How the public byte-level BPE vocabularies split a text before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Token ids are passed around packed, as little-endian 32-bit integers.
 ID_TYPE = np.dtype("<i4")
-CACHE_BYTES = 96 * MEBIBYTE
+CACHE_BYTES = 64 * MEBIBYTE
 ENTRY_OVERHEAD_BYTES = 130
 
 
@@ -46,7 +46,7 @@ class WordCache:
         word_offsets = np.flatnonzero(opens)
         words = binary_array(data, word_offsets).dictionary_encode()
 
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        packed = pa.array(self._packed_ids(as_bytes(words.dictionary)), pa.large_binary()).take(words.indices)
         _, offsets, ids = packed.buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
         return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(ids, ID_TYPE, count=bounds[-1]))

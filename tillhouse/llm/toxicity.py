@@ -21,6 +21,7 @@ from tillhouse.llm.scratch import stored
 from tillhouse.llm.texts import (
     MEBIBYTE,
     Words,
+    as_bytes,
     bounded_batches,
     extend_hashes,
     lower_code_points,
@@ -93,7 +94,7 @@ def fit_toxicity_model(
 def _grams_of_words(words: pa.Array) -> pa.LargeListArray:
     """The 64-bit hashes of each word's n-grams. Punctuation around a word gives way to one space on either side."""
     lists = [pa.array([], pa.large_list(pa.int64()))]
-    for batch in bounded_batches(words.to_pylist(), VOCABULARY_BYTES):
+    for batch in bounded_batches(as_bytes(words), VOCABULARY_BYTES):
         points, owners = lower_code_points([word.strip(PUNCTUATION) for word in batch], " ", " ")
         hashes, grams, holders = np.zeros(len(points) + 1, np.uint64), [], []
         for length in range(1, GRAM_LENGTHS.stop):
