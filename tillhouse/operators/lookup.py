@@ -2,12 +2,15 @@
 
 The members are measured first. Those that fit are broadcast and the rows never move. Otherwise the
 join shuffles, and the rows of each hot key are split over as many tasks as its share calls for.
+Two options make such a shuffle smaller: digests in place of long keys, and a Bloom filter that
+holds back the rows which can't match.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,17 +30,29 @@ PROBE_FRACTION = 0.02
 # A hot key is cut into slices, this many of which fill an average shuffle partition.
 SLICES_PER_PARTITION = 8
 
+# A Bloom filter has at most this many 64-bit words, and each key sets this many bits of one word. It lets about
+# one wrong row in a hundred through at 20 million members, and more beyond; the join behind it stays exact.
+BLOOM_WORDS = 1 << 22
+BLOOM_BITS_PER_KEY = 5
+
 
 class Lookup(NamedTuple):
     """Members with at most one row per value of ``on``. Null matches nothing.
 
     They are read more than once, so they should be stored or materialized. ``spread_by`` may name
     columns that tell the rows of one key apart, so that a hot key is split even within a partition.
+    ``size`` is set by ``measured``.
     """
 
     members: DataFrame
     on: Sequence[str]
     spread_by: Sequence[str] = ()
+    size: int | None = None
+
+    def renamed(self, *names: str) -> Lookup:
+        """The same members, and what is known of their size, under other column names."""
+        new_names = dict(zip(self.members.columns, names, strict=True))
+        return self._replace(members=self.members.toDF(*names), on=[new_names[name] for name in self.on])
 
 
 def lookup(
@@ -47,29 +62,67 @@ def lookup(
     return lookup_all(rows, [Lookup(members, on)], how, few_rows)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner", few_rows: bool = False) -> DataFrame:
+def lookup_all(
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    how: str = "inner",
+    few_rows: bool = False,
+    few_matches: bool = False,
+    long_keys: bool = False,
+) -> DataFrame:
     """Join ``rows`` to several sets of members, each on columns that ``rows`` already has.
 
     Broadcast joins come first, so that their key columns can be pruned before any shuffle. Pass
     ``few_rows`` for an increment: large sets are then scanned for the members it names, not shuffled.
+    Pass ``few_matches`` for a 'left' or 'left_anti' join that most rows have no part in: these are then
+    scanned a second time instead of shuffled. Pass ``long_keys`` for text keys that aren't needed
+    afterwards: 128-bit digests are then shuffled in their place.
     """
-    fits = _fit_broadcast(rows.sparkSession, lookups)
-    large = [entry for index, entry in enumerate(lookups) if index not in fits]
+    limit = _broadcast_limit(rows.sparkSession)
+    lookups = measured(lookups) if limit >= 0 else lookups
+    small = [entry for entry in lookups if limit >= 0 and entry.size <= limit]
+    large = [entry for entry in lookups if limit < 0 or entry.size > limit]
     if large and few_rows:
-        named = [entry if index in fits else _named_by(rows, entry) for index, entry in enumerate(lookups)]
-        return lookup_all(rows, named, how)
-    hot_keys = _hot_keys(rows, large)
-    for index in sorted(fits):
-        rows = rows.join(F.broadcast(lookups[index].members), list(lookups[index].on), how)
+        return lookup_all(rows, [*small, *(_named_by(rows, entry) for entry in large)], how, long_keys=long_keys)
+    for entry in small:
+        rows = rows.join(F.broadcast(entry.members), list(entry.on), how)
     if not large:
         return rows
-    # Unlike a random number, this is the same when a lost task is run again. It spreads even exact
-    # copies, because each input partition sends them to the next slice.
-    columns = [name for entry in lookups for name in (*entry.on, *entry.spread_by)]
-    rows = rows.withColumn("_spread", F.hash(*columns).cast("bigint") + F.spark_partition_id())
-    for entry, hot in zip(large, hot_keys, strict=True):
-        rows = _salted_join(rows, entry, hot, how)
-    return rows.drop("_spread")
+    spread_by = [name for entry in lookups for name in (*entry.on, *entry.spread_by)]
+    if few_matches:
+        candidates, others = _split_by_bloom_filters(rows, large)
+        return _shuffled_joins(candidates, large, spread_by, how).unionByName(others, allowMissingColumns=True)
+    if long_keys and _digests_are_unique(large):
+        digests = {f"_digest_{index}": entry for index, entry in enumerate(large)}
+        rows = rows.withColumns({name: key_digest(entry.on) for name, entry in digests.items()})
+        by_digest = [
+            Lookup(entry.members.withColumn(name, key_digest(entry.on)).drop(*entry.on), [name])
+            for name, entry in digests.items()
+        ]
+        return _shuffled_joins(rows, by_digest, spread_by, how).drop(*digests)
+    return _shuffled_joins(rows, large, spread_by, how)
+
+
+def measured(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups with the uncompressed ``size`` of their members. Keep them if they are joined more than once."""
+
+    def field_size(name: str, kind: str) -> str:
+        content = f"8L * size(`{name}`)" if kind == "array<bigint>" else f"octet_length(string(`{name}`))"
+        return f"{BYTES_PER_FIELD}L + coalesce({content}, 0)"
+
+    def row_sizes(index: int, members: DataFrame) -> DataFrame:
+        fields = [field_size(name, kind) for name, kind in members.dtypes]
+        return members.selectExpr(f"{index} AS index", f"{' + '.join(fields)} AS size")
+
+    unknown = [row_sizes(index, entry.members) for index, entry in enumerate(lookups) if entry.size is None]
+    totals = dict(union_all(unknown).groupBy("index").sum("size").collect()) if unknown else {}
+    return [entry._replace(size=totals.get(index, entry.size or 0)) for index, entry in enumerate(lookups)]
+
+
+def key_digest(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a key; null if any part of it is."""
+    halves = [F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")]
+    return F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns)), F.struct(*halves))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -80,35 +133,51 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return min(COMPRESSION_RATIO * threshold, MAX_BROADCAST_BYTES)
 
 
-def _fit_broadcast(spark: SparkSession, lookups: Sequence[Lookup]) -> set[int]:
-    """Positions of the lookups whose members, uncompressed, are within the broadcast limit."""
-    limit = _broadcast_limit(spark)
-    if not lookups or limit < 0:
-        return set()
-
-    def row_sizes(index: int, members: DataFrame) -> DataFrame:
-        fields = [f"{BYTES_PER_FIELD}L + coalesce(octet_length(string(`{name}`)), 0)" for name in members.columns]
-        return members.selectExpr(f"{index} AS index", f"{' + '.join(fields)} AS size")
-
-    sizes = union_all(row_sizes(index, entry.members) for index, entry in enumerate(lookups))
-    totals = dict(sizes.groupBy("index").sum("size").collect())
-    return {index for index in range(len(lookups)) if totals.get(index, 0) <= limit}
-
-
 def _named_by(rows: DataFrame, entry: Lookup) -> Lookup:
     keys = materialize(rows.select(*entry.on).distinct())
-    if not _fit_broadcast(rows.sparkSession, [Lookup(keys, entry.on)]):
+    if measured([Lookup(keys, entry.on)])[0].size > _broadcast_limit(rows.sparkSession):
         return entry
     return Lookup(materialize(entry.members.join(F.broadcast(keys), list(entry.on), "left_semi")), entry.on)
 
 
+def _digests_are_unique(lookups: Sequence[Lookup]) -> bool:
+    digests = union_all(
+        entry.members.select(F.lit(index).alias("index"), key_digest(entry.on).alias("digest"))
+        for index, entry in enumerate(lookups)
+    )
+    return digests.dropna().groupBy("index", "digest").count().where("count > 1").isEmpty()
+
+
+def _split_by_bloom_filters(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match some lookup, and those that can't. A filter is a table of its non-zero words."""
+    marked, may_match = rows, F.lit(False)
+    for index, entry in enumerate(lookups):
+        key = F.xxhash64(*[F.col(name).cast(dict(rows.dtypes)[name]) for name in entry.on])
+        word = F.pmod(F.shiftrightunsigned(key, 32), F.lit(BLOOM_WORDS))
+        distances = [F.shiftright(key, 6 * bit).bitwiseAND(63).cast("int") for bit in range(BLOOM_BITS_PER_KEY)]
+        bits = [F.call_function("shiftleft", F.expr("1L"), distance) for distance in distances]
+        mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+        words = entry.members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias(f"_bits_{index}"))
+        marked = marked.withColumn("_word", word).join(F.broadcast(materialize(words)), "_word", "left")
+        may_match |= F.zeroifnull(f"_bits_{index}").bitwiseAND(mask) == mask
+    return marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns)
+
+
+def _shuffled_joins(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str], how: str) -> DataFrame:
+    hot_keys = _hot_keys(rows, lookups)
+    # Unlike a random number, this is the same when a lost task is run again. It spreads even exact
+    # copies, because each input partition sends them to the next slice.
+    rows = rows.withColumn("_spread", F.hash(*spread_by).cast("bigint") + F.spark_partition_id())
+    for entry, hot in zip(lookups, hot_keys, strict=True):
+        rows = _salted_join(rows, entry, hot, how)
+    return rows.drop("_spread")
+
+
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[DataFrame]:
     """For each lookup, the hashes of the keys that fill more than one slice, and their slice counts.
 
     All rows together make a fixed number of slices, so each list has fewer rows than that.
     """
-    if not lookups:
-        return []
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes = F.array(*[F.xxhash64(*entry.on) for entry in lookups])
     probe = rows.sample(PROBE_FRACTION, seed=0).select(F.posexplode(hashes).alias("index", "_hash"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, exact_sum
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, write_out
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -71,9 +71,11 @@ def greatest_number(rows: DataFrame, column: str) -> int:
 
 
 def _blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(rows.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+        return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    # Unordered rows may be a whole fact table. As Parquet they are compact, and counting them reads two columns.
+    return write_out(rows.withColumns(places))
 
 
 def _numbered(blocks: DataFrame, name: str, after: int) -> DataFrame:

@@ -24,12 +24,15 @@ def best_row_per_key(rows: DataFrame, key: Sequence[str], attributes: Sequence[s
     return rows.groupBy(*key).agg(F.max(F.struct(*attributes)).alias("_best")).select(*key, "_best.*")
 
 
-def upsert_greatest(stored: DataFrame, rows: DataFrame, surrogate: str, key: Sequence[str]) -> DataFrame:
+def upsert_greatest(
+    stored: DataFrame, rows: DataFrame, surrogate: str, key: Sequence[str], after: int | None = None
+) -> DataFrame:
     """Merge ``rows`` into ``stored`` by column-wise maximum, never changing a surrogate key.
 
     New members get the next numbers in ``key`` order; null matches null. The result has the columns
     of ``stored`` and ``change``: 'inserted', 'updated' or 'unchanged'. Merging twice changes nothing.
-    While the arriving members are few, the stored ones are not shuffled.
+    While the arriving members are few, the stored ones are not shuffled. If ``stored`` is only a part of
+    its table, ``after`` must give the whole table's greatest key.
     """
     attributes = [name for name in stored.columns if name != surrogate and name not in key]
     packed_key = F.struct(*key).alias("_key")
@@ -44,5 +47,6 @@ def upsert_greatest(stored: DataFrame, rows: DataFrame, surrogate: str, key: Seq
 
     unseen = arriving.join(matched.where("_new IS NOT NULL").select("_key"), "_key", "left_anti")
     newcomers = unseen.select("_key.*", "_new.*", F.lit("inserted").alias("change"))
-    inserted = number_rows(newcomers, surrogate, ascending(*key), after=greatest_number(stored, surrogate))
+    after = greatest_number(stored, surrogate) if after is None else after
+    inserted = number_rows(newcomers, surrogate, ascending(*key), after)
     return kept.unionByName(inserted).select(*stored.columns, "change")
