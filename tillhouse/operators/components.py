@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import Lookup, lookup, lookup_all
+from tillhouse.operators.lookup import Lookup, lookup_all, measured
 from tillhouse.session import write_out
 
+# A hub takes the least hash among its neighbours. If the hashes stay for the next step, they all follow it at once.
+STEPS_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the edges ``one`` to ``other``: each ``node`` with a ``component``, one of its nodes.
@@ -20,18 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any orderable type. A node whose only edges lead to itself gets no row.
     """
     edges = _simplified(edges)
-    merges = []
+    merges: list[Lookup] = []
     while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        ends = [Lookup(merges[-1].toDF(end, f"new_{end}"), [end]) for end in ("one", "other")]
+        merges += measured([Lookup(_merge_targets(edges, seed=len(merges) // STEPS_PER_HASH), ["node"])])
+        ends = [merges[-1].renamed(end, f"new_{end}") for end in ("one", "other")]
         edges = _simplified(lookup_all(edges, ends).selectExpr("new_one AS one", "new_other AS other"))
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    while merges:
-        later = labels.toDF("component", "final")
-        followed = lookup(merges.pop(), later, ["component"], "left")
-        labels = write_out(followed.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
+    if not merges:
+        return edges.toDF("node", "component")
+
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        followed = lookup_all(earlier.members, [labels.renamed("component", "final")], "left")
+        final = write_out(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = earlier._replace(members=final)
+    return labels.members
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
