@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import SchemaError
 from tillhouse.session import materialize, session_settings, working_folder
-from tillhouse.sources.store import ConflictError, MissingTableError, TableStore
+from tillhouse.sources.store import FOLDERS_PER_MERGE, ConflictError, MissingTableError, TableStore
 
 
 def ids(table):
@@ -66,6 +66,17 @@ def test_appends_must_fit_and_can_be_compacted(spark, store):
     assert (ids(store["one"]), len(store.folders("one")), store.notes("one")) == ([0, 1, 2, 3], 1, {"owner": "test"})
 
 
+def test_many_appends_leave_few_folders_and_the_built_rows_alone(spark, store):
+    store.replace("one", spark.range(-1, 0))
+    built = store.folders("one")
+    for number in range(30):
+        with store.change() as change:
+            change.append("one", spark.range(number, number + 1, numPartitions=1))
+        assert len(store.folders("one")) <= 2 * FOLDERS_PER_MERGE
+    assert ids(TableStore(spark, store.root)["one"]) == list(range(-1, 30))
+    assert store.folders("one")[:1] == built
+
+
 def test_only_the_parts_written_are_replaced(spark, store):
     for rows in (spark.range(4), spark.range(11, 12)):
         with store.change() as change:

@@ -29,6 +29,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder and below."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._fs.open(self._path)

@@ -12,6 +12,7 @@ Nothing is ever deleted here; ``unused_folders`` tells a retention job what may
 from __future__ import annotations
 
 import json
+import math
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,9 @@ from tillhouse.sources.filesystem import SharedPath
 
 BOOKKEEPING_PREFIX = "_"
 PART = "part="
+# Appended folders below this size are merged whenever this many of a similar size have gathered.
+SMALL_FOLDER_BYTES = 8 * 1024**3
+FOLDERS_PER_MERGE = 8
 
 
 class MissingTableError(LookupError):
@@ -40,11 +44,12 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableVersion:
-    """The folders that hold a table's rows, its schema as JSON, and notes from its writer."""
+    """The folders that hold a table's rows, its schema as JSON, its writer's notes, and the sizes of small appends."""
 
     folders: list[str]
     schema: dict[str, Any]
     notes: dict[str, Any] = field(default_factory=dict)
+    small: dict[str, int] = field(default_factory=dict)
 
 
 class TableStore:
@@ -131,11 +136,11 @@ class TableStore:
         with self.change() as change:
             return change.replace(name, rows, partition_by, **notes)
 
-    def ensure(self, name: str, schema: StructType) -> None:
+    def ensure(self, name: str, schema: StructType, **notes: Any) -> None:
         """Create an empty table unless there is one of that name."""
         with self.change() as change:
             if name not in change.base:
-                change.create(name, schema)
+                change.create(name, schema, **notes)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small appends as evenly sized files."""
@@ -167,6 +172,9 @@ class Change:
         self.base = store.versions()
         self.written: dict[str, TableVersion] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.written or name in self.base
+
     def __getitem__(self, name: str) -> DataFrame:
         version = self.written.get(name) or self.base.get(name)
         if version is None:
@@ -182,26 +190,42 @@ class Change:
         self.written[name] = TableVersion([self._write(name, rows, partition_by)], rows.schema.jsonValue(), notes)
         return self[name]
 
-    def append(self, name: str, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` without touching, or even listing, the stored ones."""
+    def append(self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), **notes: Any) -> None:
+        """Add ``rows``, each file sorted by ``sort_by``.
+
+        Small appends are merged with others of their size, so a table keeps few folders however many batches it
+        gets, and a row is copied once per eightfold growth. Large appends and replaced rows are never touched.
+        """
         earlier = self._extendable(name, rows)
-        folders = [*earlier.folders, self._write(name, rows)]
-        self.written[name] = TableVersion(folders, earlier.schema, earlier.notes | notes)
+        folders, small = list(earlier.folders), dict(earlier.small)
+        while True:
+            folders.append(self._write(name, rows.sortWithinPartitions(*sort_by) if sort_by else rows))
+            size = SharedPath(self._store.spark, self._store.path(folders[-1])).size()
+            if size < SMALL_FOLDER_BYTES:
+                small[folders[-1]] = size
+            peers = [folder for folder, other in small.items() if _size_class(other) == _size_class(size)]
+            if len(peers) < FOLDERS_PER_MERGE:
+                break
+            rows = self._store.read(TableVersion(peers, earlier.schema)).hint("rebalance")
+            folders = [folder for folder in folders if folder not in peers]
+            small = {folder: other for folder, other in small.items() if folder not in peers}
+        self.written[name] = TableVersion(folders, earlier.schema, earlier.notes | notes, small)
 
     def parts(self, name: str, labels: Sequence[str]) -> DataFrame:
-        """The rows that some parts of a table held when this change began."""
-        earlier = self.base[name]
+        """The rows of some parts of a table."""
+        earlier = self.written.get(name) or self.base[name]
         folders = [folder for folder in earlier.folders if folder.rpartition(PART)[2] in labels]
         return self._store.read(TableVersion(folders, earlier.schema))
 
-    def replace_parts(self, name: str, rows: DataFrame, label: Column) -> None:
+    def replace_parts(self, name: str, rows: DataFrame, label: Column, **notes: Any) -> None:
         """In a table that is always written this way, replace the parts that ``rows`` fall into."""
         earlier = self._extendable(name, rows)
         batch = self._write(name, rows.withColumn("part", label).hint("rebalance", "part"), ["part"])
         entries = SharedPath(self._store.spark, self._store.path(batch)).children()
         parts = [entry for entry in entries if entry.startswith(PART)]
         kept = [folder for folder in earlier.folders if folder.rpartition("/")[2] not in parts]
-        self.written[name] = TableVersion(kept + [f"{batch}/{entry}" for entry in parts], earlier.schema, earlier.notes)
+        folders = kept + [f"{batch}/{entry}" for entry in parts]
+        self.written[name] = TableVersion(folders, earlier.schema, earlier.notes | notes)
 
     def promote(self, draft: str, name: str) -> None:
         """Turn the bookkeeping table ``draft`` into the table ``name``, without copying its rows."""
@@ -221,3 +245,7 @@ class Change:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self._store.path(folder))
         return folder
+
+
+def _size_class(size: int) -> int:
+    return int(math.log(max(size, 1), FOLDERS_PER_MERGE))
