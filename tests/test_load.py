@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_after_writing
 from tests.samples import HEADER, csv_record, sale, write_file
+from tillhouse.functions.csv_fields import covers, split_fields
 from tillhouse.plans.load import file_report, load_files, load_folders
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_A, SOURCE_B, SOURCE_FILE, SOURCES
 from tillhouse.session import literal_rows, session_settings
@@ -20,6 +23,7 @@ from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import list_files, read_records, restore_files, restored_file_id
 from tillhouse.sources.csv_records import parse_records
 from tillhouse.sources.dataset import RECORD_SCHEMA
+from tillhouse.sources.store import TableStore
 from tillhouse.streaming.ingest import start_csv_load
 
 TEXTS = (None, "", " padded ", '"', '""', "a,b", "line\nbreak", "\n", "cr\r\nlf", "back\\", "\\N", "#hash", "Ёж 🐕")
@@ -137,8 +141,65 @@ def test_a_file_in_pieces_loads_whole_or_not_at_all_even_across_batches(spark, s
     assert sorted(verdicts.collect()) == [(0, 35, None), (1, 36, 36), (2, 1, None)]
 
 
-def test_a_quote_that_never_closes_is_not_gathered(spark, landing, monkeypatch):
-    monkeypatch.setattr(csv_files, "RUNAWAY_RECORD_BYTES", 1000)
+def sales(*ids):
+    return [csv_record(sale(id=number, store_name='two\n"lines"' if number % 3 == 0 else "x")) for number in ids]
+
+
+# Each file's records, and the first bad one for source A and for source B.
+QUOTING_FAULTS = [
+    ([HEADER, *sales(*range(40))], None, None),
+    ([HEADER.replace("product_size", 'product_size 12"'), *sales(*range(40))], None, 0),
+    ([f'"{HEADER}', *sales(*range(1, 40))], None, 0),
+    ([f'"{HEADER}', *sales(*[1] * 40)], None, 0),
+    ([HEADER.replace("product_size", '"product\nsize"'), *sales(*range(40))], None, None),
+    ([HEADER, *sales(*range(20)), csv_record(sale(), store_name='"open'), *sales(*[1] * 40)], 21, 21),
+    ([HEADER, *sales(*range(20)), csv_record(sale(), store_name='"open'), *sales(*[1] * 20, *range(9))], 21, 21),
+    ([HEADER, *[*sales(*range(15)), csv_record(sale(), product_size='12"')] * 2, *sales(1)], 16, 16),
+    ([HEADER, *sales(3), csv_record(sale(), customer_age="old"), *sales(*range(30)), '"open'], 2, 2),
+]
+
+
+@pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
+def test_rows_and_verdicts_are_the_same_read_whole_in_blocks_and_in_pieces(spark, tmp_path, monkeypatch, source):
+    records = [(file_id, *record) for file_id, (file, *_) in enumerate(QUOTING_FAULTS) for record in enumerate(file)]
+    first_bad = [verdicts[source.by_name] for _, *verdicts in QUOTING_FAULTS]
+    loaded = []
+    for way, records_per_piece, whole_file_bytes in (("whole", 999, 10**6), ("blocks", 999, 0), ("pieces", 7, 0)):
+        store, landing = TableStore(spark, str(tmp_path / way)), tmp_path / f"landing-{way}"
+        restore_files(literal_rows(spark, records, RECORD_SCHEMA), str(landing), records_per_piece)
+        reader = partial(read_records, whole_file_bytes=whole_file_bytes)
+        monkeypatch.setattr("tillhouse.plans.load.read_records", reader)
+        small_blocks = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+        with session_settings(spark, small_blocks):
+            load(store, landing, source)
+        verdicts = file_report(store, source).select(restored_file_id(), "first_bad_record")
+        assert sorted(verdicts.collect()) == list(enumerate(first_bad)), way
+        loaded.append(sorted(store[source.table].select(restored_file_id(), *SALE_COLUMNS).collect()))
+    assert loaded[0] == loaded[1] == loaded[2]
+    assert len(loaded[0]) == sum(len(file) - 1 for (file, *_), bad in zip(QUOTING_FAULTS, first_bad) if bad is None)
+
+
+def test_random_quotes_give_the_same_record_boundaries_at_every_size(spark, landing):
+    dice = random.Random(8)
+    for number in range(40):
+        write_file(landing / f"{number}.csv", "".join(dice.choices(['"', ",", "a", "\n", ',"', '",', "\r\n"], k=120)))
+    sizes = {row.path: row.length for row in list_files(spark, str(landing)).collect()}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "70", "spark.sql.files.openCostInBytes": "0"}):
+        in_blocks = read_records(spark, sizes, whole_file_bytes=0)
+    whole = read_records(spark, sizes).withColumn("fields", split_fields("record_text"))
+    unless_broken = whole.withColumn("record_text", F.when(covers("fields", "record_text"), F.col("record_text")))
+    columns = (SOURCE_FILE, "record_no", "record_text")
+    assert_same_rows(in_blocks.select(*columns).collect(), unless_broken.select(*columns).collect())
+
+
+def test_a_valid_field_of_any_length_loads(store, landing):
+    description = ("x" * 1023 + "\n") * 33 * 1024
+    write_file(landing / "long.csv", HEADER, csv_record(sale(product_description=description)), csv_record(sale()))
+    assert load(store, landing) == {"loaded": 1, "rows": 2}
+    assert store[SOURCE_A.table].selectExpr("max(length(product_description))").first()[0] == len(description)
+
+
+def test_a_quote_that_never_closes_is_not_gathered(spark, landing):
     write_file(landing / "large.csv", HEADER, csv_record(sale(), store_name='"open'), *[csv_record(sale())] * 100)
     sizes = {row.path: row.length for row in list_files(spark, str(landing)).collect()}
     parsed = parse_records(read_records(spark, sizes, whole_file_bytes=0).where("record_no > 0"), SOURCE_A)

@@ -13,14 +13,39 @@ from pyspark.sql import functions as F
 # A field is quoted, with inner quotes doubled, or bare. A backslash is an ordinary character.
 # The quantifiers are possessive so that long fields neither backtrack nor fill the stack.
 FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+RECORD = rf"{FIELD}(?:,{FIELD})*+\r*+"
+# A quoted field that is still open at the end of the text.
+OPEN_FIELD = r'(?:"[^"]*+")*+"[^"]*+\z'
+
+ENDS, GOES_ON, BREAKS = range(3)
 
 # A fractional number in ASCII digits. Spark's cast alone would also take 'NaN', '1f' and hexadecimal.
 FRACTION = r"\A\s*[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,3})?\s*\z"
 
 
 def split_records(text: Column) -> Column:
-    """The records of a file's text. Where the quoting is broken, the line counts as one record."""
-    return F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({FIELD}(?:,{FIELD})*+\r?|[^\n]*+)(?:\n|\z)"), 1)
+    """The records of a file's text.
+
+    A record ends with the first line that leaves no quoted field open, or that breaks the quoting. A header
+    whose quoting is broken is its first line alone, so that it can't swallow the records after it.
+    """
+    header = rf"\A(?:{RECORD}|[^\n]*+)"
+    record = rf"(?:{FIELD},)*+(?:{OPEN_FIELD}|{FIELD}[^\n]*+)"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({header}|{record})(?:\n|\z)"), 1)
+
+
+def line_outcome(line: Column, in_quotes: bool) -> Column:
+    """What a line does by the rule of ``split_records``, if it starts inside or outside a quoted field.
+
+    Its record ``ENDS``, ``GOES_ON`` in the next line, or ends because the line ``BREAKS`` the quoting.
+    """
+    text = F.concat(F.lit('"'), line) if in_quotes else line
+    return (
+        F.when(~line.contains('"'), GOES_ON if in_quotes else ENDS)
+        .when(text.rlike(rf"\A{RECORD}\z"), ENDS)
+        .when(text.rlike(rf"\A(?:{FIELD},)*+{OPEN_FIELD}"), GOES_ON)
+        .otherwise(BREAKS)
+    )
 
 
 def split_fields(record: str) -> Column:

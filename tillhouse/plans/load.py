@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.operators.numbering import number_rows
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_FILE, Source, check_schema
-from tillhouse.session import concurrently, literal_rows
+from tillhouse.session import concurrently, literal_rows, materialize
 from tillhouse.sources.csv_files import list_files, listed_files, read_records
 from tillhouse.sources.csv_records import parse_records
-from tillhouse.sources.store import Change, TableStore
+from tillhouse.sources.store import Change, ConflictError, TableStore
 
 log = logging.getLogger(__name__)
 
-FILES_PER_COMMIT = 20_000
+FILES_PER_COMMIT = 100_000
 LOADED, REJECTED = "loaded", "rejected"
 
 LEDGER_SCHEMA = (
@@ -72,17 +74,26 @@ def load_files(
 ) -> Counter:
     """Load the listed files that are still waiting; count files 'loaded' and 'rejected', and 'rows'.
 
-    A long backlog is committed in portions, so a stop loses at most one portion's work.
+    The waiting files are worked out once. A long backlog is committed in portions, so a stop loses at most one
+    portion's work. Only the paths of the current portion leave the executors, as Spark's reader needs them.
     """
     prepare_staging(staging, source)
+    ledger = staging.versions()[ledger_table(source)]
+    waiting = number_rows(_waiting(listing, staging.read(ledger)), "place", after=-1)
     done = Counter()
-    while True:
-        with staging.change() as change:
-            files = _waiting(listing, change[ledger_table(source)]).orderBy(SOURCE_FILE).take(files_per_commit)
-            if files:
-                done += _load_portion(files, staging, change, source)
-        if len(files) < files_per_commit:
-            return done
+    for first in count(0, files_per_commit):
+        files = waiting.where(F.col("place").between(first, first + files_per_commit - 1)).drop("place")
+        if sizes := dict(files.select(SOURCE_FILE, "file_bytes").collect()):
+            with staging.change() as change:
+                if change.base[ledger_table(source)] != ledger:
+                    raise ConflictError(f"Another job is loading files into {source.table}; run this one again")
+                done += _load_portion(files, read_records(staging.spark, sizes), change, source)
+            ledger = change.written[ledger_table(source)]
+        if len(sizes) < files_per_commit:
+            break
+    if done[REJECTED]:
+        log.warning("Rejected %d files; the table %s tells why", done[REJECTED], ledger_table(source))
+    return done
 
 
 def file_report(staging: TableStore, source: Source) -> DataFrame:
@@ -99,35 +110,32 @@ def _waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger, settled, "left_anti")
 
 
-def _load_portion(files: Sequence[Row], staging: TableStore, change: Change, source: Source) -> Counter:
+def _load_portion(files: DataFrame, records: DataFrame, change: Change, source: Source) -> Counter:
     """Read the files twice, to check and then to store them, so that no unchecked rows need parking."""
-    listed = {file[SOURCE_FILE]: file for file in files}
-    records = read_records(staging.spark, {path: file.file_bytes for path, file in listed.items()})
     parsed = parse_records(records, source)
-
-    done, entries, rejected = Counter(), [], []
-    for path, record_count, fault in _verdicts(parsed, source).collect():
-        if fault:
-            log.warning("Rejected %s: record %d has a bad %s", path, fault.record_no, fault.bad_column or fault.reason)
-            rejected.append(path)
-            entries.append((*listed[path], REJECTED, record_count, *fault))
-            done.update({REJECTED: 1})
-        else:
-            entries.append((*listed[path], LOADED, record_count, None, None, None))
-            done.update({LOADED: 1, "rows": record_count})
-
-    accepted = parsed.where((F.col("record_no") > 0) & ~F.col(SOURCE_FILE).isin(rejected))
-    rows = accepted.selectExpr(*SALE_COLUMNS, SOURCE_FILE)
-    change.append(source.table, rows.sortWithinPartitions("id") if source.by_name else rows)
-    change.append(ledger_table(source), literal_rows(staging.spark, entries, LEDGER_SCHEMA).coalesce(1))
+    entries = materialize(files.join(_verdicts(parsed, source), SOURCE_FILE))
+    totals = entries.groupBy("status").agg(F.count("*"), F.sum("record_count")).collect()
+
+    done = Counter({status: file_count for status, file_count, _ in totals})
+    done["rows"] = sum(record_count for status, _, record_count in totals if status == LOADED)
+    if done[REJECTED]:
+        rejected = entries.where(F.col("status") == REJECTED).select(SOURCE_FILE)
+        # These are at most the paths of one portion.
+        parsed = parsed.join(F.broadcast(rejected), SOURCE_FILE, "left_anti")
+    rows = parsed.where("record_no > 0").selectExpr(*SALE_COLUMNS, SOURCE_FILE)
+    change.append(source.table, rows, sort_by=["id"] if source.by_name else [])
+    change.append(ledger_table(source), entries.coalesce(1))
     return done
 
 
 def _verdicts(parsed: DataFrame, source: Source) -> DataFrame:
-    """Per file, its number of sale records and its first fault. Only binding by name reads the header."""
+    """Per file, its status, number of sale records and first fault. Only binding by name reads the header."""
     is_sale = F.col("record_no") > 0
     faulty = is_sale & F.col("reason").isNotNull()
     if source.by_name:
         faulty |= F.col("layout").isNull()
     first_fault = F.min(F.when(faulty, F.struct("record_no", "reason", "bad_column")))
-    return parsed.groupBy(SOURCE_FILE).agg(F.count_if(is_sale), first_fault)
+    files = parsed.groupBy(SOURCE_FILE).agg(F.count_if(is_sale).alias("record_count"), first_fault.alias("fault"))
+    status = F.when(F.col("fault").isNull(), LOADED).otherwise(REJECTED).alias("status")
+    verdicts = files.select(SOURCE_FILE, status, "record_count", "fault.*")
+    return verdicts.withColumnRenamed("record_no", "first_bad_record")

@@ -2,7 +2,8 @@
 
 Quoted fields may hold line breaks, so a file can't simply be split at line ends. A small file is
 cut up by the task that reads it, with no shuffle. A large one is read in blocks by many tasks,
-which learn from each other's quote counts where their records begin.
+which learn from a summary of the earlier blocks whether they start inside quotes. Both ways follow
+the rule of ``split_records``, so a file's size never changes its records or its verdict.
 
 A file that is too large for one writer may land as a folder of pieces, cut at line ends and lying in
 the subfolders ``piece=0``, ``piece=1`` and so on. It counts as one file, whose path ends in a slash.
@@ -11,12 +12,12 @@ the subfolders ``piece=0``, ``piece=1`` and so on. It counts as one file, whose
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import split_records
+from tillhouse.functions.csv_fields import BREAKS, GOES_ON, line_outcome, split_records
 from tillhouse.operators.lookup import Lookup, lookup, lookup_all
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import SOURCE_FILE, Source
@@ -28,8 +29,6 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint"
 
 # Files up to this size are read whole.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
-# A record that runs on for more than this within one block is taken for a quote that was never closed.
-RUNAWAY_RECORD_BYTES = 32 * 1024 * 1024
 # Archived files with more records than this are restored in pieces.
 RECORDS_PER_PIECE = 10_000
 PIECE = r"(?<=/)piece=(\d+)/[^/]*\z"
@@ -37,6 +36,8 @@ PIECE = r"(?<=/)piece=(\d+)/[^/]*\z"
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 BLOCK = (SOURCE_FILE, "block")
+RECORD = (SOURCE_FILE, "record_no")
+AT_EDGE = "index = 0 OR ends = 0"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -45,6 +46,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).drop("content")
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of non-empty files in the folder and below."""
+    return list_files(spark, folder).count()
+
+
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, in which each file shows up once it has landed."""
     reader = spark.readStream.format("binaryFile").schema(f"{LISTING_SCHEMA}, content binary")
@@ -62,7 +68,8 @@ def listed_files(listing: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """``source_file``, ``record_no``, ``record_text`` and ``layout`` of every record of the files.
 
-    ``sizes`` maps the path of each file to its length. Records may end in LF or CR LF.
+    ``sizes`` maps the path of each file to its length. Records may end in LF or CR LF and be of any length.
+    In a large file, the lines of a record with broken quoting are not gathered, and its text is null.
     """
     small = {path for path, size in sizes.items() if size <= whole_file_bytes and not path.endswith("/")}
     parts = []
@@ -128,39 +135,77 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _records_of_blocks(lines: DataFrame) -> DataFrame:
     """Join lines into records within each block. Only the fragments at its two ends go on to meet others."""
-    fragments = _with_total_before(materialize(_fragments(lines)), "ends")
-    numbered = fragments.withColumn("record_no", F.col("ends_before") + F.col("index"))
-    at_edge = (F.col("index") == 0) | (F.col("ends") == 0)
-    text = F.when(F.count("value") == F.count("*"), _joined("value", "block"))
-    stitched = numbered.where(at_edge).groupBy(SOURCE_FILE, "record_no").agg(text.alias("value"))
-    records = materialize(stitched).union(numbered.where(~at_edge).select(*stitched.columns))
+    outcomes = {"outside": line_outcome(F.col("value"), False), "inside": line_outcome(F.col("value"), True)}
+    # Materialized, because Spark may cut a file into other blocks when it reads it again.
+    lines = materialize(lines.withColumns({"place": F.monotonically_increasing_id(), **outcomes}))
+    fragments, broken = _fragments(lines)
+    runaway_headers = broken.where("record_no = 0 AND lines > 1").select(SOURCE_FILE, "first_line")
+    if not runaway_headers.isEmpty():
+        ended = F.when(F.col("first_line.place") == F.col("place"), BREAKS).otherwise(F.col("outside"))
+        marked = lookup(lines, runaway_headers, [SOURCE_FILE], "left")
+        fragments, broken = _fragments(marked.withColumn("outside", ended))
+
+    sound = lookup(fragments, broken.select(*RECORD), RECORD, "left_anti")
+    stitched = materialize(sound.where(AT_EDGE).groupBy(*RECORD).agg(_joined("value", "block").alias("value")))
+    inner = sound.where(f"NOT ({AT_EDGE})").select(*RECORD, "value")
+    records = stitched.union(inner).union(broken.select(*RECORD, F.lit(None)))
     return attach_layouts(records.withColumn("record_text", _without_return("value")).drop("value"), SOURCE_FILE)
 
 
-def _fragments(lines: DataFrame) -> DataFrame:
-    """What each block holds of each record: its ``index`` there, its ``value``, and 1 if it ``ends`` there.
+def _fragments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each block holds of each record, and the records whose quoting breaks or never closes.
 
-    A line ends a record if the file has an even number of quotes up to there. The lines are
-    materialized because Spark may cut a file into other blocks when it reads it again.
+    A fragment has an ``index`` in its block, a ``value``, and 1 if its record ``ends`` there.
     """
-    counts = {"place": F.monotonically_increasing_id(), "quotes": F.regexp_count("value", F.lit('"'))}
-    counted = _with_total_before(materialize(lines.withColumns(counts)), "quotes")
-    so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        counted.withColumn("ends", 1 - (F.col("quotes_before") + F.sum("quotes").over(so_far)) % 2)
-        .withColumn("index", F.sum("ends").over(so_far) - F.col("ends"))
+    parts = materialize(
+        _with_outcomes(lines)
+        .withColumn("ends", (F.col("outcome") != GOES_ON).cast("int"))
+        .withColumn("index", _before(F.sum("ends"), BLOCK, "place"))
         .groupBy(*BLOCK, "index")
-        .agg(_joined("value", "place").alias("value"), F.max("ends").alias("ends"))
-        .withColumn("value", F.when(F.octet_length("value") <= RUNAWAY_RECORD_BYTES, F.col("value")))
+        .agg(
+            _joined("value", "place").alias("value"),
+            F.max("ends").alias("ends"),
+            F.bool_or(F.col("outcome") == BREAKS).alias("breaks"),
+            F.count("*").alias("lines"),
+            F.min("place").alias("place"),
+        )
+    )
+    blocks = parts.groupBy(*BLOCK).agg(F.sum("ends").alias("ends"))
+    firsts = materialize(blocks.select(*BLOCK, _before(F.sum("ends"), [SOURCE_FILE], "block").alias("first_record")))
+    fragments = lookup(parts, firsts, BLOCK).withColumn("record_no", F.col("first_record") + F.col("index"))
+    doubtful = fragments.where(f"breaks OR {AT_EDGE}").groupBy(*RECORD).agg(
+        F.expr("bool_or(breaks) OR max(ends) = 0 AS is_broken"),
+        F.sum("lines").alias("lines"),
+        F.min(F.struct("block", "place")).alias("first_line"),
     )
+    return fragments, materialize(doubtful.where("is_broken"))
+
+
+def _with_outcomes(lines: DataFrame) -> DataFrame:
+    """Add each line's ``outcome``: the one for ``inside`` quotes if it starts there, else the one for ``outside``.
+
+    A line either keeps that state, or flips it, or resets it to outside. So a line starts inside quotes if an odd
+    number of lines has flipped the state since the last reset. That is counted in each block, then over the blocks.
+    """
+    flips = (F.col("outside") == GOES_ON).cast("int")
+    resets = (F.col("outside") != GOES_ON) & (F.col("inside") != GOES_ON)
+    counted = lines.withColumn("flips", _before(F.sum(flips), BLOCK, "place"))
+    last_reset = F.max(F.when(resets, F.col("flips")))
+
+    blocks = counted.groupBy(*BLOCK).agg(F.sum(flips).alias("total"), last_reset.alias("at_reset"))
+    blocks = blocks.withColumn("flips", _before(F.sum("total"), [SOURCE_FILE], "block"))
+    carried = F.col("flips") - _before(F.max(F.col("flips") + F.col("at_reset")), [SOURCE_FILE], "block")
+    started = lookup(lines, materialize(blocks.select(*BLOCK, carried.alias("carried"))), BLOCK)
+
+    counted = started.withColumn("flips", F.col("carried") + _before(F.sum(flips), BLOCK, "place"))
+    in_quotes = (F.col("flips") - _before(last_reset, BLOCK, "place")) % 2 == 1
+    return counted.withColumn("outcome", F.when(in_quotes, F.col("inside")).otherwise(F.col("outside")))
 
 
-def _with_total_before(rows: DataFrame, count: str) -> DataFrame:
-    """Add the sum of a column over the file's earlier blocks, named for the column and '_before'."""
-    earlier = Window.partitionBy(SOURCE_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy(*BLOCK).agg(F.sum(count).alias(count))
-    totals = blocks.select(*BLOCK, F.zeroifnull(F.sum(count).over(earlier)).alias(f"{count}_before"))
-    return lookup(rows, materialize(totals), BLOCK)
+def _before(aggregate: Column, within: Sequence[str], order: str) -> Column:
+    """An aggregate of the group's earlier rows; 0 if there are none."""
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(aggregate.over(earlier))
 
 
 def _joined(text: str, order: str) -> Column:
