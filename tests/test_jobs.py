@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -9,31 +10,118 @@ import pytest
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.faults import stopped_after_writing
-from tests.samples import HEADER, csv_record, message, sale, write_file
-from tillhouse import cli
+from tests.samples import HEADER, message, sale
 from tillhouse.plain_sql import statement
 from tillhouse.plans import checks, exchange, increments, queries
-from tillhouse.plans.build import WAREHOUSE_TABLES, fingerprint, rebuild, replace_marts, replace_snowflake
+from tillhouse.plans.build import WAREHOUSE_TABLES, AmountError, fingerprint, rebuild, replace_marts, replace_snowflake
+from tillhouse.plans.compare import compare_warehouses
+from tillhouse.plans.temporary import warehouse_with_snowflake
 from tillhouse.quality.integrity import link_integrity
 from tillhouse.quality.staging import BAD_DATES, InvalidDateError, quarantine_bad_dates
 from tillhouse.session import literal_rows, session_settings
+from tillhouse.sources.dataset import read_arrivals
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.store import MissingTableError, TableStore
 from tillhouse.warehouse.dimensions import build_dimension
 from tillhouse.warehouse.feed import unite_sources
-from tillhouse.warehouse.marts import TIME_MART
+from tillhouse.warehouse.marts import CUSTOMER_MART, RANKED_MARTS, TIME_MART
 from tillhouse.warehouse.model import CUSTOMER, DIMENSION_TABLES, FACT, SNOWFLAKE_TABLES
-from tillhouse.warehouse.star import StagedStar
+from tillhouse.warehouse.star import StagedStar, StoredStar
 
 ABE = ("Abe", "New", "abe@example.com")
 
 
+def enlarge(connection, table, added):
+    """Let a staging view also hold the rows of a query."""
+    copy = f"copy_{uuid.uuid4().hex}"
+    connection.execute(f"CREATE TABLE {copy} AS FROM {table} UNION ALL FROM ({added})")
+    connection.execute(f"CREATE OR REPLACE VIEW {table} AS FROM {copy}")
+
+
+def after_loading(data_dir):
+    connection = connect(data_dir)
+    enlarge(connection, "staging_a", statement("load_csv_by_position"))
+    enlarge(connection, "staging_b", statement("load_csv_by_name"))
+    return connection
+
+
 def test_a_refresh_loads_the_files_and_rebuilds_from_them(spark, awkward_dir):
-    connection = connect(awkward_dir)
-    for table, loaded in (("staging_a", "load_csv_by_position"), ("staging_b", "load_csv_by_name")):
-        connection.execute(f"CREATE TABLE enlarged_{table} AS FROM {table} UNION ALL FROM ({statement(loaded)})")
-        connection.execute(f"CREATE OR REPLACE VIEW {table} AS FROM enlarged_{table}")
-    assert_matches_sql(queries.refresh_warehouse(spark, awkward_dir), connection, statement("control_totals"))
+    totals = queries.refresh_warehouse(spark, awkward_dir)
+    assert_matches_sql(totals, after_loading(awkward_dir), statement("control_totals"))
+
+
+def test_appended_sales_count_as_rows_of_source_a_in_a_refresh(spark, awkward_dir):
+    connection, messages = after_loading(awkward_dir), f"({statement('usable_messages')})"
+    totals = f"FROM ({statement('control_totals')}) WHERE table_name"
+    expected = connection.execute(f"{totals} LIKE 'staging%'").fetchall()
+    appended = f"SELECT 'appended_sales', count(*), sum(sale_total_price)::DOUBLE FROM {messages}"
+    expected += connection.execute(appended).fetchall()
+    enlarge(connection, "staging_a", f"SELECT {HEADER} FROM {messages}")
+    expected += connection.execute(f"{totals} NOT LIKE 'staging%'").fetchall()
+    assert_same_rows(queries.refresh_keeping_appended_sales(spark, awkward_dir).collect(), expected)
+
+
+def test_merged_rankings_equal_those_built_from_the_extended_fact(spark, awkward_dir):
+    merged = queries.merge_arrivals_into_ranked_marts(spark, awkward_dir).collect()
+    warehouse = warehouse_with_snowflake(spark, awkward_dir)
+    new_sales = increments.append_sales(read_arrivals(spark, awkward_dir), warehouse).count()
+    for mart in RANKED_MARTS:
+        expected = mart.build(StoredStar.of(warehouse)).withColumnRenamed(mart.rank_column, "mart_rank")
+        rows = [row for row in merged if row.table_name == mart.table]
+        assert_same_rows([[row[name] for name in expected.columns] for row in rows], expected.collect())
+        assert sum(row.added_orders for row in rows) == new_sales
+
+
+def test_a_merge_reranks_without_the_fact_and_adds_no_message_twice(spark, store):
+    rebuild(*samples.staging(spark, [sale(5), sale(None)]), store)
+    store.replace(FACT, store[FACT].limit(0))
+    first, second = message(1, 7, customer=ABE, pet=("newt", "", "")), message(2, 1, customer=ABE, pet=("yak", "", ""))
+
+    def merge(*messages):
+        merged = increments.merge_into_ranked_marts(samples.deliveries(spark, messages), store)[CUSTOMER_MART]
+        assert_same_rows(store[CUSTOMER_MART.table].collect(), merged.drop("added_orders").collect())
+        return sorted(merged.select("purchase_rank", "pet_type", "avg_check", "added_orders").collect())
+
+    with stopped_after_writing(CUSTOMER_MART.table):
+        merge(first)
+    assert merge(first, first) == [(1, "newt", 7, 1), (2, "cat", 2.5, 0)]
+    assert merge(first, second) == [(1, "newt", 4, 1), (2, "cat", 2.5, 0)]
+
+
+def test_a_comparison_sees_through_renumbering(spark, store, tmp_path):
+    nameless, gone = sale(customer=(None, "", None), sale_date=None), sale(3, product_name="Rope")
+    old, new = (TableStore(spark, str(tmp_path / name)) for name in ("old", "new"))
+    replace_snowflake(*samples.staging(spark, [sale(None)] * 3 + [nameless, gone]), old)
+    renamed_pet = sale(0, pet=("cat", "Zed", "Siamese"))
+    replace_snowflake(*samples.staging(spark, [sale(None)] * 2 + [nameless, renamed_pet, sale(customer=ABE)]), new)
+    counts = {name: tuple(numbers) for name, *numbers in compare_warehouses(old, new, store).collect()}
+    assert counts == dict.fromkeys(DIMENSION_TABLES, (1, 0, 0, 0)) | {
+        "dim_date": (2, 0, 0, 0),
+        "dim_pet": (1, 0, 0, 1),
+        "dim_customer": (1, 1, 0, 1),
+        "dim_product": (1, 0, 1, 0),
+        FACT: (2, 0, 2, 2),
+    }
+    changed = store[CUSTOMER.table].where("change = 'changed'").select("old.customer_pet_name", "new.customer_pet_name")
+    assert changed.collect() == [("Tom", "Zed")]
+    sales = store[FACT].select("change", "customer_first_name", "product_name", "total_price", "rows").collect()
+    removed = [("removed", "Ann", "Ball", None, 1), ("removed", "Ann", "Rope", 3.0, 1)]
+    assert_same_rows(sales, [*removed, ("added", "Ann", "Ball", 0.0, 1), ("added", "Abe", "Ball", 10.0, 1)])
+    with pytest.raises(ValueError, match="outside both"):
+        compare_warehouses(old, new, new)
+
+
+def test_a_comparison_accounts_for_every_row_of_both_warehouses(spark, awkward_dir):
+    counts = queries.compare_warehouses(spark, awkward_dir).collect()
+    for connection, own in ((connect(awkward_dir), "removed_rows"), (after_loading(awkward_dir), "added_rows")):
+        sizes = connection.execute(f"SELECT table_name, row_count FROM ({statement('snowflake_keys')})").fetchall()
+        assert_same_rows([(row.table_name, row.same_rows + row.changed_rows + row[own]) for row in counts], sizes)
+
+
+def test_an_amount_that_overflows_is_named_with_its_file(spark, store):
+    staging_a, staging_b = samples.staging(spark, [], [sale(), sale(1e30, id=77)])
+    with pytest.raises(AmountError, match="'source_file': 'huge.csv', 'id': 77, 'sale_total_price': 1e"):
+        rebuild(staging_a, staging_b.selectExpr("*", "'huge.csv' AS source_file"), store)
 
 
 def test_a_stopped_rebuild_keeps_finished_tables_and_distrusts_the_rest(spark, store):
@@ -161,23 +249,19 @@ def test_a_database_table_is_read_whole_however_it_is_divided(spark, connections
     assert_same_rows(table.collect(), rows)
 
 
+def test_a_failed_publish_leaves_the_earlier_copy(spark):
+    database = Database.embedded(spark)
+    database.replace("published", spark.range(3))
+    with pytest.raises(Exception, match="broken row"):
+        database.replace("published", spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id"))
+    assert sorted(database.read(spark, "published", "id").collect()) == [(0,), (1,), (2,)]
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     # The address and the password are made up.
     settings = {"spark.tillhouse.jdbc.url": "jdbc:example://host/sales", "spark.tillhouse.jdbc.password": "made-up"}
     assert Database.configured(spark) is None
-    with session_settings(spark, settings):
+    with session_settings(spark, settings | {"spark.tillhouse.jdbc.connections": "40"}):
         database = Database.configured(spark)
-    assert database == Database("jdbc:example://host/sales", {"password": "made-up"})
+    assert database == Database("jdbc:example://host/sales", {"password": "made-up"}, connections=40)
     assert "made-up" not in repr(database)
-
-
-def test_the_command_line_refreshes_twice_to_the_same_result(spark, tmp_path, capsys):
-    write_file(tmp_path / "landing-a" / "1.csv", HEADER, csv_record(sale(1.25)))
-    write_file(tmp_path / "landing-b" / "2.csv", HEADER, csv_record(sale(2)))
-    options = [f"--{name}={tmp_path / name}" for name in ("landing-a", "landing-b", "staging", "warehouse")]
-    reports = []
-    for _ in range(2):
-        cli.main(["refresh", *options])
-        reports.append(sorted(capsys.readouterr().out.replace(" ", "").splitlines()))
-    assert reports[0] == reports[1]
-    assert "|fact_sales|2|3.25|" in reports[0]

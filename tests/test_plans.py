@@ -7,11 +7,16 @@ import re
 import pytest
 
 from tillhouse.analytics import reports, stores
+from tillhouse.operators import lookup
+from tillhouse.plans.build import replace_dimensions
 from tillhouse.plans.temporary import warehouse_with_mart
+from tillhouse.quality.integrity import lost_sales
+from tillhouse.schemas import TEXT_COLUMNS
 from tillhouse.warehouse.dimensions import merge_members
+from tillhouse.warehouse.fact import build_fact, key_lookups, resolve_keys
 from tillhouse.warehouse.feed import read_feed
 from tillhouse.warehouse.marts import STORE_MART
-from tillhouse.warehouse.model import SELLER
+from tillhouse.warehouse.model import FACT_DIMENSIONS, SELLER
 from tillhouse.warehouse.star import StagedStar
 
 
@@ -43,6 +48,31 @@ def test_salting_keeps_neither_columns_nor_filters_from_the_scan(spark, given_di
     assert re.search(r"PushedFilters: .*IsNotNull\(seller_email\)", plan)
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#", names)) for names in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
+def test_the_fact_shuffles_no_key_text_and_has_no_row_checkpoint(spark, given_dir, store, as_if_large, plan_of):
+    feed = read_feed(spark, given_dir)
+    tables = replace_dimensions(feed, store, FACT_DIMENSIONS)
+    shuffles = shuffled_columns(plan_of(resolve_keys(feed, key_lookups(tables))))
+    assert len(shuffles) == 2 * len(FACT_DIMENSIONS)
+    assert not set.union(*shuffles) & set(TEXT_COLUMNS)
+    assert "ExistingRDD" not in plan_of(build_fact(feed, tables))
+
+
+def test_only_rows_that_may_be_lost_are_shuffled(spark, given_dir, as_if_large, monkeypatch):
+    feed, shuffled_joins, shuffled = read_feed(spark, given_dir), lookup._shuffled_joins, []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return shuffled_joins(rows, *arguments)
+
+    monkeypatch.setattr(lookup, "_shuffled_joins", counting)
+    unlinked = lost_sales(feed).where("reason IN ('pet', 'category')").count()
+    assert 0 < unlinked <= sum(shuffled) <= 1.2 * unlinked < 0.2 * feed.count()
+
+
 def test_the_best_of_each_group_are_picked_before_the_shuffle(spark, given_dir, plan_of):
     plan = plan_of(stores.top_products_per_country(StagedStar.read(spark, given_dir)))
     assert "row_number(), 10, Partial" in plan

@@ -14,18 +14,28 @@ from tillhouse.analytics import customers, reports, sketches, stores
 from tillhouse.plans.temporary import warehouse_with_mart
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.feed import read_feed
-from tillhouse.warehouse.star import StagedStar
+from tillhouse.warehouse.star import StagedStar, star_of
 
 
-def customer_pet_links(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
-    """Who owns what kind of pet, by way of the second-level key; ``preview`` shows just ten rows."""
-    links = reports.customer_pet_links(StagedStar.read(spark, data_dir))
+def customer_pet_links(
+    spark: SparkSession, data_dir: str, preview: bool = False, warehouse: TableStore | None = None
+) -> DataFrame:
+    """Who owns what kind of pet; ``preview`` shows just ten rows.
+
+    In a stored ``warehouse`` this follows ``pet_key``. Without one it gives the same rows from staging.
+    """
+    links = reports.customer_pet_links(star_of(spark, data_dir, warehouse))
     return reports.preview(links) if preview else links
 
 
-def product_category_links(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
-    """Where each product is filed, by way of the second-level key; ``preview`` shows just ten rows."""
-    links = reports.product_category_links(StagedStar.read(spark, data_dir))
+def product_category_links(
+    spark: SparkSession, data_dir: str, preview: bool = False, warehouse: TableStore | None = None
+) -> DataFrame:
+    """Where each product is filed; ``preview`` shows just ten rows.
+
+    In a stored ``warehouse`` this follows ``category_key``. Without one it gives the same rows from staging.
+    """
+    links = reports.product_category_links(star_of(spark, data_dir, warehouse))
     return reports.preview(links) if preview else links
 
 

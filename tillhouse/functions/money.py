@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
+# Amounts and prices from these sizes on don't fit the decimals that they are added as.
+AMOUNT_LIMIT = 1e26
+PRICE_LIMIT = 1e15
 
 
 def exact(column: str) -> Column:

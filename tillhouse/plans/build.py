@@ -2,6 +2,7 @@
 
 One new member renumbers all that sort after it, so dimensions and fact are only good together.
 Every job here therefore shows its tables to readers in a single step, and none if it fails.
+Sales that were appended to the warehouse count as further rows of source A, so a rebuild keeps them.
 """
 
 from __future__ import annotations
@@ -11,19 +12,22 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
+from pyspark.errors import ArithmeticException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.plans.increments import APPENDED_THROUGH
+from tillhouse.functions.money import AMOUNT_LIMIT, PRICE_LIMIT
+from tillhouse.plans.increments import APPENDED_SALES, APPENDED_THROUGH, with_appended_sales
 from tillhouse.plans.load import load_folders
-from tillhouse.schemas import SOURCES, Source
+from tillhouse.schemas import SOURCE_B, SOURCE_FILE, SOURCES, Source
 from tillhouse.session import concurrently
-from tillhouse.sources.store import Change, TableStore
+from tillhouse.sources.store import Change, ConflictError, TableStore
 from tillhouse.warehouse.dimensions import build_calendar, build_dimension, date_spellings
 from tillhouse.warehouse.fact import build_fact
 from tillhouse.warehouse.feed import build_feed
-from tillhouse.warehouse.marts import MART_TABLES, MARTS, Mart
+from tillhouse.warehouse.marts import MART_TABLES, MARTS, RANKED_MARTS, Mart
 from tillhouse.warehouse.model import DATE, FACT, FACT_DIMENSIONS, SNOWFLAKE_TABLES, Dimension
-from tillhouse.warehouse.star import Star, StoredStar
+from tillhouse.warehouse.star import SUMMARIES, SummarizedStar, sales_totals
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,10 @@ DRAFT_PREFIX = "_draft_"
 Keeper = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
+class AmountError(ArithmeticError):
+    """A staged amount or price is too large to be added exactly."""
+
+
 def replace_dimensions(feed: DataFrame, warehouse: TableStore, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
     """Replace some dimension tables and their parents', and return them. A stored fact is not rekeyed."""
     with warehouse.change() as change:
@@ -46,17 +54,18 @@ def replace_dimensions(feed: DataFrame, warehouse: TableStore, dimensions: Seque
 
 def replace_snowflake(staging_a: DataFrame, staging_b: DataFrame, warehouse: TableStore) -> None:
     """Replace the eight dimensions and the fact, which is keyed by the dimensions as stored."""
-    feed = build_feed(staging_a, staging_b)
     with warehouse.change() as change:
-        change.replace(FACT, build_fact(feed, _dimensions(feed, _replacing(change))))
+        staging_a, extent = with_appended_sales(staging_a, warehouse)
+        feed = build_feed(staging_a, staging_b)
+        change.replace(FACT, build_fact(feed, _dimensions(feed, _replacing(change))), **extent)
 
 
 def replace_marts(warehouse: TableStore, marts: Sequence[Mart] = MARTS) -> None:
     """Replace report tables from the stored snowflake alone."""
     with warehouse.change() as change:
-        star = StoredStar({name: change[name] for name in SNOWFLAKE_TABLES})
+        tables = {name: change[name] for name in SNOWFLAKE_TABLES}
         extent = {APPENDED_THROUGH: change.base[FACT].notes.get(APPENDED_THROUGH)}
-        _marts(star, marts, _replacing(change, **extent))
+        _marts(tables, marts, _replacing(change, **extent))
 
 
 def rebuild(
@@ -75,8 +84,9 @@ def rebuild(
     ``source_version`` is any text that changes when the sources do; without it their rows are
     fingerprinted. ``stop_after_dimensions`` leaves the rest for the next run.
     """
+    staging_a, extent = with_appended_sales(staging_a, warehouse)
     feed = build_feed(staging_a, staging_b)
-    sources = source_version or fingerprint(feed)
+    sources = f"{source_version or fingerprint(feed)} {extent}"
     progress = warehouse.notes(PROGRESS)
     if progress.get("sources") != sources:
         progress = {"sources": sources, "rebuild": uuid.uuid4().hex, "run": 0}
@@ -88,15 +98,20 @@ def rebuild(
         if warehouse.notes(DRAFT_PREFIX + name).get("rebuild") == stamp["rebuild"]:
             log.info("Keeping %s from an earlier run", name)
             return warehouse[DRAFT_PREFIX + name]
-        return warehouse.replace(DRAFT_PREFIX + name, compute(), **stamp)
+        return warehouse.replace(DRAFT_PREFIX + name, compute(), **stamp, **extent)
 
     tables = _dimensions(feed, draft)
     if stop_after_dimensions:
         return
     tables[FACT] = draft(FACT, lambda: build_fact(feed, tables))
-    _marts(StoredStar(tables), MARTS, draft)
+    try:
+        _marts(tables, MARTS, draft)
+    except ArithmeticException as overflow:
+        raise AmountError(f"Money doesn't add up within its limits. {_largest_amounts(staging_b)}") from overflow
     with warehouse.change() as change:
-        for name in (*WAREHOUSE_TABLES, DATE_SPELLINGS):
+        if warehouse.notes(APPENDED_SALES) != extent:
+            raise ConflictError(f"Sales were appended to {warehouse.root} during the rebuild; run it again")
+        for name in (*WAREHOUSE_TABLES, *SUMMARIES, DATE_SPELLINGS):
             change.promote(DRAFT_PREFIX + name, name)
         change.note(PROGRESS)
 
@@ -148,5 +163,21 @@ def _report_invalid_dates(spellings: DataFrame) -> None:
         log.warning("%d rows have no valid sale_date and won't reach the fact table: %s", sum(counts.values()), counts)
 
 
-def _marts(star: Star, marts: Sequence[Mart], keep: Keeper) -> None:
-    concurrently(star.sales.sparkSession, lambda mart: keep(mart.table, lambda: mart.build(star)), marts)
+def _largest_amounts(staging_b: DataFrame, count: int = 5) -> str:
+    """Name the rows that come nearest to the limits or exceed them. Only source B's doubles can be that large."""
+    excess = F.greatest(F.abs("sale_total_price") / AMOUNT_LIMIT, F.abs("product_price") / PRICE_LIMIT)
+    columns = [name for name in (SOURCE_FILE, "id", "sale_total_price", "product_price") if name in staging_b.columns]
+    rows = staging_b.select(*columns).orderBy(excess.desc()).take(count)
+    return f"The largest values are in these rows of {SOURCE_B.table}: {[row.asDict() for row in rows]}"
+
+
+def _marts(tables: Mapping[str, DataFrame], marts: Sequence[Mart], keep: Keeper) -> None:
+    """Store the marts. The ranked ones are built from totals, which are stored too, for later merges."""
+    fact = tables[FACT]
+
+    def summarize(name: str) -> tuple[str, DataFrame]:
+        return name, keep(name, lambda: sales_totals(fact, SUMMARIES[name]))
+
+    summaries = concurrently(fact.sparkSession, summarize, SUMMARIES if set(marts) & set(RANKED_MARTS) else [])
+    star = SummarizedStar({**tables, **dict(summaries)})
+    concurrently(fact.sparkSession, lambda mart: keep(mart.table, lambda: mart.build(star)), marts)

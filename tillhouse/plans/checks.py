@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import reports
 from tillhouse.functions.money import revenue
 from tillhouse.operators.sets import union_all
+from tillhouse.plans.increments import APPENDED_SALES
 from tillhouse.schemas import SOURCE_A, SOURCE_B, SOURCES
 from tillhouse.session import concurrently, literal_rows
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import BOOKKEEPING_PREFIX, TableStore
 from tillhouse.warehouse.marts import MART_TABLES, MARTS
 from tillhouse.warehouse.model import FACT, FACT_DIMENSIONS, SNOWFLAKE_TABLES
 from tillhouse.warehouse.star import StoredStar
@@ -22,8 +23,11 @@ STAGING_TABLES = tuple(source.table for source in SOURCES)
 # The tables that reporting tools rely on; second-level dimensions are reached through these.
 EXPECTED_TABLES = (*(dimension.table for dimension in FACT_DIMENSIONS), FACT, *MART_TABLES)
 
+KEPT_SALES = APPENDED_SALES.removeprefix(BOOKKEEPING_PREFIX)
+
 REVENUE_COLUMNS = {
     **dict.fromkeys(STAGING_TABLES, "sale_total_price"),
+    KEPT_SALES: "sale_total_price",
     FACT: "total_price",
     **{mart.table: mart.revenue_column for mart in MARTS},
 }
@@ -88,8 +92,10 @@ def mart_summary(warehouse: TableStore) -> DataFrame:
 
 
 def control_totals(staging: TableStore, warehouse: TableStore) -> DataFrame:
-    """Rows and revenue of every table from staging to the marts; dimensions have no revenue."""
+    """Rows and revenue of every table from staging to the marts, appended sales too; dimensions have no revenue."""
     tables = staging.snapshot(STAGING_TABLES) | warehouse.snapshot((*SNOWFLAKE_TABLES, *MART_TABLES))
+    if APPENDED_SALES in warehouse:
+        tables[KEPT_SALES] = warehouse[APPENDED_SALES]
     amounts = {
         name: table.selectExpr(f"double({REVENUE_COLUMNS.get(name, 'NULL')}) AS amount")
         for name, table in tables.items()

@@ -1,35 +1,52 @@
 """Jobs that bring newly arrived sale messages into stored tables without a rebuild.
 
-Each commits all its tables together, and each may be run again with the same messages. Where that
-takes a ledger of the messages already added, the target table names its ledger in a note. A rebuild
-writes the table without the note, which voids the ledger along with the rows it stood for. A mart
-that is built from an extended fact notes how far the fact went, since it holds those messages too.
+Each commits all its tables together, and each may be run again with the same messages. Messages
+that were appended to the fact are kept whole, so that a rebuild can include them. Those that were
+merged into a mart alone go into a ledger, which the mart names in a note. A rebuild writes the mart
+without the note, which voids the ledger along with the rows it stood for. It notes instead how many
+appends its fact included, since the mart then holds those messages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import exact, exact_sum
 from tillhouse.operators.lookup import lookup, lookup_all
 from tillhouse.operators.numbering import greatest_number, number_rows
+from tillhouse.operators.sets import union_all
 from tillhouse.operators.survivorship import upsert_greatest
+from tillhouse.schemas import SALE_COLUMNS, SOURCE_A, SOURCE_FILE, check_schema
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.store import Change, TableStore
 from tillhouse.warehouse.dimensions import build_calendar, key_lookup, key_members, merge_members
-from tillhouse.warehouse.fact import resolve_keys
-from tillhouse.warehouse.feed import conform, row_defect
-from tillhouse.warehouse.marts import TIME_MART, time_report
-from tillhouse.warehouse.model import DATE, FACT, FACT_COLUMNS, FACT_DIMENSIONS, Dimension
-
-APPENDED_MESSAGES = "_appended_messages"
+from tillhouse.warehouse.fact import key_lookups, resolve_keys
+from tillhouse.warehouse.feed import all_known, conform, row_defect
+from tillhouse.warehouse.marts import RANKED_MARTS, TIME_MART, Mart, time_report
+from tillhouse.warehouse.model import (
+    CUSTOMER,
+    DATE,
+    DIMENSION_TABLES,
+    FACT,
+    FACT_COLUMNS,
+    FACT_DIMENSIONS,
+    PRODUCT,
+    STORE,
+    SUPPLIER,
+    Dimension,
+)
+from tillhouse.warehouse.star import SUMMARIES, SummarizedStar, add_up, sales_totals
+
+APPENDED_SALES = "_appended_sales"
 QUARANTINED_MESSAGES = "_quarantined_messages"
 MERGED_MESSAGES = "_merged_messages"
+RANKED_MESSAGES = "_ranked_messages"
 
-# The note that holds the fact's greatest sale key after its last append.
+# The note that holds the number of the last append that a table includes.
 APPENDED_THROUGH = "appended_through"
 
 
@@ -53,27 +70,48 @@ def upsert_dimension(arrivals: DataFrame, warehouse: TableStore, dimension: Dime
 def append_sales(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
     """Append each new message to the fact table, first adding the members and days that are unknown.
 
-    No stored row is rewritten and no key changes. Messages without a valid date or a complete
-    customer and seller go to ``QUARANTINED_MESSAGES``. Returns the fact rows that this run added,
-    each with its ``message_id``.
+    The built fact is not rewritten and no key changes. The messages are kept in ``APPENDED_SALES``, except
+    that those without a valid date or a complete customer and seller go to ``QUARANTINED_MESSAGES``.
+    Returns the fact rows that this run added, each with its ``message_id``.
     """
     with warehouse.change() as change:
-        last_key = warehouse.notes(FACT).get(APPENDED_THROUGH) or greatest_number(change[FACT], "sale_key")
-        settled = _ledger(change, FACT, APPENDED_MESSAGES, "message_id bigint, sale_key bigint").select("message_id")
-        if QUARANTINED_MESSAGES in change.base:
-            settled = settled.union(change[QUARANTINED_MESSAGES].select("message_id"))
+        last_key = warehouse.notes(FACT).get("last_key") or greatest_number(change[FACT], "sale_key")
+        if APPENDED_SALES not in change.base:
+            change.create(APPENDED_SALES, arrivals.withColumn("append_no", F.lit(0)).schema)
+        settled = [change[name] for name in (APPENDED_SALES, QUARANTINED_MESSAGES) if name in change]
         messages = materialize(_unsettled(arrivals, settled).withColumn("reason", row_defect()))
         change.append(QUARANTINED_MESSAGES, messages.where("reason IS NOT NULL"))
 
-        sales = conform(messages.where("reason IS NULL"))
-        tables = concurrently(warehouse.spark, lambda root: (root.table, _extend(change, root, sales)), FACT_DIMENSIONS)
-        keyed = resolve_keys(sales, dict(tables), carry=["message_id"], few_rows=True)
-        added = number_rows(keyed, "sale_key", after=last_key)
-        extent = {APPENDED_THROUGH: max(last_key, greatest_number(added, "sale_key"))}
-        change.append(FACT, added.select(*FACT_COLUMNS), ledger=APPENDED_MESSAGES, **extent)
-        change.append(APPENDED_MESSAGES, added.select("message_id", "sale_key"))
-    stored = change[APPENDED_MESSAGES].join(change[FACT], "sale_key")
-    return stored.where(F.col("sale_key") > last_key).select("message_id", *FACT_COLUMNS)
+        accepted = messages.where("reason IS NULL").drop("reason")
+        extent = {APPENDED_THROUGH: warehouse.notes(APPENDED_SALES).get(APPENDED_THROUGH, 0) + 1}
+        change.append(APPENDED_SALES, accepted.withColumn("append_no", F.lit(extent[APPENDED_THROUGH])), **extent)
+        added = number_rows(_keyed(change, accepted, FACT_DIMENSIONS), "sale_key", after=last_key)
+        new_last_key = max(last_key, greatest_number(added, "sale_key"))
+        change.append(FACT, added.select(*FACT_COLUMNS), last_key=new_last_key, **extent)
+    stored = change[FACT].where(F.col("sale_key") > last_key)
+    return added.select("message_id", "sale_key").join(stored, "sale_key").select("message_id", *FACT_COLUMNS)
+
+
+def with_appended_sales(staging_a: DataFrame, warehouse: TableStore) -> tuple[DataFrame, dict[str, int]]:
+    """Source A's rows plus every sale that was appended to the warehouse, and the note for tables built from them."""
+    kept = warehouse.versions().get(APPENDED_SALES)
+    if kept is None:
+        return staging_a, {}
+    check_schema(staging_a, SOURCE_A.schema, SOURCE_A.table, also_allowed=[SOURCE_FILE])
+    return staging_a.unionByName(warehouse.read(kept).select(*SALE_COLUMNS), allowMissingColumns=True), kept.notes
+
+
+def add_members(change: Change, rows: DataFrame, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
+    """Append the members of conformed rows that the dimensions lack, under the next keys, and return the tables.
+
+    A missing pet or category is added too, so nobody is left out for it. A natural key with a null is skipped.
+    """
+
+    def extend(dimension: Dimension) -> tuple[str, DataFrame]:
+        named = rows if dimension is DATE else rows.where(all_known(dimension.natural_key))
+        return dimension.table, _extend(change, dimension, named)
+
+    return dict(concurrently(rows.sparkSession, extend, dimensions))
 
 
 def merge_into_time_mart(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
@@ -87,11 +125,7 @@ def merge_into_time_mart(arrivals: DataFrame, warehouse: TableStore) -> DataFram
         stored = change[TIME_MART.table].select(
             "year", "month", exact("monthly_revenue").alias("amount"), "order_count", F.lit(0).alias("added")
         )
-        notes = change.base[TIME_MART.table].notes | {"ledger": MERGED_MESSAGES}
-        settled = _ledger(change, TIME_MART.table, MERGED_MESSAGES, "message_id bigint")
-        if through := notes.get(APPENDED_THROUGH):
-            settled = settled.union(change[APPENDED_MESSAGES].where(F.col("sale_key") <= through).select("message_id"))
-        fresh = materialize(_unsettled(sales, settled))
+        fresh, notes = _unmerged(change, sales, TIME_MART.table, MERGED_MESSAGES)
         added = fresh.select(F.year("day"), F.month("day"), exact("sale_total_price"), F.lit(1), F.lit(1))
         months = (
             stored.union(added)
@@ -104,19 +138,61 @@ def merge_into_time_mart(arrivals: DataFrame, warehouse: TableStore) -> DataFram
         )
         report = materialize(time_report(months))
         change.replace(TIME_MART.table, report.drop("added_orders"), **notes)
-        change.append(MERGED_MESSAGES, fresh.select("message_id"))
     return report
 
 
-def _ledger(change: Change, target: str, name: str, schema: str) -> DataFrame:
-    if change.base[target].notes.get("ledger") != name:
-        change.create(name, StructType.fromDDL(schema))
-    return change[name]
+def merge_into_ranked_marts(arrivals: DataFrame, warehouse: TableStore) -> dict[Mart, DataFrame]:
+    """Add each new message to the five ranked marts and rank all their rows anew, without reading the fact.
 
-
-def _unsettled(deliveries: DataFrame, settled: DataFrame) -> DataFrame:
-    """Each message once, unless its id is among the settled ones."""
-    return lookup(deliveries.dropDuplicates(["message_id"]), settled, ["message_id"], "left_anti", few_rows=True)
+    The sales are added to the totals that are stored with the marts. Unknown members join their dimensions
+    as in ``append_sales``, and known ones keep their attributes. Returns the marts afterwards, each row
+    with its number of ``added_orders``.
+    """
+    with warehouse.change() as change:
+        stored = {name: change[name].withColumn("added_orders", F.lit(0)) for name in SUMMARIES}
+        fresh, notes = _unmerged(change, arrivals.where(row_defect().isNull()), next(iter(SUMMARIES)), RANKED_MESSAGES)
+        sales = materialize(_keyed(change, fresh, (CUSTOMER, PRODUCT, STORE, SUPPLIER)))
+
+        def summarize(name: str) -> tuple[str, DataFrame]:
+            added = sales_totals(sales, SUMMARIES[name]).withColumn("added_orders", F.col("orders"))
+            totals = add_up(stored[name].unionByName(added), SUMMARIES[name], ["added_orders"])
+            return name, change.replace(name, totals, **notes)
+
+        summaries = dict(concurrently(warehouse.spark, summarize, SUMMARIES))
+        star = SummarizedStar({name: change[name] for name in DIMENSION_TABLES} | summaries, ["added_orders"])
+
+        def rank(mart: Mart) -> tuple[Mart, DataFrame]:
+            report = mart.build(star)
+            change.replace(mart.table, report.drop("added_orders"))
+            return mart, report
+
+        return dict(concurrently(warehouse.spark, rank, RANKED_MARTS))
+
+
+def _unmerged(change: Change, deliveries: DataFrame, target: str, ledger: str) -> tuple[DataFrame, dict]:
+    """The messages that ``target`` doesn't hold yet, which are entered in its ledger, and its notes from now on."""
+    notes = change.base[target].notes
+    if notes.get("ledger") != ledger:
+        change.create(ledger, deliveries.select("message_id").schema)
+    settled = [change[ledger]]
+    if through := notes.get(APPENDED_THROUGH):
+        settled.append(change[APPENDED_SALES].where(F.col("append_no") <= through))
+    fresh = materialize(_unsettled(deliveries, settled))
+    change.append(ledger, fresh.select("message_id"))
+    return fresh, notes | {"ledger": ledger}
+
+
+def _unsettled(deliveries: DataFrame, settled: Sequence[DataFrame]) -> DataFrame:
+    """Each message once, unless its id is in one of the settled tables."""
+    known = union_all(table.select("message_id") for table in settled)
+    return lookup(deliveries.dropDuplicates(["message_id"]), known, ["message_id"], "left_anti", few_rows=True)
+
+
+def _keyed(change: Change, messages: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The messages as fact rows without a sale key, after adding the members that they need."""
+    sales = conform(messages)
+    lookups = key_lookups(add_members(change, sales, dimensions), dimensions)
+    return resolve_keys(sales, lookups, carry=["message_id"], few_rows=True)
 
 
 def _extend(change: Change, dimension: Dimension, rows: DataFrame) -> DataFrame:

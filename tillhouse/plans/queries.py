@@ -6,9 +6,11 @@ folder or an existing warehouse.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import checks, exchange, increments
+from tillhouse.plans import checks, compare, exchange, increments
 from tillhouse.plans.build import WAREHOUSE_TABLES, rebuild, refresh
 from tillhouse.plans.load import load_files, load_folders
 from tillhouse.plans.temporary import (
@@ -27,10 +29,18 @@ from tillhouse.warehouse.dimensions import build_dimension
 from tillhouse.warehouse.feed import read_feed
 from tillhouse.warehouse.marts import STORE_MART, TIME_MART
 from tillhouse.warehouse.model import CUSTOMER, PET
-from tillhouse.warehouse.star import StagedStar, StoredStar
+from tillhouse.warehouse.star import StoredStar, star_of
 
 DATABASE_COPY_OF_A = "tillhouse_staging_a"
 
+# The columns of the five ranked marts side by side: what a row is about, then its measures.
+RANKED_COLUMNS = """
+    product_name product_brand product_category pet_category customer_name customer_email customer_country pet_type
+    store_name store_city store_state store_country supplier_name supplier_country main_category
+    total_revenue total_purchases total_quantity_sold total_sales_volume order_count avg_check avg_product_price
+    product_count avg_rating total_reviews product_rating product_reviews added_orders
+""".split()
+
 
 def load_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source A's waiting files as staged rows. Its headers can't be trusted, so only field order counts."""
@@ -65,6 +75,24 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.control_totals(staging, warehouse)
 
 
+def refresh_keeping_appended_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day and a night on one warehouse: append, refresh, append again. The totals show each sale exactly once."""
+    warehouse, arrivals = warehouse_with_snowflake(spark, data_dir), read_arrivals(spark, data_dir)
+    increments.append_sales(arrivals, warehouse)
+    folders, staging = landing_and_staging(spark, data_dir)
+    refresh(folders, staging, warehouse)
+    increments.append_sales(arrivals, warehouse)
+    return checks.control_totals(staging, warehouse)
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the waiting files does to each table of the snowflake, with the renumbering taken out."""
+    refreshed = TableStore.temporary(spark)
+    refresh(*landing_and_staging(spark, data_dir), refreshed)
+    differences = TableStore.temporary(spark, "differences")
+    return compare.compare_warehouses(warehouse_with_snowflake(spark, data_dir), refreshed, differences)
+
+
 def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild in two runs, the first ending before the fact, to show which work the second could keep."""
     sources = read_staging(spark, data_dir)
@@ -83,9 +111,12 @@ def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_check_suite(*read_staging(spark, data_dir), warehouse, TableStore.temporary(spark, "answers"))
 
 
-def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows beside fact rows: the quickest sign that a build loses sales."""
-    return checks.source_row_counts(*read_staging(spark, data_dir), StagedStar.read(spark, data_dir).sales)
+def source_row_counts(spark: SparkSession, data_dir: str, warehouse: TableStore | None = None) -> DataFrame:
+    """Staged rows beside fact rows: the quickest sign that a build loses sales.
+
+    It counts the stored fact of ``warehouse``, or else the rows that a build would keep.
+    """
+    return checks.source_row_counts(*read_staging(spark, data_dir), star_of(spark, data_dir, warehouse).sales)
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +169,18 @@ def merge_late_sales_into_time_mart(spark: SparkSession, data_dir: str) -> DataF
     return increments.merge_into_time_mart(read_arrivals(spark, data_dir), warehouse)
 
 
+def merge_arrivals_into_ranked_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the five rankings up to date between rebuilds, and list all their rows in one table."""
+    warehouse = warehouse_with_all_tables(spark, data_dir)
+    merged = increments.merge_into_ranked_marts(read_arrivals(spark, data_dir), warehouse)
+    named = [
+        rows.selectExpr("*", f"'{mart.table}' AS table_name", f"{mart.rank_column} AS mart_rank")
+        for mart, rows in merged.items()
+    ]
+    listed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return listed.select("table_name", "mart_rank", *RANKED_COLUMNS)
+
+
 def _load_into_empty_table(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     staging = TableStore.temporary(spark, "staging")
     load_files(list_files(spark, land_archive(spark, data_dir, source)), staging, source)

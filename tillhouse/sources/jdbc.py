@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import local_folder
@@ -34,7 +37,8 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(options.pop("url"), options) if "url" in options else None
+        connections = int(options.pop("connections", cls.connections))
+        return cls(options.pop("url"), options, connections) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -51,30 +55,56 @@ class Database:
         The first and last range are open-ended and the first takes the nulls, so every row is read
         once. The ranges are even if the column's values are.
         """
-        quoted = self._quoted(spark, split_column)
+        quoted = self._dialect(spark).quoteIdentifier(split_column)
         lowest, highest = self._ask(spark, f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}")
         bounds = (int(lowest or 0), int(highest or 0))
         return spark.read.jdbc(self.url, table, split_column, *bounds, self.connections, properties=self._properties())
 
     def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
-        """Create or replace the table.
+        """Create or replace a table of the connection's default schema. If this fails, the earlier copy stays.
 
-        Each task commits on its own, so a task that is run again after its executor was lost may
-        insert its rows twice. The rows are therefore counted, and the copy is redone if they differ.
+        The rows go to a side table, which takes the table's name once it is complete. Each task commits on
+        its own, so a task that is run again after its executor was lost may insert its rows twice. The rows
+        are therefore counted, and the copy is redone if they differ.
         """
-        expected = rows.count()
+        expected, incoming = rows.count(), f"{table}_tillhouse_new"
+        writer = rows.write.option("numPartitions", self.connections)
         for _ in range(attempts):
-            rows.write.option("numPartitions", self.connections).jdbc(self.url, table, "overwrite", self._properties())
-            (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS stored_rows FROM {table}")
+            writer.jdbc(self.url, incoming, "overwrite", self._properties())
+            (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS stored_rows FROM {incoming}")
             if stored == expected:
+                self._swap(rows.sparkSession, incoming, table)
                 return
-        raise IncompleteCopyError(f"{table} doesn't hold the {expected} rows written to it")
+        raise IncompleteCopyError(f"{incoming} doesn't hold the {expected} rows written to it")
+
+    def _swap(self, spark: SparkSession, incoming: str, table: str) -> None:
+        """Rename in one transaction. Where renames commit by themselves, the old rows still go last."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(self.url, table, spark._jvm.PythonUtils.toScalaMap(self._properties()))
+        dialect, retired = self._dialect(spark), f"{table}_old_{uuid.uuid4().hex[:8]}"
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            steps = [self._rename(spark, incoming, table)]
+            if jdbc.JdbcUtils.tableExists(connection, options):
+                steps = [self._rename(spark, table, retired), *steps, dialect.dropTable(retired)]
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as statement:
+                    for step in steps:
+                        statement.executeUpdate(step)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _rename(self, spark: SparkSession, table: str, name: str) -> str:
+        """For unquoted names, Spark's Derby dialect gives a statement that Derby doesn't have."""
+        is_derby = self.url.startswith("jdbc:derby:")
+        return f"RENAME TABLE {table} TO {name}" if is_derby else self._dialect(spark).renameTable(table, name)
 
     def _ask(self, spark: SparkSession, query: str) -> tuple:
         return tuple(spark.read.format("jdbc").options(url=self.url, query=query, **self._properties()).load().first())
 
-    def _quoted(self, spark: SparkSession, column: str) -> str:
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _properties(self) -> dict[str, str]:
         return {"fetchsize": ROWS_PER_EXCHANGE, "batchsize": ROWS_PER_EXCHANGE, **self.options}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.evaluation import evaluated_once
-from tillhouse.operators.lookup import Lookup, lookup_all
+from tillhouse.operators.lookup import Lookup, lookup_all, measured
 from tillhouse.operators.numbering import number_rows
 from tillhouse.session import concurrently
 from tillhouse.warehouse.dimensions import key_lookup, unlinked_members
@@ -17,32 +17,38 @@ from tillhouse.warehouse.feed import NULLABLE_TEXT, all_known, dated, row_defect
 from tillhouse.warehouse.model import DATE, FACT_COLUMNS, FACT_DIMENSIONS, MEASURES, TWO_LEVEL, Dimension
 
 
+def key_lookups(
+    tables: Mapping[str, DataFrame], dimensions: Sequence[Dimension] = FACT_DIMENSIONS
+) -> dict[Dimension, Lookup]:
+    """The dimensions' tables, measured once for any number of calls to ``resolve_keys``."""
+    lookups = measured([key_lookup(tables[dimension.table], dimension) for dimension in dimensions])
+    return dict(zip(dimensions, lookups, strict=True))
+
+
 def resolve_keys(
     feed: DataFrame,
-    tables: Mapping[str, DataFrame],
-    dimensions: Sequence[Dimension] = FACT_DIMENSIONS,
+    lookups: Mapping[Dimension, Lookup],
     how: str = "inner",
     carry: Sequence[str] = (),
     few_rows: bool = False,
 ) -> DataFrame:
-    """The ``carry`` columns, surrogate keys and measures of each row.
+    """The ``carry`` columns, surrogate keys and measures of each row. No natural key is shuffled as text.
 
     A row that a dimension doesn't know is dropped, or gets a null key if ``how`` is 'left'.
     ``few_rows`` says that the rows are an increment, which names few of the members.
     """
-    natural_keys = [column for dimension in dimensions for column in dimension.natural_key]
-    if DATE in dimensions:
+    natural_keys = [column for dimension in lookups for column in dimension.natural_key]
+    if DATE in lookups:
         feed = feed.withColumn("full_date", evaluated_once(sale_day()))
     rows = feed.selectExpr(*dict.fromkeys([*carry, *natural_keys, *MEASURES]))
-    lookups = [key_lookup(tables[dimension.table], dimension) for dimension in dimensions]
-    resolved = lookup_all(rows, lookups, how, few_rows)
-    keys = [dimension.key for dimension in dimensions]
+    resolved = lookup_all(rows, list(lookups.values()), how, few_rows, long_keys=True)
+    keys = [dimension.key for dimension in lookups]
     return resolved.selectExpr(*carry, *keys, *[f"{column} AS {name}" for column, name in MEASURES.items()])
 
 
 def build_fact(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per feed row that all six dimensions know. Repeats stay, and ``sale_key`` has no order."""
-    return number_rows(resolve_keys(feed, tables), "sale_key").select(*FACT_COLUMNS)
+    return number_rows(resolve_keys(feed, key_lookups(tables)), "sale_key").select(*FACT_COLUMNS)
 
 
 def fact_rows(feed: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def fact_rows(feed: DataFrame) -> DataFrame:
 
     No dimension has to be built to tell: it takes only the members that would find no parent.
     """
-    return dated(lookup_all(feed.where(all_known(NULLABLE_TEXT)), _unlinked(feed), "left_anti"))
+    return dated(lookup_all(feed.where(all_known(NULLABLE_TEXT)), _unlinked(feed), "left_anti", few_matches=True))
 
 
 def with_loss_reason(feed: DataFrame) -> DataFrame:
@@ -63,7 +69,8 @@ def with_loss_reason(feed: DataFrame) -> DataFrame:
         Lookup(entry.members.withColumn(flag, F.lit(reason)), entry.on)
         for entry, (flag, reason) in zip(_unlinked(feed), flags.items(), strict=True)
     ]
-    return lookup_all(feed, flagged, "left").withColumn("reason", F.coalesce(row_defect(), *flags)).drop(*flags)
+    marked = lookup_all(feed, flagged, "left", few_matches=True)
+    return marked.withColumn("reason", F.coalesce(row_defect(), *flags)).drop(*flags)
 
 
 def _unlinked(feed: DataFrame) -> list[Lookup]:

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import exact_sum, revenue, weighted_mean
 from tillhouse.functions.text import full_name
 from tillhouse.operators.numbering import ascending, descending, number_rows, number_within
-from tillhouse.session import materialize
 from tillhouse.warehouse.model import CUSTOMER, DATE, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
 from tillhouse.warehouse.star import Star
 
 
 def member_totals(star: Star, dimension: Dimension, *attributes: str) -> DataFrame:
     """Per member with sales: natural key, attributes, ``total_revenue``, ``units``, ``order_count``, ``avg_check``."""
-    totals = star.sales.groupBy(dimension.key).agg(
-        revenue("total_price").alias("total_revenue"),
-        F.sum("quantity").alias("units"),
-        F.count("*").alias("order_count"),
-        (revenue("total_price") / F.count("*")).alias("avg_check"),
+    totals = star.totals(dimension.key).selectExpr(
+        dimension.key,
+        "double(amount) AS total_revenue",
+        "units",
+        "orders AS order_count",
+        "double(amount) / orders AS avg_check",
+        *star.tallies,
     )
     return star.describe(totals, *dimension.natural_key, *attributes).drop(dimension.key)
 
@@ -46,6 +47,7 @@ def sales_by_product(star: Star) -> DataFrame:
         "units AS total_quantity_sold",
         "product_rating AS avg_rating",
         "product_reviews AS total_reviews",
+        *star.tallies,
     )
     return number_rows(report, "revenue_rank", descending("total_revenue") + ascending(*PRODUCT.key_order))
 
@@ -63,14 +65,14 @@ def sales_by_customer(star: Star) -> DataFrame:
         "order_count",
         "avg_check",
         "purchase_rank",
+        *star.tallies,
     )
 
 
 def sales_by_time(star: Star) -> DataFrame:
     """Revenue, orders, average order and year-to-date revenue of every month with sales."""
-    days = star.sales.groupBy(DATE.key).agg(exact_sum("total_price").alias("amount"), F.count("*").alias("orders"))
     months = (
-        star.describe(days, "year", "month")
+        star.describe(star.totals(DATE.key), "year", "month")
         .groupBy("year", "month")
         .agg(exact_sum("amount").alias("monthly_revenue"), F.sum("orders").alias("order_count"))
     )
@@ -99,9 +101,9 @@ def time_report(months: DataFrame) -> DataFrame:
 
 def sales_by_store(star: Star) -> DataFrame:
     """Revenue, orders, average check and revenue rank of every store with sales."""
-    report = member_totals(star, STORE, "store_state").select(
-        "store_name", "store_city", "store_state", "store_country", "total_revenue", "order_count", "avg_check"
-    )
+    place = ("store_name", "store_city", "store_state", "store_country")
+    totals = member_totals(star, STORE, "store_state")
+    report = totals.select(*place, "total_revenue", "order_count", "avg_check", *star.tallies)
     return number_rows(report, "revenue_rank", descending("total_revenue") + ascending(*STORE.key_order))
 
 
@@ -111,11 +113,9 @@ def sales_by_supplier(star: Star) -> DataFrame:
     ``main_category`` is each category that the supplier sells, and suppliers that share name and
     country merge. The mean price is taken over sales, so products that sell often weigh more.
     """
-    supplied = star.sales.groupBy(SUPPLIER.key, PRODUCT.key).agg(
-        exact_sum("total_price").alias("amount"), F.count("*").alias("orders")
-    )
+    supplied = star.totals(SUPPLIER.key, PRODUCT.key, reread=True)
     described = star.describe(
-        materialize(supplied), "supplier_name", "supplier_country", "product_category", "product_price", skewed=True
+        supplied, "supplier_name", "supplier_country", "product_category", "product_price", skewed=True
     )
     group = ("supplier_name", "supplier_country", "main_category")
     report = (
@@ -125,6 +125,7 @@ def sales_by_supplier(star: Star) -> DataFrame:
             revenue("amount").alias("total_revenue"),
             weighted_mean("product_price", "orders").alias("avg_product_price"),
             F.count_distinct(PRODUCT.key).alias("product_count"),
+            *[F.sum(name).alias(name) for name in star.tallies],
         )
     )
     return number_rows(report, "revenue_rank", descending("total_revenue") + ascending(*group))
@@ -140,6 +141,7 @@ def product_quality(star: Star) -> DataFrame:
         "product_reviews",
         "units AS total_sales_volume",
         "total_revenue",
+        *star.tallies,
     )
     order = descending("product_rating", "total_revenue") + ascending(*PRODUCT.key_order)
     return number_rows(report, "quality_rank", order)
@@ -184,3 +186,4 @@ SELLER_MART = Mart("report_sales_by_seller", sales_by_seller, "total_revenue", "
 # The marts that every refresh stores. The seller mart is built on request.
 MARTS = (PRODUCT_MART, CUSTOMER_MART, TIME_MART, STORE_MART, SUPPLIER_MART, QUALITY_MART)
 MART_TABLES = tuple(mart.table for mart in MARTS)
+RANKED_MARTS = tuple(mart for mart in MARTS if mart.rank_column)

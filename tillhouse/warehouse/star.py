@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts
+from tillhouse.functions.money import exact
 from tillhouse.operators.lookup import Lookup, lookup, lookup_all
 from tillhouse.operators.sets import null_safe_join
 from tillhouse.operators.survivorship import greatest_per_key
@@ -23,16 +24,50 @@ from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.dimensions import unlinked_members
 from tillhouse.warehouse.fact import fact_rows
 from tillhouse.warehouse.feed import read_feed
-from tillhouse.warehouse.model import DATE, ENTITIES, FACT, FACT_DIMENSIONS, MEASURES, SNOWFLAKE_TABLES, Dimension
+from tillhouse.warehouse.model import (
+    CUSTOMER,
+    DATE,
+    ENTITIES,
+    FACT,
+    FACT_DIMENSIONS,
+    MEASURES,
+    PRODUCT,
+    SNOWFLAKE_TABLES,
+    STORE,
+    SUPPLIER,
+    Dimension,
+)
 
 _OWNERS = {
     column: dimension for dimension in FACT_DIMENSIONS for column in (*dimension.natural_key, *dimension.attributes)
 }
 
+# The totals that are stored with the ranked marts, by the keys of each. The marts need nothing else of the fact.
+SUMMARIES = {
+    "_totals_by_customer": (CUSTOMER.key,),
+    "_totals_by_store": (STORE.key,),
+    "_totals_by_supply": (SUPPLIER.key, PRODUCT.key),
+}
+TOTALS = ("amount", "units", "orders")
+
+
+def sales_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``TOTALS`` of fact rows by some of their keys."""
+    return add_up(sales.select(*keys, exact("total_price"), "quantity", F.lit(1)).toDF(*keys, *TOTALS), keys)
+
+
+def add_up(totals: DataFrame, keys: Sequence[str], tallies: Sequence[str] = ()) -> DataFrame:
+    """Merge rows of ``TOTALS``, and of any further ``tallies``, that have the same keys."""
+    summed = totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in (*TOTALS, *tallies)])
+    return summed.withColumn("amount", exact("amount"))
+
 
 class Star(ABC):
     """A fact table and the dimensions around it."""
 
+    # Counts that ``totals`` gives beyond the usual ones. The ranked marts add them up as further columns.
+    tallies: tuple[str, ...] = ()
+
     @property
     @abstractmethod
     def sales(self) -> DataFrame:
@@ -45,6 +80,14 @@ class Star(ABC):
     def members(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         """One row per member of the dimension: its key and the given columns."""
 
+    def totals(self, *keys: str, reread: bool = False) -> DataFrame:
+        """Per value of some keys, the exact ``amount``, the ``units`` and the number of ``orders``.
+
+        Pass ``reread`` if the result will be read more than once.
+        """
+        totals = sales_totals(self.sales, keys)
+        return materialize(totals) if reread else totals
+
     def describe(self, rows: DataFrame, *columns: str, skewed: bool = False) -> DataFrame:
         """Add descriptive columns to rows that carry the keys of their dimensions.
 
@@ -95,6 +138,20 @@ class StoredStar(Star):
         return lookup(children, self.members(parent, inherited), [parent.key]).drop(parent.key)
 
 
+class SummarizedStar(StoredStar):
+    """A stored snowflake whose tables include the ``SUMMARIES``, which answer for the fact wherever they can."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], tallies: Sequence[str] = ()) -> None:
+        super().__init__(tables)
+        self.tallies = tuple(tallies)
+
+    def totals(self, *keys: str, reread: bool = False) -> DataFrame:
+        for name, grain in SUMMARIES.items():
+            if set(keys) <= set(grain):
+                return self._tables[name] if keys == grain else add_up(self._tables[name], keys, self.tallies)
+        return super().totals(*keys, reread=reread)
+
+
 class StagedStar(Star):
     """The same sales and descriptions without building a warehouse, for one-off questions.
 
@@ -137,3 +194,8 @@ class StagedStar(Star):
         attributes = [column for column in columns if column not in dimension.natural_key]
         merged = greatest_per_key(self._feed, dimension.natural_key, attributes)
         return merged.withColumn(dimension.key, F.struct(*dimension.natural_key))
+
+
+def star_of(spark: SparkSession, data_dir: str, warehouse: TableStore | None) -> Star:
+    """The stored tables of a warehouse or, without one, what the data folder's staging tables would give."""
+    return StagedStar.read(spark, data_dir) if warehouse is None else StoredStar.of(warehouse)
