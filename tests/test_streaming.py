@@ -12,6 +12,7 @@ from tests import samples
 from tests.comparison import assert_same_rows
 from tests.faults import MESSAGE, stopped_after_writing
 from tests.samples import HEADER, NOON, csv_record, message, sale, write_file
+from tillhouse.operators import lookup
 from tillhouse.plans.build import replace_dimensions
 from tillhouse.plans.load import file_report
 from tillhouse.schemas import SALE_MESSAGE, SOURCE_A, SOURCES
@@ -105,6 +106,38 @@ def test_product_keys_never_change(spark, store, tmp_path):
     assert sorted(products.collect()) == [(1, "Rope", 3), (2, "Ball", 10)]
 
 
+def test_a_one_row_batch_rewrites_only_its_own_bucket(spark, inbox, store, tmp_path):
+    a, b = (Inbox(spark, tmp_path / source.name, source.schema) for source in SOURCES)
+
+    def folders_after(*names):
+        a.deliver(*[sale(product_name=name) for name in names])
+        inbox.deliver(*[message(100 * inbox.count + n, customer_email=name) for n, name in enumerate(names)])
+        ingest.start_product_upsert(a.stream, b.stream, store, Pace(partitions=4)).awaitTermination()
+        monitors.start_top_customers(inbox.stream, store, Pace(partitions=4), count=2).awaitTermination()
+        return [set(store.folders(table)) for table in (ingest.LIVE_PRODUCTS, monitors.CUSTOMER_TOTALS)]
+
+    for before, after in zip(folders_after(*"abcdefghijklmnopqrst"), folders_after("k"), strict=True):
+        assert (len(after), len(before & after)) == (4, 3)
+    assert sorted(row.product_key for row in store[ingest.LIVE_PRODUCTS].collect()) == list(range(1, 21))
+    assert [row.email for row in sorted(store[monitors.TOP_CUSTOMERS].collect())] == ["k", "a"]
+
+
+def test_the_fact_lookup_measures_its_dimensions_once(spark, inbox, store, monkeypatch):
+    dimensions, measure, sizes = replace_dimensions(samples.feed(spark, [sale()]), store, ENTITIES), lookup.measured, []
+
+    def watched(lookups):
+        sizes.extend(entry.size for entry in lookups)
+        return measure(lookups)
+
+    monkeypatch.setattr(lookup, "measured", watched)
+    inbox.deliver(message(1))
+    inbox.deliver(message(2, customer=BEA, store_name=None))
+    ingest.start_fact_lookup(inbox.stream, dimensions, store, PACE).awaitTermination()
+    assert len(sizes) == 2 * len(ENTITIES) and None not in sizes
+    parked = samples.deliveries(spark, [message(2, customer=BEA, store_name=None)])
+    assert store[ingest.PARKED_MESSAGES].select("message.*").collect() == parked.collect()
+
+
 def test_parking_survives_a_stop_and_can_be_undone(spark, inbox, store):
     dimensions = replace_dimensions(samples.feed(spark, [sale()]), store, ENTITIES)
     inbox.deliver(message(1, sale_date="7/1/2024"), message(2, customer=BEA), message(3, sale_date=""))
@@ -118,9 +151,14 @@ def test_parking_survives_a_stop_and_can_be_undone(spark, inbox, store):
         (3, 1, None, "parked"),
     ]
 
-    ingest.retry_parked(replace_dimensions(samples.feed(spark, [sale(), sale(customer=BEA)]), store, ENTITIES), store)
-    outcomes = ingest.lookup_outcomes(store).select("message_id", "customer_key", "status")
-    assert sorted(outcomes.collect()) == [(1, 1, "resolved"), (2, 2, "resolved"), (3, 1, "parked")]
+    grown = replace_dimensions(samples.feed(spark, [sale(), sale(customer=BEA)]), store, ENTITIES)
+    with stopped_after_writing(ingest.RESOLVED_SALES):
+        ingest.retry_parked(grown, store)
+    for _ in range(2):
+        ingest.retry_parked(grown, store)
+        outcomes = ingest.lookup_outcomes(store).select("message_id", "customer_key", "status", "reason")
+        expected = [(1, 1, "resolved", None), (2, 2, "recovered", None), (3, 1, "parked", "date")]
+        assert sorted(outcomes.collect()) == expected
 
 
 def test_files_are_loaded_as_they_land_however_old_they_are(store, tmp_path):

@@ -7,27 +7,27 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tillhouse.functions.dates import date_key, sale_day
+from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.survivorship import upsert_greatest
 from tillhouse.plans.load import FILES_PER_COMMIT, load_files, prepare_staging
-from tillhouse.schemas import SALE_RECORD, Source
+from tillhouse.schemas import Source
 from tillhouse.session import cached
 from tillhouse.sources.csv_files import watch_files
 from tillhouse.sources.store import Change, TableStore
-from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, Pace, start_batches, start_commits
+from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, BucketedTable, Pace, start_batches, start_commits
 from tillhouse.streaming.sources import first_deliveries
-from tillhouse.warehouse.fact import resolve_keys
-from tillhouse.warehouse.feed import all_known, build_feed, conform
-from tillhouse.warehouse.model import CATEGORY, DATE, ENTITIES, FACT_KEYS, MEASURES, NATURAL_KEY_COLUMNS, PRODUCT
+from tillhouse.warehouse.fact import key_lookups, resolve_keys
+from tillhouse.warehouse.feed import all_known, build_feed, conform, row_defect
+from tillhouse.warehouse.model import CATEGORY, DATE, ENTITIES, FACT_KEYS, PRODUCT, Dimension
 
 STAGED_MESSAGES = "staged_messages"
 LIVE_PRODUCTS = "live_products"
 RESOLVED_SALES = "resolved_sales"
 PARKED_MESSAGES = "parked_messages"
 
-LOOKUP_COLUMNS = (*NATURAL_KEY_COLUMNS, "sale_date")
 RESOLVED_SCHEMA = StructType(
     [
         StructField("message_id", LongType()),
@@ -35,6 +35,7 @@ RESOLVED_SCHEMA = StructType(
         StructField(DATE.key, IntegerType()),
         StructField("quantity", IntegerType()),
         StructField("total_price", DoubleType()),
+        StructField("recovered", BooleanType()),
     ]
 )
 
@@ -74,17 +75,23 @@ def start_product_upsert(
     """Keep one merged row per product in ``live_products``. A product's key never changes.
 
     The stored table is the only state: maxima don't depend on the order or repetition of rows.
+    It is kept in buckets, and a batch reads and rewrites only those of its own products.
     """
     rows = build_feed(stream_a, stream_b).selectExpr(
         *PRODUCT.to_table_names(*PRODUCT.natural_key),
         *CATEGORY.to_table_names(*CATEGORY.natural_key),
         *PRODUCT.to_table_names("product_price", "product_rating", "product_reviews", "product_description"),
     )
-    store.ensure(LIVE_PRODUCTS, rows.selectExpr(f"bigint(NULL) AS {PRODUCT.key}", "*").schema)
+    key = ["name", "brand"]
+    schema = rows.selectExpr(f"bigint(NULL) AS {PRODUCT.key}", "*").schema
+    table = BucketedTable(store, LIVE_PRODUCTS, schema, key, pace)
 
     def write(batch: DataFrame, change: Change) -> None:
-        merged = upsert_greatest(change[LIVE_PRODUCTS], batch, PRODUCT.key, ["name", "brand"])
-        change.replace(LIVE_PRODUCTS, merged.drop("change"))
+        last_key = change.base[LIVE_PRODUCTS].notes.get("last_key", 0)
+        touched = change.parts(LIVE_PRODUCTS, table.touched_by(batch))
+        merged = upsert_greatest(touched, batch, PRODUCT.key, key, last_key)
+        last_key += merged.where("change = 'inserted'").count()
+        change.replace_parts(LIVE_PRODUCTS, merged.drop("change"), table.bucket, last_key=last_key)
 
     return start_commits(rows, store, LIVE_PRODUCTS, write, pace)
 
@@ -95,36 +102,50 @@ def start_fact_lookup(
     """Resolve each message against fixed dimension tables.
 
     Messages with all six keys go to ``resolved_sales``. The others go to ``parked_messages`` with the
-    keys that were found, and with their natural keys and date text for ``retry_parked``.
+    keys that were found, the ``reason``, and the whole ``message`` for ``retry_parked``.
     """
-    messages = first_deliveries(conform(deliveries).select("message_id", *LOOKUP_COLUMNS, *MEASURES))
+    lookups = key_lookups(dimensions, ENTITIES)
     store.ensure(RESOLVED_SALES, RESOLVED_SCHEMA)
-    store.ensure(PARKED_MESSAGES, StructType([*RESOLVED_SCHEMA, *(SALE_RECORD[name] for name in LOOKUP_COLUMNS)]))
+    parked_schema = StructType([*RESOLVED_SCHEMA]).add("reason", "string").add("message", deliveries.schema)
+    store.ensure(PARKED_MESSAGES, parked_schema)
 
     def write(batch: DataFrame, change: Change) -> None:
         with cached(batch):
-            _resolve_or_park(batch, dimensions, change)
+            _resolve_or_park(batch, lookups, change)
 
-    return start_commits(messages, store, RESOLVED_SALES, write, pace)
+    return start_commits(first_deliveries(deliveries), store, RESOLVED_SALES, write, pace)
 
 
 def retry_parked(dimensions: Mapping[str, DataFrame], store: TableStore) -> None:
-    """Look the parked messages up again, while the stream is stopped, after the dimensions gained members."""
+    """Look the parked messages up again, while the stream is stopped, after the dimensions gained members.
+
+    Those that now have all keys move to ``resolved_sales`` in one step, marked as ``recovered``.
+    """
     with store.change() as change:
         parked = change[PARKED_MESSAGES]
         change.create(PARKED_MESSAGES, parked.schema)
-        measures = [f"{name} AS {column}" for column, name in MEASURES.items()]
-        _resolve_or_park(parked.selectExpr("message_id", *LOOKUP_COLUMNS, *measures), dimensions, change)
+        _resolve_or_park(parked.select("message.*"), key_lookups(dimensions, ENTITIES), change, is_retry=True)
 
 
 def lookup_outcomes(store: TableStore) -> DataFrame:
-    """Every message that the fact lookup has seen, with its keys and ``status``: 'resolved' or 'parked'."""
-    resolved, parked = store.snapshot([RESOLVED_SALES, PARKED_MESSAGES]).values()
-    return resolved.withColumn("status", F.lit("resolved")).union(parked.select(*resolved.columns, F.lit("parked")))
+    """Every message that the fact lookup has seen, with its keys, its ``status`` and any ``reason`` for parking.
 
-
-def _resolve_or_park(messages: DataFrame, dimensions: Mapping[str, DataFrame], change: Change) -> None:
-    keyed = resolve_keys(messages, dimensions, ENTITIES, "left", carry=["message_id", *LOOKUP_COLUMNS], few_rows=True)
-    with cached(keyed.withColumn(DATE.key, date_key(sale_day()))) as looked_up:
-        change.append(RESOLVED_SALES, looked_up.where(all_known(FACT_KEYS)).select(*RESOLVED_SCHEMA.names))
-        change.append(PARKED_MESSAGES, looked_up.where(~all_known(FACT_KEYS)))
+    The status is 'resolved', 'recovered' by a retry, or 'parked'. The reason is 'date', 'null_key' or 'unknown_member'.
+    """
+    resolved, parked = store.snapshot([RESOLVED_SALES, PARKED_MESSAGES]).values()
+    status = F.when(F.col("reason").isNotNull(), "parked").when(F.col("recovered"), "recovered").otherwise("resolved")
+    both = resolved.unionByName(parked.drop("message"), allowMissingColumns=True)
+    return both.select(*resolved.columns, status.alias("status"), "reason").drop("recovered")
+
+
+def _resolve_or_park(
+    messages: DataFrame, lookups: Mapping[Dimension, Lookup], change: Change, is_retry: bool = False
+) -> None:
+    defect = F.when(sale_day().isNull(), "date").when(row_defect().isNotNull(), "null_key")
+    notes = {"message": F.struct(*messages.columns), DATE.key: date_key(sale_day()), "reason": defect}
+    keyed = resolve_keys(conform(messages.withColumns(notes)), lookups, "left", ["message_id", *notes], few_rows=True)
+    is_resolved = all_known(FACT_KEYS)
+    verdict = {"recovered": is_resolved & F.lit(is_retry), "reason": F.coalesce("reason", F.lit("unknown_member"))}
+    with cached(keyed.withColumns(verdict)) as looked_up:
+        change.append(RESOLVED_SALES, looked_up.where(is_resolved).select(*RESOLVED_SCHEMA.names))
+        change.append(PARKED_MESSAGES, looked_up.where(~is_resolved))

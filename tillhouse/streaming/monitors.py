@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_label, sale_day, utc_day, utc_hour
 from tillhouse.functions.money import exact_sum, revenue
-from tillhouse.operators.numbering import ascending, descending
+from tillhouse.operators.numbering import ascending, descending, top_per_group
 from tillhouse.session import cached, literal_rows
 from tillhouse.sources.store import Change, TableStore
-from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, Pace, start_commits
+from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, BucketedTable, Pace, start_commits
 from tillhouse.streaming.sources import first_deliveries
 from tillhouse.warehouse.feed import all_known, conform, dated
 from tillhouse.warehouse.marts import time_report
@@ -23,6 +23,8 @@ from tillhouse.warehouse.model import CUSTOMER
 LIVE_TIME_MART = "live_sales_by_time"
 HOURLY_SALES = "hourly_country_sales"
 TOP_CUSTOMERS = "live_top_customers"
+CUSTOMER_TOTALS = "_customer_totals"
+BUCKET_LEADERS = "_bucket_leaders"
 
 
 def start_monthly_revenue(deliveries: DataFrame, store: TableStore, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -79,23 +81,35 @@ def start_top_customers(
 ) -> StreamingQuery:
     """Publish the customers who have spent the most in ``live_top_customers`` after each batch.
 
-    A return can push a leader out and let in someone who bought nothing new, so the state keeps every
-    customer's total. Each partition offers its own leaders, and only those are merged.
+    A return can push a leader out and let in someone who bought nothing new, so every customer's total
+    is stored, in buckets. A batch emits only the totals that it changed and picks the leaders of their
+    buckets anew. The list is then drawn from the leaders of all buckets.
     """
+    key = ["first_name", "last_name", "email"]
+    order = [*descending("total_purchases"), *ascending("email", "first_name", "last_name")]
     purchases = deliveries.where(all_known(CUSTOMER.natural_key)).selectExpr(
         "message_id", *CUSTOMER.to_table_names(*CUSTOMER.natural_key), "sale_total_price"
     )
     totals = (
         first_deliveries(purchases)
-        .groupBy("first_name", "last_name", "email")
+        .groupBy(*key)
         .agg(revenue("sale_total_price").alias("total_purchases"), F.count("*").alias("order_count"))
     )
     schema = totals.selectExpr("bigint(NULL) AS purchase_rank", "*").schema
     store.ensure(TOP_CUSTOMERS, schema)
-
-    def write(everyone: DataFrame, change: Change) -> None:
-        leaders = everyone.orderBy(*descending("total_purchases"), *ascending("email", "first_name", "last_name"))
-        ranked = [(rank, *leader) for rank, leader in enumerate(leaders.take(count), start=1)]
+    store.ensure(BUCKET_LEADERS, totals.schema)
+    table = BucketedTable(store, CUSTOMER_TOTALS, totals.schema, key, pace)
+
+    def write(changed: DataFrame, change: Change) -> None:
+        with cached(changed):
+            buckets = table.touched_by(changed)
+            standing = change.parts(CUSTOMER_TOTALS, buckets).join(changed, key, "left_anti")
+            change.replace_parts(CUSTOMER_TOTALS, standing.unionByName(changed), table.bucket)
+        rewritten = change.parts(CUSTOMER_TOTALS, buckets).withColumn("bucket", table.bucket)
+        risen = top_per_group(rewritten, "place", ["bucket"], order, count).drop("bucket", "place")
+        untouched = change[BUCKET_LEADERS].where(~table.bucket.cast("string").isin(buckets))
+        leaders = change.replace(BUCKET_LEADERS, untouched.unionByName(risen).hint("rebalance"))
+        ranked = [(rank, *leader) for rank, leader in enumerate(leaders.orderBy(*order).take(count), start=1)]
         change.replace(TOP_CUSTOMERS, literal_rows(store.spark, ranked, schema).coalesce(1))
 
-    return start_commits(totals, store, TOP_CUSTOMERS, write, pace, mode="complete")
+    return start_commits(totals, store, TOP_CUSTOMERS, write, pace, mode="update")

@@ -11,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import revenue
 from tillhouse.plans.build import replace_dimensions
-from tillhouse.plans.load import file_report
+from tillhouse.plans.increments import add_members
+from tillhouse.plans.load import file_report, load_folders
 from tillhouse.schemas import SALE_MESSAGE, SOURCE_A, SOURCE_FILE, SOURCES
 from tillhouse.session import concurrently, shuffle_partitions
-from tillhouse.sources.csv_files import land_archive, list_files, restored_file_id
+from tillhouse.sources.csv_files import count_files, land_archive, restored_file_id
 from tillhouse.sources.dataset import ARRIVALS, table_path
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import ingest, monitors
 from tillhouse.streaming.sink import Pace
 from tillhouse.streaming.sources import REPLAY_BATCHES, replay_table
-from tillhouse.warehouse.feed import read_feed
+from tillhouse.warehouse.feed import build_feed, read_feed
 from tillhouse.warehouse.model import ENTITIES
 
 
@@ -28,7 +29,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load source A's files without waiting for the nightly run; tell per file what reached the table."""
     folder = land_archive(spark, data_dir, SOURCE_A)
     staging = TableStore.temporary(spark, "staging")
-    files_per_batch = max(math.ceil(len(list_files(spark, folder).inputFiles()) / REPLAY_BATCHES), 1)
+    files_per_batch = max(math.ceil(count_files(spark, folder) / REPLAY_BATCHES), 1)
     ingest.start_csv_load(folder, staging, SOURCE_A, files_per_batch=files_per_batch).awaitTermination()
     stored = (
         staging[SOURCE_A.table]
@@ -50,18 +51,25 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda source: replay_table(spark, table_path(data_dir, source.table), source.schema), SOURCES
     )
     store = TableStore.temporary(spark)
-    ingest.start_product_upsert(*streams, store).awaitTermination()
+    pace = _replay_pace(spark, table_path(data_dir, SOURCE_A.table))
+    ingest.start_product_upsert(*streams, store, pace).awaitTermination()
     return store[ingest.LIVE_PRODUCTS]
 
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving sales keyed for the fact table at once. Those that can't be are parked instead of lost."""
-    dimensions = replace_dimensions(read_feed(spark, data_dir), TableStore.temporary(spark), ENTITIES)
+    return ingest.lookup_outcomes(_after_lookup(spark, data_dir, TableStore.temporary(spark))).drop("reason")
 
-    def start(deliveries: DataFrame, store: TableStore, pace: Pace) -> StreamingQuery:
-        return ingest.start_fact_lookup(deliveries, dimensions, store, pace)
 
-    return ingest.lookup_outcomes(_after_all_arrivals(spark, data_dir, start))
+def retry_parked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the parked messages a second chance once the waiting files have brought new members; tell how each fared."""
+    warehouse, staging = TableStore.temporary(spark), TableStore.temporary(spark, "staging")
+    live = _after_lookup(spark, data_dir, warehouse)
+    load_folders({source: land_archive(spark, data_dir, source) for source in SOURCES}, staging)
+    with warehouse.change() as change:
+        dimensions = add_members(change, build_feed(*(staging[source.table] for source in SOURCES)), ENTITIES)
+    ingest.retry_parked(dimensions, live)
+    return ingest.lookup_outcomes(live)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +87,26 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_all_arrivals(spark, data_dir, monitors.start_top_customers)[monitors.TOP_CUSTOMERS]
 
 
+def _after_lookup(spark: SparkSession, data_dir: str, warehouse: TableStore) -> TableStore:
+    """Build the dimensions into ``warehouse``, and play the arrivals into the fact lookup against them."""
+    dimensions = replace_dimensions(read_feed(spark, data_dir), warehouse, ENTITIES)
+
+    def start(deliveries: DataFrame, store: TableStore, pace: Pace) -> StreamingQuery:
+        return ingest.start_fact_lookup(deliveries, dimensions, store, pace)
+
+    return _after_all_arrivals(spark, data_dir, start)
+
+
 def _after_all_arrivals(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, TableStore, Pace], StreamingQuery]
 ) -> TableStore:
-    """Play the arrivals into a job and a new store.
-
-    Spark doesn't merge small state partitions, so a replay uses no more than its cores or files can fill.
-    """
-    path = table_path(data_dir, ARRIVALS)
-    useful = max(spark.sparkContext.defaultParallelism, len(spark.read.schema(SALE_MESSAGE).parquet(path).inputFiles()))
-    pace = Pace(partitions=min(useful, shuffle_partitions(spark)))
-    store = TableStore.temporary(spark)
-    start(replay_table(spark, path, SALE_MESSAGE), store, pace).awaitTermination()
+    """Play the arrivals into a job and a new store."""
+    path, store = table_path(data_dir, ARRIVALS), TableStore.temporary(spark)
+    start(replay_table(spark, path, SALE_MESSAGE), store, _replay_pace(spark, path)).awaitTermination()
     return store
+
+
+def _replay_pace(spark: SparkSession, path: str) -> Pace:
+    """Spark doesn't merge small state partitions, so a replay uses no more than its cores or files can fill."""
+    useful = max(spark.sparkContext.defaultParallelism, count_files(spark, path))
+    return Pace(partitions=min(useful, shuffle_partitions(spark)))

@@ -6,13 +6,15 @@ therefore committed together with the batch's tables, and a batch that is alread
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.session import session_settings
+from tillhouse.session import session_settings, shuffle_partitions
 from tillhouse.sources.store import Change, TableStore
 
 # Message ids are remembered for good, so the state belongs on disk and not on the heap.
@@ -29,8 +31,8 @@ class Pace:
     """How a stream runs.
 
     With an ``interval`` such as '1 minute' it runs until it is stopped; without, it works off what
-    has arrived and ends. ``partitions`` divides its state and is fixed by the first run; it defaults
-    to the session's shuffle partitions.
+    has arrived and ends. ``partitions`` divides its state and its bucketed tables, and is fixed by
+    the first run; it defaults to the session's shuffle partitions.
     """
 
     interval: str | None = None
@@ -40,6 +42,18 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
+class BucketedTable:
+    """A table that is stored by the hash of a key, so that a batch rewrites only the buckets that it touches."""
+
+    def __init__(self, store: TableStore, name: str, schema: StructType, key: Sequence[str], pace: Pace) -> None:
+        store.ensure(name, schema, buckets=pace.partitions or shuffle_partitions(store.spark))
+        self.bucket = F.pmod(F.xxhash64(*key), F.lit(store.notes(name)["buckets"]))
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The labels of the parts that the rows fall into."""
+        return [str(bucket) for (bucket,) in rows.select(self.bucket).distinct().collect()]
+
+
 def start_batches(
     stream: DataFrame,
     store: TableStore,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import new_folder
-from tillhouse.sources.csv_files import ANY_FILE_AGE
+from tillhouse.sources.csv_files import ANY_FILE_AGE, count_files
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
@@ -29,12 +29,10 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
 
     A table with enough files is read where it lies. Any other is first cut into enough files.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
-        path = new_folder(spark, "replay")
+    if count_files(spark, path) < batches:
+        table, path = spark.read.schema(schema).parquet(path), new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return watch_parquet(spark, path, schema, max(len(table.inputFiles()) // batches, 1))
+    return watch_parquet(spark, path, schema, max(count_files(spark, path) // batches, 1))
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -46,7 +44,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
     def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["message_id"]
-            yield batch.take(pc.index_in(pc.unique(ids), ids))
+            distinct = pc.unique(batch["message_id"])
+            yield batch if len(distinct) == len(batch) else batch.take(pc.index_in(distinct, batch["message_id"]))
 
     return deliveries.mapInArrow(without_local_repeats, deliveries.schema).dropDuplicates(["message_id"])
