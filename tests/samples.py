@@ -186,6 +186,8 @@ def _awkward_archive(dice: random.Random) -> list[tuple]:
         [",".join(shuffled), *records(5, shuffled)],
         [",".join(incomplete), *records(5, incomplete)],
         [HEADER.upper(), *records(3)],
+        [HEADER.replace("product_size", 'product_size 12"'), *repeated[1:]],
+        [f"{HEADER},customer_email"],
         with_field(product_price="1.005", sale_total_price='"-2.50"', product_description='"' + 'a""\n' * 9000 + '"'),
         with_field(customer_age='""'),
         with_field(customer_age="41.5", sale_quantity="two"),

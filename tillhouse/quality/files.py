@@ -33,9 +33,12 @@ def bad_records(archives: Mapping[Source, DataFrame]) -> DataFrame:
 
 
 def header_drift(archives: Mapping[Source, DataFrame]) -> DataFrame:
-    """The columns that a file's header has 'missing', 'unknown' or 'misplaced', with positions from 1.
+    """The columns that a file's header has 'missing', 'unknown', 'duplicate' or 'misplaced', with positions from 1.
 
-    None of these stops a load, which is why they do harm: a missing column fills with defaults, and a
+    A header can also be 'unreadable' as a whole, being blank or wrongly quoted, or 'absent'. Those findings
+    name no column. They stop a source that binds by name, but not one that binds by position.
+
+    No other finding stops a load, which is why they do harm: a missing column fills with defaults, and a
     misplaced one lands in another's place. Order matters only to a source that binds by position.
     Since that source never reads its headers, their case and spacing are forgiven.
     """
@@ -46,18 +49,23 @@ def header_drift(archives: Mapping[Source, DataFrame]) -> DataFrame:
             "file_id", f"transform(names, name -> {name}) AS names", f"{SALE_COLUMNS_SQL} AS expected"
         )
         finding = (
-            F.when(F.col("expected_position").isNull(), "unknown")
+            F.when(F.col("column_name").isNull(), "unreadable")
+            .when(F.col("expected_position").isNull(), "unknown")
             .when(F.col("found_position").isNull(), "missing")
+            .when(F.col("occurrences") > 1, "duplicate")
             .when(F.expr("found_position != expected_position") & F.lit(not source.by_name), "misplaced")
         )
-        columns = headers.withColumn("column_name", F.explode(F.array_union("names", "expected"))).selectExpr(
-            f"'{source.name}' AS source",
+        columns = headers.withColumn("column_name", F.explode_outer(F.array_union("names", "expected"))).selectExpr(
             "file_id",
             "column_name",
             "int(nullif(array_position(expected, column_name), 0)) AS expected_position",
             "int(nullif(array_position(names, column_name), 0)) AS found_position",
+            "size(names) - size(array_remove(names, column_name)) AS occurrences",
         )
-        return columns.withColumn("finding", finding).where("finding IS NOT NULL")
+        found = columns.withColumn("finding", finding).where("finding IS NOT NULL").drop("occurrences")
+        files = archives[source].groupBy("file_id").agg(F.expr("bool_or(record_no = 0) AS has_header"))
+        headless = files.where("NOT has_header").selectExpr("file_id", "'absent' AS finding")
+        return found.unionByName(headless, allowMissingColumns=True).selectExpr(f"'{source.name}' AS source", "*")
 
     return union_all(map(of_source, archives))
 
@@ -67,13 +75,13 @@ def resent_files(archives: Mapping[Source, DataFrame]) -> DataFrame:
 
     Files are compared by a 240-bit signature: the XOR of the SHA-256 of each record and its position.
     Any task can add its records to that, so no file is ever gathered, and no text is shuffled.
+    Record numbers are the positions already, except in the rare file that has gaps or no header.
     """
     digests = union_all(
         archive.selectExpr(f"'{source.name}' AS source", "file_id", "record_no", "sha2(record_text, 256) AS digest")
         for source, archive in archives.items()
     )
-    placed = number_within(digests, "position", ["source", "file_id"], ascending("record_no"))
-    hashed = placed.withColumn("digest", F.sha2(F.concat_ws(":", "position", "digest"), 256))
+    hashed = _with_positions(digests).withColumn("digest", F.sha2(F.concat_ws(":", "position", "digest"), 256))
     parts = [
         F.bit_xor(F.conv(F.substring("digest", part * DIGITS_PER_PART + 1, DIGITS_PER_PART), 16, 10).cast("bigint"))
         for part in range(SIGNATURE_PARTS)
@@ -87,3 +95,15 @@ def resent_files(archives: Mapping[Source, DataFrame]) -> DataFrame:
     return lookup(files, originals, ["source", "signature"]).selectExpr(
         "source", "file_id", "record_count", "first_file_id", "first_file_id != file_id AS is_resent"
     )
+
+
+def _with_positions(records: DataFrame) -> DataFrame:
+    """Number each file's records from 1. Only files that aren't numbered from 0 without gaps are sorted for it."""
+    file = ["source", "file_id"]
+    extents = records.groupBy(*file).agg(F.expr("min(record_no) = 0 AND max(record_no) = count(*) - 1 AS is_regular"))
+    irregular = materialize(extents.where("NOT is_regular").select(*file))
+    counted = records.withColumn("position", F.col("record_no") + 1)
+    if irregular.isEmpty():
+        return counted
+    renumbered = number_within(lookup(records, irregular, file, "left_semi"), "position", file, ascending("record_no"))
+    return lookup(counted, irregular, file, "left_anti").unionByName(renumbered)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_problem
 from tillhouse.functions.money import exact, revenue
 from tillhouse.operators.sets import union_all
-from tillhouse.schemas import FRACTION_COLUMNS, INTEGER_COLUMNS, SALE_COLUMNS, SOURCES, TEXT_COLUMNS
+from tillhouse.schemas import FRACTION_COLUMNS, INTEGER_COLUMNS, SALE_COLUMNS, SOURCE_B, SOURCES, TEXT_COLUMNS
 from tillhouse.session import literal_rows
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.model import CATEGORY, ENTITIES, PET, STORE, Dimension
@@ -108,14 +108,16 @@ def attribute_conflicts(feed: DataFrame) -> DataFrame:
 def total_audit(feed: DataFrame) -> DataFrame:
     """Each store's rows by how the total compares with price times quantity, with both sums.
 
-    The ``outcome`` is 'unknown' if either can't be told, else 'return', 'list_price', 'free',
-    'discount' or 'overcharge'. Source B writes a missing total as 0, so it shows as 'free'.
+    The ``outcome`` is 'return' for a negative quantity or total, and otherwise 'unknown' if either sum
+    can't be told. The rest are 'list_price', 'free', 'discount' or 'overcharge'. Source B writes a
+    missing total as 0, so its zeros can't count as free and are 'free_or_missing'.
     """
     is_priced = (F.col("product_price") > 0) & (F.col("sale_quantity") != 0)
     listed, paid = F.col("listed"), exact("sale_total_price")
     outcome = (
-        F.when(listed.isNull() | paid.isNull(), "unknown")
-        .when((F.col("sale_quantity") < 0) | (paid < 0), "return")
+        F.when((F.col("sale_quantity") < 0) | (paid < 0), "return")
+        .when(listed.isNull() | paid.isNull(), "unknown")
+        .when((paid == 0) & (F.col("source") == SOURCE_B.name), "free_or_missing")
         .when(paid == listed, "list_price")
         .when(paid == 0, "free")
         .when(paid < listed, "discount")
