@@ -1,8 +1,12 @@
 """Probabilistic matching of customer keys (Fellegi and Sunter, JASA 1969).
 
-Candidates are keys that agree on one field and nearly agree on another. Each field then adds its
-evidence: the log of how much likelier its outcome is for one person than for two. Agreement counts
-by the rarity of the value, so a shared placeholder email or a common name proves little.
+Candidates are keys that agree on one field and nearly agree on another. Each field then gives its
+evidence: the log of how much likelier its outcome is for one person than for two strangers.
+Agreement counts by the rarity of the value, so a shared placeholder email or a common name proves
+little. How often one person's fields differ is fitted to the data by expectation maximisation.
+
+Surname, address and pet are not independent evidence, because a household shares them all. So a
+match has to beat two rivals: strangers, on all fields, and housemates, on the personal ones alone.
 """
 
 from __future__ import annotations
@@ -12,10 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.functions.text import folded
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.near_match import MAX_EDITS, near_pairs
-from tillhouse.session import materialize
+from tillhouse.operators.numbering import ascending, number_within, top_per_group
+from tillhouse.session import materialize, write_out
 from tillhouse.warehouse.dimensions import merge_members
 from tillhouse.warehouse.model import CUSTOMER
 
@@ -27,7 +33,7 @@ class Reliability(NamedTuple):
     different: float
 
 
-# Assumed rates, not learned ones: people change email, surname and address, and rarely first name.
+# Where the fit starts: people change email, surname and address, and rarely first name.
 FIELDS = {
     "given_name": Reliability(near=0.08, different=0.005),
     "surname": Reliability(near=0.08, different=0.10),
@@ -39,6 +45,11 @@ FIELDS = {
     "pet_type": Reliability(near=0.005, different=0.07),
 }
 
+PERSONAL_FIELDS = ("given_name", "email", "age")
+# The starting rates count as this many matches, which keeps the fit sound on little data.
+PRIOR_MATCHES = 200
+FITTING_STEPS = 5
+
 # Each rule names the fields that must be equal, and the fields that together may be two edits apart.
 CANDIDATE_RULES = (
     (("given_name",), ("email",)),
@@ -49,40 +60,35 @@ CANDIDATE_RULES = (
     (("postal_code", "pet_name"), ("given_name",)),
 )
 
+# A key is compared with this many of the keys that follow it in its bucket, so with all in a small bucket.
+NEIGHBOURS = 8
+BUCKET = ("block", "text")
+
 OLDEST_AGE = 120
 NEAR_AGE_YEARS = 4
 # By chance, a near value is taken to be this many times as common as the value itself.
 NEAR_VALUES = 8
 
 
-def match_customers(feed: DataFrame, threshold: float = 0.9) -> DataFrame:
+def match_customers(feed: DataFrame, threshold: float = 0.9, review_from: float = 0.5) -> DataFrame:
     """Scored links between customer keys: both keys, ``match_weight`` in bits, ``probability`` and ``is_match``.
 
-    Keys that are alike under a rule are each linked to the least of them rather than pairwise, so
-    the people are the connected components of the matches.
+    Links less likely than ``review_from`` are left out. Among very many alike keys only the most
+    similar are linked, so the people are the connected components of the matches.
     """
     profiles = materialize(_profiles(feed))
     population = max(profiles.count(), 1)
-    values = profiles.select("profile.*").select(*FIELDS).unpivot([], None, "field", "value")
-    frequencies = materialize(values.groupBy("field", "value").count().where("count > 1"))
-
-    fields = ", ".join(f"struct('{name}' AS field, one.{name} AS value, other.{name} AS rival)" for name in FIELDS)
-    compared = _candidates(profiles).selectExpr("one.key AS key_1", "other.key AS key_2", f"inline(array({fields}))")
-    known = lookup(compared.where("value != '' AND rival != ''"), frequencies, ["field", "value"], "left")
-    chance = F.coalesce("count", F.lit(1)) / population
-    links = known.groupBy("key_1", "key_2").agg(F.round(F.sum(_evidence(chance)), 6).alias("match_weight"))
-
-    # Before any evidence, a key is expected to have about one double among all the others.
-    probability = 1 / (1 + population * F.pow(2.0, -F.col("match_weight")))
-    return links.select(
+    compared = _compared(_candidates(profiles), profiles, population)
+    links = _scored(compared, _fitted_rates(compared, population), population)
+    return links.where(F.col("probability") >= min(review_from, threshold)).select(
         *[
             F.col(f"key_{side}.{column}").alias(f"{CUSTOMER.columns[column]}_{side}")
             for side in (1, 2)
             for column in CUSTOMER.natural_key
         ],
         "match_weight",
-        probability.alias("probability"),
-        (probability >= threshold).alias("is_match"),
+        "probability",
+        (F.col("probability") >= threshold).alias("is_match"),
     )
 
 
@@ -113,26 +119,89 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         return F.when(complete, F.struct(block.alias("block"), text.alias("text")))
 
     signatures = F.array(*[signature(number, *rule) for number, rule in enumerate(CANDIDATE_RULES)])
-    signed = profiles.select(F.col("profile").alias("other"), F.inline(signatures)).where("block IS NOT NULL")
-    leaders = materialize(signed.groupBy("block", "text").agg(F.min("other").alias("one"), F.count("*").alias("size")))
-    alike = lookup(signed, leaders.where("size > 1"), ["block", "text"]).where("one != other")
-
-    near = near_pairs(leaders, "block", "text")
-    for side, name in ((1, "one"), (2, "other")):
-        holders = leaders.selectExpr("block", f"text AS text_{side}", f"one AS {name}")
-        near = near.join(holders, ["block", f"text_{side}"])
-    pairs = alike.select("one", "other").union(near.selectExpr("least(one, other)", "greatest(one, other)"))
-    return materialize(pairs.distinct())
-
-
-def _evidence(chance: Column) -> Column:
-    """Bits for or against a match from one field, where ``chance`` is the share of keys with its value."""
-    rates = F.create_map(*[part for name, rate in FIELDS.items() for part in (F.lit(name), F.lit(list(rate)))])
-    near_rate, different_rate = (rates[F.col("field")][index] for index in range(2))
+    signed = profiles.select("profile", F.inline(signatures)).where("block IS NOT NULL")
+    # A crowded bucket falls apart by age and the other fields, so that a key's neighbours are the most like it.
+    likeness = ("age", "pet_name", "postal_code", "surname", "given_name", "key")
+    order = ascending(*[f"profile.{name}" for name in likeness])
+    placed = write_out(number_within(signed, "place", BUCKET, order))
+    pairs = _within_buckets(placed).union(_across_near_buckets(placed)).where("one != other")
+    return materialize(pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
+
+
+def _within_buckets(placed: DataFrame) -> DataFrame:
+    earlier = F.explode(F.sequence(F.greatest(F.col("place") - NEIGHBOURS, F.lit(1)), F.col("place") - 1))
+    later = placed.where("place > 1").select(*BUCKET, earlier.alias("place"), F.col("profile").alias("other"))
+    return placed.join(later, [*BUCKET, "place"]).selectExpr("profile AS one", "other")
+
+
+def _across_near_buckets(placed: DataFrame) -> DataFrame:
+    """Each key of the smaller of two near buckets meets all of the other or, in a crowd, some of its own age."""
+    sizes = materialize(placed.groupBy(*BUCKET).count())
+    near = near_pairs(sizes, *BUCKET)
+    for side in (1, 2):
+        sized = sizes.select(*BUCKET, F.struct("count", "text")).toDF("block", f"text_{side}", f"end_{side}")
+        near = near.join(sized, ["block", f"text_{side}"])
+    hosts_by_bucket = near.groupBy("block", F.least("end_1", "end_2")["text"].alias("text")).agg(
+        F.collect_list(F.greatest("end_1", "end_2")).alias("hosts")
+    )
+
+    def cohort(size: str) -> Column:
+        return F.when(F.col(size) > NEIGHBOURS, F.col("profile.age")).otherwise("").alias("cohort")
+
+    visits = lookup(placed, materialize(hosts_by_bucket), BUCKET).select("block", "profile", F.inline("hosts"))
+    guests = visits.select(*BUCKET, cohort("count"), F.col("profile").alias("other"))
+    cohorts = lookup(placed, sizes, BUCKET).select("*", cohort("count"))
+    hosts = top_per_group(cohorts, "turn", [*BUCKET, "cohort"], ascending("place"), NEIGHBOURS)
+    parties = materialize(hosts.groupBy(*BUCKET, "cohort").agg(F.collect_list("profile").alias("party")))
+    return lookup(guests, parties, [*BUCKET, "cohort"]).select(F.explode("party").alias("one"), "other")
+
+
+def _compared(pairs: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
+    """Per pair of keys and field that both know: the ``outcome``, and the ``chance`` that a stranger has the value."""
+    values = profiles.select("profile.*").select(*FIELDS).unpivot([], None, "field", "value")
+    frequencies = materialize(values.groupBy("field", "value").count().where("count > 1"))
+    fields = ", ".join(f"struct('{name}' AS field, one.{name} AS value, other.{name} AS rival)" for name in FIELDS)
+    sides = pairs.selectExpr("one.key AS key_1", "other.key AS key_2", f"inline(array({fields}))")
+    known = lookup(sides.where("value != '' AND rival != ''"), frequencies, ["field", "value"], "left")
+
     near_in_years = F.abs(F.col("value").try_cast("int") - F.col("rival").try_cast("int")) <= NEAR_AGE_YEARS
     is_near = F.when(F.col("field") == "age", near_in_years).otherwise(F.levenshtein("value", "rival", MAX_EDITS) >= 0)
-    return F.log2(
-        F.when(F.col("value") == F.col("rival"), (1 - near_rate - different_rate) / chance)
-        .when(is_near, near_rate / F.least(NEAR_VALUES * chance, F.lit(1.0)))
-        .otherwise(different_rate)
-    )
+    outcome = F.when(F.col("value") == F.col("rival"), "equal").when(is_near, "near").otherwise("different")
+    finding = F.struct(outcome.alias("outcome"), (F.coalesce("count", F.lit(1)) / population).alias("chance"))
+    findings = [F.max(F.when(F.col("field") == name, F.col("finding"))).alias(name) for name in FIELDS]
+    return materialize(known.withColumn("finding", finding).groupBy("key_1", "key_2").agg(*findings))
+
+
+def _fitted_rates(compared: DataFrame, population: int) -> dict[str, Reliability]:
+    """Count each field's outcomes over the pairs, weighted by the probability that they match, and repeat."""
+
+    def rate(name: str, outcome: str) -> Column:
+        found = F.col(name)["outcome"]
+        matches = [F.when(chosen, F.col("probability")) for chosen in (found == outcome, found.isNotNull())]
+        seen, total = (F.zeroifnull(F.sum(weight)) for weight in matches)
+        return F.round((seen + PRIOR_MATCHES * getattr(FIELDS[name], outcome)) / (total + PRIOR_MATCHES), 12)
+
+    rates = FIELDS
+    estimates = [F.array(*[rate(name, outcome) for outcome in Reliability._fields]) for name in FIELDS]
+    for _ in range(FITTING_STEPS):
+        fitted = _scored(compared, rates, population).agg(*estimates).first()
+        rates = {name: Reliability(*pair) for name, pair in zip(FIELDS, fitted, strict=True)}
+    return rates
+
+
+def _scored(compared: DataFrame, rates: dict[str, Reliability], population: int) -> DataFrame:
+    """Add ``match_weight`` and ``probability``. Beforehand, a key is taken to have one double and one housemate."""
+
+    def evidence(name: str) -> Column:
+        outcome, chance, (near, different) = F.col(name)["outcome"], F.col(name)["chance"], rates[name]
+        return F.log2(
+            F.when(outcome == "equal", (1 - near - different) / chance)
+            .when(outcome == "near", near / F.least(NEAR_VALUES * chance, F.lit(1.0)))
+            .when(outcome == "different", different)
+            .otherwise(1.0)
+        )
+
+    weights = {"match_weight": FIELDS, "personal_weight": PERSONAL_FIELDS}
+    weighed = compared.withColumns({name: F.round(sum(map(evidence, fields)), 6) for name, fields in weights.items()})
+    rivals = population * F.pow(2.0, -F.col("match_weight")) + F.pow(2.0, -F.col("personal_weight"))
+    return weighed.withColumn("probability", evaluated_once(1 / (1 + rivals)))
