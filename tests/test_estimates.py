@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tests.samples import message, sale
 from tillhouse.analytics import queries as analytics
 from tillhouse.analytics.sketches import buyer_sketches, distinct_buyers
 from tillhouse.models import categories, customers, forecast, queries
+from tillhouse.models.metrics import recorded_metrics, session_reports
 from tillhouse.models.products import least_squares
 from tillhouse.plain_sql import statement
 from tillhouse.quality.matching import match_customers
@@ -91,6 +93,30 @@ def test_forecast_beats_the_baseline(spark, large_dir):
     assert model < baseline
 
 
+def test_forecast_is_well_below_the_baseline_on_half_a_million_rows(spark):
+    """The sales are made up: random over three years and eight categories, with weekends 40% busier."""
+    drawn = spark.range(0, 640_000, numPartitions=8).selectExpr("date_add('2021-01-01', int(rand(1) * 1096)) AS day")
+    sales = drawn.where("weekday(day) >= 5 OR rand(2) < 1 / 1.4").selectExpr(
+        "date_format(day, 'M/d/yyyy') AS sale_date",
+        "string(int(8 * pow(rand(3), 2))) AS product_category",
+        "round(exp(3 + 0.7 * randn(4)), 2) AS sale_total_price",
+    )
+    assert sales.count() >= 500_000
+    model, baseline = forecast.squared_errors(forecast.backtest(sales))
+    assert model <= 0.8 * baseline
+
+
+def test_the_models_store_how_well_they_did(spark, given_dir):
+    figures = {row.metric: row.value for row in queries.model_quality(spark, given_dir).collect()}
+    model, baseline = forecast.squared_errors(forecast.backtest(read_feed(spark, given_dir)))
+    accuracy = categories.accuracy(queries.product_category_prediction(spark, given_dir))
+    area = customers.area_under_curve(queries.repeat_purchase_prediction(spark, given_dir))
+    expected = {"squared_error": model, "baseline_squared_error": baseline, "accuracy": accuracy}
+    assert figures == pytest.approx(expected | {"area_under_curve": area}, rel=1e-3)
+    stored = recorded_metrics(session_reports(spark), "product_category_prediction")
+    assert stored.orderBy("measured_at").collect()[-1].value == accuracy
+
+
 def test_forecast_never_sees_the_test_days(spark):
     def forecasts(test_total, test_copies):
         days = [date(2022, 1, 1) + timedelta(number) for number in range(100)]
@@ -112,18 +138,26 @@ def test_categories_of_new_products_beat_guessing_the_commonest(spark, large_dir
 
 
 def test_categories_are_learned_from_staged_products_only(spark):
-    def product(name, category, description):
+    def item(name, category, description):
         return {"product_name": name, "product_category": category, "product_description": description}
 
-    staged = [product("A", "Food", "crunchy"), product("B", "Food", "meaty"), product("C", "Toy", "squeaky bouncy")]
-    staged += [product(None, None, None)]
-    arriving = [product("C", "Zoo", "crunchy"), product("D", "Zoo", "filler " * 3000 + "Squeaky, bouncy!")]
+    staged = [item("A", "Food", "crunchy"), item("B", "Food", "meaty"), item("C", "Toy", "squeaky bouncy")]
+    staged += [item(None, None, None)]
+    arriving = [item("C", "Zoo", "crunchy"), item("D", "Zoo", "filler " * 3000 + "Squeaky, bouncy!")]
     feed = samples.feed(spark, [sale(**row) for row in staged])
     arrivals = samples.deliveries(spark, [message(number, **row) for number, row in enumerate(arriving)])
     suggestions = categories.suggest_categories(feed, arrivals).drop("product_brand")
     assert sorted(suggestions.collect()) == [("", False, "", "Food"), ("D", True, "Zoo", "Toy")]
 
 
+def test_no_word_is_too_rare_to_decide_a_category(spark):
+    filler = " ".join(map("".join, islice(product("abcdefghijklmnopqrstuvwxyz", repeat=4), 270_000)))
+    described = [("Food", f"{filler} crunchy"), ("Toy", f"{filler} squeaky"), (None, "squeaky")]
+    staged = [sale(product_brand=kind, product_category=kind, product_description=text) for kind, text in described]
+    suggestions = categories.suggest_categories(samples.feed(spark, staged), samples.deliveries(spark, []))
+    assert [row.predicted_category for row in suggestions.collect()] == ["Toy"]
+
+
 def test_repeat_purchase_scores_rank_the_returning_higher_without_seeing_them(spark, given_dir):
     scores = queries.repeat_purchase_prediction(spark, given_dir)
     habits = f"SELECT * EXCLUDE (spend) FROM ({statement('customer_habits')})"
@@ -162,15 +196,36 @@ def test_each_distinct_point_gets_a_segment_while_there_are_enough(spark, totals
     assert {row.segment for row in customers.segment_customers(feed).collect()} == set(range(1, len(set(totals)) + 1))
 
 
-def test_fuzzy_matching_forgives_slips_but_not_strangers(spark):
-    def person(first, last, email, age=40, postal_code="11111", pet_name="Rex"):
-        details = {"customer_age": age, "customer_postal_code": postal_code, "customer_pet_name": pet_name}
-        return sale(customer=(first, last, email), **details)
+def test_a_clustering_that_does_not_settle_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(customers, "MAX_STEPS", 1)
+    monkeypatch.setattr(customers, "MAX_STARTS", 1)
+    with pytest.raises(customers.UnsettledFitError):
+        queries.customer_segments(spark, awkward_dir)
 
-    # Everyone else shares a placeholder email, which must not make them one person.
-    crowd = [
-        person(f"{n**7:x}", f"{n**9:o}", "none@example.com", n % 70, f"{n**3}", f"{n**5:x}") for n in range(99, 400)
-    ]
+
+def person(first, last, email, age=40, postal_code="11111", pet_name="Rex"):
+    details = {"customer_age": age, "customer_postal_code": postal_code, "customer_pet_name": pet_name}
+    return sale(customer=(first, last, email), **details)
+
+
+@pytest.fixture
+def crowd():
+    """Strangers who share a placeholder email, which must not make them one person."""
+    placeholder = "none@example.com"
+    return [person(f"{n**7:x}", f"{n**9:o}", placeholder, n % 70, f"{n**3}", f"{n**5:x}") for n in range(99, 400)]
+
+
+def test_namesakes_neither_match_nor_hide_a_true_double(spark, crowd):
+    double = [person("John", "Smith", email, age=25) for email in ("john@example.com", "smithy@example.org")]
+    grandfather = person("John", "Smith", "a.senior@example.net", age=70)
+    namesakes = [person("John", "Smith", f"k{n**9:x}@example.com", 30 + 5 * n, f"{n**8 + 7**9}") for n in range(7)]
+    namesakes += [person("John", "Smith", f"m{n**9:x}@example.com", 5 * n, f"{n**8 + 5**9}") for n in range(16, 22)]
+    links = match_customers(samples.feed(spark, [*crowd, *double, grandfather, *namesakes]))
+    matches = links.where("is_match").select("email_1", "email_2")
+    assert matches.collect() == [("john@example.com", "smithy@example.org")]
+
+
+def test_fuzzy_matching_forgives_slips_but_not_strangers(spark, crowd):
     one_person = [
         person("Zoé", "Miller", "zm@example.com"),
         person(" ZOE\N{COMBINING ACUTE ACCENT} Ann", "Milelr", "ZM@example.com", age=41),

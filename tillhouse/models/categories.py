@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.numbering import ascending, number_rows
 from tillhouse.operators.survivorship import greatest_per_key
 from tillhouse.session import materialize
 from tillhouse.warehouse.feed import conform
 from tillhouse.warehouse.model import PRODUCT
 
-log = logging.getLogger(__name__)
-
 # A word is a run of letters and their accents. Model numbers say nothing about the category.
 WORD = r"[\p{L}\p{M}]+"
 # Every product also has this word, so that one without any text still gets the commonest category.
@@ -28,17 +21,14 @@ SMOOTHING = 0.3
 def suggest_categories(feed: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One row per staged product without a category and per product that only the arrivals know.
 
-    The model learns from staged products alone. Its accuracy on the new products that came with a
-    ``known_category`` is logged. If there is nothing to learn from, ``predicted_category`` is null.
+    The model learns from staged products alone. If there is nothing to learn from, ``predicted_category`` is null.
     """
     staged = _described_products(feed)
     new = _described_products(conform(arrivals)).join(staged, list(PRODUCT.natural_key), "left_anti")
     products = materialize(staged.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True))))
     is_example = ~F.col("is_new") & (F.col("known_category") != "")
     predicted = _classify(products.where(is_example), products.where(~is_example))
-    suggestions = materialize(predicted.select(*PRODUCT.natural_key, "is_new", "known_category", "predicted_category"))
-    log.info("Category accuracy on new products: %s", accuracy(suggestions))
-    return suggestions
+    return materialize(predicted.select(*PRODUCT.natural_key, "is_new", "known_category", "predicted_category"))
 
 
 def accuracy(suggestions: DataFrame) -> float | None:
@@ -59,12 +49,27 @@ def _described_products(rows: DataFrame) -> DataFrame:
 
 
 def _classify(examples: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add ``predicted_category``. The counts by word and category stay a table, so the vocabulary has no limit.
+
+    A category's score is what it would be had it never seen any of the product's words, plus a ``bonus`` for
+    each that it has seen. Words that no example has are ignored.
+    """
     if examples.isEmpty():
         return unknown.withColumn("predicted_category", F.lit(None).cast("string"))
-    categories = examples.select("known_category").distinct()
-    labels = number_rows(categories, "label", ascending("known_category"), after=-1)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(lookup(examples, labels, ["known_category"])))
-    scored = model.transform(vocabulary.transform(unknown))
-    predictions = scored.selectExpr(*unknown.columns, "bigint(prediction) AS label")
-    return lookup(predictions, labels.withColumnRenamed("known_category", "predicted_category"), ["label"])
+    used = examples.select(F.col("known_category").alias("category"), F.explode("words").alias("word"))
+    counts = materialize(used.groupBy("word", "category").count())
+    bonus = F.struct("category", F.log1p(F.col("count") / SMOOTHING).alias("bonus"))
+    vocabulary = materialize(counts.groupBy("word").agg(F.collect_list(bonus).alias("bonuses")))
+    categories = counts.groupBy("category").agg(
+        F.log(F.max("count")).alias("prior"),
+        F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary.count())).alias("unseen_word"),
+    )
+
+    key = PRODUCT.natural_key
+    known = materialize(lookup(unknown.select(*key, F.explode("words").alias("word")), vocabulary, ["word"]))
+    bonuses = known.select(*key, F.inline("bonuses")).groupBy(*key, "category").agg(F.sum("bonus").alias("bonus"))
+    scored = lookup(bonuses.join(known.groupBy(*key).count(), list(key)), materialize(categories), ["category"])
+    # Rounding keeps the order in which tasks finish from breaking ties.
+    score = F.round(F.expr("prior + count * unseen_word + bonus"), 6)
+    best = scored.groupBy(*key).agg(F.min_by("category", F.struct(-score, "category")).alias("predicted_category"))
+    return unknown.join(best, list(key))

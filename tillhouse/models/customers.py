@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,8 +16,6 @@ from tillhouse.session import materialize
 from tillhouse.warehouse.feed import all_known, dated
 from tillhouse.warehouse.model import CUSTOMER
 
-log = logging.getLogger(__name__)
-
 HORIZON_DAYS = 92
 SEGMENTS = 5
 # K-means stops once no centre moves by more than this many standard deviations.
@@ -29,11 +26,15 @@ MAX_STARTS = 8
 _NAMES = CUSTOMER.to_table_names(*CUSTOMER.natural_key)
 
 
+class UnsettledFitError(RuntimeError):
+    """No start of k-means gave a usable clustering."""
+
+
 def repeat_purchase_scores(feed: DataFrame, arrivals: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's ``probability`` of buying within ``horizon`` days after staging ends.
 
     A logistic regression learns who bought in staging's own last ``horizon`` days from what was known
-    before them. The arrivals only supply ``bought_again``, against which the score is checked and logged.
+    before them. The arrivals only supply ``bought_again``, against which the score can be checked.
     """
     last_day = _last_day(feed)
     habits = (_habits(last_day).alias("now"), _habits(last_day - horizon).alias("earlier"))
@@ -50,9 +51,7 @@ def repeat_purchase_scores(feed: DataFrame, arrivals: DataFrame, horizon: int =
         "returned IS NOT NULL AS bought_again",
         "probability",
     )
-    scores = materialize(scores)
-    log.info("Area under the ROC curve of the repeat purchase score: %s", area_under_curve(scores))
-    return scores
+    return materialize(scores)
 
 
 def area_under_curve(scores: DataFrame) -> float | None:
@@ -66,7 +65,7 @@ def area_under_curve(scores: DataFrame) -> float | None:
 def segment_customers(feed: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster customers by k-means on the standardized logarithms of orders, spend and recency.
 
-    Segment 1 has the highest typical spend.
+    Segment 1 has the highest typical spend. If no start settles with all segments in use, this raises an error.
     """
     customers = materialize(
         _purchases(feed)
@@ -128,13 +127,13 @@ def _standardized(rows: DataFrame, measures: Sequence[Column]) -> Column:
 
 
 def _k_means(points: DataFrame, clusters: int) -> list[list[float]]:
-    """Centres for distinct points weighted by their ``count``. A fit that leaves a cluster empty starts anew."""
+    """Centres for distinct points weighted by their ``count``. An unsettled fit, or an empty cluster, starts anew."""
     points = materialize(points)
     if points.count() <= clusters:
         return [row.point for row in points.collect()]
     k_means = KMeans(k=clusters, weightCol="count", initSteps=clusters, tol=CENTRE_TOLERANCE, maxIter=MAX_STEPS)
     for seed in range(MAX_STARTS):
         model = k_means.setSeed(seed).fit(points.withColumn("features", array_to_vector(F.col("point"))))
-        if all(model.summary.clusterSizes):
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+        if all(model.summary.clusterSizes) and model.summary.numIter < MAX_STEPS:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise UnsettledFitError(f"None of {MAX_STARTS} starts settled on {clusters} segments within {MAX_STEPS} steps")

@@ -7,8 +7,6 @@ category's recent days with those factors taken out.
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +15,6 @@ from tillhouse.functions.money import revenue
 from tillhouse.session import materialize
 from tillhouse.warehouse.feed import dated
 
-log = logging.getLogger(__name__)
-
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 21
 # Each weekday starts with this many average orders, which keeps its factor near 1 on thin data.
@@ -29,7 +25,7 @@ WEEK = 7
 
 
 def backtest(feed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the last ``horizon`` days from the days before them, and log the errors.
+    """Forecast the last ``horizon`` days from the days before them.
 
     One row per day and category with earlier sales: ``actual_revenue``, ``forecast_revenue`` and
     ``baseline_revenue``, the category's daily mean over as many days before.
@@ -50,9 +46,7 @@ def backtest(feed: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         "forecast_revenue",
         "baseline_revenue",
     )
-    outcome = materialize(outcome)
-    log.info("Summed squared error of the forecast: %s, of the baseline: %s", *squared_errors(outcome))
-    return outcome
+    return materialize(outcome)
 
 
 def squared_errors(outcome: DataFrame) -> tuple[float | None, float | None]:

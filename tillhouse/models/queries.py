@@ -1,11 +1,18 @@
-"""The models, fitted to a data folder. Those that predict also log how well they did."""
+"""The models, fitted to a data folder.
+
+Those that predict also store how well they did: in ``reports``, by default ``metrics.session_reports``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import categories, customers, forecast, products
+from tillhouse.models.metrics import record_metrics, recorded_metrics, session_reports
+from tillhouse.operators.sets import union_all
+from tillhouse.session import concurrently
 from tillhouse.sources.dataset import read_arrivals
+from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.feed import read_feed
 from tillhouse.warehouse.star import StagedStar
 
@@ -20,19 +27,36 @@ def sales_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.volume_model(StagedStar.read(spark, data_dir))
 
 
-def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue_forecast(spark: SparkSession, data_dir: str, reports: TableStore | None = None) -> DataFrame:
     """A trial of the four-week forecast: each category's last 28 days as predicted beforehand and as they came."""
-    return forecast.backtest(read_feed(spark, data_dir)).drop("baseline_revenue")
+    outcome = forecast.backtest(read_feed(spark, data_dir))
+    errors = dict(zip(("squared_error", "baseline_squared_error"), forecast.squared_errors(outcome), strict=True))
+    record_metrics(reports or session_reports(spark), "category_revenue_forecast", **errors)
+    return outcome.drop("baseline_revenue")
 
 
-def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_prediction(spark: SparkSession, data_dir: str, reports: TableStore | None = None) -> DataFrame:
     """Where to file products that are new or have no category, going by their wording."""
-    return categories.suggest_categories(read_feed(spark, data_dir), read_arrivals(spark, data_dir))
+    suggestions = categories.suggest_categories(read_feed(spark, data_dir), read_arrivals(spark, data_dir))
+    accuracy = categories.accuracy(suggestions)
+    record_metrics(reports or session_reports(spark), "product_category_prediction", accuracy=accuracy)
+    return suggestions
 
 
-def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_prediction(spark: SparkSession, data_dir: str, reports: TableStore | None = None) -> DataFrame:
     """Whom to expect back within three months, and so whom a campaign needs to win back."""
-    return customers.repeat_purchase_scores(read_feed(spark, data_dir), read_arrivals(spark, data_dir))
+    scores = customers.repeat_purchase_scores(read_feed(spark, data_dir), read_arrivals(spark, data_dir))
+    area = customers.area_under_curve(scores)
+    record_metrics(reports or session_reports(spark), "repeat_purchase_prediction", area_under_curve=area)
+    return scores
+
+
+def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the three predicting models can be trusted on this data: their held-out figures in one table."""
+    reports = TableStore.temporary(spark, "model-reports")
+    models = (category_revenue_forecast, product_category_prediction, repeat_purchase_prediction)
+    concurrently(spark, lambda model: model(spark, data_dir, reports), models)
+    return union_all(recorded_metrics(reports, model.__name__) for model in models).drop("measured_at")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
