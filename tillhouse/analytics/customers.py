@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, exact_sum, revenue
+from tillhouse.operators.lookup import Lookup, key_digest, lookup_all, measured
 from tillhouse.operators.numbering import ascending, descending, rank_and_accumulate
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.session import materialize
@@ -70,19 +71,32 @@ def pet_category_affinity(star: Star) -> DataFrame:
 
 
 def products_bought_together(star: Star) -> DataFrame:
-    """Pairs of products that share at least two visits: one customer in one store on one day."""
-    visit = (CUSTOMER.key, STORE.key, DATE.key)
-    contents = star.sales_with(*visit, *PRODUCT.natural_key).select(
-        F.struct(*visit).alias("basket"), F.struct(*PRODUCT.natural_key).alias("item")
-    )
-    return repeated_pairs(contents).selectExpr(
-        "item_1.product_name AS name_1",
-        "item_1.product_brand AS brand_1",
-        "item_2.product_name AS name_2",
-        "item_2.product_brand AS brand_2",
+    """Pairs of products that share at least two visits: one customer in one store on one day.
+
+    The pairing works on product numbers and 128-bit digests of the visits; names are joined on last.
+    """
+    visit = key_digest([CUSTOMER.key, STORE.key, DATE.key]).alias("basket")
+    contents = materialize(star.sales.select(visit, PRODUCT.key))
+    sold = star.describe(contents.select(PRODUCT.key).distinct(), *PRODUCT.natural_key)
+    name = F.struct(*PRODUCT.natural_key).alias("name")
+    products = materialize(sold.select(PRODUCT.key, F.monotonically_increasing_id().alias("item"), name))
+    (numbers,) = measured([Lookup(products, [PRODUCT.key])])
+
+    pairs = repeated_pairs(lookup_all(contents, [numbers]))
+    names = [
+        Lookup(products.select("item", "name"), ["item"], size=numbers.size).renamed(f"item_{side}", f"name_{side}")
+        for side in (1, 2)
+    ]
+    ends = [F.struct(F.col(f"name_{side}").alias("name"), F.col(f"baskets_{side}").alias("visits")) for side in (1, 2)]
+    named = lookup_all(pairs, names).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), "together")
+    return named.selectExpr(
+        "one.name.product_name AS name_1",
+        "one.name.product_brand AS brand_1",
+        "other.name.product_name AS name_2",
+        "other.name.product_brand AS brand_2",
         "together AS visits_together",
-        "baskets_1 AS visits_1",
-        "baskets_2 AS visits_2",
+        "one.visits AS visits_1",
+        "other.visits AS visits_2",
     )
 
 

@@ -12,6 +12,7 @@ from tillhouse.warehouse.model import CUSTOMER, ENTITIES, Dimension
 
 # 2^14 HyperLogLog buckets take at most 16 KiB and have a standard error of 0.8%.
 SKETCH_BITS = 14
+MERGE_BRANCHES = 512
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,15 +22,20 @@ KEY_PARTS = ("key_1", "key_2", "key_3")
 def buyer_sketches(feed: DataFrame) -> DataFrame:
     """Per store country and ``month``, the ``row_count`` and a ``sketch`` of the distinct buyers.
 
-    Sketches of later sales can simply be appended to a table of these.
+    Sketches of later sales can simply be appended to a table of these. The tasks' sketches are
+    merged in two levels, so that no task has to merge all those of a group.
     """
-    purchases = _in_few_tasks(dated(feed.where(all_known(CUSTOMER.natural_key))))
+    purchases = dated(feed.where(all_known(CUSTOMER.natural_key)))
     hashed = purchases.select(
         "store_country", month_label(F.col("sale_day")).alias("month"), F.xxhash64(*CUSTOMER.natural_key).alias("buyer")
     )
-    return hashed.groupBy("store_country", "month").agg(
+    branch = (F.spark_partition_id() % MERGE_BRANCHES).alias("branch")
+    branches = hashed.select("*", branch).groupBy("store_country", "month", "branch").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("buyer", SKETCH_BITS).alias("sketch")
     )
+    return branches.groupBy("store_country", "month").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
@@ -46,8 +52,9 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def check_quantiles(feed: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of the sale total per store country and year."""
     estimates = F.percentile_approx("sale_total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    totals = dated(feed.where("sale_total_price IS NOT NULL")).select("store_country", "sale_day", "sale_total_price")
     return (
-        _in_few_tasks(dated(feed.where("sale_total_price IS NOT NULL")))
+        _in_few_tasks(totals)
         .groupBy("store_country", F.year("sale_day").alias("year"))
         .agg(F.count("*").alias("row_count"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
     )
@@ -57,7 +64,7 @@ def frequent_keys(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """The customers, sellers, products, stores and suppliers with at least ``share`` of the rows.
 
     A first scan keeps a Misra-Gries summary of ``2 / share`` key hashes per dimension, which can't
-    miss a frequent key. A second scan counts just those keys, to weed out the ones that aren't.
+    miss a frequent key. A second scan counts the rows and just those keys, to weed out the ones that aren't.
     """
     hashes = feed.select(*[F.xxhash64(*dimension.natural_key).alias(dimension.name) for dimension in ENTITIES])
     summaries = _in_few_tasks(hashes).freqItems(hashes.columns, share / 2).first()
@@ -68,12 +75,18 @@ def frequent_keys(feed: DataFrame, share: float = 0.01) -> DataFrame:
         listed = ", ".join(f"{value}L" for value in summary) or "NULL"
         return F.when(F.expr(f"xxhash64({', '.join(dimension.natural_key)}) IN ({listed})"), key)
 
-    keys = feed.select(F.explode(F.array(*map(candidate, ENTITIES, summaries))).alias("key")).where("key IS NOT NULL")
-    counts = keys.select("key.*").groupBy("dimension", *KEY_PARTS).agg(F.count("*").alias("approx_rows"))
-    return counts.where(F.col("approx_rows") / max(feed.count(), 1) >= share)
+    keys = feed.select(F.explode(F.array(*map(candidate, ENTITIES, summaries))).alias("key"))
+    counts = materialize(keys.groupBy("key").agg(F.count("*").alias("approx_rows")))
+    row_count = (counts.agg(F.sum("approx_rows")).first()[0] or 0) // len(ENTITIES)
+    frequent = counts.where(F.col("key").isNotNull() & (F.col("approx_rows") / max(row_count, 1) >= share))
+    return frequent.select("key.*", "approx_rows")
+
 
+def _in_few_tasks(narrow_rows: DataFrame) -> DataFrame:
+    """Spark merges a group's summaries in one place, so their number should follow the cluster, not the input.
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """A group's summaries are merged in one place, so their number should follow the cluster, not the input."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+    The rows of a longer scan are shuffled into fewer tasks. Coalescing would make a lost task repeat a huge read.
+    """
+    spark = narrow_rows.sparkSession
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return narrow_rows.repartition(tasks) if narrow_rows.rdd.getNumPartitions() > tasks else narrow_rows

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import Lookup, lookup, lookup_all
+from tillhouse.operators.lookup import Lookup, lookup, lookup_all, measured
 from tillhouse.session import materialize, shuffle_partitions
 
 ITEMS_PER_TILE = 256
@@ -29,10 +29,11 @@ def repeated_pairs(contents: DataFrame, items_per_tile: int = ITEMS_PER_TILE) ->
     sized = _with_tile_counts(items, items_per_tile)
     place = F.struct("tiles", "basket")
     homes = materialize(sized.groupBy("item").agg(F.max(place).alias("home"), F.count("*").alias("baskets")))
-    away = lookup(sized, homes.drop("baskets"), ["item"]).where(place != F.col("home"))
+    (by_item,) = measured([Lookup(homes, ["item"])])
+    away = lookup_all(sized, [by_item]).where(place != F.col("home"))
     counted = materialize(_tiled_pairs(away).groupBy("item_1", "item_2").count())
 
-    sides = [Lookup(homes.toDF(f"item_{side}", f"home_{side}", f"baskets_{side}"), [f"item_{side}"]) for side in (1, 2)]
+    sides = [by_item.renamed(f"item_{side}", f"home_{side}", f"baskets_{side}") for side in (1, 2)]
     guest = F.when(F.col("home_1") <= F.col("home_2"), F.col("item_2")).otherwise(F.col("item_1"))
     asked = lookup_all(counted, sides).withColumns({"basket": F.least("home_1", "home_2")["basket"], "item": guest})
     answered = asked.join(items.withColumn("met_at_home", F.lit(1)), ["basket", "item"], "left")
