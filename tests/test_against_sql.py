@@ -27,6 +27,7 @@ STATEMENTS = {
     "stream_append_staging": "distinct_messages",
     "stream_monthly_revenue": "live_sales_by_time",
     "stream_fact_lookup": "looked_up_messages",
+    "retry_parked_messages": "retried_messages",
     "stream_hourly_country_sales": "hourly_country_sales",
     "stream_top_customers": "live_top_customers",
     "fact_sales": "unnumbered_fact",
@@ -60,6 +61,10 @@ BY_REVENUE = {
 
 TESTED_ELSEWHERE = {
     "refresh_warehouse",
+    "refresh_keeping_appended_sales",
+    "merge_arrivals_into_ranked_marts",
+    "compare_warehouses",
+    "model_quality",
     "approx_distinct_buyers",
     "approx_check_quantiles",
     "sales_volume_model",

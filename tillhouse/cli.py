@@ -14,6 +14,7 @@ from tillhouse.analytics import queries as analytics_queries
 from tillhouse.models import queries as model_queries
 from tillhouse.plans import build, checks, exchange, increments
 from tillhouse.plans import queries as plan_queries
+from tillhouse.plans.compare import compare_warehouses
 from tillhouse.plans.load import load_folders, seed_staging
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.integrity import link_integrity
@@ -73,13 +74,25 @@ def refresh(spark: SparkSession, landing_a: str, landing_b: str, staging: str, w
     return checks.control_totals(*stores)
 
 
-def append(spark: SparkSession, arrivals: str, warehouse: str) -> DataFrame:
-    """Add a Parquet table of sale messages to the fact and the time mart without a rebuild."""
-    messages, store = spark.read.schema(SALE_MESSAGE).parquet(arrivals), TableStore(spark, warehouse)
+def append(spark: SparkSession, warehouse: str, arrivals: str | None = None, live: str | None = None) -> DataFrame:
+    """Add sale messages to the fact and the marts without a rebuild: a Parquet table, or those staged in --live."""
+    if (arrivals is None) == (live is None):
+        raise SystemExit("Give either --arrivals or --live")
+    store = TableStore(spark, warehouse)
+    if live is None:
+        messages = spark.read.schema(SALE_MESSAGE).parquet(arrivals)
+    else:
+        messages = TableStore(spark, live)[ingest.STAGED_MESSAGES]
     increments.append_sales(messages, store)
+    increments.merge_into_ranked_marts(messages, store)
     return increments.merge_into_time_mart(messages, store).where("added_orders > 0").orderBy("year", "month")
 
 
+def compare(spark: SparkSession, old: str, new: str, differences: str) -> DataFrame:
+    """Store and count the rows that differ between two warehouses, whatever their keys."""
+    return compare_warehouses(*(TableStore(spark, root) for root in (old, new, differences))).orderBy("table_name")
+
+
 def check(spark: SparkSession, staging: str, warehouse: str, answers: str) -> DataFrame:
     """Store the answers of the standard checks and reports."""
     return checks.run_check_suite(*_staged(spark, staging), TableStore(spark, warehouse), TableStore(spark, answers))
@@ -141,6 +154,7 @@ COMMANDS = (
     marts,
     refresh,
     append,
+    compare,
     check,
     links,
     sql,
