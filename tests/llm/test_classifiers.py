@@ -54,7 +54,8 @@ def test_quality_is_learned_and_judged_on_the_whole_text(spark):
 
 def test_the_networks_gradients_are_those_of_its_loss():
     random = np.random.default_rng(0)
-    network = QualityNetwork(*[random.normal(0, 0.3, part.shape) for part in QualityNetwork.trained([], np.zeros(0), 1)])
+    untrained = QualityNetwork.trained([], np.zeros(0), 1)
+    network = QualityNetwork(*[random.normal(0, 0.3, part.shape) for part in untrained])
     examples, labels = random.integers(256, size=(3, 1, CHUNK_BYTES), dtype=np.uint8), np.array([1, 0, 1])
 
     def loss(**weights):

@@ -52,7 +52,8 @@ def test_unseen_texts_get_their_language(spark, tagger):
 
 
 def test_switches_are_found_and_a_shared_word_follows_its_neighbours(spark, tagger):
-    parts = [(lang, f"{prose(1, words, lang)} hotel {prose(2, words, lang)}") for lang, words in zip(SYLLABLES, (4, 15, 4))]
+    halves = zip(SYLLABLES, (4, 15, 4), strict=True)
+    parts = [(lang, f"{prose(1, words, lang)} hotel {prose(2, words, lang)}") for lang, words in halves]
     text = " ".join(part for _, part in parts)
     (found,) = identified(spark, tagger, [text])
     spans = [(span.lang, text.encode()[span.start : span.stop].decode()) for span in found.spans]

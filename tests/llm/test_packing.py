@@ -60,7 +60,8 @@ def test_sequences_hold_every_documents_ids(spark, vocabulary):
 
 def test_packing_is_nearly_perfect_and_ignores_the_partitioning(spark):
     lengths = np.random.default_rng(0).lognormal(6, 0.9, 6000).astype(int).clip(1, 2048).tolist()
-    pieces = literal_rows(spark, [(n, 0, size) for n, size in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    pieces = literal_rows(spark, rows, "doc_id long, piece int, length long")
     one, other = (sorted(pack_pieces(pieces.repartition(parts), shard_pieces=2000).collect()) for parts in (1, 7))
     assert one == other
     assert len({row.sequence_id for row in one}) <= math.ceil(sum(lengths) / 2048) + 3

@@ -20,7 +20,8 @@ def through(spark, stage, texts, more=(), data_dir=""):
     result = stage(spark, corpus, data_dir)
     assert result.dtypes == corpus.dtypes
     rows = result.collect()
-    assert all(set(row[3:]) == {"clash"} and row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
+    assert all(set(row[3:]) == {"clash"} for row in rows)
+    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
     return Counter((row.doc_id, row.text) for row in rows)
 
 

@@ -39,7 +39,7 @@ def test_base_measures(spark, references):
         *ODD_TEXTS,
         *["a a a", "a a a a", "a b c a b c a", "a b\nc\ta b c", "a b c A b c", "ab c d a bc d", "x", "#*$%&|<>^[]\\"],
         *["l\nl\n \n \nl\r\n\nl \n\N{NO-BREAK SPACE}\n\N{NO-BREAK SPACE}", prose(0, 100_000), "spam " * 50_000],
-        *[" ".join(words) for words in (distinct[:49], distinct[:50], distinct + distinct[:25], distinct + distinct[:26])],
+        *map(" ".join, (distinct[:49], distinct[:50], distinct + distinct[:25], distinct + distinct[:26])),
     ]
     corpus = with_clashes(literal_rows(spark, [(text, "ka") for text in texts], SCHEMA), "row words kept n_words")
     rows = DivergenceRules().judge(corpus, references).collect()

@@ -122,7 +122,8 @@ def _decoded(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Arr
     for first in range(0, len(tokens), IDS_PER_QUERY):
         some = tokens.slice(first, IDS_PER_QUERY)
         owners = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(offsets.clip(first, first + len(some))))
-        database.register("ids", pa.table({"text": owners, "place": np.arange(len(some), dtype=np.int32), "token": some}))
+        places = np.arange(len(some), dtype=np.int32)
+        database.register("ids", pa.table({"text": owners, "place": places, "token": some}))
         for text, data, count in database.execute(JOIN_TOKENS_SQL).fetchall():
             parts[text].append(data)
             decoded_tokens += count
@@ -145,7 +146,8 @@ class WordEncoder:
         """The packed ids of each word. Each match of the split pattern is encoded alone; a whole token stays one."""
         matches = [[match.encode() for match in self._split(word.decode(errors="replace"))] for word in words]
         distinct = {match for found in matches for match in found}
-        ids = {token: self._ranks[token].to_bytes(ID_TYPE.itemsize, "little") for token in distinct & self._ranks.keys()}
+        whole = [match for match in distinct if match in self._ranks]
+        ids = {token: self._ranks[token].to_bytes(ID_TYPE.itemsize, "little") for token in whole}
         ids |= self._merged(match for match in distinct if len(match) <= PART_BYTES and match not in ids)
         ids |= self._merged_in_parts(distinct - ids.keys())
         return [b"".join([ids[match] for match in found]) for found in matches]
@@ -159,7 +161,8 @@ class WordEncoder:
             following = np.roll(token, -1)
             following[offsets[1:] - 1] = -1
             start = np.arange(len(token), dtype=np.int32) - offsets[word]
-            self._database.register("letters", pa.table({"word": word, "start": start, "token": token, "following": following}))
+            letters = pa.table({"word": word, "start": start, "token": token, "following": following})
+            self._database.register("letters", letters)
             found = self._database.execute(CONTRACT_PAIRS_SQL).fetchnumpy()
             packed = found["token"].astype(ID_TYPE).tobytes()
             bounds = (offsets_of(np.bincount(found["word"])) * ID_TYPE.itemsize).tolist()
@@ -184,12 +187,13 @@ class WordEncoder:
         def attach(left: list[int], right: list[int], reach: int = SEAM_TOKENS) -> None:
             learn([text := seam(left, right, reach)])
             middle = known[text]
-            if (reach < len(left) and middle[0] != left[-reach]) or (reach < len(right) and middle[-1] != right[reach - 1]):
+            left_moved = reach < len(left) and middle[0] != left[-reach]
+            if left_moved or (reach < len(right) and middle[-1] != right[reach - 1]):
                 attach(left, right, 2 * reach)
             else:
                 left[-reach:] = middle + right[reach:]
 
-        parts = {word: [word[first : first + PART_BYTES] for first in range(0, len(word), PART_BYTES)] for word in words}
+        parts = {word: [word[at : at + PART_BYTES] for at in range(0, len(word), PART_BYTES)] for word in words}
         learn(part for cut in parts.values() for part in cut)
         learn(seam(known[left], known[right], SEAM_TOKENS) for cut in parts.values() for left, right in pairwise(cut))
         merged = {}

@@ -45,7 +45,8 @@ def exact_duplicates(documents: DataFrame, false_alarm_rate: float = 1 / 1024) -
     screened = stored(screen_for_suspects(documents, false_alarm_rate))
     suspects = screened.where("suspect IS NOT NULL")
     same_text = ["text_sha256", "suspect"]
-    groups = stored(suspects.groupBy(*same_text).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    verdict = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
+    groups = stored(suspects.groupBy(*same_text).agg(*verdict))
     verified = lookup_all(suspects, [Lookup(groups, same_text, spread_by=["doc_id"])])
     alone = screened.where("suspect IS NULL").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False))

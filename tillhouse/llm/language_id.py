@@ -47,7 +47,7 @@ PREDICTION = "lang_pred string, score double, spans array<struct<start: long, st
 
 
 class LanguageTagger(NamedTuple):
-    """The ``languages``, their ``lexicons``, and the learned ``weights`` (by language and feature) and ``transitions``."""
+    """The ``languages``, their ``lexicons``, the ``weights`` by language and feature, and the ``transitions``."""
 
     languages: list[str]
     lexicons: list[pa.Array]
@@ -62,7 +62,8 @@ class LanguageTagger(NamedTuple):
         column expression it leaves other columns, repeated rows and empty tables as they are.
         """
         valid = F.make_valid_utf8(text)
-        return map_texts(F.when(valid.rlike(LETTER), valid), lambda batches: map(self.predictions, batches), PREDICTION, SWEEP_BYTES)
+        with_letters = F.when(valid.rlike(LETTER), valid)
+        return map_texts(with_letters, lambda batches: map(self.predictions, batches), PREDICTION, SWEEP_BYTES)
 
     def predictions(self, texts: Sequence[bytes]) -> pa.StructArray:
         """The results for a batch of texts."""
@@ -71,7 +72,8 @@ class LanguageTagger(NamedTuple):
             span = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("lang", pa.string())])
             kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))])
             return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), kind)
-        blocks = (words.vocabulary.slice(first, WORDS_AT_ONCE) for first in range(0, len(words.vocabulary), WORDS_AT_ONCE))
+        firsts = range(0, len(words.vocabulary), WORDS_AT_ONCE)
+        blocks = (words.vocabulary.slice(first, WORDS_AT_ONCE) for first in firsts)
         emissions = np.concatenate([self._emissions(*self._features(block), len(block)) for block in blocks])
         marginals = Posterior(emissions[words.entries], words.per_text, self.transitions).marginals()
 
@@ -101,26 +103,31 @@ class LanguageTagger(NamedTuple):
         lexicons = [_lowered(words.vocabulary.take(entries)) for entries in commonest]
 
         count = len(languages)
-        tagger = cls(languages, lexicons, np.zeros((count, (1 << HASH_BITS) + count), np.float32), np.zeros((count, count)))
+        weights = np.zeros((count, (1 << HASH_BITS) + count), np.float32)
+        tagger = cls(languages, lexicons, weights, np.zeros((count, count)))
         optimizer, random = Adam([tagger.weights, tagger.transitions], 0.05, steps), np.random.default_rng(0)
         for _ in range(steps if languages else 0):
             span_tags = random.integers(count, size=SEQUENCES_PER_STEP * SPANS_PER_SEQUENCE)
             lengths = random.geometric(1 / MEAN_SPAN_WORDS, len(span_tags))
             tags = np.repeat(span_tags, lengths)
             places = np.repeat(random.integers(bounds[-1], size=len(lengths)), lengths) + np.arange(len(tags))
-            distinct, entries = np.unique(words.entries[bounds[tags] + places % np.diff(bounds)[tags]], return_inverse=True)
+            spliced = words.entries[bounds[tags] + places % np.diff(bounds)[tags]]
+            distinct, entries = np.unique(spliced, return_inverse=True)
             sequence_lengths = lengths.reshape(-1, SPANS_PER_SEQUENCE).sum(axis=1)
             optimizer.step(tagger._gradients(words.vocabulary.take(distinct), entries, tags, sequence_lengths))
         return tagger
 
-    def _gradients(self, vocabulary: pa.Array, entries: np.ndarray, tags: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    def _gradients(
+        self, vocabulary: pa.Array, entries: np.ndarray, tags: np.ndarray, lengths: np.ndarray
+    ) -> list[np.ndarray]:
         """Expected less observed counts of the features and of the transitions."""
         holders, features = self._features(vocabulary)
         emissions = self._emissions(holders, features, len(vocabulary))[entries].astype(np.float64)
         posterior = Posterior(emissions, lengths, self.transitions)
         errors = posterior.marginals()
         errors[np.arange(len(tags)), tags] -= 1
-        by_weight = [np.bincount(features, np.bincount(entries, column)[holders], self.weights.shape[1]) for column in errors.T]
+        by_word = [np.bincount(entries, column) for column in errors.T]
+        by_weight = [np.bincount(features, column[holders], self.weights.shape[1]) for column in by_word]
         by_transition = posterior.expected_transitions()
         followers = np.delete(np.arange(len(tags)), offsets_of(lengths)[:-1])
         np.subtract.at(by_transition, (tags[followers - 1], tags[followers]), 1)
@@ -129,14 +136,16 @@ class LanguageTagger(NamedTuple):
     def _features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All features of some words, and for each the number of its word."""
         lowered = _lowered(vocabulary)
-        found = [(holders, (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)) for holders, hashes in _spellings(lowered)]
+        shift = np.uint64(64 - HASH_BITS)
+        found = [(holders, (hashes >> shift).view(np.int64)) for holders, hashes in _spellings(lowered)]
         for number, lexicon in enumerate(self.lexicons):
             listed = np.flatnonzero(np.array(pc.is_in(lowered, lexicon)))
             found.append((listed, np.full(len(listed), (1 << HASH_BITS) + number)))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def _emissions(self, holders: np.ndarray, features: np.ndarray, words: int) -> np.ndarray:
-        return np.stack([np.bincount(holders, row.take(features), words) for row in self.weights], axis=1, dtype=np.float32)
+        by_language = [np.bincount(holders, row.take(features), words) for row in self.weights]
+        return np.stack(by_language, axis=1, dtype=np.float32)
 
 
 def fit_language_tagger(

@@ -82,7 +82,8 @@ class QualityNetwork(NamedTuple):
             return random.normal(0, spread, (rows, columns)).astype(np.float32)
 
         inputs = FILTER_WIDTH * EMBEDDING_SIZE
-        layers = (drawn(256, EMBEDDING_SIZE, 0.3), drawn(inputs, FILTERS, inputs**-0.5), drawn(FILTERS, HIDDEN_UNITS, FILTERS**-0.5))
+        shapes = ((256, EMBEDDING_SIZE, 0.3), (inputs, FILTERS, inputs**-0.5), (FILTERS, HIDDEN_UNITS, FILTERS**-0.5))
+        layers = [drawn(*shape) for shape in shapes]
         network = cls(*layers, *(np.zeros(size, np.float32) for size in (HIDDEN_UNITS, HIDDEN_UNITS, 1)))
         optimizer = Adam(network, 0.01, steps)
         for _ in range(steps if examples else 0):

@@ -141,7 +141,7 @@ def _words(text: Column) -> Column:
 
 
 def _with_character_classes(rows: DataFrame, word_chars: Column) -> DataFrame:
-    """Add the counts ``classes``. One pass drops the bulk of ``text``; the other classes are counted in what is left."""
+    """Add the counts ``classes``. One pass drops the bulk of ``text``, and the rest is counted class by class."""
     rows = rows.withColumn("rare", evaluated_once(F.regexp_replace("text", f"[a-z{WHITE_SPACE}{LOWER_LETTERS}]+", "")))
     named = [F.length(F.regexp_replace("rare", f"[^{members}]+", "")) for members in CHARACTER_CLASSES]
     others = F.length(F.regexp_replace("rare", f"[{''.join(CHARACTER_CLASSES)}]+", ""))

@@ -104,7 +104,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir).withColumn("held_out", held_out(F.col("doc_id")))
     tagger = fit_language_tagger(documents.where("NOT held_out"))
     tagged = documents.select("doc_id", "held_out", tagger.identify("text").alias("found"))
-    return tagged.selectExpr("doc_id", "held_out", "found.lang_pred", "found.score", "bigint(size(found.spans)) AS n_spans")
+    spans = F.size("found.spans").cast("long").alias("n_spans")
+    return tagged.select("doc_id", "held_out", "found.lang_pred", "found.score", spans)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

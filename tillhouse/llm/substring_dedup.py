@@ -87,7 +87,8 @@ def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Ite
 
         open_pieces = stored(lookup_all(kinds, [Lookup(_open_buckets(kinds), ["anchor"], spread_by=["doc_id"])]))
         too_large = (F.col("bucket_bytes") > bucket_bytes) & F.lit(slack > 0)
-        buckets = _fetched(stretches, open_pieces.where(~too_large)).repartition("anchor").sortWithinPartitions("anchor")
+        fitting = _fetched(stretches, open_pieces.where(~too_large))
+        buckets = fitting.repartition("anchor").sortWithinPartitions("anchor")
         yield stored(buckets.mapInArrow(partial(_search, length=length), SPAN))
 
         if open_pieces.where(too_large).isEmpty():

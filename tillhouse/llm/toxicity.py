@@ -88,7 +88,8 @@ def fit_toxicity_model(
     features = map_texts("text", lambda batches: _present_features(batches, grams), "array<int>")
     rows = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
     present = rows["features"].combine_chunks()
-    return ToxicityModel(grams, ratios, *_logistic_regression(present, ratios, rows["label"].to_numpy(), prior, penalty))
+    weights, bias = _logistic_regression(present, ratios, rows["label"].to_numpy(), prior, penalty)
+    return ToxicityModel(grams, ratios, weights, bias)
 
 
 def _grams_of_words(words: pa.Array) -> pa.LargeListArray:
@@ -131,10 +132,11 @@ def _telling_grams(sample: DataFrame, clean: int, toxic: int, min_significance:
                 grams, holders = np.unique(held, return_counts=True)
                 yield pa.record_batch([grams, holders * (1 - label), holders * label], ["gram", "clean", "toxic"])
 
-    partial_counts = sample.select("label", utf8("text").alias("text")).mapInArrow(count, "gram long, clean long, toxic long")
+    texts = sample.select("label", utf8("text").alias("text"))
+    partial_counts = texts.mapInArrow(count, "gram long, clean long, toxic long")
     counts = partial_counts.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic + 1)
-    # Each class is smoothed by one document of the average kind, so that a rare n-gram doesn't favour the smaller class.
+    # Each class is smoothed by one average document, so that a rare n-gram doesn't favour the smaller class.
     ratio = F.log((F.col("toxic") + share) / (toxic + 1)) - F.log((F.col("clean") + share) / (clean + 1))
     excess = F.abs(F.col("toxic") - share * toxic) - 1
     significance = excess / F.sqrt(share * (1 - share) * clean * toxic / (clean + toxic))

@@ -117,7 +117,7 @@ class UrlModel(NamedTuple):
 
 
 def fit_url_model(urls: DataFrame, order: int = 6, slot_bits: int = 22) -> UrlModel:
-    """Count on four fifths of the rows of ``url`` and ``rejected``, and calibrate on the rest. Null labels are ignored."""
+    """Count on four fifths of the rows of ``url`` and non-null ``rejected``, and calibrate on the rest."""
     labelled = urls.where("rejected IS NOT NULL").select(F.coalesce("url", F.lit("")).alias("url"), "rejected")
     calibrates = held_out(F.col("url"))
     count = partial(_count, order=order, slot_bits=slot_bits)
@@ -150,7 +150,7 @@ def _events(urls: Sequence[bytes], order: int, slot_bits: int) -> tuple[np.ndarr
 def _count(batches: Iterator[pa.RecordBatch], order: int, slot_bits: int) -> Iterator[pa.RecordBatch]:
     """A partition's counts by slot, in its accepted and in its rejected URLs."""
     table = np.zeros(2 << slot_bits, np.int64)
-    rows = (row for batch in batches for row in zip(batch["url"].to_pylist(), batch["rejected"].to_pylist(), strict=True))
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     for some in bounded_batches(rows, BATCH_BYTES, lambda row: len(row[0])):
         urls, rejected = zip(*some, strict=True)
         owners, events = _events(urls, order, slot_bits)
