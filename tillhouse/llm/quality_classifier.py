@@ -7,7 +7,7 @@ of the document. It is fitted on a bounded sample, and scoring needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +24,11 @@ OVERLAP_BYTES = 16
 PADDING = b"\xff"
 FILTER_WIDTH = 4
 EMBEDDING_SIZE = 8
-FILTERS = 32
-HIDDEN_UNITS = 16
-CHUNKS_AT_ONCE = 16
+FILTERS = 64
+HIDDEN_UNITS = 32
+CHUNKS_AT_ONCE = 8
 DOCUMENTS_PER_STEP = 48
+CHUNKS_PER_VISIT = 2
 
 
 class QualityNetwork(NamedTuple):
@@ -50,25 +51,25 @@ class QualityNetwork(NamedTuple):
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The scores of a batch of texts."""
         chunks, counts = _stacked([_chunks(text) for text in texts])
-        blocks = np.split(chunks, range(CHUNKS_AT_ONCE, len(chunks), CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._convolved(block)[1].max(axis=0) for block in blocks])
+        pooled = np.concatenate([self._responses(block).max(axis=0) for block in _blocks(chunks)])
         return sigmoid(self._logits(pooled.astype(np.float64), counts)[1])
 
     def gradients(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean log loss by each weight, for documents given as their chunks."""
         chunks, counts = _stacked(examples)
-        windows, responses = self._convolved(chunks)
-        peaks, pooled = responses.argmax(axis=0), responses.max(axis=0)
+        chunk_numbers = np.arange(len(chunks))[:, None]
+        peaks = np.concatenate([self._responses(block).argmax(axis=0) for block in _blocks(chunks)])
+        # Only the window at which a filter peaks has any effect.
+        peak_bytes = sliding_window_view(chunks, FILTER_WIDTH, axis=1)[chunk_numbers, peaks].ravel()
+        windows = self.embedding.take(peak_bytes, axis=0).reshape(len(chunks), FILTERS, -1)
+        pooled = np.einsum("cfw,wf->cf", windows, self.filters)
         units, logits = self._logits(pooled, counts)
 
         by_logit = (sigmoid(logits) - labels) / len(labels)
         by_evidence = np.repeat(by_logit / counts, counts).astype(pooled.dtype)
         by_unit = np.outer(by_evidence, self.output) * (units > 0)
         by_peak = by_unit @ self.hidden.T
-        # Only the window at which a filter peaked had any effect.
-        chunk_numbers = np.arange(len(chunks))[:, None]
-        by_filter = np.einsum("cfw,cf->wf", windows[peaks, chunk_numbers], by_peak)
-        peak_bytes = sliding_window_view(chunks, FILTER_WIDTH, axis=1)[chunk_numbers, peaks].ravel()
+        by_filter = np.einsum("cfw,cf->wf", windows, by_peak)
         by_input = (by_peak[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
         by_embedding = np.stack([np.bincount(peak_bytes, column, 256) for column in by_input.T], axis=1)
         return [by_embedding, by_filter, pooled.T @ by_unit, by_unit.sum(axis=0), units.T @ by_evidence, by_logit.sum()]
@@ -85,17 +86,18 @@ class QualityNetwork(NamedTuple):
         shapes = ((256, EMBEDDING_SIZE, 0.3), (inputs, FILTERS, inputs**-0.5), (FILTERS, HIDDEN_UNITS, FILTERS**-0.5))
         layers = [drawn(*shape) for shape in shapes]
         network = cls(*layers, *(np.zeros(size, np.float32) for size in (HIDDEN_UNITS, HIDDEN_UNITS, 1)))
-        optimizer = Adam(network, 0.01, steps)
+        optimizer = Adam(network, 0.02, steps)
         for _ in range(steps if examples else 0):
             chosen = random.integers(len(examples), size=DOCUMENTS_PER_STEP)
-            optimizer.step(network.gradients([examples[index] for index in chosen], labels[chosen]))
+            visited = [random.permutation(examples[index])[:CHUNKS_PER_VISIT] for index in chosen]
+            optimizer.step(network.gradients(visited, labels[chosen]))
         return network
 
-    def _convolved(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded windows and the filters' responses to them, both by position and then by chunk."""
+    def _responses(self, chunks: np.ndarray) -> np.ndarray:
+        """The convolution: the response of every filter, by position and chunk."""
         window_bytes = sliding_window_view(chunks.T, FILTER_WIDTH, axis=0)
         windows = self.embedding.take(window_bytes, axis=0).reshape(-1, FILTER_WIDTH * EMBEDDING_SIZE)
-        return windows.reshape(*window_bytes.shape[:2], -1), (windows @ self.filters).reshape(-1, len(chunks), FILTERS)
+        return (windows @ self.filters).reshape(-1, len(chunks), FILTERS)
 
     def _logits(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden units of each chunk and the logit of each document."""
@@ -135,5 +137,10 @@ def _chunks(text: bytes) -> np.ndarray:
     return np.frombuffer(b"".join(parts), np.uint8).reshape(-1, CHUNK_BYTES)
 
 
+def _blocks(chunks: np.ndarray) -> list[np.ndarray]:
+    """As many chunks at a time as have responses that fit the processor's cache."""
+    return np.split(chunks, range(CHUNKS_AT_ONCE, len(chunks), CHUNKS_AT_ONCE))
+
+
 def _stacked(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(documents), np.array([len(chunks) for chunks in documents])
