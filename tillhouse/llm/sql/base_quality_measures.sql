@@ -7,6 +7,7 @@ WITH windows AS (
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + shift) AS covered
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) AS shifts(shift)
+    GROUP BY doc_id
 ), lined AS (
     SELECT *, list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM document_words

@@ -1,14 +1,14 @@
 """Toxicity by a linear classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
-A feature is the presence of an n-gram in any lower-cased word of the text, the word's ends included, so one insult
-counts as much in a long document as in a short one. Its value is the log of the ratio between its frequencies in
-toxic and in other documents, which makes the regularisation spare the n-grams that are telling by themselves.
+A feature is the presence of an n-gram in any lower-cased word of the text, the word's ends included. Its value is
+the log of the ratio between its frequencies in toxic and in other documents, which makes the regularisation spare
+the n-grams that are telling by themselves. Features weigh more in a short text, but no length dilutes them further.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import stored
+from tillhouse.llm.shingles import shingle_sets
 from tillhouse.llm.texts import (
     MEBIBYTE,
     Words,
@@ -36,6 +37,10 @@ from tillhouse.llm.training import Adam, labelled_sample, sigmoid
 GRAM_LENGTHS = range(3, 13)
 # N-grams are hashed for this much vocabulary at a time, which stays in the processor's cache.
 VOCABULARY_BYTES = 64 * 1024
+# Between these lengths in words, features are scaled by the inverse square root of the length.
+SHORT_TEXT, LONG_TEXT = 40, 1000
+# The share of harmless texts that is taken to be labelled toxic. Allowing for it keeps the fit from memorising them.
+STRAY_LABEL_RATE = 0.02
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -54,8 +59,8 @@ class ToxicityModel(NamedTuple):
         """
 
         def task(batches: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-            for present in _present_features(batches, self.grams):
-                yield pa.array(sigmoid(self.bias + _row_sums(present, self.ratios * self.weights)))
+            for described in _described(batches, self.grams):
+                yield pa.array(sigmoid(self.bias + _Features.of(described).times(self.ratios * self.weights)))
 
         return map_texts(text, task, "double")
 
@@ -66,29 +71,39 @@ def fit_toxicity_model(
     label_column: str = "toxic",
     max_rows: int = 20_000,
     max_features: int = 4096,
-    min_significance: float = 4.0,
-    penalty: float = 1.0,
+    min_significance: float = 2.5,
+    penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` labelled documents.
 
-    The features are the ``max_features`` n-grams whose frequencies differ most surely between the classes,
-    by at least ``min_significance`` standard errors. ``penalty`` weighs the squared weights against the
-    summed log loss. Labels that are null or name no document are ignored. If a class has no example, every
-    text scores the smoothed share of label 1, which is 0.5 without any label.
+    Of near copies among them one counts, so that their ordinary words don't pass for insults. The features are
+    the ``max_features`` n-grams that toxic texts hold most surely in excess, by at least ``min_significance``
+    standard errors. There are none that speak against toxicity, since enough of them would hide any insult.
+    ``penalty`` weighs the squared weights against the summed log loss, in which the rarer class gains weight by
+    the square root of its rarity.
+
+    Labels that are null or name no document are ignored. If a class has no example or no n-gram is significant,
+    every text scores the smoothed share of label 1, which is 0.5 without any label.
     """
-    sample = stored(labelled_sample(documents, labels, label_column, max_rows))
+    least_shingle = map_texts("text", lambda batches: map(_least_shingles, batches), "long").alias("least_shingle")
+    alike = labelled_sample(documents, labels, label_column, max_rows).select("*", least_shingle)
+    first = alike.groupBy("label", "least_shingle").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    sample = stored(first.select("label", "first.*"))
     sizes = dict(sample.groupBy("label").count().collect())
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     prior = float(np.log((toxic + 1) / (clean + 1)))
+    base_rate = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), prior)
     if not (clean and toxic):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), prior)
+        return base_rate
 
     chosen = _telling_grams(sample, clean, toxic, min_significance).limit(max_features).toArrow()
+    if not len(chosen):
+        return base_rate
     grams, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
-    features = map_texts("text", lambda batches: _present_features(batches, grams), "array<int>")
+    features = map_texts("text", lambda batches: _described(batches, grams), "present array<int>, scale double")
     rows = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
-    present = rows["features"].combine_chunks()
-    weights, bias = _logistic_regression(present, ratios, rows["label"].to_numpy(), prior, penalty)
+    matrix = _Features.of(rows["features"].combine_chunks())
+    weights, bias = _logistic_regression(matrix, ratios, rows["label"].to_numpy(), prior, penalty)
     return ToxicityModel(grams, ratios, weights, bias)
 
 
@@ -138,33 +153,63 @@ def _telling_grams(sample: DataFrame, clean: int, toxic: int, min_significance:
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic + 1)
     # Each class is smoothed by one average document, so that a rare n-gram doesn't favour the smaller class.
     ratio = F.log((F.col("toxic") + share) / (toxic + 1)) - F.log((F.col("clean") + share) / (clean + 1))
-    excess = F.abs(F.col("toxic") - share * toxic) - 1
+    excess = F.col("toxic") - share * toxic - 1
     significance = excess / F.sqrt(share * (1 - share) * clean * toxic / (clean + toxic))
     ranked = counts.where(significance >= min_significance).orderBy(significance.desc(), "gram")
     return ranked.select("gram", ratio.alias("ratio"))
 
 
-def _present_features(batches: Iterator[list[bytes]], grams: np.ndarray) -> Iterator[pa.ListArray]:
-    """For each text, the places in ``grams`` of those that it holds."""
+def _least_shingles(texts: list[bytes]) -> pa.Array:
+    """A value that two texts share with the probability of their Jaccard similarity."""
+    return pa.array([shingles.view(np.int64).min(initial=0) for shingles in shingle_sets(texts, 5)])
+
+
+def _described(batches: Iterator[list[bytes]], grams: np.ndarray) -> Iterator[pa.StructArray]:
+    """For each text, the places in ``grams`` of those ``present`` in it, and the ``scale`` for its length."""
     for texts in batches:
         words = split_words(texts)
         spelled = _grams_of_words(words.vocabulary)
         places = pc.index_in(spelled.flatten(), pa.array(grams))
         holders = spelled.value_parent_indices().filter(places.is_valid()).to_numpy()
-        yield pa.array(_held_by_texts(words, _lists(holders, places.drop_null(), len(spelled))), pa.list_(pa.int32()))
+        by_word = _lists(holders, places.drop_null(), len(spelled))
+        present = pa.array(_held_by_texts(words, by_word), pa.list_(pa.int32()))
+        scale = np.sqrt(LONG_TEXT / words.per_text.clip(SHORT_TEXT, LONG_TEXT))
+        yield pa.record_batch({"present": present, "scale": scale}).to_struct_array()
+
 
+class _Features(NamedTuple):
+    """A sparse matrix of texts by n-grams: where its entries are, and the one value that each row's entries have."""
 
-def _row_sums(present: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    return np.bincount(present.value_parent_indices(), values[present.values.to_numpy()], len(present))
+    rows: np.ndarray
+    columns: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, described: pa.StructArray) -> _Features:
+        present, scales = described.flatten()
+        return cls(present.value_parent_indices().to_numpy(), present.flatten().to_numpy(), scales.to_numpy())
+
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        return self.scales * np.bincount(self.rows, by_column[self.columns], len(self.scales))
 
 
 def _logistic_regression(
-    present: pa.ListArray, ratios: np.ndarray, labels: np.ndarray, prior: float, penalty: float, steps: int = 400
+    matrix: _Features, ratios: np.ndarray, labels: np.ndarray, prior: float, penalty: float, steps: int = 300
 ) -> tuple[np.ndarray, float]:
+    """Weights stay non-negative, so that more text never takes evidence away.
+
+    Each toxic text is also learned at the scale of a long one, since harmless filler doesn't make it harmless.
+    """
     weights, bias = np.zeros(len(ratios)), np.array([prior])
-    rows, features = present.value_parent_indices().to_numpy(), present.values.to_numpy()
+    importance = np.where(labels, np.exp(-prior / 2), 1)
     optimizer = Adam([weights, bias], 0.1, steps)
     for _ in range(steps):
-        errors = sigmoid(bias + _row_sums(present, ratios * weights)) - labels
-        optimizer.step([ratios * np.bincount(features, errors[rows], len(ratios)) + penalty * weights, errors.sum()])
+        evidence = matrix.times(ratios * weights)
+        chances = sigmoid(bias + evidence)
+        earned = labels * chances / (chances + STRAY_LABEL_RATE * (1 - chances))
+        errors = importance * (chances - earned)
+        padded_errors = earned * (sigmoid(bias + evidence / matrix.scales) - 1)
+        by_gram = np.bincount(matrix.columns, (errors * matrix.scales + padded_errors)[matrix.rows], len(ratios))
+        optimizer.step([ratios * by_gram + penalty * weights, errors.sum()])
+        np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
