@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import MEBIBYTE, bounded_batches, map_arrays, map_texts, offsets_of
 from tillhouse.llm.tokens import ID_TYPE, SPLIT_PATTERN, WordCache
