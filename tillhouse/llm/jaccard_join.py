@@ -18,10 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.llm.scratch import stored
 from tillhouse.llm.shingles import sieved_sets
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.lookup import Lookup, lookup_all
+from tillhouse.operators.lookup import Lookup, lookup_all, measured
 
 SIZE_CLASSES_PER_DOUBLING = 4
 
@@ -48,7 +49,7 @@ class JaccardJoin:
     def groups(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to."""
         members, sets = self._distinct_sets(documents)
-        prefixes = self._prefixes(sets)
+        prefixes = self._prefixes(sets.members)
         crowds = connected_components(self._verified(self._pairs_with_leaders(prefixes), sets))
         labelled = prefixes.drop("label").join(crowds.toDF("id", "label"), "id", "left")
         prefixes = stored(labelled.withColumn("label", F.coalesce("label", "id")))
@@ -69,10 +70,10 @@ class JaccardJoin:
         the membership is ``doc_id`` and ``set_id``. A group of near copies has quadratically many links.
         """
         members, sets = self._distinct_sets(documents)
-        links = self._verified(self._candidates(self._prefixes(sets)), sets)
+        links = self._verified(self._candidates(self._prefixes(sets.members)), sets)
         return links.select("one", "other", "similarity"), members.selectExpr("doc_id", "id AS set_id")
 
-    def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, Lookup]:
         """Every document with the ``id`` of its set, and the distinct sets that may have links."""
         sieved = sieved_sets(documents, self.shingle_words, self.percent)
         passed = sieved.where("digest IS NOT NULL")
@@ -80,7 +81,8 @@ class JaccardJoin:
         named = lookup_all(passed.drop("shingles"), [Lookup(names, ["digest"], spread_by=["doc_id"])])
         alone = sieved.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS id")
         sets = passed.selectExpr("doc_id AS id", "size", "shingles").join(names, "id", "left_semi")
-        return stored(alone.unionByName(named.drop("digest"))), stored(sets.dropDuplicates(["id"]))
+        (by_id,) = measured([Lookup(stored(sets.dropDuplicates(["id"])), ["id"])])
+        return stored(alone.unionByName(named.drop("digest"))), by_id
 
     def _needed(self) -> Column:
         """The fewest shingles that a set shares with any set that it is linked to."""
@@ -103,7 +105,7 @@ class JaccardJoin:
     def _entries(self, prefixes: DataFrame, subset_size: int = 1) -> DataFrame:
         """A row for each subset of each prefix, keyed by ``signature``. Subsets of one make the inverted lists.
 
-        ``rest`` counts the shingles from the subset's first on: the overlap, at most, with a set that it first meets here.
+        ``rest`` counts the shingles from the subset's first on. It bounds the overlap with a set first met here.
         """
         entries = prefixes.select("*", F.posexplode("prefix").alias("last", "signature"))
         entries = entries.withColumn("rest", F.col("shared") - F.col("last")).where(F.col("rest") >= self._needed())
@@ -138,8 +140,10 @@ class JaccardJoin:
     def _cheapest_boundary(self, prefixes: DataFrame) -> int:
         """The size from which sets scan lists: below it, enumerating their subsets costs less in all."""
         size_class = F.floor(F.log2("size") * SIZE_CLASSES_PER_DOUBLING).alias("size_class")
-        subsets = math.prod(F.greatest(F.size("prefix") - taken, F.lit(0)) / (taken + 1) for taken in range(self.subset_size))
-        parts = self._entries(prefixes).groupBy("signature", "label").agg(F.max("size").alias("size"), F.count("*").alias("n"))
+        choices = [F.greatest(F.size("prefix") - taken, F.lit(0)) / (taken + 1) for taken in range(self.subset_size)]
+        subsets = math.prod(choices)
+        by_label = self._entries(prefixes).groupBy("signature", "label")
+        parts = by_label.agg(F.max("size").alias("size"), F.count("*").alias("n"))
         scanned = (F.pow(F.sum("n"), 2) - F.sum(F.pow("n", 2))) / 2 + F.sum("n")
         lists = parts.groupBy("signature").agg(F.max("size").alias("size"), scanned.alias("saving"))
         savings = lists.select(size_class, "saving").union(prefixes.select(size_class, -subsets))
@@ -163,7 +167,8 @@ class JaccardJoin:
 
         def tiled(side: DataFrame, name: str, own: str, every: str) -> DataFrame:
             entry = F.struct("id", "label", "size", "rest", "seeks", F.expr("label = commonest AS is_common"))
-            places = [F.pmod(F.xxhash64("id"), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)]
+            all_tiles = F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
+            places = [F.pmod(F.xxhash64("id"), own).alias(own), all_tiles]
             return side.select("signature", entry.alias(name), *places)
 
         others = tiled(listed.where("label != commonest"), "a", "rows", "columns")
@@ -174,12 +179,12 @@ class JaccardJoin:
         labels = ["least(a.label, b.label) AS one_label", "greatest(a.label, b.label) AS other_label"]
         return near.selectExpr(*ends, *labels).distinct()
 
-    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, sets: Lookup) -> DataFrame:
         """The pairs ``one`` and ``other`` that are linked, with their ``similarity``."""
-        ends = [Lookup(sets.selectExpr(f"id AS {end}", f"shingles AS {end}_set"), [end]) for end in ("one", "other")]
-        overlap = F.size(F.array_intersect("one_set", "other_set")).cast("long")
-        sizes = F.size("one_set").cast("long") + F.size("other_set")
-        linked = lookup_all(stored(pairs), ends).where(self._may_link(overlap, sizes))
+        ends = [sets.renamed(end, f"{end}_size", f"{end}_set") for end in ("one", "other")]
+        common = evaluated_once(F.size(F.array_intersect("one_set", "other_set")).cast("long"))
+        overlap, sizes = F.col("overlap"), F.col("one_size") + F.col("other_size")
+        linked = lookup_all(stored(pairs), ends).withColumn("overlap", common).where(self._may_link(overlap, sizes))
         return stored(linked.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity")))
 
 

@@ -21,24 +21,24 @@ from pyspark.sql import functions as F
 from tillhouse.llm.scratch import stored
 from tillhouse.llm.texts import (
     MEBIBYTE,
-    bounded_batches,
+    as_bytes,
     extend_hashes,
     offsets_of,
     run_starts,
     sorted_distinct,
     split_words,
+    text_batches,
     utf8,
 )
 from tillhouse.session import shuffle_partitions
 
-BATCH_BYTES = 4 * MEBIBYTE
-TEXT_BYTES_PER_OWNER = 8 * MEBIBYTE
+TEXT_BYTES_PER_OWNER = 4 * MEBIBYTE
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words, A to Z lower-cased. Fewer words make one run, and none none."""
     words = split_words([text.lower() for text in texts])
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)[words.entries]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.entries]
     runs = [hashes]
     for shift in range(1, width):
         runs.append(extend_hashes(runs[-1][:-1], hashes[shift:]))
@@ -85,7 +85,7 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for batch in batches:
         done = 0
-        for texts in bounded_batches(batch["text"].to_pylist(), BATCH_BYTES):
+        for texts in text_batches(batch["text"]):
             yield batch.slice(done, len(texts)), texts
             done += len(texts)
 
