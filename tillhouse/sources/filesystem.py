@@ -33,6 +33,10 @@ class SharedPath:
         """The bytes of the file, or of all files in the folder and below."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. This is only for working folders that the caller has just made."""
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._fs.open(self._path)
