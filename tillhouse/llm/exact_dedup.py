@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm import golomb
-from tillhouse.llm.scratch import stored
+from tillhouse.llm.scratch import keeping_only_the_result, stored
 from tillhouse.llm.texts import offsets_of, run_starts, utf8
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.session import shuffle_partitions
@@ -32,6 +32,7 @@ ANSWER = "sender int, owner long, bitmap binary"
 SCREENED = "doc_id long, text_sha256 string, suspect binary"
 
 
+@keeping_only_the_result
 def exact_duplicates(documents: DataFrame, false_alarm_rate: float = 1 / 1024) -> DataFrame:
     """Group the documents whose texts are the same bytes; the one with the greatest ``doc_id`` stays.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import evaluated_once
-from tillhouse.llm.scratch import stored
+from tillhouse.llm.scratch import keeping_only_the_result, stored
 from tillhouse.llm.shingles import sieved_sets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import Lookup, lookup_all, measured
@@ -46,6 +46,7 @@ class JaccardJoin:
     crowd: int = 16
     tile: int = 1024
 
+    @keeping_only_the_result
     def groups(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to."""
         members, sets = self._distinct_sets(documents)

@@ -1,10 +1,18 @@
-"""Intermediate tables of the corpus operators, kept where they outlive any executor."""
+"""Intermediate tables of the corpus operators, kept where they outlive any executor and only as long as needed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+
 from pyspark.sql import DataFrame
 
-from tillhouse.session import session_settings, write_out
+from tillhouse.session import new_folder, session_settings
+from tillhouse.sources.filesystem import SharedPath
+
+Arguments = ParamSpec("Arguments")
 
 STEP_SETTINGS = {
     # Nothing reads a step's shuffle files once its table is written, so Spark may release them at once.
@@ -13,8 +21,34 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_written: ContextVar[list[SharedPath]] = ContextVar("written")
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a table under ``spark.checkpoint.dir``."""
-    with session_settings(rows.sparkSession, STEP_SETTINGS):
-        return write_out(rows)
+    """Compute ``rows`` once, as a table in a new folder under ``spark.checkpoint.dir``."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    _written.get([]).append(SharedPath(spark, folder))
+    with session_settings(spark, STEP_SETTINGS):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def keeping_only_the_result(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store its result, and then remove the tables that it has ``stored`` on the way."""
+
+    @wraps(compute)
+    def tidy(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        folders: list[SharedPath] = []
+        token = _written.set(folders)
+        try:
+            result = stored(compute(*arguments, **options))
+            kept = folders.pop()
+        finally:
+            _written.reset(token)
+            for folder in folders:
+                folder.remove()
+        _written.get([]).append(kept)
+        return result
+
+    return tidy

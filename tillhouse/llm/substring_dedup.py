@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.scratch import stored
+from tillhouse.llm.scratch import keeping_only_the_result, stored
 from tillhouse.llm.suffix_array import repeated_starts
 from tillhouse.llm.texts import (
     HASH_FACTOR,
@@ -45,6 +45,8 @@ ROWS_AT_ONCE = 256
 WINDOWS_AT_ONCE = 16_384
 # Small buckets are sorted together, in blocks that suit the processor's cache.
 BLOCK_BYTES = 96 * 1024
+# Texts meet their few numbers through a hash table of the latter, which spares sorting the texts.
+UNSORTED_JOIN = "shuffle_hash"
 
 # All places count bytes from the start of the document. ``origin`` is where the stretch that was cut begins.
 PIECE = "doc_id long, origin long, start long, stop long, anchor long, recurs boolean, digest binary"
@@ -69,13 +71,18 @@ def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int =
     stretches = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("origin"), utf8("text").alias("data")
     )
-    spans = union_all(_repeated_spans(stretches, length, bucket_bytes))
-    found = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("removed_spans"))
+    found = _spans_by_document(stretches, length, bucket_bytes).hint(UNSORTED_JOIN)
     cut_out = F.udf(_cut_out, REMOVAL, useArrow=True).asNondeterministic()
     joined = documents.drop("removed_spans").join(found, "doc_id", "left")
     return with_fields(joined, cut_out(utf8("text"), "removed_spans"))
 
 
+@keeping_only_the_result
+def _spans_by_document(stretches: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+    spans = union_all(_repeated_spans(stretches, length, bucket_bytes))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("removed_spans"))
+
+
 def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Iterator[DataFrame]:
     """Spans that together cover exactly the repeated windows. They may overlap."""
     slack = 2 * length // 3
@@ -121,7 +128,7 @@ def _open_buckets(kinds: DataFrame) -> DataFrame:
 def _fetched(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
     """The pieces with their bytes, as stretches of their own."""
     wanted = pieces.groupBy("doc_id", "origin").agg(F.collect_list(F.array("anchor", "start", "stop")).alias("wanted"))
-    return stretches.join(wanted, ["doc_id", "origin"]).mapInArrow(_slice, STRETCH)
+    return stretches.join(wanted.hint(UNSORTED_JOIN), ["doc_id", "origin"]).mapInArrow(_slice, STRETCH)
 
 
 def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
