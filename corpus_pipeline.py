@@ -14,7 +14,7 @@ from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.packing import cut_into_pieces, pack_pieces
 from tillhouse.llm.quality_classifier import fit_quality_network
 from tillhouse.llm.queries import PACKING_TOKENIZER_FILE, QUALITY_THRESHOLD, read_documents, read_training_labels
-from tillhouse.llm.scratch import stored
+from tillhouse.llm.scratch import keeping_only_the_result, stored
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.operators.lookup import lookup
@@ -67,11 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is written as Parquet, and kept until the next is."""
+
+    @keeping_only_the_result
+    def through(stages: list) -> DataFrame:
+        *earlier, (_, stage) = stages
+        return stage(spark, through(earlier) if earlier else read_documents(spark, sf_dir), sf_dir)
+
+    return through(STAGES)
 
 
 def _survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
