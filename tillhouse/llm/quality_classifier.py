@@ -26,7 +26,7 @@ FILTER_WIDTH = 4
 EMBEDDING_SIZE = 8
 FILTERS = 64
 HIDDEN_UNITS = 32
-CHUNKS_AT_ONCE = 8
+CHUNKS_AT_ONCE = 16
 DOCUMENTS_PER_STEP = 48
 CHUNKS_PER_VISIT = 2
 
@@ -94,10 +94,16 @@ class QualityNetwork(NamedTuple):
         return network
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
-        """The convolution: the response of every filter, by position and chunk."""
-        window_bytes = sliding_window_view(chunks.T, FILTER_WIDTH, axis=0)
-        windows = self.embedding.take(window_bytes, axis=0).reshape(-1, FILTER_WIDTH * EMBEDDING_SIZE)
-        return (windows @ self.filters).reshape(-1, len(chunks), FILTERS)
+        """The convolution: the response of every filter, by position and chunk.
+
+        There are only 256 bytes, so what each adds at each place in a window is multiplied out once and looked up.
+        """
+        shares = self.embedding @ self.filters.reshape(FILTER_WIDTH, EMBEDDING_SIZE, FILTERS)
+        by_position, windows = chunks.T.astype(np.intp, order="C"), CHUNK_BYTES - FILTER_WIDTH + 1
+        responses = shares[0].take(by_position[:windows], axis=0)
+        for place in range(1, FILTER_WIDTH):
+            responses += shares[place].take(by_position[place : place + windows], axis=0)
+        return responses
 
     def _logits(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden units of each chunk and the logit of each document."""
