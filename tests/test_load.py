@@ -9,7 +9,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows
@@ -187,9 +186,15 @@ def test_random_quotes_give_the_same_record_boundaries_at_every_size(spark, land
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "70", "spark.sql.files.openCostInBytes": "0"}):
         in_blocks = read_records(spark, sizes, whole_file_bytes=0)
     whole = read_records(spark, sizes).withColumn("fields", split_fields("record_text"))
-    unless_broken = whole.withColumn("record_text", F.when(covers("fields", "record_text"), F.col("record_text")))
-    columns = (SOURCE_FILE, "record_no", "record_text")
-    assert_same_rows(in_blocks.select(*columns).collect(), unless_broken.select(*columns).collect())
+    texts = {(row[SOURCE_FILE], row.record_no): row.record_text for row in in_blocks.collect()}
+    records = whole.withColumn("is_quoted_well", covers("fields", "record_text")).collect()
+    header_fields = {row[SOURCE_FILE]: len(row.fields) for row in records if row.record_no == 0 and row.is_quoted_well}
+    assert len(texts) == len(records)
+    for row in records:
+        allowed = {row.record_text} if row.is_quoted_well else {None}
+        if "\n" in row.record_text and len(row.fields) != header_fields.get(row[SOURCE_FILE]):
+            allowed.add(None)
+        assert texts[row[SOURCE_FILE], row.record_no] in allowed
 
 
 def test_a_valid_field_of_any_length_loads(store, landing):
@@ -199,8 +204,11 @@ def test_a_valid_field_of_any_length_loads(store, landing):
     assert store[SOURCE_A.table].selectExpr("max(length(product_description))").first()[0] == len(description)
 
 
-def test_a_quote_that_never_closes_is_not_gathered(spark, landing):
-    write_file(landing / "large.csv", HEADER, csv_record(sale(), store_name='"open'), *[csv_record(sale())] * 100)
+@pytest.mark.parametrize("size", ["12", '12"'], ids=["never closed", "closed by another stray quote"])
+def test_the_lines_after_a_stray_quote_are_not_gathered(spark, landing, size):
+    opening, last = csv_record(sale(), store_name='"open'), csv_record(sale(), product_size=size)
+    write_file(landing / "large.csv", HEADER, opening, *[csv_record(sale())] * 100, last)
     sizes = {row.path: row.length for row in list_files(spark, str(landing)).collect()}
-    parsed = parse_records(read_records(spark, sizes, whole_file_bytes=0).where("record_no > 0"), SOURCE_A)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        parsed = parse_records(read_records(spark, sizes, whole_file_bytes=0).where("record_no > 0"), SOURCE_A)
     assert parsed.select("record_no", "record_text", "reason").collect() == [(1, None, "shape")]

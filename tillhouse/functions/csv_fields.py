@@ -48,6 +48,12 @@ def line_outcome(line: Column, in_quotes: bool) -> Column:
     )
 
 
+def count_separators(part: Column, in_quotes: Column) -> Column:
+    """The commas outside quotes in a part of a record, which may start and end inside a quoted field."""
+    text = F.concat(F.when(in_quotes, '"').otherwise(""), part)
+    return F.length(F.regexp_replace(text, r'"[^"]*+"?|[^",]++', ""))
+
+
 def split_fields(record: str) -> Column:
     """The raw fields of a record, up to the first whose quoting is broken."""
     return F.regexp_extract_all(F.concat(F.col(record), F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)

@@ -17,10 +17,10 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import BREAKS, GOES_ON, line_outcome, split_records
+from tillhouse.functions.csv_fields import BREAKS, GOES_ON, count_separators, line_outcome, split_records
 from tillhouse.operators.lookup import Lookup, lookup, lookup_all
 from tillhouse.operators.sets import union_all
-from tillhouse.schemas import SOURCE_FILE, Source
+from tillhouse.schemas import SALE_COLUMNS, SOURCE_FILE, Source
 from tillhouse.session import materialize, new_folder
 from tillhouse.sources.csv_records import attach_layouts, with_layout
 from tillhouse.sources.dataset import read_csv_archive
@@ -69,7 +69,7 @@ def read_records(spark: SparkSession, sizes: Mapping[str, int], whole_file_bytes
     """``source_file``, ``record_no``, ``record_text`` and ``layout`` of every record of the files.
 
     ``sizes`` maps the path of each file to its length. Records may end in LF or CR LF and be of any length.
-    In a large file, the lines of a record with broken quoting are not gathered, and its text is null.
+    In a large file, the lines of a record that is plainly broken are not gathered, and its text is null.
     """
     small = {path for path, size in sizes.items() if size <= whole_file_bytes and not path.endswith("/")}
     parts = []
@@ -153,9 +153,10 @@ def _records_of_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _fragments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each block holds of each record, and the records whose quoting breaks or never closes.
+    """What each block holds of each record, and the records that are known to be broken without being gathered.
 
-    A fragment has an ``index`` in its block, a ``value``, and 1 if its record ``ends`` there.
+    A fragment has an ``index`` in its block, a ``value``, and 1 if its record ``ends`` there. A record is broken if
+    its quoting breaks or never closes, or if it spans blocks with a number of fields that suits neither source.
     """
     parts = materialize(
         _with_outcomes(lines)
@@ -168,6 +169,7 @@ def _fragments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.bool_or(F.col("outcome") == BREAKS).alias("breaks"),
             F.count("*").alias("lines"),
             F.min("place").alias("place"),
+            F.min_by("in_quotes", "place").alias("in_quotes"),
         )
     )
     blocks = parts.groupBy(*BLOCK).agg(F.sum("ends").alias("ends"))
@@ -177,8 +179,13 @@ def _fragments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.expr("bool_or(breaks) OR max(ends) = 0 AS is_broken"),
         F.sum("lines").alias("lines"),
         F.min(F.struct("block", "place")).alias("first_line"),
+        F.count("*").alias("blocks"),
+        (F.sum(count_separators(F.col("value"), F.col("in_quotes"))) + 1).alias("fields"),
     )
-    return fragments, materialize(doubtful.where("is_broken"))
+    doubtful = materialize(doubtful)
+    headers = doubtful.where("record_no = 0").selectExpr(SOURCE_FILE, "fields AS header_fields")
+    misshapen = f"blocks > 1 AND fields NOT IN (header_fields, {len(SALE_COLUMNS)})"
+    return fragments, lookup(doubtful, headers, [SOURCE_FILE]).where(f"is_broken OR ({misshapen})")
 
 
 def _with_outcomes(lines: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def _with_outcomes(lines: DataFrame) -> DataFrame:
 
     counted = started.withColumn("flips", F.col("carried") + _before(F.sum(flips), BLOCK, "place"))
     in_quotes = (F.col("flips") - _before(last_reset, BLOCK, "place")) % 2 == 1
-    return counted.withColumn("outcome", F.when(in_quotes, F.col("inside")).otherwise(F.col("outside")))
+    return counted.withColumn("in_quotes", in_quotes).withColumn("outcome", F.expr("if(in_quotes, inside, outside)"))
 
 
 def _before(aggregate: Column, within: Sequence[str], order: str) -> Column:
