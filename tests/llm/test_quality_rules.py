@@ -51,9 +51,10 @@ def test_base_measures(spark, references):
 
 
 def test_references_count_every_word(spark):
-    corpus = literal_rows(spark, [("a a a b\nb", None), ("a B c? ##", None)], SCHEMA)
-    (reference,) = language_references(corpus, min_words=1).collect()
-    assert (reference.lang, reference.common_words) == ("und", ["a", "b", "B"])
+    corpus = literal_rows(spark, [("a a a b\nb", "ka"), ("a B c? ##", "ka"), ("any", None)], SCHEMA)
+    reference, mixture = sorted(language_references(corpus, min_words=1).collect())
+    assert (mixture.lang, mixture.word_shares, mixture.class_shares[-1]) == ("und", None, 1)
+    assert (reference.lang, reference.common_words) == ("ka", ["a", "b", "B"])
     assert reference.word_shares == pytest.approx([4 / 9, 2 / 9, 1 / 9, 0, 0, 0, 2 / 9])
     assert reference.class_shares == pytest.approx([2 / 11, 1 / 11, 0, 0, 1 / 11, 0, 7 / 11])
 

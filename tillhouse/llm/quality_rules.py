@@ -35,8 +35,8 @@ WINDOW_WORDS = 3
 def language_references(documents: DataFrame, min_words: int = 1000) -> DataFrame:
     """Per ``lang``, counted over all its documents: the ``common_words``, ``word_shares`` and ``class_shares``.
 
-    The last word share is that of all other words. Documents without a ``lang`` form the language 'und'.
-    A language with fewer than ``min_words`` words gets no reference.
+    The last word share is that of all other words. Documents without a ``lang`` form the language 'und', which
+    may be a mixture and so gets no word shares. A language with fewer than ``min_words`` words gets no reference.
     """
     words = documents.select(_language(F.col("lang")).alias("lang"), F.explode(_words(F.col("text"))).alias("word"))
     counts = stored(words.groupBy("lang", "word").count())
@@ -53,7 +53,8 @@ def language_references(documents: DataFrame, min_words: int = 1000) -> DataFram
         F.array(*[F.sum(F.when(F.col("rank") <= last, F.col("count"))) for last in RANK_BANDS]).alias("up_to_band"),
     )
     bands = _bands(F.col("up_to_band"), F.col("total"))
-    word_shares = F.transform(bands, lambda count: count / F.col("total")).alias("word_shares")
+    is_one_language = F.col("lang") != UNKNOWN_LANGUAGE
+    word_shares = F.when(is_one_language, F.transform(bands, lambda count: count / F.col("total"))).alias("word_shares")
     references = totals.where(F.col("total") >= min_words).join(lists, "lang")
     return stored(references.select("lang", "common_words", word_shares, "class_shares"))
 
@@ -110,7 +111,7 @@ class DivergenceRules:
 
 
 def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
-    """The distance between two distributions that are given as arrays of their shares in the same bins."""
+    """The distance between two distributions that are given as arrays of their shares in the same bins, or null."""
 
     def surprise(share: Column, other: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
