@@ -59,10 +59,13 @@ def test_repeats_of_400_bytes(spark):
     assert_as_brute_force(spark, texts, 400)
 
 
-def test_a_passage_in_many_surroundings_is_divided_until_its_buckets_fit(spark, as_if_large):
+def test_a_passage_in_many_surroundings_is_divided_until_its_buckets_fit(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.substring_dedup.BLOCK_BYTES", 200)
+    monkeypatch.setattr("tillhouse.llm.suffix_array.MAX_SYMBOLS", 200)
     dice = random.Random(1)
     texts = [f"{prose(n, 9)} {prose('hot', 12)[n % 5 :]} {prose(-n, 9)}" for n in range(60)]
     texts += ["".join(dice.choices("ab", [9, 1], k=dice.randrange(200))) for _ in range(40)]
+    texts += ["-" * length for length in range(28, 50)]
     assert_as_brute_force(spark, texts, 30, bucket_bytes=200)
 
 

@@ -153,7 +153,8 @@ def _pieces(data: bytes, place: int, length: int, slack: int) -> Iterator[tuple]
     """Runs of windows with one anchor, which is ``slack`` bytes shorter than a window."""
     hashes = _fold_windows((np.frombuffer(data, np.uint8) + np.uint64(1)) * HASH_FACTOR, length - slack, extend_hashes)
     least = _fold_windows(hashes, slack + 1, np.minimum)
-    starts = np.flatnonzero(run_starts(least))
+    # Without slack each window is a piece, or runs of one byte would fill a bucket with all their lengths.
+    starts = np.flatnonzero(run_starts(least)) if slack else np.arange(len(least))
     anchors = least[starts]
     # Two windows of one piece can be equal only if its anchor occurs twice.
     low = np.sort(hashes[hashes <= anchors.max()])
