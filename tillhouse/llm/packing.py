@@ -23,13 +23,14 @@ from tillhouse.llm.tokens import ID_TYPE, WordCache
 
 # The tokenizer keeps about a hundred bytes per token, so it is given this much text at a time.
 TOKENIZER_CALL_BYTES = 4096
+PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize each document, add ``end_id``, and cut what exceeds ``capacity`` so that only the first piece is short.
 
     Returns a stored table of ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids`` (little-endian 32-bit integers). The strings of special tokens count as ordinary text.
+    and ``ids`` (little-endian 32-bit integers). Special tokens' strings are ordinary text, and invalid UTF-8 is U+FFFD.
 
     A null or empty text is one piece that holds ``end_id``, and long texts are tokenized whole. A repeated row
     gives its pieces again, a null ``doc_id`` is carried along, other columns are ignored, and no rows give no rows.
@@ -40,7 +41,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
         encode = _encoder(Tokenizer.from_str(definition))
         return (_pieces(encode(texts), capacity, end_id) for texts in batches)
 
-    cut = map_texts("text", task, "array<struct<piece: int, start: long, length: long, ids: binary>>")
+    cut = map_texts(F.make_valid_utf8("text"), task, PIECES)
     return stored(documents.select("doc_id", cut.alias("pieces")).select("doc_id", F.inline("pieces")))
 
 
