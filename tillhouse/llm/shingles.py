@@ -55,7 +55,9 @@ def sieved_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     each set's private shingles over the whole corpus; a hash collision can only let more sets through.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    counted = texts.join(_private_counts(texts.where("doc_id IS NOT NULL"), width), "doc_id", "left")
+    counts = _private_counts(texts.where("doc_id IS NOT NULL"), width)
+    # There is a count per document, so they are never broadcast. A hash join spares sorting the texts.
+    counted = texts.join(counts.hint("shuffle_hash"), "doc_id", "left")
     sets = partial(_sets, width=width, percent=percent)
     return stored(counted.mapInArrow(sets, "doc_id long, size long, digest binary, shingles array<long>"))
 
