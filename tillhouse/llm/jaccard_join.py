@@ -25,6 +25,8 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import Lookup, lookup_all, measured
 
 SIZE_CLASSES_PER_DOUBLING = 4
+# Costs are estimated on one in this many shingles. The sample steers the work and never decides a link.
+COST_SAMPLE_ONE_IN = 17
 
 
 @dataclass(frozen=True)
@@ -103,13 +105,15 @@ class JaccardJoin:
         prefix = F.slice("ranked", 1, (spare + self.subset_size).cast("int")).alias("prefix")
         return stored(ordered.where(spare >= 0).select("id", "size", "shared", prefix, F.col("id").alias("label")))
 
-    def _entries(self, prefixes: DataFrame, subset_size: int = 1) -> DataFrame:
+    def _entries(self, prefixes: DataFrame, subset_size: int = 1, one_in: int = 1) -> DataFrame:
         """A row for each subset of each prefix, keyed by ``signature``. Subsets of one make the inverted lists.
 
         ``rest`` counts the shingles from the subset's first on. It bounds the overlap with a set first met here.
+        For estimates, ``one_in`` samples the first shingles.
         """
         entries = prefixes.select("*", F.posexplode("prefix").alias("last", "signature"))
         entries = entries.withColumn("rest", F.col("shared") - F.col("last")).where(F.col("rest") >= self._needed())
+        entries = entries.where(F.col("signature") % one_in == 0)
         for _ in range(subset_size - 1):
             later = F.posexplode(F.slice("prefix", F.col("last") + 2, F.size("prefix"))).alias("step", "shingle")
             grown = {"last": F.col("last") + F.col("step") + 1, "signature": F.xxhash64("signature", "shingle")}
@@ -139,16 +143,16 @@ class JaccardJoin:
         return self._pairs_across_labels(subsets.unionByName(inverted))
 
     def _cheapest_boundary(self, prefixes: DataFrame) -> int:
-        """The size from which sets scan lists: below it, enumerating their subsets costs less in all."""
-        size_class = F.floor(F.log2("size") * SIZE_CLASSES_PER_DOUBLING).alias("size_class")
+        """The size from which sets scan lists: below it, going by subsets costs less in all.
+
+        Counting the subsets gives an upper limit. But near copies that share a list also share many subsets,
+        so up to that limit both ways are then tried on a sample of the shingles.
+        """
         choices = [F.greatest(F.size("prefix") - taken, F.lit(0)) / (taken + 1) for taken in range(self.subset_size)]
-        subsets = math.prod(choices)
-        by_label = self._entries(prefixes).groupBy("signature", "label")
-        parts = by_label.agg(F.max("size").alias("size"), F.count("*").alias("n"))
-        scanned = (F.pow(F.sum("n"), 2) - F.sum(F.pow("n", 2))) / 2 + F.sum("n")
-        lists = parts.groupBy("signature").agg(F.max("size").alias("size"), scanned.alias("saving"))
-        savings = lists.select(size_class, "saving").union(prefixes.select(size_class, -subsets))
-        return cheapest_boundary(dict(savings.groupBy("size_class").sum("saving").collect()))
+        limit = _best_boundary(_list_costs(self._entries(prefixes)), prefixes.select("size", math.prod(choices)))
+        small = prefixes.where(F.col("size") < limit)
+        trials = [_list_costs(self._entries(small, size, COST_SAMPLE_ONE_IN)) for size in (1, self.subset_size)]
+        return _best_boundary(*trials) if limit else 0
 
     def _pairs_across_labels(self, entries: DataFrame) -> DataFrame:
         """Pair the entries of each list, tile by tile. Those with the list's commonest label never meet each other."""
@@ -189,6 +193,20 @@ class JaccardJoin:
         return stored(linked.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity")))
 
 
+def _list_costs(entries: DataFrame) -> DataFrame:
+    """For each list, the ``size`` of its largest set and its ``cost``: its entries and its pairs across labels."""
+    parts = entries.groupBy("signature", "label").agg(F.max("size").alias("size"), F.count("*").alias("n"))
+    cost = (F.pow(F.sum("n"), 2) - F.sum(F.pow("n", 2))) / 2 + F.sum("n")
+    return parts.groupBy("signature").agg(F.max("size").alias("size"), cost.alias("cost")).drop("signature")
+
+
+def _best_boundary(by_lists: DataFrame, by_subsets: DataFrame) -> int:
+    """The cheapest boundary, given rows of set size and cost for either way."""
+    savings = by_lists.union(by_subsets.toDF("size", "cost").withColumn("cost", -F.col("cost")))
+    by_class = savings.groupBy(F.floor(F.log2("size") * SIZE_CLASSES_PER_DOUBLING)).sum("cost")
+    return cheapest_boundary(dict(by_class.collect()))
+
+
 def cheapest_boundary(savings: dict[int, float]) -> int:
     """The least set size above the size classes that together save the most by enumerating subsets."""
     totals, total = Counter({0: 0.0}), 0.0
