@@ -8,9 +8,9 @@ again only after it has changed. Equal content under another path loads again.
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Mapping
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.numbering import number_rows
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_FILE, Source, check_schema
-from tillhouse.session import concurrently, literal_rows, materialize
+from tillhouse.session import concurrently, literal_rows, materialize, new_folder
 from tillhouse.sources.csv_files import list_files, listed_files, read_records
 from tillhouse.sources.csv_records import parse_records
 from tillhouse.sources.store import Change, ConflictError, TableStore
@@ -79,18 +79,14 @@ def load_files(
     """
     prepare_staging(staging, source)
     ledger = staging.versions()[ledger_table(source)]
-    waiting = number_rows(_waiting(listing, staging.read(ledger)), "place", after=-1)
     done = Counter()
-    for first in count(0, files_per_commit):
-        files = waiting.where(F.col("place").between(first, first + files_per_commit - 1)).drop("place")
-        if sizes := dict(files.select(SOURCE_FILE, "file_bytes").collect()):
-            with staging.change() as change:
-                if change.base[ledger_table(source)] != ledger:
-                    raise ConflictError(f"Another job is loading files into {source.table}; run this one again")
-                done += _load_portion(files, read_records(staging.spark, sizes), change, source)
-            ledger = change.written[ledger_table(source)]
-        if len(sizes) < files_per_commit:
-            break
+    for files in _portions(materialize(_waiting(listing, staging.read(ledger))), files_per_commit):
+        records = read_records(staging.spark, dict(files.select(SOURCE_FILE, "file_bytes").collect()))
+        with staging.change() as change:
+            if change.base[ledger_table(source)] != ledger:
+                raise ConflictError(f"Another job is loading files into {source.table}; run this one again")
+            done += _load_portion(files, records, change, source)
+        ledger = change.written[ledger_table(source)]
     if done[REJECTED]:
         log.warning("Rejected %d files; the table %s tells why", done[REJECTED], ledger_table(source))
     return done
@@ -110,6 +106,17 @@ def _waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger, settled, "left_anti")
 
 
+def _portions(files: DataFrame, size: int) -> list[DataFrame]:
+    """The files in groups of ``size``. Several groups are stored apart, so that none has to scan them all."""
+    count = math.ceil(files.count() / size)
+    if count <= 1:
+        return [files] * count
+    folder = new_folder(files.sparkSession, "waiting")
+    numbered = number_rows(files, "portion", after=-1).withColumn("portion", F.expr(f"portion DIV {size}"))
+    numbered.write.partitionBy("portion").parquet(folder)
+    return [files.sparkSession.read.schema(files.schema).parquet(f"{folder}/portion={n}") for n in range(count)]
+
+
 def _load_portion(files: DataFrame, records: DataFrame, change: Change, source: Source) -> Counter:
     """Read the files twice, to check and then to store them, so that no unchecked rows need parking."""
     parsed = parse_records(records, source)
