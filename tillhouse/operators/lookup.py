@@ -8,8 +8,10 @@ holds back the rows which can't match.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -173,31 +175,32 @@ def _shuffled_joins(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Seque
     return rows.drop("_spread")
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[DataFrame]:
-    """For each lookup, the hashes of the keys that fill more than one slice, and their slice counts.
+def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
+    """For each lookup, the hashes of the keys that fill more than one slice, by their slice count, a power of two.
 
-    All rows together make a fixed number of slices, so each list has fewer rows than that.
+    All rows together make a fixed number of slices, so each lookup has fewer hot keys than that.
     """
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hashes = F.array(*[F.xxhash64(*entry.on) for entry in lookups])
-    probe = rows.sample(PROBE_FRACTION, seed=0).select(F.posexplode(hashes).alias("index", "_hash"))
-    counts = materialize(probe.groupBy("index", "_hash").count())
+    probe = rows.sample(PROBE_FRACTION, seed=0).select(F.posexplode(hashes).alias("index", "hash"))
+    counts = materialize(probe.groupBy("index", "hash").count())
     probed_rows = counts.where("index = 0").agg(F.sum("count")).first()[0] or 0
     slice_rows = max(probed_rows / slices, 1)
-    hot = counts.where(F.col("count") > slice_rows).withColumn("_slices", F.ceil(F.col("count") / slice_rows))
-    return [hot.where(F.col("index") == index).select("_hash", "_slices") for index in range(len(lookups))]
+    hot = [defaultdict(list) for _ in lookups]
+    for index, key_hash, count in sorted(counts.where(F.col("count") > slice_rows).collect()):
+        hot[index][1 << math.ceil(math.log2(count / slice_rows))].append(key_hash)
+    return hot
 
 
-def _salted_join(rows: DataFrame, entry: Lookup, hot: DataFrame, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, entry: Lookup, hot: Mapping[int, Sequence[int]], how: str) -> DataFrame:
     """Shuffle join in which ``_spread`` deals a hot key's rows into slices, and its member joins each slice."""
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", F.xxhash64(*entry.on)).join(F.broadcast(hot), "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_slices")
-
-    slices = F.coalesce("_slices", F.lit(1))
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in entry.on)})"
+    slices = F.lit(1)
+    for count, hashes in hot.items():
+        listed = ", ".join(f"{value}L" for value in hashes)
+        slices = F.when(F.expr(f"{key_hash} IN ({listed})"), count).otherwise(slices)
     # Equal keys must hash alike on both sides, which takes equal types.
     members = entry.members.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in entry.on})
-    left = salted(rows, F.pmod("_spread", slices))
-    right = salted(members, F.explode(F.sequence(F.lit(0), slices - 1)))
+    left = rows.withColumn("_salt", F.pmod("_spread", slices))
+    right = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [*entry.on, "_salt"], how).drop("_salt")
