@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.linear_chain import Posterior
+from tillhouse.llm.scratch import stored
 from tillhouse.llm.texts import MEBIBYTE, Words, extend_hashes, map_texts, offsets_of, run_starts, split_words
 from tillhouse.llm.training import Adam, texts_of
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import top_per_group
 
 UNDETERMINED = "und"
@@ -156,10 +158,13 @@ def fit_language_tagger(
     Documents without a ``doc_id``, a ``lang`` or a letter are ignored. If none is left, every text is 'und'.
     """
     usable = documents.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    shuffled = [F.xxhash64("doc_id"), F.col("doc_id")]
-    ranked = top_per_group(usable.selectExpr("doc_id", "lang AS label"), "rank", ["label"], shuffled, rows_per_language)
+    labelled = usable.selectExpr("doc_id", "lang AS label")
+    # Only about twice as many as are wanted go on to be ranked, however common a language is.
+    counted = lookup(labelled, stored(labelled.groupBy("label").count()), ["label"])
+    thinned = counted.where(F.pmod(F.xxhash64("doc_id"), "count") < 2 * rows_per_language).drop("count")
+    ranked = top_per_group(thinned, "rank", ["label"], [F.hash("doc_id"), F.col("doc_id")], rows_per_language)
     sample = texts_of(usable, ranked.orderBy("rank", "label").drop("rank"), max_rows)
-    start = 1 + F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)))
+    start = 1 + F.pmod(F.hash("doc_id", "label"), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)))
     excerpt = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARACTERS)).cast("binary")
     rows = sorted(sample.select("label", excerpt).collect())
     return LanguageTagger.trained([label for label, _ in rows], _letter_words([text for _, text in rows]), steps)
