@@ -7,22 +7,28 @@ subset-sum search over the remaining lengths fills the rest as far as it can be
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.scratch import stored
-from tillhouse.llm.texts import as_bytes, binary_array, bounded_batches, map_texts, offsets_of
-from tillhouse.llm.tokens import ID_TYPE, WordCache
+from tillhouse.llm.texts import as_bytes, binary_array, map_texts, offsets_of
+from tillhouse.llm.tokens import ID_TYPE, SPLIT_PATTERN, WordCache
 
-# The tokenizer keeps about a hundred bytes per token, so it is given this much text at a time.
-TOKENIZER_CALL_BYTES = 4096
+# The time that tiktoken takes grows with the square of a word's length, so longer words aren't given to it.
+LONG_WORD_BYTES = 1024
+# A space and a byte that can't begin white space start a new match whatever comes before: such words can share a call.
+FRESH_STARTS = {bytes([0x20, byte]) for byte in range(0x21, 0x100) if byte not in b"\xc2\xe1\xe2\xe3"}
 PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -36,9 +42,10 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
     gives its pieces again, a null ``doc_id`` is carried along, other columns are ignored, and no rows give no rows.
     """
     definition = Tokenizer.from_file(tokenizer_path).to_str()
+    ranks = _merge_ranks(definition)
 
     def task(batches: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-        encode = _encoder(Tokenizer.from_str(definition))
+        encode = _encoder(definition, ranks)
         return (_pieces(encode(texts), capacity, end_id) for texts in batches)
 
     cut = map_texts(F.make_valid_utf8("text"), task, PIECES)
@@ -129,38 +136,61 @@ def _pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
     return pa.table([names, sequence_ids, offsets[by_length]], ["name", "sequence_id", "offset"])
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], pa.ListArray]:
-    """A function from texts to their ids, which works word by word if the tokenizer splits by the usual pattern."""
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[list[bytes]], pa.ListArray]:
+    """A function from texts to their ids. Given ``ranks``, it merges word by word in tiktoken, which is much faster."""
 
-    def ids_of(text: bytes) -> list[int]:
-        return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.encode_special_tokens = True
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
 
-    splitter = tokenizer.pre_tokenizer
-    is_usual = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if tokenizer.normalizer is not None or not is_usual:
-        return lambda texts: pa.array(map(ids_of, texts), pa.list_(pa.int32()))
+    def by_definition(text: str) -> list[int]:
+        return tokenizer().encode(text, add_special_tokens=False).ids
 
-    token_bytes = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
+    if ranks is None:
+        return lambda texts: pa.array([by_definition(text.decode()) for text in texts], pa.list_(pa.int32()))
+    by_rank = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
 
-    def encode_together(words: list[bytes]) -> list[bytes]:
-        ids = np.array(ids_of(b"".join(words)), ID_TYPE)
-        bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of([len(word) for word in words]))
+    def together(words: list[bytes]) -> list[bytes]:
+        ids = by_rank.encode_to_numpy(b"".join(words).decode(), disallowed_special=()).astype(ID_TYPE)
+        bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, words))))
         return as_bytes(binary_array(ids, bounds * ID_TYPE.itemsize))
 
+    def alone(word: bytes) -> bytes:
+        encode = by_rank.encode_ordinary if len(word) <= LONG_WORD_BYTES else by_definition
+        return np.array(encode(word.decode()), ID_TYPE).tobytes()
+
     def encode_words(words: list[bytes]) -> list[bytes]:
-        # A space and a visible character begin a new match whatever comes before, so such words can share a call.
-        chained = [word for word in words if b" !" <= word < b" \x7f"]
-        encoded = {}
-        for batch in bounded_batches(chained, TOKENIZER_CALL_BYTES):
-            encoded.update(zip(batch, encode_together(batch), strict=True))
-        return [encoded.get(word) or encode_together([word])[0] for word in words]
+        can_share = [word[:2] in FRESH_STARTS and len(word) <= LONG_WORD_BYTES for word in words]
+        shared = iter(together(list(compress(words, can_share))) if any(can_share) else ())
+        return [next(shared) if shares else alone(word) for word, shares in zip(words, can_share, strict=True)]
 
     return WordCache(encode_words).encode
 
 
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The ids by token bytes, if the tokenizer is plain byte-level BPE whose ids follow the order of its merges."""
+    parts = json.loads(definition)
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    is_plain = (
+        (model["type"], parts["normalizer"]) == ("BPE", None)
+        and [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+    merged = ["".join(pair) for pair in model.get("merges", [])]
+    if not is_plain or [model["vocab"].get(token) for token in merged] != list(range(256, 256 + len(merged))):
+        return None
+    # Such a vocabulary writes a visible byte as that character, and the others as the characters from 256 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    to_bytes = dict(enumerate(hidden, 256))
+    tokens = (*pre_tokenizers.ByteLevel.alphabet(), *merged)
+    return {token.translate(to_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 def _pieces(encoded: pa.ListArray, capacity: int, end_id: int) -> pa.ListArray:
     offsets = encoded.offsets.to_numpy().astype(np.int64)
     ids = np.insert(encoded.values.to_numpy().astype(ID_TYPE), offsets[1:], end_id)

@@ -54,8 +54,10 @@ class WordCache:
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         if self._bytes > self._limit:
             self._known, self._bytes = {}, 0
-        unseen = [word for word in words if word not in self._known]
+        found = list(map(self._known.get, words))
+        unseen = [word for word, ids in zip(words, found, strict=True) if ids is None]
         encoded = self._encode_words(unseen)
         self._known.update(zip(unseen, encoded, strict=True))
         self._bytes += ENTRY_OVERHEAD_BYTES * len(unseen) + sum(map(len, unseen)) + sum(map(len, encoded))
-        return [self._known[word] for word in words]
+        fresh = iter(encoded)
+        return [next(fresh) if ids is None else ids for ids in found]
