@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -64,8 +66,41 @@ def test_scores_equal_those_of_plain_markov_models(spark):
 
     urls = ["", "kaki", "ölber sch", "unseen ☃"]
     expected = [np.mean([log_likelihood(at, True) - log_likelihood(at, False) for at in events(url)]) for url in urls]
-    found = sorted(pages(spark, urls).select("page_id", model.log_ratio("url")).collect())
-    assert [score for _, score in found] == pytest.approx(expected, abs=1e-3)
+    found = dict(model.log_ratios(pages(spark, urls)).collect())
+    assert [found[url] for url in urls] == pytest.approx(expected, abs=1e-9)
+
+
+def test_counts_stay_exact_among_very_many_n_grams(spark, as_if_large):
+    dice = random.Random(0)
+    paths = ["".join(dice.choices("0123456789é🐕", k=7)) for _ in range(64_200)]
+    known = [(f"://{'ab'[n % 2]}/{path}", n % 2) for n, path in enumerate(paths[200:])]
+    unknown = [f"://c/{path}" for path in paths[:200]]
+
+    def grams(url):
+        marked = 6 * START + url + END
+        return [marked[at - order : at + 1] for at in range(6, len(marked)) for order in range(7)]
+
+    outcomes, contexts = (Counter(), Counter()), (Counter(), Counter())
+    for url, label in known:
+        if zlib.crc32(url.encode()) % 5:
+            outcomes[label].update(held := grams(url))
+            contexts[label].update(gram[:-1] for gram in held)
+
+    def log_likelihood(url, label):
+        chances = np.full(len(url) + 1, 1 / 256)
+        for place, gram in enumerate(grams(url)):
+            if contexts[0][gram[:-1]] + contexts[1][gram[:-1]] >= 8:
+                followed, seen = outcomes[label][gram], contexts[label][gram[:-1]]
+                chances[place // 7] = (followed + 4 * chances[place // 7]) / (seen + 4)
+        return np.log(chances).mean()
+
+    judged = filter_urls(pages(spark, unknown + [url for url, _ in known]), [Rule(ALLOW, "a"), Rule(BLOCK, "b")])
+    found = np.array([row.block_probability for row in sorted(judged.where("rule IS NULL").collect())])
+    exact, logits = [log_likelihood(url, 1) - log_likelihood(url, 0) for url in unknown], np.log(found / (1 - found))
+    # Calibration only stretches and shifts the scores.
+    line = np.polyfit(exact, logits, 1)
+    assert line[0] > 1
+    assert np.abs(logits - np.polyval(line, exact)).max() < 1e-6
 
 
 def test_urls_without_a_rule_go_with_those_they_resemble(spark):

@@ -2,29 +2,29 @@
 
 One variable-order Markov model learns the accepted URLs and one the rejected. A URL's score is the difference of
 their log-likelihoods per character, which a logistic curve fitted on held-out URLs turns into a probability.
-Counts cover all labelled URLs. They are kept in hashed tables of a fixed size, which bounds what tasks receive.
+Counts are exact: they stay a table keyed by the n-gram itself, which grows with the corpus, and scoring joins it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import bounded_batches, extend_hashes, lower_code_points, map_texts, utf8, with_fields
+from tillhouse.llm.scratch import keeping_only_the_result, stored
+from tillhouse.llm.texts import with_fields
 from tillhouse.llm.training import held_out, sigmoid
+from tillhouse.operators.lookup import lookup
 
 ALLOW, BLOCK = "allow", "block"
 # Control characters that mark the start and the end of a URL for the models.
 START, END = "\x02", "\x03"
 ALPHABET_SIZE = 256
-BATCH_BYTES = 256 * 1024
+KINDS = ("accepted", "rejected")
 # Calibration sees a histogram of the scores, which the smoothing bounds, with bins this wide.
 SCORE_BIN = 0.001
 
@@ -69,94 +69,104 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], block_from: float = 0.5
     the probability is 0.5, which allows. Repeated rows count and are returned each time; no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
-    model = fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))
+    chances = _rejection_probabilities(ruled.select(_url(), (F.col("verdict") == BLOCK).alias("rejected")))
+    found = lookup(ruled.select(_url(), F.struct("*").alias("row")), chances, ["url"], "left")
+    scored = found.select(F.col("row").withField("block_probability", F.col("probability")).alias("row"))
     judged = F.coalesce("verdict", F.when(F.col("block_probability") > block_from, BLOCK).otherwise(ALLOW))
-    return ruled.withColumn("block_probability", model.rejection_probability("url")).withColumn("verdict", judged)
+    return scored.select("row.*").withColumn("verdict", judged)
 
 
 class UrlModel(NamedTuple):
-    """The used ``slots`` of the hashed tables with their ``counts`` in accepted and in rejected URLs.
+    """The ``counts`` of each ``gram``, a context and the character after it, in ``accepted`` and ``rejected`` URLs.
 
     A character is predicted from up to ``order`` characters before it. Each context shifts the estimate of the
     next shorter one, which counts as ``smoothing`` observations. A context that both models together have seen
     fewer than ``min_context`` times is not used, so the order varies with the evidence.
     """
 
-    slots: np.ndarray
-    counts: np.ndarray
+    counts: DataFrame
     order: int
-    slot_bits: int
     smoothing: float = 4.0
     min_context: int = 8
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def log_ratio(self, url: Column | str) -> Column:
-        """By how much a URL is likelier under the model of the rejected ones, in natural logarithms per character."""
-
-        def task(batches: Iterator[list[bytes]]) -> Iterator[pa.Array]:
-            table = np.zeros((1 << self.slot_bits, 2), np.float32)
-            table[self.slots] = self.counts
-            return (pa.array(self._log_ratios(urls, table)) for urls in batches)
-
-        return map_texts(url, task, "double", BATCH_BYTES)
-
-    def rejection_probability(self, url: Column | str) -> Column:
-        """The calibrated probability that a URL is of the rejected kind."""
-        return 1 / (1 + F.exp(-self.slope * self.log_ratio(url) - self.intercept))
-
-    def _log_ratios(self, urls: Sequence[bytes], table: np.ndarray) -> np.ndarray:
-        owners, events = _events(urls, self.order, self.slot_bits)
-        likelihoods = np.full((len(owners), 2), 1 / ALPHABET_SIZE)
-        for contexts, outcomes in events:
-            seen = table.take(contexts, axis=0)
-            seen *= seen[:, :1] + seen[:, 1:] >= self.min_context
-            followed = np.minimum(table.take(outcomes, axis=0), seen)
-            likelihoods = (followed + self.smoothing * likelihoods) / (seen + self.smoothing)
-        return np.bincount(owners, np.log(likelihoods[:, 1] / likelihoods[:, 0])) / np.bincount(owners)
-
-
-def fit_url_model(urls: DataFrame, order: int = 6, slot_bits: int = 22) -> UrlModel:
-    """Count on four fifths of the rows of ``url`` and non-null ``rejected``, and calibrate on the rest."""
-    labelled = urls.where("rejected IS NOT NULL").select(F.coalesce("url", F.lit("")).alias("url"), "rejected")
-    calibrates = held_out(F.col("url"))
-    count = partial(_count, order=order, slot_bits=slot_bits)
-    counted = labelled.where(~calibrates).withColumn("url", utf8("url")).mapInArrow(count, "slot int, a long, r long")
-    table = counted.groupBy("slot").agg(F.sum("a").cast("float"), F.sum("r").cast("float")).toArrow()
-    slots, *counts = (column.to_numpy() for column in table.columns)
-    model = UrlModel(slots, np.stack(counts, axis=1), order, slot_bits)
-    if not all(column.any() for column in counts):
-        return model
-
-    scored = labelled.where(calibrates).select(model.log_ratio("url").alias("score"), "rejected")
+
+    @keeping_only_the_result
+    def log_ratios(self, urls: DataFrame) -> DataFrame:
+        """Each distinct ``url``, null as the empty one, with its ``score``.
+
+        That is by how much it is likelier under the model of the rejected ones, in natural logarithms per character.
+        """
+        # A number stands in for the URL, which would otherwise be shuffled once for each of its characters.
+        numbered = stored(urls.select(_url()).distinct().withColumn("number", F.monotonically_increasing_id()))
+        characters = numbered.select("number", _longest_grams(self.order))
+        ratios = stored(self._gram_ratios(characters.select("gram").distinct()))
+        # Decimals add up alike in any order, so the partitioning has no effect on a score.
+        mean = F.sum(F.col("ratio").cast("decimal(18, 12)")).cast("double") / F.count("*")
+        scores = lookup(characters, ratios, ["gram"]).groupBy("number").agg(mean.alias("score"))
+        return numbered.join(scores, "number").drop("number")
+
+    def _gram_ratios(self, longest: DataFrame) -> DataFrame:
+        """The log ``ratio`` for the last character of each ``gram``, built up from the shortest context.
+
+        Grams are distinct in every join, so no key has more rows than there are different characters.
+        """
+        context = F.expr("left(gram, length(gram) - 1)").alias("context")
+        seen = self.counts.groupBy(context).agg(*[F.sum(kind).alias(f"seen_{kind}") for kind in KINDS])
+        used = seen.where(F.col("seen_accepted") + F.col("seen_rejected") >= self.min_context)
+        followed = longest.select(_suffixes(self.order)).distinct().join(self.counts, "gram", "left")
+        evidence = stored(followed.select("*", context).join(used, "context", "left").drop("context").fillna(0))
+
+        def likelihood(kind: str, prior: Column) -> Column:
+            # An unused context counts as never seen, and so as never followed by the character.
+            total = F.col(f"seen_{kind}")
+            return ((F.least(kind, total) + self.smoothing * prior) / (total + self.smoothing)).alias(kind)
+
+        uniform = F.lit(1 / ALPHABET_SIZE)
+        chances = evidence.where("length(gram) = 1").select("gram", *[likelihood(kind, uniform) for kind in KINDS])
+        for length in range(1, self.order + 1):
+            priors = chances.select(F.col("gram").alias("shorter"), F.struct(*KINDS).alias("prior"))
+            grams = evidence.where(F.length("gram") == length + 1).withColumn("shorter", F.substring("gram", 2, length))
+            shifted = [likelihood(kind, F.col("prior")[kind]) for kind in KINDS]
+            chances = grams.join(priors, "shorter").select("gram", *shifted)
+        return chances.select("gram", F.log(F.col("rejected") / F.col("accepted")).alias("ratio"))
+
+
+def fit_url_model(urls: DataFrame, order: int = 6) -> UrlModel:
+    """Count on the four fifths of the rows of ``url`` and non-null ``rejected`` that are not held out."""
+    learned = urls.where("rejected IS NOT NULL").select(_url(), "rejected").where(~held_out(F.col("url")))
+    by_kind = (F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
+    longest = learned.select("rejected", _longest_grams(order)).groupBy("gram").agg(*by_kind)
+    counts = longest.select(_suffixes(order), *KINDS).groupBy("gram").agg(*[F.sum(kind).alias(kind) for kind in KINDS])
+    return UrlModel(stored(counts), order)
+
+
+@keeping_only_the_result
+def _rejection_probabilities(urls: DataFrame) -> DataFrame:
+    """Each distinct ``url`` with the ``probability`` that it is of the rejected kind, calibrated on held-out rows."""
+    model = fit_url_model(urls)
+    if not all(model.counts.agg(*map(F.max, KINDS)).first()):
+        return urls.select("url").distinct().withColumn("probability", F.lit(0.5))
+
+    scores = model.log_ratios(urls)
+    scored = lookup(urls.where(F.col("rejected").isNotNull() & held_out(F.col("url"))), scores, ["url"])
     histogram = scored.groupBy(F.round(F.col("score") / SCORE_BIN) * SCORE_BIN, "rejected").count()
     slope, intercept = _calibration(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
-    return model._replace(slope=slope, intercept=intercept)
-
-
-def _events(urls: Sequence[bytes], order: int, slot_bits: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """The URL of each character and, for each order, the slots of its context and of that context followed by it."""
-    points, owners = lower_code_points(urls, START * order, END)
-    places = order + np.flatnonzero(owners[order:] == owners[: len(owners) - order])
-    contexts, events = np.ones(len(places), np.uint64), []
-    for length in range(order + 1):
-        if length:
-            contexts = extend_hashes(contexts, points[places - length])
-        outcomes = extend_hashes(~contexts, points[places])
-        events.append(tuple((hashes >> np.uint64(64 - slot_bits)).view(np.int64) for hashes in (contexts, outcomes)))
-    return owners[places], events
-
-
-def _count(batches: Iterator[pa.RecordBatch], order: int, slot_bits: int) -> Iterator[pa.RecordBatch]:
-    """A partition's counts by slot, in its accepted and in its rejected URLs."""
-    table = np.zeros(2 << slot_bits, np.int64)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for some in bounded_batches(rows, BATCH_BYTES, lambda row: len(row[0])):
-        urls, rejected = zip(*some, strict=True)
-        owners, events = _events(urls, order, slot_bits)
-        np.add.at(table, (2 * np.concatenate(events) + np.array(rejected)[owners]).ravel(), 1)
-    used = np.flatnonzero(table[::2] | table[1::2])
-    yield pa.record_batch([used.astype(np.int32), table[2 * used], table[2 * used + 1]], ["slot", "a", "r"])
+    return scores.select("url", (1 / (1 + F.exp(-slope * F.col("score") - intercept))).alias("probability"))
+
+
+def _url() -> Column:
+    return F.coalesce("url", F.lit("")).alias("url")
+
+
+def _longest_grams(order: int) -> Column:
+    """A row for each character of the lower-cased ``url`` and for its end, with the ``order`` characters before."""
+    marked = F.concat(F.lit(START * order), F.lower(F.make_valid_utf8("url")), F.lit(END))
+    # One pass of a pattern finds them all, where each substring would count its way from the start of a long URL.
+    return F.explode(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)).alias("gram")
+
+
+def _suffixes(order: int) -> Column:
+    """A row for the last character of ``gram`` with each of its contexts, from none to ``order`` characters."""
+    return F.explode(F.array(*[F.substring("gram", -length, length) for length in range(1, order + 2)])).alias("gram")
 
 
 def _calibration(histogram: np.ndarray, steps: int = 100) -> tuple[float, float]:
