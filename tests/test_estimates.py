@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
-from itertools import islice, product
+from itertools import combinations, islice, product
 
 import numpy as np
 import pytest
@@ -239,6 +239,18 @@ def test_fuzzy_matching_forgives_slips_but_not_strangers(spark, crowd):
     assert links.count() < len(crowd)
 
 
+def test_every_key_of_a_crowded_bucket_meets_the_others_and_the_misspelt_ones(spark, crowd):
+    # One made-up customer with more keys than a tile holds, and two with a slip and an age that is unknown or off.
+    keys = [person("Marianne", "Miller", f"m{n**9:x}@example.com") for n in range(20, 90)]
+    slips = [person("Marianen", "Baker", "b@example.org", None), person("Mariane", "Cook", "cook@example.net", 41)]
+    links = match_customers(samples.feed(spark, [*crowd, *keys, *slips]), review_from=0.0)
+    scored = [frozenset(link) for link in links.select("email_1", "email_2").collect()]
+    emails = {row["customer_email"] for row in (*keys, *slips)}
+    among = [link for link in scored if link <= emails]
+    assert len(among) == 72 * 71 // 2
+    assert set(among) == set(map(frozenset, combinations(emails, 2)))
+
+
 def test_fuzzy_matches_agree_with_the_tills_own_numbers(spark, large_dir):
     """The matcher never sees ``sale_customer_id``. A key's commonest one stands in for the truth."""
     numbered = connect(large_dir).execute(

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import evaluated_once
 from tillhouse.functions.text import folded
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup, lookup_all, measured
 from tillhouse.operators.near_match import MAX_EDITS, near_pairs
-from tillhouse.operators.numbering import ascending, number_within, top_per_group
-from tillhouse.session import materialize, write_out
+from tillhouse.session import materialize, shuffle_partitions, write_out
 from tillhouse.warehouse.dimensions import merge_members
 from tillhouse.warehouse.model import CUSTOMER
 
@@ -60,8 +59,8 @@ CANDIDATE_RULES = (
     (("postal_code", "pet_name"), ("given_name",)),
 )
 
-# A key is compared with this many of the keys that follow it in its bucket, so with all in a small bucket.
-NEIGHBOURS = 8
+# A bucket is cut into tiles of about this many keys. That spreads its pairs over tasks, and leaves none out.
+KEYS_PER_TILE = 64
 BUCKET = ("block", "text")
 
 OLDEST_AGE = 120
@@ -73,8 +72,8 @@ NEAR_VALUES = 8
 def match_customers(feed: DataFrame, threshold: float = 0.9, review_from: float = 0.5) -> DataFrame:
     """Scored links between customer keys: both keys, ``match_weight`` in bits, ``probability`` and ``is_match``.
 
-    Links less likely than ``review_from`` are left out. Among very many alike keys only the most
-    similar are linked, so the people are the connected components of the matches.
+    Every pair of keys that a candidate rule brings together is scored, so n alike keys give n(n - 1)/2 links.
+    Links less likely than ``review_from`` are left out. The people are the connected components of the matches.
     """
     profiles = materialize(_profiles(feed))
     population = max(profiles.count(), 1)
@@ -119,41 +118,35 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         return F.when(complete, F.struct(block.alias("block"), text.alias("text")))
 
     signatures = F.array(*[signature(number, *rule) for number, rule in enumerate(CANDIDATE_RULES)])
-    signed = profiles.select("profile", F.inline(signatures)).where("block IS NOT NULL")
-    # A crowded bucket falls apart by age and the other fields, so that a key's neighbours are the most like it.
-    likeness = ("age", "pet_name", "postal_code", "surname", "given_name", "key")
-    order = ascending(*[f"profile.{name}" for name in likeness])
-    placed = write_out(number_within(signed, "place", BUCKET, order))
-    pairs = _within_buckets(placed).union(_across_near_buckets(placed)).where("one != other")
+    signed = write_out(profiles.select("profile", F.inline(signatures)).where("block IS NOT NULL"))
+    sizes = write_out(signed.groupBy(*BUCKET).count().withColumn("tiles", F.ceil(F.col("count") / KEYS_PER_TILE)))
+    sized = lookup(signed, sizes.where("tiles > 1"), BUCKET, "left").fillna({"tiles": 1})
+    tile = F.pmod(F.xxhash64("profile.key"), F.col("tiles")).alias("tile")
+    tiles = write_out(sized.groupBy(*BUCKET, tile).agg(F.collect_list("profile").alias("party")))
+
+    (by_tile,) = measured([Lookup(tiles, [*BUCKET, "tile"])])
+    sides = [by_tile.renamed("block", f"text_{side}", f"tile_{side}", f"party_{side}") for side in (1, 2)]
+    meetings = _tile_meetings(sizes)
+    # Two tiles are few bytes but many pairs. A fixed partition count keeps Spark from merging them.
+    pairs = (
+        lookup_all(meetings, sides)
+        .repartition(shuffle_partitions(profiles.sparkSession), *meetings.columns)
+        .select(F.explode("party_1").alias("one"), "party_2")
+        .select("one", F.explode("party_2").alias("other"))
+        .where("one != other")
+    )
     return materialize(pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
 
 
-def _within_buckets(placed: DataFrame) -> DataFrame:
-    earlier = F.explode(F.sequence(F.greatest(F.col("place") - NEIGHBOURS, F.lit(1)), F.col("place") - 1))
-    later = placed.where("place > 1").select(*BUCKET, earlier.alias("place"), F.col("profile").alias("other"))
-    return placed.join(later, [*BUCKET, "place"]).selectExpr("profile AS one", "other")
-
-
-def _across_near_buckets(placed: DataFrame) -> DataFrame:
-    """Each key of the smaller of two near buckets meets all of the other or, in a crowd, some of its own age."""
-    sizes = materialize(placed.groupBy(*BUCKET).count())
-    near = near_pairs(sizes, *BUCKET)
+def _tile_meetings(sizes: DataFrame) -> DataFrame:
+    """Each tile meets itself, the other tiles of its bucket, and all tiles of the near buckets."""
+    by_bucket = sizes.select(*BUCKET, "tiles")
+    near = near_pairs(sizes, *BUCKET).drop("distance")
+    buckets = near.union(sizes.where("count > 1").select("block", "text", "text"))
     for side in (1, 2):
-        sized = sizes.select(*BUCKET, F.struct("count", "text")).toDF("block", f"text_{side}", f"end_{side}")
-        near = near.join(sized, ["block", f"text_{side}"])
-    hosts_by_bucket = near.groupBy("block", F.least("end_1", "end_2")["text"].alias("text")).agg(
-        F.collect_list(F.greatest("end_1", "end_2")).alias("hosts")
-    )
-
-    def cohort(size: str) -> Column:
-        return F.when(F.col(size) > NEIGHBOURS, F.col("profile.age")).otherwise("").alias("cohort")
-
-    visits = lookup(placed, materialize(hosts_by_bucket), BUCKET).select("block", "profile", F.inline("hosts"))
-    guests = visits.select(*BUCKET, cohort("count"), F.col("profile").alias("other"))
-    cohorts = lookup(placed, sizes, BUCKET).select("*", cohort("count"))
-    hosts = top_per_group(cohorts, "turn", [*BUCKET, "cohort"], ascending("place"), NEIGHBOURS)
-    parties = materialize(hosts.groupBy(*BUCKET, "cohort").agg(F.collect_list("profile").alias("party")))
-    return lookup(guests, parties, [*BUCKET, "cohort"]).select(F.explode("party").alias("one"), "other")
+        sized = buckets.join(by_bucket.toDF("block", f"text_{side}", "tiles"), ["block", f"text_{side}"])
+        buckets = sized.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
+    return write_out(buckets.where("text_1 != text_2 OR tile_1 <= tile_2"))
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
