@@ -81,6 +81,18 @@ def test_an_insult_counts_wherever_it_stands(spark):
     assert_odd_texts_have_scores(spark, model)
 
 
+def test_rare_insults_are_learned_beside_very_many_common_ones(spark):
+    # Random letters, made up to stand for insults. Each word has 75 n-grams, and the two kinds share none.
+    common = list(map("".join, np.random.default_rng(0).choice(list("bcdfghjlpqvwxz"), (100, 12))))
+    rare = list(map("".join, np.random.default_rng(1).choice(list("бвгджзклмнпрст"), (10, 12))))
+    insults = common + rare
+    examples = [(f"{prose(n, 20)} {insult}", 1) for n, insult in enumerate(common * 12 + rare * 6)]
+    examples += [(prose(-n, 20), 0) for n in range(1, 4000)]
+    model = fitted(spark, fit_toxicity_model, examples)
+    assert scores(spark, model, [f"{prose(insult, 20)} {insult}" for insult in insults]).min() > 0.5
+    assert scores(spark, model, [prose(insult, 20) for insult in insults]).max() < 0.5
+
+
 @pytest.mark.parametrize("fit", [fit_quality_network, fit_toxicity_model])
 def test_without_labels_every_text_scores_one_half(spark, fit):
     model = fit(documents(spark, []), literal_rows(spark, [], LABELS), "mark")

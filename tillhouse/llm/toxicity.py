@@ -70,14 +70,13 @@ def fit_toxicity_model(
     labels: DataFrame,
     label_column: str = "toxic",
     max_rows: int = 20_000,
-    max_features: int = 4096,
     min_significance: float = 2.5,
     penalty: float = 30.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` labelled documents.
 
     Of near copies among them one counts, so that their ordinary words don't pass for insults. The features are
-    the ``max_features`` n-grams that toxic texts hold most surely in excess, by at least ``min_significance``
+    all the n-grams, however many, that toxic texts hold in excess by at least ``min_significance``
     standard errors. There are none that speak against toxicity, since enough of them would hide any insult.
     ``penalty`` weighs the squared weights against the summed log loss, in which the rarer class gains weight by
     the square root of its rarity.
@@ -96,7 +95,7 @@ def fit_toxicity_model(
     if not (clean and toxic):
         return base_rate
 
-    chosen = _telling_grams(sample, clean, toxic, min_significance).limit(max_features).toArrow()
+    chosen = _telling_grams(sample, clean, toxic, min_significance).toArrow().sort_by("gram")
     if not len(chosen):
         return base_rate
     grams, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
@@ -136,7 +135,7 @@ def _held_by_texts(words: Words, by_word: pa.LargeListArray) -> Iterator[np.ndar
 
 
 def _telling_grams(sample: DataFrame, clean: int, toxic: int, min_significance: float) -> DataFrame:
-    """Each ``gram`` with its ``ratio``, the most significant first."""
+    """Each significant ``gram`` with its ``ratio``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -155,8 +154,7 @@ def _telling_grams(sample: DataFrame, clean: int, toxic: int, min_significance:
     ratio = F.log((F.col("toxic") + share) / (toxic + 1)) - F.log((F.col("clean") + share) / (clean + 1))
     excess = F.col("toxic") - share * toxic - 1
     significance = excess / F.sqrt(share * (1 - share) * clean * toxic / (clean + toxic))
-    ranked = counts.where(significance >= min_significance).orderBy(significance.desc(), "gram")
-    return ranked.select("gram", ratio.alias("ratio"))
+    return counts.where(significance >= min_significance).select("gram", ratio.alias("ratio"))
 
 
 def _least_shingles(texts: list[bytes]) -> pa.Array:
