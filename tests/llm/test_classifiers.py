@@ -52,6 +52,17 @@ def test_quality_is_learned_and_judged_on_the_whole_text(spark):
     assert_odd_texts_have_scores(spark, network)
 
 
+def test_quality_is_learned_from_any_part_of_a_text(spark):
+    def text(seed, good):
+        """Only bytes 300 to 700 of 2,416 tell the classes apart."""
+        filler = prose(seed, 600)
+        return filler[:300] + (filler if good else filler.upper())[300:700] + filler[700:2416]
+
+    network = fitted(spark, fit_quality_network, [(text(n // 2, n % 2), n % 2) for n in range(120)], steps=120)
+    good, bad = (scores(spark, network, [text(n, label) for n in range(100, 130)]) for label in (1, 0))
+    assert bad.max() < 0.4 and good.min() > 0.5
+
+
 def test_the_networks_gradients_are_those_of_its_loss():
     random = np.random.default_rng(0)
     untrained = QualityNetwork.trained([], np.zeros(0), 1)

@@ -70,6 +70,15 @@ def test_odd_and_long_texts(spark, tagger):
     assert [row.lang_pred for row in found[-2:]] == ["ka", "жу"]
 
 
+def test_a_language_is_learned_from_all_of_a_long_text(spark):
+    shared = "hotel " * 3000
+    rows = [(n, f"{shared}{prose(n, 300, lang)} {'0 ' * 200_000}", lang) for n, lang in enumerate(SYLLABLES)]
+    tagger = fit_language_tagger(literal_rows(spark, rows, SCHEMA), steps=60)
+    found = identified(spark, tagger, [prose(99, 40, lang) for lang in SYLLABLES])
+    assert [row.lang_pred for row in found] == list(SYLLABLES)
+    assert all(row.score > 0.9 for row in found)
+
+
 def test_no_rows(spark, tagger):
     assert identified(spark, tagger, []) == []
     assert identified(spark, fit_language_tagger(literal_rows(spark, [], SCHEMA)), ["words"]) == [("und", 0.0, [])]

@@ -3,7 +3,7 @@
 A word's features are its byte n-grams, its prefixes and suffixes, and the lexicons of common words that hold it.
 Learned transitions tie neighbouring words together, so that an ambiguous word follows its context while a real
 switch of language is still found. Corpora are labelled by document, so training splices code-switched sequences
-from excerpts in different languages. A document's language is the one with the most expected words.
+from spans in different languages. A document's language is the one with the most expected words.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tillhouse.llm.texts import MEBIBYTE, Words, extend_hashes, map_texts, offse
 from tillhouse.llm.training import Adam, texts_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import top_per_group
+from tillhouse.session import literal_rows
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -36,7 +37,6 @@ WORDS_AT_ONCE = 8192
 # Forward-backward takes a step per word of a batch's longest text, so it gains from large batches.
 SWEEP_BYTES = 3 * MEBIBYTE
 
-EXCERPT_CHARACTERS = 1000
 SEQUENCES_PER_STEP = 96
 SPANS_PER_SEQUENCE = 3
 MEAN_SPAN_WORDS = 10
@@ -93,30 +93,30 @@ class LanguageTagger(NamedTuple):
         return pa.record_batch({"lang_pred": names.take(best), "score": scores, "spans": spans}).to_struct_array()
 
     @classmethod
-    def trained(cls, labels: list[str], words: Words, steps: int) -> LanguageTagger:
-        """Maximise the conditional likelihood of spliced sequences. The excerpts come sorted by their label."""
+    def trained(cls, texts: DataFrame, steps: int) -> LanguageTagger:
+        """Maximise the conditional likelihood of sequences spliced from rows of ``label``, ``doc_id`` and ``words``.
+
+        The spans are drawn from all the words and only then fetched, so memory doesn't grow with a text's length.
+        """
+        rows = sorted(texts.select("label", "doc_id", F.size("words")).collect())
         sizes = Counter()
-        for label, count in zip(labels, words.per_text.tolist(), strict=True):
-            sizes[label] += count
+        for label, _, size in rows:
+            sizes[label] += size
         languages = sorted(+sizes)
-        bounds = offsets_of([sizes[language] for language in languages])
-        streams = np.split(words.entries, bounds[1:])[:-1]
-        commonest = [[entry for entry, _ in Counter(stream.tolist()).most_common(LEXICON_WORDS)] for stream in streams]
-        lexicons = [_lowered(words.vocabulary.take(entries)) for entries in commonest]
-
         count = len(languages)
         weights = np.zeros((count, (1 << HASH_BITS) + count), np.float32)
-        tagger = cls(languages, lexicons, weights, np.zeros((count, count)))
-        optimizer, random = Adam([tagger.weights, tagger.transitions], 0.05, steps), np.random.default_rng(0)
-        for _ in range(steps if languages else 0):
-            span_tags = random.integers(count, size=SEQUENCES_PER_STEP * SPANS_PER_SEQUENCE)
-            lengths = random.geometric(1 / MEAN_SPAN_WORDS, len(span_tags))
-            tags = np.repeat(span_tags, lengths)
-            places = np.repeat(random.integers(bounds[-1], size=len(lengths)), lengths) + np.arange(len(tags))
-            spliced = words.entries[bounds[tags] + places % np.diff(bounds)[tags]]
-            distinct, entries = np.unique(spliced, return_inverse=True)
-            sequence_lengths = lengths.reshape(-1, SPANS_PER_SEQUENCE).sum(axis=1)
-            optimizer.step(tagger._gradients(words.vocabulary.take(distinct), entries, tags, sequence_lengths))
+        tagger = cls(languages, _lexicons(texts, languages), weights, np.zeros((count, count)))
+        if not (languages and steps):
+            return tagger
+
+        bounds, random = offsets_of([sizes[language] for language in languages]), np.random.default_rng(0)
+        splices = [_splice(bounds, random) for _ in range(steps)]
+        wanted = np.unique(np.concatenate([places for places, _, _ in splices]))
+        words = _words_at(texts, rows, wanted).dictionary_encode()
+        optimizer = Adam([tagger.weights, tagger.transitions], 0.05, steps)
+        for places, tags, lengths in splices:
+            distinct, entries = np.unique(words.indices.to_numpy()[wanted.searchsorted(places)], return_inverse=True)
+            optimizer.step(tagger._gradients(words.dictionary.take(distinct), entries, tags, lengths))
         return tagger
 
     def _gradients(
@@ -153,7 +153,7 @@ class LanguageTagger(NamedTuple):
 def fit_language_tagger(
     documents: DataFrame, rows_per_language: int = 1000, max_rows: int = 50_000, steps: int = 150
 ) -> LanguageTagger:
-    """Learn from an excerpt of at most ``rows_per_language`` documents per ``lang``, and ``max_rows`` in all.
+    """Learn from the whole texts of at most ``rows_per_language`` documents per ``lang``, and ``max_rows`` in all.
 
     Documents without a ``doc_id``, a ``lang`` or a letter are ignored. If none is left, every text is 'und'.
     """
@@ -164,10 +164,42 @@ def fit_language_tagger(
     thinned = counted.where(F.pmod(F.xxhash64("doc_id"), "count") < 2 * rows_per_language).drop("count")
     ranked = top_per_group(thinned, "rank", ["label"], [F.hash("doc_id"), F.col("doc_id")], rows_per_language)
     sample = texts_of(usable, ranked.orderBy("rank", "label").drop("rank"), max_rows)
-    start = 1 + F.pmod(F.hash("doc_id", "label"), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)))
-    excerpt = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARACTERS)).cast("binary")
-    rows = sorted(sample.select("label", excerpt).collect())
-    return LanguageTagger.trained([label for label, _ in rows], _letter_words([text for _, text in rows]), steps)
+    words = map_texts(F.make_valid_utf8("text"), lambda batches: map(_word_lists, batches), "array<binary>")
+    return LanguageTagger.trained(stored(sample.select("label", "doc_id", words.alias("words"))), steps)
+
+
+def _lexicons(texts: DataFrame, languages: list[str]) -> list[pa.Array]:
+    """The commonest words of each language."""
+    counts = texts.select("label", F.explode("words").alias("word")).groupBy("label", "word").count()
+    commonest = top_per_group(counts, "rank", ["label"], [F.desc("count"), F.col("word")], LEXICON_WORDS)
+    listed = dict(commonest.groupBy("label").agg(F.sort_array(F.collect_list("word"))).collect())
+    return [_lowered(pa.array(listed[language], pa.large_binary())) for language in languages]
+
+
+def _splice(bounds: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places and the tags of one step's words, and its sequences' lengths. Languages lie between ``bounds``."""
+    span_tags = random.integers(len(bounds) - 1, size=SEQUENCES_PER_STEP * SPANS_PER_SEQUENCE)
+    lengths = random.geometric(1 / MEAN_SPAN_WORDS, len(span_tags))
+    tags = np.repeat(span_tags, lengths)
+    places = np.repeat(random.integers(bounds[-1], size=len(lengths)), lengths) + np.arange(len(tags))
+    return bounds[tags] + places % np.diff(bounds)[tags], tags, lengths.reshape(-1, SPANS_PER_SEQUENCE).sum(axis=1)
+
+
+def _words_at(texts: DataFrame, rows: Sequence[tuple], places: np.ndarray) -> pa.Array:
+    """The words at ascending ``places``, which count through the texts in the order of ``rows`` of label, id, size."""
+    firsts = offsets_of([size for _, _, size in rows])
+    parts = np.split(places, places.searchsorted(firsts[1:-1]))
+    asked = [(*rows[n][:2], n, (part - firsts[n]).tolist()) for n, part in enumerate(parts) if len(part)]
+    schema = texts.selectExpr("label", "doc_id", "0 AS number", "array(0) AS places").schema
+    joined = texts.join(F.broadcast(literal_rows(texts.sparkSession, asked, schema)), ["label", "doc_id"])
+    found = joined.selectExpr("number", "transform(places, place -> words[place]) AS words").toArrow()
+    return found.sort_by("number")["words"].combine_chunks().flatten().cast(pa.large_binary())
+
+
+def _word_lists(texts: Sequence[bytes]) -> pa.ListArray:
+    words = _letter_words(texts)
+    spelled = words.vocabulary.take(words.entries).cast(pa.binary())
+    return pa.ListArray.from_arrays(offsets_of(words.per_text).astype(np.int32), spelled)
 
 
 def _letter_words(texts: Sequence[bytes]) -> Words:

@@ -7,16 +7,19 @@ of the document. It is fitted on a bounded sample, and scoring needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import map_texts, offsets_of
+from tillhouse.llm.scratch import keeping_only_the_result, stored
+from tillhouse.llm.texts import map_texts, offsets_of, utf8
 from tillhouse.llm.training import Adam, labelled_sample, sigmoid
+from tillhouse.session import literal_rows
 
 CHUNK_BYTES = 256
 OVERLAP_BYTES = 16
@@ -76,7 +79,7 @@ class QualityNetwork(NamedTuple):
 
     @classmethod
     def trained(cls, examples: list[np.ndarray], labels: np.ndarray, steps: int) -> QualityNetwork:
-        """A network fitted to documents that are given as their chunks."""
+        """A network fitted to visits of documents, given as their chunks. Each step takes the next visits."""
         random = np.random.default_rng(0)
 
         def drawn(rows: int, columns: int, spread: float) -> np.ndarray:
@@ -87,10 +90,9 @@ class QualityNetwork(NamedTuple):
         layers = [drawn(*shape) for shape in shapes]
         network = cls(*layers, *(np.zeros(size, np.float32) for size in (HIDDEN_UNITS, HIDDEN_UNITS, 1)))
         optimizer = Adam(network, 0.02, steps)
-        for _ in range(steps if examples else 0):
-            chosen = random.integers(len(examples), size=DOCUMENTS_PER_STEP)
-            visited = [random.permutation(examples[index])[:CHUNKS_PER_VISIT] for index in chosen]
-            optimizer.step(network.gradients(visited, labels[chosen]))
+        for step in range(steps if examples else 0):
+            visits = slice(step * DOCUMENTS_PER_STEP, (step + 1) * DOCUMENTS_PER_STEP)
+            optimizer.step(network.gradients(examples[visits], labels[visits]))
         return network
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
@@ -116,25 +118,46 @@ def fit_quality_network(
     labels: DataFrame,
     label_column: str = "quality",
     max_rows: int = 20_000,
-    chunks_per_row: int = 4,
     steps: int = 600,
 ) -> QualityNetwork:
-    """Learn from at most ``max_rows`` labelled documents, and ``chunks_per_row`` evenly spread chunks of each.
+    """Learn from at most ``max_rows`` labelled documents. Each step draws new chunks from their whole texts.
 
     Labels that are null or name no document are ignored. Without any label every text scores 0.5.
     """
-
-    def spread_chunks(text: bytes) -> bytes:
-        chunks = _chunks(text)
-        return chunks[np.linspace(0, len(chunks) - 1, min(chunks_per_row, len(chunks))).astype(int)].tobytes()
-
-    excerpt = map_texts("text", lambda batches: (pa.array(map(spread_chunks, texts)) for texts in batches), "binary")
     sample = labelled_sample(documents, labels, label_column, max_rows)
-    rows = sample.select("doc_id", "label", excerpt.alias("chunks")).toArrow().sort_by("doc_id")
+    rows = _visits(sample, steps * DOCUMENTS_PER_STEP).toArrow().sort_by("visit")
     examples = [np.frombuffer(data, np.uint8).reshape(-1, CHUNK_BYTES) for data in rows["chunks"].to_pylist()]
     return QualityNetwork.trained(examples, rows["label"].to_numpy().astype(np.float32), steps)
 
 
+@keeping_only_the_result
+def _visits(sample: DataFrame, count: int) -> DataFrame:
+    """For each ``visit``, the ``label`` of a random document and ``chunks`` drawn from all that it has.
+
+    The drawing happens where the texts are, so the memory that training takes doesn't grow with their length.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            drawn = []
+            for label, text, visits in zip(*batch.columns, strict=True):
+                chunks = _chunks(text.as_py())
+                for visit in visits.as_py():
+                    chosen = np.random.default_rng(visit).permutation(len(chunks))[:CHUNKS_PER_VISIT]
+                    drawn.append({"visit": visit, "label": label.as_py(), "chunks": chunks[chosen].tobytes()})
+            yield pa.RecordBatch.from_pylist(drawn)
+
+    sample = stored(sample)
+    keys = sample.select("doc_id")
+    ids = sorted(row.doc_id for row in keys.collect())
+    picks = np.random.default_rng(0).integers(len(ids), size=count) if ids else []
+    planned = [(ids[pick], visit) for visit, pick in enumerate(picks)]
+    plan = literal_rows(sample.sparkSession, planned, keys.selectExpr("doc_id", "0L AS visit").schema)
+    visited = sample.join(F.broadcast(plan.groupBy("doc_id").agg(F.collect_list("visit").alias("visits"))), "doc_id")
+    texts = visited.select("label", utf8("text").alias("text"), "visits")
+    return texts.mapInArrow(draw, "visit long, label long, chunks binary")
+
+
 def _chunks(text: bytes) -> np.ndarray:
     """Overlapping chunks that cover the text. The last one ends with the text, so only a short text is padded."""
     padded = text.ljust(CHUNK_BYTES, PADDING)
