@@ -9,20 +9,21 @@ A text without a copy costs about three bytes of traffic and, but for a rare fal
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import golomb
 from tillhouse.llm.scratch import keeping_only_the_result, stored
-from tillhouse.llm.texts import offsets_of, run_starts, utf8
+from tillhouse.llm.texts import map_batches, offsets_of, run_starts, utf8
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.session import shuffle_partitions
 
@@ -64,18 +65,20 @@ def screen_for_suspects(documents: DataFrame, false_alarm_rate: float) -> DataFr
     span = math.ceil(total / owners / false_alarm_rate)
 
     # Answers have to meet their partitions where they lie. Only RDDs can be paired up without a shuffle.
+    # Lines of JSON are paired as they are; rows would first pass through two more Python workers per task.
     fingerprint = F.pmod(F.xxhash64(utf8("text")), F.lit(owners * span)).alias("fingerprint")
-    rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), fingerprint).rdd
+    rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), fingerprint).toJSON()
     messages = stored(spark.createDataFrame(rows.mapPartitionsWithIndex(partial(_send, span=span)), MESSAGE))
     answers = messages.groupBy("owner").applyInArrow(_answer, ANSWER)
-    received = messages.join(answers, ["sender", "owner"]).repartitionById(rows.getNumPartitions(), "sender").rdd
-    screened = rows.zip(received.mapPartitions(partial(_receive, span=span))).mapPartitions(_screen)
-    return spark.createDataFrame(screened, SCREENED, verifySchema=False)
+    received = messages.join(answers, ["sender", "owner"]).repartitionById(rows.getNumPartitions(), "sender")
+    suspects = map_batches(received, partial(_receive, span=span), "suspects array<long>").toJSON()
+    return spark.createDataFrame(rows.zip(suspects).mapPartitions(_screen), SCREENED, verifySchema=False)
 
 
-def _send(sender: int, rows: Iterator[Row], span: int) -> Iterator[tuple]:
+def _send(sender: int, rows: Iterator[str], span: int) -> Iterator[tuple]:
     """A partition's message to each owner. However often a fingerprint occurs, it is sent twice at most."""
-    distinct, counts = np.unique(np.fromiter((row.fingerprint for row in rows), np.int64), return_counts=True)
+    fingerprints = np.fromiter((json.loads(row)["fingerprint"] for row in rows), np.int64)
+    distinct, counts = np.unique(fingerprints, return_counts=True)
     owners, values = np.divmod(np.repeat(distinct, np.minimum(counts, 2)), span)
     starts, sender_rows = np.flatnonzero(run_starts(owners)), int(counts.sum())
     for owner, owned in zip(owners[starts].tolist(), np.split(values, starts)[1:], strict=True):
@@ -91,21 +94,24 @@ def _answer(messages: pa.Table) -> pa.Table:
     return messages.select(["sender", "owner"]).append_column("bitmap", bitmaps)
 
 
-def _receive(answers: Iterator[Row], span: int) -> Iterator[set[int] | None]:
-    """A partition's suspect fingerprints, padded to one element per row, as pairing with the rows requires."""
-    suspects, sender_rows = set(), 0
-    for answer in answers:
-        values = golomb.decode(answer.code)
-        marked = np.unpackbits(np.frombuffer(answer.bitmap, np.uint8), count=len(values)).astype(bool)
-        suspects.update((answer.owner * span + values[marked]).tolist())
-        sender_rows = answer.sender_rows
+def _receive(answers: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """A partition's suspect fingerprints, padded with nulls to one element per row, as pairing with them requires."""
+    suspects, sender_rows = [], 0
+    for answer in (answer for batch in answers for answer in batch.to_pylist()):
+        values = golomb.decode(answer["code"])
+        marked = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=len(values)).astype(bool)
+        suspects.append(answer["owner"] * span + values[marked])
+        sender_rows = answer["sender_rows"]
     if sender_rows:
-        yield suspects
-        yield from repeat(None, sender_rows - 1)
-
-
-def _screen(paired: Iterator[tuple[Row, set[int] | None]]) -> Iterator[tuple]:
-    suspects = set()
-    for (doc_id, text, fingerprint), received in paired:
-        suspects = received or suspects
-        yield doc_id, hashlib.sha256(text).hexdigest(), text if fingerprint in suspects else None
+        first = pa.array([np.concatenate(suspects)], pa.list_(pa.int64()))
+        yield pa.record_batch([pa.concat_arrays([first, pa.nulls(sender_rows - 1, first.type)])], ["suspects"])
+
+
+def _screen(paired: Iterator[tuple[str, str]]) -> Iterator[tuple]:
+    suspects = None
+    for line, received in paired:
+        if suspects is None:
+            suspects = set(json.loads(received)["suspects"])
+        row = json.loads(line)
+        text = base64.b64decode(row["text"])
+        yield row.get("doc_id"), hashlib.sha256(text).hexdigest(), text if row["fingerprint"] in suspects else None

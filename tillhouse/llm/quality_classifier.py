@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import keeping_only_the_result, stored
-from tillhouse.llm.texts import map_texts, offsets_of, utf8
+from tillhouse.llm.texts import map_batches, map_texts, offsets_of, utf8
 from tillhouse.llm.training import Adam, labelled_sample, sigmoid
 from tillhouse.session import literal_rows
 
@@ -155,7 +155,7 @@ def _visits(sample: DataFrame, count: int) -> DataFrame:
     plan = literal_rows(sample.sparkSession, planned, keys.selectExpr("doc_id", "0L AS visit").schema)
     visited = sample.join(F.broadcast(plan.groupBy("doc_id").agg(F.collect_list("visit").alias("visits"))), "doc_id")
     texts = visited.select("label", utf8("text").alias("text"), "visits")
-    return texts.mapInArrow(draw, "visit long, label long, chunks binary")
+    return map_batches(texts, draw, "visit long, label long, chunks binary")
 
 
 def _chunks(text: bytes) -> np.ndarray:

@@ -23,6 +23,7 @@ from tillhouse.llm.texts import (
     MEBIBYTE,
     as_bytes,
     extend_hashes,
+    map_batches,
     offsets_of,
     run_starts,
     sorted_distinct,
@@ -59,7 +60,7 @@ def sieved_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     # There is a count per document, so they are never broadcast. A hash join spares sorting the texts.
     counted = texts.join(counts.hint("shuffle_hash"), "doc_id", "left")
     sets = partial(_sets, width=width, percent=percent)
-    return stored(counted.mapInArrow(sets, "doc_id long, size long, digest binary, shingles array<long>"))
+    return stored(map_batches(counted, sets, "doc_id long, size long, digest binary, shingles array<long>"))
 
 
 def _private_counts(texts: DataFrame, width: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
         return counts.group_by("doc_id", use_threads=False).aggregate([("private", "sum")])
 
     postings = "owner long, lone array<int>, holders array<long>, shared array<int>"
-    posted = texts.mapInArrow(partial(_post, width=width, owners=owners), postings)
+    posted = map_batches(texts, partial(_post, width=width, owners=owners), postings)
     tallies = posted.groupBy("owner").applyInArrow(tally, "home long, holders array<long>, counts array<long>")
     return stored(tallies.groupBy("home").applyInArrow(add_up, "doc_id long, private_sum long"))
 

@@ -33,6 +33,7 @@ from tillhouse.llm.texts import (
     MEBIBYTE,
     bounded_batches,
     extend_hashes,
+    map_batches,
     offsets_of,
     run_starts,
     utf8,
@@ -87,7 +88,7 @@ def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Ite
     """Spans that together cover exactly the repeated windows. They may overlap."""
     slack = 2 * length // 3
     while True:
-        pieces = _with_shared_anchor(stretches.mapInArrow(partial(_cut, length=length, slack=slack), PIECE))
+        pieces = _with_shared_anchor(map_batches(stretches, partial(_cut, length=length, slack=slack), PIECE))
         kinds = stored(_distinct_pieces(pieces))
         copied = Lookup(kinds.where("copies > 1").select("digest"), ["digest"], spread_by=["doc_id"])
         yield lookup_all(pieces, [copied], "left_semi").select("doc_id", "start", "stop")
@@ -96,7 +97,7 @@ def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Ite
         too_large = (F.col("bucket_bytes") > bucket_bytes) & F.lit(slack > 0)
         fitting = _fetched(stretches, open_pieces.where(~too_large))
         buckets = fitting.repartition("anchor").sortWithinPartitions("anchor")
-        yield stored(buckets.mapInArrow(partial(_search, length=length), SPAN))
+        yield stored(map_batches(buckets, partial(_search, length=length), SPAN))
 
         if open_pieces.where(too_large).isEmpty():
             return
@@ -128,7 +129,7 @@ def _open_buckets(kinds: DataFrame) -> DataFrame:
 def _fetched(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
     """The pieces with their bytes, as stretches of their own."""
     wanted = pieces.groupBy("doc_id", "origin").agg(F.collect_list(F.array("anchor", "start", "stop")).alias("wanted"))
-    return stretches.join(wanted.hint(UNSORTED_JOIN), ["doc_id", "origin"]).mapInArrow(_slice, STRETCH)
+    return map_batches(stretches.join(wanted.hint(UNSORTED_JOIN), ["doc_id", "origin"]), _slice, STRETCH)
 
 
 def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:

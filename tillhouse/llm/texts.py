@@ -46,13 +46,41 @@ def as_bytes(words: pa.Array) -> list[bytes]:
     return words.to_numpy(zero_copy_only=False).tolist()
 
 
+def releasing_memory(compute: Callable[[Iterator], Iterator[Item]]) -> Callable[[Iterator], Iterator[Item]]:
+    """Make a task give the memory that it has freed back to the system when it ends.
+
+    Spark reuses its Python workers, and their allocators keep freed memory. A worker would otherwise stay as
+    large as the peaks of its earlier tasks, whichever operator they belonged to.
+    """
+
+    def task(batches: Iterator) -> Iterator[Item]:
+        # The system's pool is the allocator of NumPy and the tokenizers too, so each can reuse what another frees.
+        earlier, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(shared)
+        try:
+            yield from compute(batches)
+        finally:
+            # This acts on the pool that is set, whichever it is called on.
+            shared.release_unused()
+            pa.set_memory_pool(earlier)
+
+    return task
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each task's batches."""
+    return rows.mapInArrow(releasing_memory(compute), schema)
+
+
 def map_arrays(
     values: Column | str, compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
 ) -> Column:
     """One result per value. ``compute`` runs once per task, so it can set up what all its batches share."""
 
     def task(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(arrays)
+        yield from releasing_memory(compute)(arrays)
 
     # The mark keeps Spark from copying the call into every filter on its result.
     return F.arrow_udf(task, result_type).asNondeterministic()(values)
