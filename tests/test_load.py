@@ -9,13 +9,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_after_writing
 from tests.samples import HEADER, csv_record, sale, write_file
 from tillhouse.functions.csv_fields import covers, split_fields
-from tillhouse.plans.load import file_report, load_files, load_folders
+from tillhouse.plans import load as load_job
+from tillhouse.plans.load import clone_staging, file_report, load_files, load_folders
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_A, SOURCE_B, SOURCE_FILE, SOURCES
 from tillhouse.session import literal_rows, session_settings
 from tillhouse.sources import csv_files
@@ -212,3 +214,33 @@ def test_the_lines_after_a_stray_quote_are_not_gathered(spark, landing, size):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         parsed = parse_records(read_records(spark, sizes, whole_file_bytes=0).where("record_no > 0"), SOURCE_A)
     assert parsed.select("record_no", "record_text", "reason").collect() == [(1, None, "shape")]
+
+
+def test_each_record_is_read_once(spark, store, landing, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string").asNondeterministic()
+
+    def counting(*arguments):
+        return read_records(*arguments).withColumn("record_text", counted("record_text"))
+
+    monkeypatch.setattr(load_job, "read_records", counting)
+    write_file(landing / "good.csv", HEADER, csv_record(sale()), csv_record(sale()))
+    write_file(landing / "short.csv", HEADER, "1,2")
+    assert load(store, landing) == {"loaded": 1, "rejected": 1, "rows": 2}
+    assert reads.value == 5
+
+
+@pytest.mark.parametrize("partition_by", [[], ["store_city"]], ids=["shared", "partitioned"])
+def test_a_load_extends_a_clone_and_leaves_the_original(spark, store, landing, tmp_path, partition_by):
+    original = str(tmp_path / "earlier system")
+    samples.staging(spark, [sale(id=1)])[0].write.partitionBy(*partition_by).parquet(original)
+    clone_staging(original, store, SOURCE_A)
+    assert bool(list(Path(store.root).rglob("*.parquet"))) == bool(partition_by)
+
+    write_file(landing / "new.csv", HEADER, csv_record(sale(id=2)))
+    load(store, landing)
+    rows = TableStore(spark, store.root)[SOURCE_A.table].selectExpr("id", "store_city", f"{SOURCE_FILE} IS NULL")
+    assert sorted(rows.collect()) == [(1, "x", True), (2, "x", False)]
+    store.compact(SOURCE_A.table)
+    assert all(folder.startswith(store.root) for folder in store.unused_folders())
+    assert [row.id for row in spark.read.parquet(original).collect()] == [1]

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from tests import samples
 from tillhouse.analytics import reports, stores
 from tillhouse.operators import lookup
+from tillhouse.plans import increments
 from tillhouse.plans.build import replace_dimensions
 from tillhouse.plans.temporary import warehouse_with_mart
 from tillhouse.quality.integrity import lost_sales
@@ -73,6 +75,37 @@ def test_only_rows_that_may_be_lost_are_shuffled(spark, given_dir, as_if_large,
     assert 0 < unlinked <= sum(shuffled) <= 1.2 * unlinked < 0.2 * feed.count()
 
 
+def test_long_keys_are_probed_before_any_join_and_sorted_as_numbers(spark, plan_of, monkeypatch):
+    hot_keys, probes = lookup._hot_keys, []
+
+    def recording(probe, lookups):
+        probes.append(plan_of(probe))
+        return hot_keys(probe, lookups)
+
+    monkeypatch.setattr(lookup, "_hot_keys", recording)
+    rows = spark.range(6).selectExpr("id", "id % 2 AS kind", "string(nullif(id, 2)) AS name")
+    small = lookup.Lookup(spark.range(1).toDF("kind"), ["kind"])
+    large = lookup.Lookup(spark.range(9).selectExpr("string(id) AS name", "-id AS key"), ["name"], size=1 << 40)
+    joined = lookup.lookup_all(rows, [small, large], long_keys=True).select("id", "key")
+    assert sorted(joined.collect()) == [(0, 0), (4, -4)]
+    assert "Join" not in probes[0]
+    assert "named_struct" not in plan_of(joined)
+
+
+def test_a_replay_drops_settled_messages_before_it_shuffles_any(spark, monkeypatch):
+    each_once, shuffled = increments._each_once, []
+
+    def counting(deliveries):
+        shuffled.append(deliveries.count())
+        return each_once(deliveries)
+
+    monkeypatch.setattr(increments, "_each_once", counting)
+    deliveries = samples.deliveries(spark, [samples.message(number) for number in (*range(51), 50, None, None)])
+    fresh = increments._unsettled(deliveries, [spark.range(50).toDF("message_id")])
+    assert sorted((row.message_id for row in fresh.collect()), key=str) == [50, None]
+    assert shuffled == [4]
+
+
 def test_the_best_of_each_group_are_picked_before_the_shuffle(spark, given_dir, plan_of):
     plan = plan_of(stores.top_products_per_country(StagedStar.read(spark, given_dir)))
     assert "row_number(), 10, Partial" in plan

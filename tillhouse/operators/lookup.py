@@ -37,6 +37,8 @@ SLICES_PER_PARTITION = 8
 BLOOM_WORDS = 1 << 22
 BLOOM_BITS_PER_KEY = 5
 
+DIGEST_HALVES = ("high", "low")
+
 
 class Lookup(NamedTuple):
     """Members with at most one row per value of ``on``. Null matches nothing.
@@ -86,6 +88,7 @@ def lookup_all(
     large = [entry for entry in lookups if limit < 0 or entry.size > limit]
     if large and few_rows:
         return lookup_all(rows, [*small, *(_named_by(rows, entry) for entry in large)], how, long_keys=long_keys)
+    given = rows
     for entry in small:
         rows = rows.join(F.broadcast(entry.members), list(entry.on), how)
     if not large:
@@ -95,13 +98,14 @@ def lookup_all(
         candidates, others = _split_by_bloom_filters(rows, large)
         return _shuffled_joins(candidates, large, spread_by, how).unionByName(others, allowMissingColumns=True)
     if long_keys and _digests_are_unique(large):
-        digests = {f"_digest_{index}": entry for index, entry in enumerate(large)}
-        rows = rows.withColumns({name: key_digest(entry.on) for name, entry in digests.items()})
-        by_digest = [
-            Lookup(entry.members.withColumn(name, key_digest(entry.on)).drop(*entry.on), [name])
-            for name, entry in digests.items()
-        ]
-        return _shuffled_joins(rows, by_digest, spread_by, how).drop(*digests)
+        digests, by_digest = {}, []
+        for index, entry in enumerate(large):
+            # Spark sorts plain numbers much faster than structs.
+            halves = {f"_digest_{index}_{half}": key_digest(entry.on)[half] for half in DIGEST_HALVES}
+            by_digest.append(Lookup(entry.members.withColumns(halves).drop(*entry.on), list(halves)))
+            digests |= halves
+        probe = _probe(given).withColumns(digests)
+        return _shuffled_joins(rows.withColumns(digests), by_digest, spread_by, how, probe).drop(*digests)
     return _shuffled_joins(rows, large, spread_by, how)
 
 
@@ -121,9 +125,15 @@ def measured(lookups: Sequence[Lookup]) -> list[Lookup]:
     return [entry._replace(size=totals.get(index, entry.size or 0)) for index, entry in enumerate(lookups)]
 
 
+def fits_broadcast(members: DataFrame) -> bool:
+    """Whether a lookup would broadcast these members."""
+    limit = _broadcast_limit(members.sparkSession)
+    return limit >= 0 and measured([Lookup(members, [])])[0].size <= limit
+
+
 def key_digest(columns: Sequence[str]) -> Column:
     """128 bits that stand for a key; null if any part of it is."""
-    halves = [F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")]
+    halves = [F.xxhash64(F.lit(half), *columns).alias(half) for half in DIGEST_HALVES]
     return F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns)), F.struct(*halves))
 
 
@@ -165,8 +175,11 @@ def _split_by_bloom_filters(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple
     return marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns)
 
 
-def _shuffled_joins(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str], how: str) -> DataFrame:
-    hot_keys = _hot_keys(rows, lookups)
+def _shuffled_joins(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str], how: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Spark computes all rows to sample a few, so a ``probe`` that was drawn before costly steps saves them."""
+    hot_keys = _hot_keys(_probe(rows) if probe is None else probe, lookups)
     # Unlike a random number, this is the same when a lost task is run again. It spreads even exact
     # copies, because each input partition sends them to the next slice.
     rows = rows.withColumn("_spread", F.hash(*spread_by).cast("bigint") + F.spark_partition_id())
@@ -175,15 +188,18 @@ def _shuffled_joins(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Seque
     return rows.drop("_spread")
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
+def _probe(rows: DataFrame) -> DataFrame:
+    return rows.sample(PROBE_FRACTION, seed=0)
+
+
+def _hot_keys(probe: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
     """For each lookup, the hashes of the keys that fill more than one slice, by their slice count, a power of two.
 
     All rows together make a fixed number of slices, so each lookup has fewer hot keys than that.
     """
-    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slices = SLICES_PER_PARTITION * shuffle_partitions(probe.sparkSession)
     hashes = F.array(*[F.xxhash64(*entry.on) for entry in lookups])
-    probe = rows.sample(PROBE_FRACTION, seed=0).select(F.posexplode(hashes).alias("index", "hash"))
-    counts = materialize(probe.groupBy("index", "hash").count())
+    counts = materialize(probe.select(F.posexplode(hashes).alias("index", "hash")).groupBy("index", "hash").count())
     probed_rows = counts.where("index = 0").agg(F.sum("count")).first()[0] or 0
     slice_rows = max(probed_rows / slices, 1)
     hot = [defaultdict(list) for _ in lookups]

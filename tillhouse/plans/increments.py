@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import exact, exact_sum
-from tillhouse.operators.lookup import lookup, lookup_all
-from tillhouse.operators.numbering import greatest_number, number_rows
+from tillhouse.operators.lookup import fits_broadcast, lookup, lookup_all
+from tillhouse.operators.numbering import ascending, greatest_number, number_rows, top_per_group
 from tillhouse.operators.sets import union_all
 from tillhouse.operators.survivorship import upsert_greatest
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_A, SOURCE_FILE, check_schema
@@ -85,7 +85,9 @@ def append_sales(arrivals: DataFrame, warehouse: TableStore) -> DataFrame:
         accepted = messages.where("reason IS NULL").drop("reason")
         extent = {APPENDED_THROUGH: warehouse.notes(APPENDED_SALES).get(APPENDED_THROUGH, 0) + 1}
         change.append(APPENDED_SALES, accepted.withColumn("append_no", F.lit(extent[APPENDED_THROUGH])), **extent)
-        added = number_rows(_keyed(change, accepted, FACT_DIMENSIONS), "sale_key", after=last_key)
+        # Each later step needs a few columns, which the stored table gives without reading the others.
+        kept = change[APPENDED_SALES].where(F.col("append_no") == extent[APPENDED_THROUGH])
+        added = number_rows(_keyed(change, kept, FACT_DIMENSIONS), "sale_key", after=last_key)
         new_last_key = max(last_key, greatest_number(added, "sale_key"))
         change.append(FACT, added.select(*FACT_COLUMNS), last_key=new_last_key, **extent)
     stored = change[FACT].where(F.col("sale_key") > last_key)
@@ -183,9 +185,21 @@ def _unmerged(change: Change, deliveries: DataFrame, target: str, ledger: str) -
 
 
 def _unsettled(deliveries: DataFrame, settled: Sequence[DataFrame]) -> DataFrame:
-    """Each message once, unless its id is in one of the settled tables."""
+    """Each message once, unless its id is in one of the settled tables.
+
+    The ids are compared first. If few of them are new, as in a replay, the other messages are never shuffled.
+    """
     known = union_all(table.select("message_id") for table in settled)
-    return lookup(deliveries.dropDuplicates(["message_id"]), known, ["message_id"], "left_anti", few_rows=True)
+    ids = deliveries.select("message_id").distinct()
+    new_ids = materialize(lookup(ids, known, ["message_id"], "left_anti", few_rows=True).toDF("_new_id"))
+    if fits_broadcast(new_ids):
+        return _each_once(deliveries.join(F.broadcast(new_ids), F.expr("message_id <=> _new_id"), "left_semi"))
+    return lookup(_each_once(deliveries), known, ["message_id"], "left_anti", few_rows=True)
+
+
+def _each_once(deliveries: DataFrame) -> DataFrame:
+    """One delivery per message, taken whole, where ``dropDuplicates`` would aggregate each of its columns."""
+    return top_per_group(deliveries, "_copy", ["message_id"], ascending("message_id"), 1).drop("_copy")
 
 
 def _keyed(change: Change, messages: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.numbering import number_rows
 from tillhouse.schemas import SALE_COLUMNS, SOURCE_FILE, Source, check_schema
-from tillhouse.session import concurrently, literal_rows, materialize, new_folder
+from tillhouse.session import cached, concurrently, literal_rows, materialize, new_folder
 from tillhouse.sources.csv_files import list_files, listed_files, read_records
 from tillhouse.sources.csv_records import parse_records
+from tillhouse.sources.filesystem import SharedPath
 from tillhouse.sources.store import Change, ConflictError, TableStore
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,21 @@ def seed_staging(rows: DataFrame, staging: TableStore, source: Source) -> None:
         change.append(source.table, rows.withColumn(SOURCE_FILE, F.lit(None).cast("string")))
 
 
+def clone_staging(path: str, staging: TableStore, source: Source) -> None:
+    """Start from the rows of a Parquet table by sharing its files, which must stay for as long as ``staging`` is used.
+
+    Loads never change that table. If it has partition folders it is copied, since its files lack those columns.
+    """
+    rows = staging.spark.read.parquet(path)
+    if any("=" in name for name in SharedPath(staging.spark, path).children()):
+        seed_staging(rows, staging, source)
+        return
+    check_schema(rows, source.schema, source.table)
+    prepare_staging(staging, source)
+    with staging.change() as change:
+        change.link(source.table, path)
+
+
 def load_folders(folders: Mapping[Source, str], staging: TableStore) -> DataFrame:
     """Load each source's waiting files. One row per source tells what this run did."""
 
@@ -82,10 +98,11 @@ def load_files(
     done = Counter()
     for files in _portions(materialize(_waiting(listing, staging.read(ledger))), files_per_commit):
         records = read_records(staging.spark, dict(files.select(SOURCE_FILE, "file_bytes").collect()))
-        with staging.change() as change:
+        parsed = parse_records(records, source).drop("record_text")
+        with staging.change() as change, cached(parsed):
             if change.base[ledger_table(source)] != ledger:
                 raise ConflictError(f"Another job is loading files into {source.table}; run this one again")
-            done += _load_portion(files, records, change, source)
+            done += _load_portion(files, parsed, change, source)
         ledger = change.written[ledger_table(source)]
     if done[REJECTED]:
         log.warning("Rejected %d files; the table %s tells why", done[REJECTED], ledger_table(source))
@@ -117,9 +134,8 @@ def _portions(files: DataFrame, size: int) -> list[DataFrame]:
     return [files.sparkSession.read.schema(files.schema).parquet(f"{folder}/portion={n}") for n in range(count)]
 
 
-def _load_portion(files: DataFrame, records: DataFrame, change: Change, source: Source) -> Counter:
-    """Read the files twice, to check and then to store them, so that no unchecked rows need parking."""
-    parsed = parse_records(records, source)
+def _load_portion(files: DataFrame, parsed: DataFrame, change: Change, source: Source) -> Counter:
+    """Go through the parsed records twice, to check and then to store them, so that no unchecked row is stored."""
     entries = materialize(files.join(_verdicts(parsed, source), SOURCE_FILE))
     totals = entries.groupBy("status").agg(F.count("*"), F.sum("record_count")).collect()
 

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.build import replace_marts, replace_snowflake
-from tillhouse.plans.load import seed_staging
+from tillhouse.plans.load import clone_staging
 from tillhouse.schemas import SOURCES, Source
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import land_archive
-from tillhouse.sources.dataset import read_staging
+from tillhouse.sources.dataset import read_staging, table_path
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse.marts import Mart
 from tillhouse.warehouse.star import StagedStar
@@ -39,10 +39,9 @@ def warehouse_with_mart(spark: SparkSession, data_dir: str, mart: Mart) -> Table
 
 
 def landing_and_staging(spark: SparkSession, data_dir: str) -> tuple[dict[Source, str], TableStore]:
-    """Landing folders with the waiting files, and staging tables that start as copies of the given ones."""
+    """Landing folders with the waiting files, and staging tables that start as shallow copies of the given ones."""
     staging = TableStore.temporary(spark, "staging")
-    given = dict(zip(SOURCES, read_staging(spark, data_dir), strict=True))
     landings = [partial(land_archive, spark, data_dir, source) for source in SOURCES]
-    copies = [partial(seed_staging, rows, staging, source) for source, rows in given.items()]
+    copies = [partial(clone_staging, table_path(data_dir, source.table), staging, source) for source in SOURCES]
     folders = concurrently(spark, lambda step: step(), landings + copies)[: len(landings)]
     return dict(zip(SOURCES, folders, strict=True)), staging

@@ -115,8 +115,8 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*map(self.path, version.folders))
 
     def path(self, folder: str) -> str:
-        """Full path of a folder that a version names."""
-        return f"{self.root}/tables/{folder}"
+        """Full path of a folder that a version names. A linked one is named by its full path."""
+        return folder if ":/" in folder else f"{self.root}/tables/{folder}"
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -211,6 +211,15 @@ class Change:
             small = {folder: other for folder, other in small.items() if folder not in peers}
         self.written[name] = TableVersion(folders, earlier.schema, earlier.notes | notes, small)
 
+    def link(self, name: str, path: str) -> None:
+        """Add the rows of Parquet files that lie elsewhere and stay there. Columns that they lack are null.
+
+        The store only reads them, and never counts them among its ``unused_folders``.
+        """
+        earlier = self.written.get(name) or self.base[name]
+        folders = [*earlier.folders, SharedPath(self._store.spark, path).qualified()]
+        self.written[name] = TableVersion(folders, earlier.schema, earlier.notes, earlier.small)
+
     def parts(self, name: str, labels: Sequence[str]) -> DataFrame:
         """The rows of some parts of a table."""
         earlier = self.written.get(name) or self.base[name]
