@@ -19,6 +19,9 @@ from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.operators.lookup import lookup
 
+# Most passages of just over 50 words take fewer than 400 bytes, so they are searched for by words.
+PASSAGE_WORDS = 51
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality classifier, fitted on the folder's labels, rejects."""
@@ -37,11 +40,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes out of ``text``, and drop the documents that consist of nothing else.
+    """Cut every repeated passage of 400 bytes or of over 50 words out of ``text``; drop documents left empty.
 
     A character that a cut divides goes whole, and ``n_chars`` follows. Other rows, null texts too, stay as they are.
     """
-    removed = remove_repeats(docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text"))
+    rows = docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text")
+    removed = remove_repeats(rows, words=PASSAGE_WORDS)
     was_cut = F.col("n_removed") > 0
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns["text"] = F.when(was_cut, F.col("kept_text")).otherwise(F.col("text"))

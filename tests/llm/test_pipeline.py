@@ -44,6 +44,14 @@ def test_passages_are_cut_at_whole_characters(spark):
     assert kept == Counter([(0, None), (1, ""), (2, "one  more"), (3, "two  less"), (5, clean)])
 
 
+def test_passages_of_over_50_words_are_cut_however_few_bytes_they_have(spark):
+    over, just = prose("over", 51), prose("just", 50)
+    assert len(over.encode()) < 398
+    texts = [f"a {over} b", f"c {over} d", f"e {just} f", f"g {just} h"]
+    kept = through(spark, pipeline.cut_repeated_passages, texts)
+    assert kept == Counter([(0, "a  b"), (1, "c  d"), (2, texts[2]), (3, texts[3])])
+
+
 def test_without_labelled_documents_the_classifier_rejects_none(spark, given_dir):
     rows = [(-1, None), (-2, ""), (-2, ""), (None, prose(0, 20_000))]
     assert through(spark, pipeline.keep_good_documents, [], rows, given_dir) == Counter(rows)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.suffix_array import suffix_array
+from tillhouse.operators.lookup import lookup_all
 
 
 def brute_force(texts: list[bytes], length: int) -> list[tuple]:
@@ -69,6 +72,45 @@ def test_a_passage_in_many_surroundings_is_divided_until_its_buckets_fit(spark,
     assert_as_brute_force(spark, texts, 30, bucket_bytes=200)
 
 
+def test_a_common_passage_does_not_multiply_the_rows_that_are_joined(spark, monkeypatch):
+    joined = []
+
+    def counting(rows, lookups, *how):
+        result = lookup_all(rows, lookups, *how)
+        if lookups[0].on == ["digest"]:
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr("tillhouse.llm.substring_dedup.lookup_all", counting)
+    texts = [f"{prose(n, 40)} {n} {prose('hot', 70)} {n} {prose(-n, 40)}" for n in range(1, 601)]
+    assert_as_brute_force(spark, texts, 400, bucket_bytes=100_000)
+    assert 0 < sum(joined) < 4 * len(texts)
+
+
+@pytest.mark.parametrize("bucket_bytes", [1 << 20, 300])
+def test_repeated_words_go_together_with_repeated_bytes(spark, bucket_bytes):
+    dice, long = random.Random(2), prose("long", 17_000, "жу")
+    texts = [*ODD_TEXTS, long, "\n ".join(long.split()[16_370:16_400]), "x" * 150, "y " * 12, "z " * 13]
+    texts += [f"{prose(n, 9)} {prose('hot', 14)[4 * (n % 5) :]} {prose(-n, 9)}" for n in range(1, 60)]
+    texts += [" ".join(dice.choices("ab", [4, 1], k=dice.randrange(60))) for _ in range(40)]
+    encoded = [(text or "").encode() for text in texts]
+
+    def passages(text):
+        words = list(re.finditer(rb"\S+", text))
+        spans = [(first.start(), last.end()) for first, last in zip(words, words[11:], strict=False)]
+        return [(tuple(text[start:stop].split()), (start, stop)) for start, stop in spans]
+
+    counts = Counter(words for text in encoded for words, _ in passages(text))
+    expected = []
+    for text, (_, _, spans, _) in zip(encoded, brute_force(encoded, 100), strict=True):
+        kept = np.ones(len(text), bool)
+        for start, stop in spans + [span for words, span in passages(text) if counts[words] > 1]:
+            kept[start:stop] = False
+        expected.append(np.frombuffer(text, np.uint8)[kept].tobytes())
+    rows = sorted(remove_repeats(documents(spark, texts), 100, bucket_bytes, words=12).collect())
+    assert [row.kept_bytes for row in rows] == expected
+
+
 def test_rows_that_share_or_lack_an_id(spark):
     one, other = prose(1, 100), prose(2, 100)
     removed = remove_repeats(documents(spark, [one, other], [(0, one), (None, other)]))

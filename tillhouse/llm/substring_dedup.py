@@ -5,24 +5,29 @@ Only suffixes that agree in their first ``length`` bytes, their *window*, need t
 and travel together as one *piece* of text, and all pieces with one anchor form a *bucket*.
 
 1. Anchors and digests of the pieces are exchanged first. A piece whose anchor occurs once repeats nothing. Equal
-   pieces repeat each other whole and go on as one.
+   pieces repeat each other whole and go on as one; those that a task cuts together do so before any exchange.
 2. The other pieces are shuffled by anchor. Each task sorts the suffixes of its buckets by the difference-cover
    algorithm and compares adjacent prefixes.
 3. A bucket that is too large, such as the edge of a passage in a third of all documents, is divided again by longer
    anchors. The longest anchor is the window itself, so this always ends.
+
+Passages that are measured in words are found in the same way, with each word as one symbol in place of each byte.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +36,13 @@ from tillhouse.llm.suffix_array import repeated_starts
 from tillhouse.llm.texts import (
     HASH_FACTOR,
     MEBIBYTE,
+    as_bytes,
     bounded_batches,
     extend_hashes,
     map_batches,
     offsets_of,
     run_starts,
+    split_words,
     utf8,
     with_fields,
 )
@@ -50,45 +57,62 @@ BLOCK_BYTES = 96 * 1024
 UNSORTED_JOIN = "shuffle_hash"
 
 # All places count bytes from the start of the document. ``origin`` is where the stretch that was cut begins.
-PIECE = "doc_id long, origin long, start long, stop long, anchor long, recurs boolean, digest binary"
+# A row with no ``copies`` is a run of repeated pieces, which other rows count among theirs.
+PIECE = "doc_id long, origin long, start long, stop long, anchor long, recurs boolean, digest binary, copies long"
 STRETCH = "doc_id long, origin long, anchor long, data binary"
 SPAN = "doc_id long, start long, stop long"
 REMOVAL = """n_bytes long, n_removed long, removed_spans array<struct<start: long, stop: long>>,
     kept_bytes binary, kept_text string"""
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, bucket_bytes: int = MEBIBYTE) -> DataFrame:
+class Window(NamedTuple):
+    """How many symbols in a row make a repeat, and whether the symbols are words or bytes."""
+
+    length: int
+    in_words: bool = False
+
+
+def remove_repeats(
+    documents: DataFrame, length: int = 400, bucket_bytes: int = MEBIBYTE, words: int | None = None
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``length`` UTF-8 bytes which also starts anywhere else.
 
+    With ``words``, a repeated passage of that many words goes too, however few bytes it has. Words are divided by
+    any ASCII white space and compared by 64-bit hashes. Both kinds of repeat are judged on the input.
+
     Every occurrence goes, also within one document; no string crosses documents. Adds ``n_bytes``,
     ``n_removed``, ``removed_spans`` (maximal runs, from ``start`` to before ``stop``), ``kept_bytes`` and
     ``kept_text`` (these without the remains of divided characters), in place of columns with these names.
     ``bucket_bytes`` bounds what is sorted at once and never changes the result.
 
-    A null text is empty, texts shorter than ``length`` stay whole, and long ones are searched whole.
+    A null text is empty, texts too short for a repeat stay whole, and long ones are searched whole.
     ``doc_id`` names a text: a repeated row repeats its own text and loses it, and a row without an id is
     left as it is and matches nothing. No rows give no rows.
     """
     stretches = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("origin"), utf8("text").alias("data")
     )
-    found = _spans_by_document(stretches, length, bucket_bytes).hint(UNSORTED_JOIN)
+    windows = [Window(length)] if words is None else [Window(length), Window(words, in_words=True)]
+    found = _spans_by_document(stretches, windows, bucket_bytes).hint(UNSORTED_JOIN)
     cut_out = F.udf(_cut_out, REMOVAL, useArrow=True).asNondeterministic()
     joined = documents.drop("removed_spans").join(found, "doc_id", "left")
     return with_fields(joined, cut_out(utf8("text"), "removed_spans"))
 
 
 @keeping_only_the_result
-def _spans_by_document(stretches: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
-    spans = union_all(_repeated_spans(stretches, length, bucket_bytes))
+def _spans_by_document(stretches: DataFrame, windows: list[Window], bucket_bytes: int) -> DataFrame:
+    spans = union_all(found for window in windows for found in _repeated_spans(stretches, window, bucket_bytes))
     return spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("removed_spans"))
 
 
-def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Iterator[DataFrame]:
+def _repeated_spans(stretches: DataFrame, window: Window, bucket_bytes: int) -> Iterator[DataFrame]:
     """Spans that together cover exactly the repeated windows. They may overlap."""
-    slack = 2 * length // 3
+    slack = 2 * window.length // 3
     while True:
-        pieces = _with_shared_anchor(map_batches(stretches, partial(_cut, length=length, slack=slack), PIECE))
+        cut = stored(map_batches(stretches, partial(_cut, window=window, slack=slack), PIECE))
+        yield cut.where("copies = 0").select("doc_id", "start", "stop")
+
+        pieces = _with_shared_anchor(cut.where("copies > 0"))
         kinds = stored(_distinct_pieces(pieces))
         copied = Lookup(kinds.where("copies > 1").select("digest"), ["digest"], spread_by=["doc_id"])
         yield lookup_all(pieces, [copied], "left_semi").select("doc_id", "start", "stop")
@@ -97,17 +121,18 @@ def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Ite
         too_large = (F.col("bucket_bytes") > bucket_bytes) & F.lit(slack > 0)
         fitting = _fetched(stretches, open_pieces.where(~too_large))
         buckets = fitting.repartition("anchor").sortWithinPartitions("anchor")
-        yield stored(map_batches(buckets, partial(_search, length=length), SPAN))
+        yield stored(map_batches(buckets, partial(_search, window=window), SPAN))
 
         if open_pieces.where(too_large).isEmpty():
             return
-        stretches = stored(_fetched(stretches, open_pieces.where(too_large)).drop("anchor"))
+        # Side by side, the pieces of a bucket are cut together, so what they share is counted on the spot.
+        crowded = _fetched(stretches, open_pieces.where(too_large)).sortWithinPartitions("anchor")
+        stretches = stored(crowded.drop("anchor"))
         slack //= 8
 
 
 def _with_shared_anchor(pieces: DataFrame) -> DataFrame:
-    pieces = stored(pieces)
-    counts = pieces.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
+    counts = pieces.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) AS occurrences"))
     shared = Lookup(stored(counts.where("occurrences > 1").select("anchor")), ["anchor"], spread_by=["doc_id"])
     return stored(lookup_all(pieces, [shared], "left_semi"))
 
@@ -115,7 +140,7 @@ def _with_shared_anchor(pieces: DataFrame) -> DataFrame:
 def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     """One occurrence of each distinct piece, with the number of its ``copies``."""
     first = F.min(F.struct("doc_id", "origin", "start", "stop", "recurs")).alias("first")
-    counted = pieces.groupBy("anchor", "digest").agg(first, F.count("*").alias("copies"))
+    counted = pieces.groupBy("anchor", "digest").agg(first, F.sum("copies").alias("copies"))
     return counted.select("anchor", "digest", "copies", "first.*")
 
 
@@ -138,21 +163,49 @@ def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
             yield from zip(*(batch[name].slice(first, ROWS_AT_ONCE).to_pylist() for name in columns), strict=True)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: Window, slack: int) -> Iterator[pa.RecordBatch]:
     """Describe the pieces of each stretch. Every window lies in exactly one piece."""
     pieces = (
         (doc_id, origin, *piece)
         for doc_id, origin, data in _rows(batches, "doc_id", "origin", "data")
-        for first in range(0, len(data) - length + 1, WINDOWS_AT_ONCE)
-        for piece in _pieces(data[first : first + WINDOWS_AT_ONCE + length - 1], origin + first, length, slack)
+        for piece in _placed_pieces(data, origin, window, slack)
     )
     for rows in bounded_batches(pieces, MEBIBYTE, sys.getsizeof):
-        yield _record_batch(rows, PIECE)
-
-
-def _pieces(data: bytes, place: int, length: int, slack: int) -> Iterator[tuple]:
-    """Runs of windows with one anchor, which is ``slack`` bytes shorter than a window."""
-    hashes = _fold_windows((np.frombuffer(data, np.uint8) + np.uint64(1)) * HASH_FACTOR, length - slack, extend_hashes)
+        yield _record_batch(_counted(rows), PIECE)
+
+
+def _counted(pieces: list[tuple]) -> list[tuple]:
+    """The first of equal pieces with their number, and the others joined into runs."""
+    copies = Counter(map(itemgetter(-1), pieces))
+    firsts, runs = [], []
+    for piece in sorted(pieces):
+        doc_id, _, start, stop, _, _, digest = piece
+        if count := copies.pop(digest, 0):
+            firsts.append((*piece, count))
+        elif runs and runs[-1][0] == doc_id and runs[-1][1] <= start <= runs[-1][2]:
+            runs[-1][2] = max(runs[-1][2], stop)
+        else:
+            runs.append([doc_id, start, stop])
+    return firsts + [(doc_id, start, start, stop, 0, False, b"", 0) for doc_id, start, stop in runs]
+
+
+def _placed_pieces(data: bytes, origin: int, window: Window, slack: int) -> Iterator[tuple]:
+    """The pieces of one stretch, with their places in the document."""
+    if window.in_words:
+        words = split_words([data])
+        symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.entries]
+        starts, stops = words.starts, words.stops
+    else:
+        symbols, starts, stops = np.frombuffer(data, np.uint8), range(len(data)), range(1, len(data) + 1)
+    for first in range(0, len(symbols) - window.length + 1, WINDOWS_AT_ONCE):
+        some = symbols[first : first + WINDOWS_AT_ONCE + window.length - 1]
+        for start, stop, *marks in _pieces(some, first, window.length, slack):
+            yield origin + int(starts[start]), origin + int(stops[stop - 1]), *marks
+
+
+def _pieces(symbols: np.ndarray, place: int, length: int, slack: int) -> Iterator[tuple]:
+    """Runs of windows with one anchor, which is ``slack`` symbols shorter than a window."""
+    hashes = _fold_windows((symbols + np.uint64(1)) * HASH_FACTOR, length - slack, extend_hashes)
     least = _fold_windows(hashes, slack + 1, np.minimum)
     # Without slack each window is a piece, or runs of one byte would fill a bucket with all their lengths.
     starts = np.flatnonzero(run_starts(least)) if slack else np.arange(len(least))
@@ -162,7 +215,7 @@ def _pieces(data: bytes, place: int, length: int, slack: int) -> Iterator[tuple]
     recurring = np.searchsorted(low, anchors, "right") - np.searchsorted(low, anchors) > 1
     columns = (starts, np.append(starts[1:], len(least)) + length - 1, anchors.view(np.int64), recurring)
     for start, stop, anchor, recurs in zip(*(column.tolist() for column in columns), strict=True):
-        yield place + start, place + stop, anchor, recurs, hashlib.sha256(data[start:stop]).digest()[:16]
+        yield place + start, place + stop, anchor, recurs, hashlib.sha256(symbols[start:stop]).digest()[:16]
 
 
 def _fold_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -190,21 +243,32 @@ def _record_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names)
 
 
-def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], window: Window) -> Iterator[pa.RecordBatch]:
     """The spans of the repeated windows among pieces that arrive sorted by anchor."""
     pieces = _rows(batches, "anchor", "doc_id", "origin", "data")
     buckets = (list(bucket) for _, bucket in groupby(pieces, itemgetter(0)))
     for block in bounded_batches(buckets, BLOCK_BYTES, lambda bucket: sum(len(piece[-1]) for piece in bucket)):
         # A repeated input row delivers its pieces more than once.
         _, doc_ids, origins, texts = zip(*dict.fromkeys(piece for bucket in block for piece in bucket), strict=True)
-        offsets = offsets_of([len(text) for text in texts])
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
-        starts = np.flatnonzero(repeated_starts(b"".join(texts), room >= length, length))
-        piece = np.searchsorted(offsets, starts, "right") - 1
-        places = starts + (np.array(origins) - offsets[:-1])[piece]
-        opens = run_starts(starts - np.arange(len(starts))) | run_starts(piece)
-        spans = [np.array(doc_ids)[piece[opens]], places[opens], places[np.roll(opens, -1)] + length]
-        yield pa.record_batch(spans, ["doc_id", "start", "stop"])
+        if window.in_words:
+            words = split_words(texts)
+            piece, first, last = _repeated_runs(words.entries, offsets_of(words.per_text), window.length)
+            starts, stops = words.starts[first], words.stops[last]
+        else:
+            offsets = offsets_of([len(text) for text in texts])
+            piece, first, last = _repeated_runs(np.frombuffer(b"".join(texts), np.uint8), offsets, window.length)
+            starts, stops = first - offsets[piece], last + 1 - offsets[piece]
+        origin = np.array(origins)[piece]
+        yield pa.record_batch([np.array(doc_ids)[piece], origin + starts, origin + stops], ["doc_id", "start", "stop"])
+
+
+def _repeated_runs(symbols: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Each run of repeated windows as its piece, and the indices of its first and last symbol."""
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
+    starts = np.flatnonzero(repeated_starts(symbols, room >= length, length))
+    piece = np.searchsorted(offsets, starts, "right") - 1
+    opens = run_starts(starts - np.arange(len(starts))) | run_starts(piece)
+    return piece[opens], starts[opens], starts[np.roll(opens, -1)] + length - 1
 
 
 def _cut_out(text: bytes, spans: list[list[int]] | None) -> tuple:

@@ -55,12 +55,11 @@ def _sorted_sample(text: np.ndarray, size: int, base: int) -> np.ndarray:
     return sample[order if names.max() == len(sample) else suffix_array(names)]
 
 
-def repeated_starts(data: bytes, eligible: np.ndarray, length: int) -> np.ndarray:
-    """Mark the ``eligible`` places at which the same ``length`` bytes start as at another eligible place.
+def repeated_starts(symbols: np.ndarray, eligible: np.ndarray, length: int) -> np.ndarray:
+    """Mark the ``eligible`` places at which the same ``length`` symbols start as at another eligible place.
 
     Suffixes with a common prefix are neighbours in the suffix array, so only neighbours are compared.
     """
-    symbols = np.frombuffer(data, np.uint8)
     order = suffix_array(symbols.astype(np.int64) + 1)
     order = order[eligible[order]]
     prefixes = sliding_window_view(symbols, length)
