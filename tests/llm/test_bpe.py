@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import cProfile
+import pstats
 import random
+from contextlib import closing
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tillhouse.llm.bpe import BytePairCodec
+from tillhouse.llm.bpe import BytePairCodec, WordEncoder, _connect, _decoded
 from tillhouse.llm.tokens import SPLIT_PATTERN, WordCache, tokenizer_file
 from tillhouse.session import literal_rows
 
@@ -53,6 +57,27 @@ def test_null_arrays_and_unknown_ids(spark, codec):
         decoded([1, 99_999, None])
 
 
+def test_a_word_takes_no_python_calls_beyond_its_split(codec):
+    words = [f" {word}q,".encode() for word in set(prose(0, 60_000).split())]
+    with closing(_connect(codec.ranks)) as database:
+        encoder = WordEncoder(database, codec.ranks)
+        assert encoder.encode([]) == [] and encoder.encode([b"", *words[:9]])[0] == b""
+        with cProfile.Profile() as profile:
+            encoder.encode(words)
+    assert pstats.Stats(profile).total_calls < 4 * len(words)
+
+
+def test_texts_are_decoded_across_queries(codec, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.bpe.IDS_PER_QUERY", 3)
+    tokens = {rank: token for token, rank in codec.ranks.items()}
+    lists = [[7], [], [900, 901], None, list(range(5000, 5007)), [], [1], None]
+    with closing(_connect(codec.ranks)) as database:
+        decoded = _decoded(database, pa.array(lists, pa.list_(pa.int32()))[1:])
+        with pytest.raises(ValueError, match="4 token ids"):
+            _decoded(database, pa.array([[99_999] * 4 + [1]], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [b"".join(map(tokens.get, ids or [])) for ids in lists[1:]]
+
+
 def test_a_full_cache_starts_anew():
     asked = []
 

@@ -2,7 +2,7 @@
 
 Encoding keeps one row per token and position of each distinct word. In every step the rows join the merge table
 and each word's leftmost pair of least rank is contracted, until no pair is left. Decoding joins ids to their
-bytes and aggregates these in order. Nothing is shuffled.
+bytes and strings these together in order. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from itertools import pairwise
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from tillhouse.llm.texts import MEBIBYTE, bounded_batches, map_arrays, map_texts, offsets_of
+from tillhouse.llm.texts import MEBIBYTE, as_bytes, binary_array, map_arrays, map_texts, offsets_of, run_starts
 from tillhouse.llm.tokens import ID_TYPE, SPLIT_PATTERN, WordCache
 
 WORD_BYTES_PER_QUERY = 400_000
@@ -63,11 +64,7 @@ JOIN vocabulary AS head ON head.digits = whole.digits[:cut]
 JOIN vocabulary AS tail ON tail.digits = whole.digits[cut + 1:]
 """
 
-JOIN_TOKENS_SQL = """
-SELECT text, unhex(string_agg(digits, '' ORDER BY place)) AS data, count(*) AS tokens
-FROM ids JOIN vocabulary USING (token)
-GROUP BY text
-"""
+JOIN_TOKENS_SQL = "SELECT data FROM ids JOIN vocabulary USING (token) ORDER BY place"
 
 
 @dataclass(frozen=True)
@@ -106,36 +103,53 @@ class BytePairCodec:
 
 
 def _connect(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
-    """A task's own in-memory database with the vocabulary, its bytes as hexadecimal ``digits``."""
+    """A task's own in-memory database with the vocabulary, its bytes as ``data`` and as hexadecimal ``digits``."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-    tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "digits": [token.hex() for token in ranks]})
-    database.register("tokens", tokens)
-    database.execute("CREATE TABLE vocabulary AS FROM tokens")
+    database.register("tokens", pa.table({"token": pa.array(ranks.values(), pa.int32()), "data": list(ranks)}))
+    database.execute("CREATE TABLE vocabulary AS SELECT token, data, hex(data) AS digits FROM tokens")
     return database
 
 
 def _decoded(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
     tokens = lists.flatten()
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    parts, decoded_tokens = [[] for _ in range(len(lists))], 0
+    parts, byte_offsets, unknown = [], np.zeros_like(offsets), 0
     for first in range(0, len(tokens), IDS_PER_QUERY):
         some = tokens.slice(first, IDS_PER_QUERY)
-        owners = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(offsets.clip(first, first + len(some))))
-        places = np.arange(len(some), dtype=np.int32)
-        database.register("ids", pa.table({"text": owners, "place": places, "token": some}))
-        for text, data, count in database.execute(JOIN_TOKENS_SQL).fetchall():
-            parts[text].append(data)
-            decoded_tokens += count
-    if decoded_tokens != len(tokens):
-        raise ValueError(f"{len(tokens) - decoded_tokens} token ids are not in the vocabulary")
-    return pa.array(map(b"".join, parts), pa.binary())
+        database.register("ids", pa.table({"place": np.arange(len(some), dtype=np.int32), "token": some}))
+        found = database.sql(JOIN_TOKENS_SQL).to_arrow_table()["data"]
+        data, token_offsets = _contents(found.cast(pa.large_binary()).combine_chunks())
+        parts.append(data)
+        byte_offsets += token_offsets[(offsets - first).clip(0, len(found))]
+        unknown += len(some) - len(found)
+    if unknown:
+        raise ValueError(f"{unknown} token ids are not in the vocabulary")
+    return binary_array(np.frombuffer(b"".join(parts), np.uint8), byte_offsets).cast(pa.binary())
+
+
+def _contents(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and the values' offsets in them."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _concatenated(values: pa.LargeBinaryArray, bounds: np.ndarray) -> pa.Array:
+    """The values from each bound to the next as one. No bytes are copied."""
+    data, offsets = _contents(values)
+    return binary_array(data, offsets[bounds])
+
+
+def _packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return binary_array(ids.astype(ID_TYPE).view(np.uint8), offsets_of(counts) * ID_TYPE.itemsize)
 
 
 class WordEncoder:
     """Runs the merges for many words at once in one database."""
 
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int]) -> None:
-        self._database, self._ranks = database, ranks
+        self._database = database
+        self._vocabulary, self._ids = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()))
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN).findall
@@ -143,32 +157,44 @@ class WordEncoder:
 
     def encode(self, words: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each word. Each match of the split pattern is encoded alone; a whole token stays one."""
-        matches = [[match.encode() for match in self._split(word.decode(errors="replace"))] for word in words]
-        distinct = {match for found in matches for match in found}
-        whole = [match for match in distinct if match in self._ranks]
-        ids = {token: self._ranks[token].to_bytes(ID_TYPE.itemsize, "little") for token in whole}
-        ids |= self._merged(match for match in distinct if len(match) <= PART_BYTES and match not in ids)
-        ids |= self._merged_in_parts(distinct - ids.keys())
-        return [b"".join([ids[match] for match in found]) for found in matches]
-
-    def _merged(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        merged = {}
-        for batch in bounded_batches(words, WORD_BYTES_PER_QUERY):
-            offsets = offsets_of([len(word) for word in batch]).astype(np.int32)
-            word = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(offsets))
-            token = self._byte_ids[np.frombuffer(b"".join(batch), np.uint8)]
-            following = np.roll(token, -1)
-            following[offsets[1:] - 1] = -1
-            start = np.arange(len(token), dtype=np.int32) - offsets[word]
-            letters = pa.table({"word": word, "start": start, "token": token, "following": following})
-            self._database.register("letters", letters)
-            found = self._database.execute(CONTRACT_PAIRS_SQL).fetchnumpy()
-            packed = found["token"].astype(ID_TYPE).tobytes()
-            bounds = (offsets_of(np.bincount(found["word"])) * ID_TYPE.itemsize).tolist()
-            merged.update(zip(batch, (packed[begin:end] for begin, end in pairwise(bounds)), strict=True))
-        return merged
-
-    def _merged_in_parts(self, words: set[bytes]) -> dict[bytes, bytes]:
+        # Unlike lists, tuples of strings are soon left alone by the garbage collector.
+        split = [tuple(self._split(word.decode(errors="replace"))) for word in words]
+        matches = pa.array(split, pa.list_(pa.large_string()))
+        distinct = matches.flatten().cast(pa.large_binary()).dictionary_encode()
+        packed = self._match_ids(distinct.dictionary).take(distinct.indices)
+        return as_bytes(_concatenated(packed, matches.offsets.to_numpy()))
+
+    def _match_ids(self, matches: pa.Array) -> pa.Array:
+        """The packed ids of distinct matches."""
+        entry = pc.index_in(matches, self._vocabulary).fill_null(-1).to_numpy()
+        is_long = pc.binary_length(matches).to_numpy() > PART_BYTES
+        whole, short, long = map(np.flatnonzero, (entry >= 0, (entry < 0) & ~is_long, (entry < 0) & is_long))
+        packed = [
+            _packed(self._ids[entry[whole]], np.ones(len(whole), np.int64)),
+            self._merged(matches.take(short)),
+            pa.array(self._merged_in_parts(as_bytes(matches.take(long))), pa.large_binary()),
+        ]
+        return pa.concat_arrays(packed).take(np.argsort(np.concatenate([whole, short, long]), kind="stable"))
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        query = offsets_of(pc.binary_length(words).to_numpy())[:-1] // WORD_BYTES_PER_QUERY
+        bounds = [*np.flatnonzero(run_starts(query)), len(words)]
+        merged = [self._contracted(words[first:last]) for first, last in pairwise(bounds)]
+        return pa.chunked_array(merged, pa.large_binary()).combine_chunks()
+
+    def _contracted(self, words: pa.Array) -> pa.Array:
+        data, offsets = _contents(words)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        token = self._byte_ids[data]
+        following = np.roll(token, -1)
+        following[offsets[1:] - 1] = -1
+        start = (np.arange(len(token)) - offsets[word]).astype(np.int32)
+        letters = pa.table({"word": word, "start": start, "token": token, "following": following})
+        self._database.register("letters", letters)
+        found = self._database.execute(CONTRACT_PAIRS_SQL).fetchnumpy()
+        return _packed(found["token"], np.bincount(found["word"]))
+
+    def _merged_in_parts(self, words: list[bytes]) -> list[bytes]:
         """Encode long words exactly, in time that follows their length.
 
         Tokens are a word's encoding if and only if every two neighbours are the encoding of their own bytes.
@@ -177,7 +203,10 @@ class WordEncoder:
         known: dict[bytes, list[int]] = {}
 
         def learn(texts: Iterable[bytes]) -> None:
-            for text, packed in self._merged({text for text in texts if text not in known}).items():
+            new = list({text for text in texts if text not in known})
+            if not new:
+                return
+            for text, packed in zip(new, as_bytes(self._merged(pa.array(new, pa.large_binary()))), strict=True):
                 known[text] = np.frombuffer(packed, ID_TYPE).tolist()
 
         def seam(left: list[int], right: list[int], reach: int) -> bytes:
@@ -195,10 +224,10 @@ class WordEncoder:
         parts = {word: [word[at : at + PART_BYTES] for at in range(0, len(word), PART_BYTES)] for word in words}
         learn(part for cut in parts.values() for part in cut)
         learn(seam(known[left], known[right], SEAM_TOKENS) for cut in parts.values() for left, right in pairwise(cut))
-        merged = {}
-        for word, cut in parts.items():
+        merged = []
+        for cut in parts.values():
             ids = list(known[cut[0]])
             for part in cut[1:]:
                 attach(ids, known[part])
-            merged[word] = np.array(ids, ID_TYPE).tobytes()
+            merged.append(np.array(ids, ID_TYPE).tobytes())
         return merged
