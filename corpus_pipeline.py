@@ -15,13 +15,10 @@ from tillhouse.llm.packing import cut_into_pieces, pack_pieces
 from tillhouse.llm.quality_classifier import fit_quality_network
 from tillhouse.llm.queries import PACKING_TOKENIZER_FILE, QUALITY_THRESHOLD, read_documents, read_training_labels
 from tillhouse.llm.scratch import keeping_only_the_result, stored
-from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.substring_dedup import PASSAGE_WORDS, remove_repeats
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.operators.lookup import lookup
 
-# Most passages of just over 50 words take fewer than 400 bytes, so they are searched for by words.
-PASSAGE_WORDS = 51
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality classifier, fitted on the folder's labels, rejects."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_matches_sql, connect
-from tests.llm.test_substring_dedup import brute_force
+from tests.llm import corpus
+from tests.llm.test_substring_dedup import brute_force, brute_force_passages
 from tillhouse.llm import queries
 from tillhouse.llm.bpe import BytePairCodec
 from tillhouse.llm.tokens import SPLIT_PATTERN, tokenizer_file
@@ -56,11 +57,24 @@ def test_url_rules(spark, given_dir):
 
 
 def test_repeated_passages(spark, given_dir, texts):
-    results = brute_force([text.encode() for text in texts.values()], 400)
-    expected = [(size, removed, len(spans), sha256(kept)) for size, removed, spans, kept in results]
+    encoded = [text.encode() for text in texts.values()]
+    results = zip(brute_force(encoded, 400), brute_force_passages(encoded, 51), strict=True)
+    expected = [
+        (size, removed, len(spans), sha256(kept), len(passages), sum(stop - start for start, stop in passages))
+        for (size, removed, spans, kept), passages in results
+    ]
     assert [row[1:] for row in sorted(queries.repeated_passage_removal(spark, given_dir).collect())] == expected
 
 
+def test_passages_of_over_50_words_are_reported_even_if_too_short_to_cut(spark, tmp_path):
+    over, just = corpus.prose("over", 51), corpus.prose("just", 50)
+    made_up = [f"a {over} b", f"c {over} d", f"e {just} f", f"g {just} h", ""]
+    corpus.documents(spark, made_up).write.parquet(table_path(str(tmp_path), "documents"))
+    rows = sorted(queries.repeated_passage_removal(spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in rows] == [(len(text), 0, 0, sha256(text.encode())) for text in made_up]
+    assert [(row.n_passages, row.n_passage_bytes) for row in rows] == [(1, len(over))] * 2 + [(0, 0)] * 3
+
+
 def test_byte_pair_digests(spark, given_dir, texts):
     ranks = BytePairCodec.from_file(tokenizer_file(queries.RANKS_FILE)).ranks
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
-from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.substring_dedup import remove_repeats, repeated_passages
 from tillhouse.llm.suffix_array import suffix_array
 from tillhouse.operators.lookup import lookup_all
 
@@ -32,6 +32,23 @@ def brute_force(texts: list[bytes], length: int) -> list[tuple]:
     return results
 
 
+def brute_force_passages(texts: list[bytes], length: int) -> list[list[tuple]]:
+    def windows(text):
+        words, places = tuple(text.split()), list(re.finditer(rb"\S+", text))
+        for first, last in enumerate(places[length - 1 :]):
+            yield words[first : first + length], places[first].start(), last.end()
+
+    counts = Counter(words for text in texts for words, _, _ in windows(text))
+    results = []
+    for text in texts:
+        covered = np.zeros(len(text), bool)
+        for words, start, stop in windows(text):
+            if counts[words] > 1:
+                covered[start:stop] = True
+        results.append([run.span() for run in re.finditer(b"\1+", covered.tobytes())])
+    return results
+
+
 def assert_as_brute_force(spark, texts, length, **options):
     corpus = with_clashes(documents(spark, texts), "removed_spans n_bytes anchor origin data")
     rows = sorted(remove_repeats(corpus, length, **options).collect())
@@ -111,6 +128,15 @@ def test_repeated_words_go_together_with_repeated_bytes(spark, bucket_bytes):
     assert [row.kept_bytes for row in rows] == expected
 
 
+def test_repeated_words_are_located_as_maximal_runs(spark):
+    dice, base = random.Random(3), prose("base", 300, "жу")
+    texts = [*ODD_TEXTS, base, edited(base, 40, 45, 200), "\n ".join(base.split()[35:50]), "y " * 12, "z " * 13]
+    texts += [" ".join(dice.choices("ab", [4, 1], k=dice.randrange(60))) for _ in range(40)]
+    runs = brute_force_passages([(text or "").encode() for text in texts], 12)
+    found = repeated_passages(documents(spark, texts, [(None, base)]), words=12)
+    assert sorted(found.collect()) == [(doc_id, *run) for doc_id, own in enumerate(runs) for run in own]
+
+
 def test_rows_that_share_or_lack_an_id(spark):
     one, other = prose(1, 100), prose(2, 100)
     removed = remove_repeats(documents(spark, [one, other], [(0, one), (None, other)]))

@@ -15,7 +15,7 @@ from tillhouse.llm.language_id import fit_language_tagger
 from tillhouse.llm.packing import cut_into_pieces, pack_pieces
 from tillhouse.llm.quality_classifier import fit_quality_network
 from tillhouse.llm.quality_rules import DivergenceRules, language_references
-from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.substring_dedup import remove_repeats, repeated_passages
 from tillhouse.llm.tokens import tokenizer_file
 from tillhouse.llm.toxicity import fit_toxicity_model
 from tillhouse.llm.training import held_out
@@ -69,10 +69,17 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest."""
-    removed = remove_repeats(read_documents(spark, data_dir))
+    """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest.
+
+    ``n_passages`` and ``n_passage_bytes`` count the input's repeated passages of over 50 words, be they cut or
+    too short for that.
+    """
+    documents = read_documents(spark, data_dir)
     spans, digest = "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
-    return removed.selectExpr("doc_id", "n_bytes", "n_removed", spans, digest)
+    removed = remove_repeats(documents).selectExpr("doc_id", "n_bytes", "n_removed", spans, digest)
+    passages = repeated_passages(documents).groupBy("doc_id")
+    counts = passages.agg(F.count("*").alias("n_passages"), F.expr("sum(stop - start) AS n_passage_bytes"))
+    return removed.join(counts, "doc_id", "left").fillna(0, ["n_passages", "n_passage_bytes"])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

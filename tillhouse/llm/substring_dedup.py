@@ -21,7 +21,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.scratch import keeping_only_the_result, stored
 from tillhouse.llm.suffix_array import repeated_starts
 from tillhouse.llm.texts import (
+    BATCH_BYTES,
     HASH_FACTOR,
     MEBIBYTE,
     as_bytes,
@@ -49,6 +50,9 @@ from tillhouse.llm.texts import (
 from tillhouse.operators.lookup import Lookup, lookup_all
 from tillhouse.operators.sets import union_all
 
+# Most passages of just over 50 words take fewer than 400 bytes, so they are searched for by words.
+PASSAGE_WORDS = 51
+
 ROWS_AT_ONCE = 256
 WINDOWS_AT_ONCE = 16_384
 # Small buckets are sorted together, in blocks that suit the processor's cache.
@@ -72,6 +76,14 @@ class Window(NamedTuple):
     in_words: bool = False
 
 
+class Symbols(NamedTuple):
+    """The bytes or hashed words of a stretch, and the bytes of it at which each starts and stops."""
+
+    values: np.ndarray
+    starts: np.ndarray | range
+    stops: np.ndarray | range
+
+
 def remove_repeats(
     documents: DataFrame, length: int = 400, bucket_bytes: int = MEBIBYTE, words: int | None = None
 ) -> DataFrame:
@@ -89,16 +101,34 @@ def remove_repeats(
     ``doc_id`` names a text: a repeated row repeats its own text and loses it, and a row without an id is
     left as it is and matches nothing. No rows give no rows.
     """
-    stretches = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("origin"), utf8("text").alias("data")
-    )
     windows = [Window(length)] if words is None else [Window(length), Window(words, in_words=True)]
-    found = _spans_by_document(stretches, windows, bucket_bytes).hint(UNSORTED_JOIN)
+    found = _spans_by_document(_whole_texts(documents), windows, bucket_bytes).hint(UNSORTED_JOIN)
     cut_out = F.udf(_cut_out, REMOVAL, useArrow=True).asNondeterministic()
     joined = documents.drop("removed_spans").join(found, "doc_id", "left")
     return with_fields(joined, cut_out(utf8("text"), "removed_spans"))
 
 
+@keeping_only_the_result
+def repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS, bucket_bytes: int = MEBIBYTE) -> DataFrame:
+    """Find the passages of at least ``words`` words that occur more than once, without cutting them out.
+
+    Gives a row per maximal run of such passages: ``doc_id``, and its place in UTF-8 bytes from ``start`` to before
+    ``stop``. Words, null texts and rows that share or lack an id are taken as in ``remove_repeats``.
+    """
+    spans = union_all(_repeated_spans(_whole_texts(documents), Window(words, in_words=True), bucket_bytes))
+    in_order = "PARTITION BY doc_id ORDER BY start"
+    reach = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach"
+    opening = f"max(if(start <= reach, NULL, start)) OVER ({in_order}) AS opening"
+    runs = spans.selectExpr("*", reach).selectExpr("*", opening).groupBy("doc_id", "opening")
+    return runs.agg(F.max("stop").alias("stop")).withColumnRenamed("opening", "start")
+
+
+def _whole_texts(documents: DataFrame) -> DataFrame:
+    return documents.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("origin"), utf8("text").alias("data")
+    )
+
+
 @keeping_only_the_result
 def _spans_by_document(stretches: DataFrame, windows: list[Window], bucket_bytes: int) -> DataFrame:
     spans = union_all(found for window in windows for found in _repeated_spans(stretches, window, bucket_bytes))
@@ -165,10 +195,11 @@ def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
 
 def _cut(batches: Iterator[pa.RecordBatch], window: Window, slack: int) -> Iterator[pa.RecordBatch]:
     """Describe the pieces of each stretch. Every window lies in exactly one piece."""
+    as_symbols = _word_symbols if window.in_words else _byte_symbols
     pieces = (
         (doc_id, origin, *piece)
-        for doc_id, origin, data in _rows(batches, "doc_id", "origin", "data")
-        for piece in _placed_pieces(data, origin, window, slack)
+        for doc_id, origin, symbols in as_symbols(_rows(batches, "doc_id", "origin", "data"))
+        for piece in _placed_pieces(symbols, origin, window, slack)
     )
     for rows in bounded_batches(pieces, MEBIBYTE, sys.getsizeof):
         yield _record_batch(_counted(rows), PIECE)
@@ -189,16 +220,25 @@ def _counted(pieces: list[tuple]) -> list[tuple]:
     return firsts + [(doc_id, start, start, stop, 0, False, b"", 0) for doc_id, start, stop in runs]
 
 
-def _placed_pieces(data: bytes, origin: int, window: Window, slack: int) -> Iterator[tuple]:
+def _byte_symbols(stretches: Iterator[tuple]) -> Iterator[tuple]:
+    for doc_id, origin, data in stretches:
+        yield doc_id, origin, Symbols(np.frombuffer(data, np.uint8), range(len(data)), range(1, len(data) + 1))
+
+
+def _word_symbols(stretches: Iterator[tuple]) -> Iterator[tuple]:
+    """Many stretches are split at once, so that a word which they share is hashed once."""
+    for batch in bounded_batches(stretches, BATCH_BYTES, lambda stretch: len(stretch[-1])):
+        words = split_words([data for _, _, data in batch])
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.entries]
+        for (doc_id, origin, _), (first, last) in zip(batch, pairwise(offsets_of(words.per_text)), strict=True):
+            yield doc_id, origin, Symbols(hashes[first:last], words.starts[first:last], words.stops[first:last])
+
+
+def _placed_pieces(symbols: Symbols, origin: int, window: Window, slack: int) -> Iterator[tuple]:
     """The pieces of one stretch, with their places in the document."""
-    if window.in_words:
-        words = split_words([data])
-        symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.entries]
-        starts, stops = words.starts, words.stops
-    else:
-        symbols, starts, stops = np.frombuffer(data, np.uint8), range(len(data)), range(1, len(data) + 1)
-    for first in range(0, len(symbols) - window.length + 1, WINDOWS_AT_ONCE):
-        some = symbols[first : first + WINDOWS_AT_ONCE + window.length - 1]
+    values, starts, stops = symbols
+    for first in range(0, len(values) - window.length + 1, WINDOWS_AT_ONCE):
+        some = values[first : first + WINDOWS_AT_ONCE + window.length - 1]
         for start, stop, *marks in _pieces(some, first, window.length, slack):
             yield origin + int(starts[start]), origin + int(stops[stop - 1]), *marks
 
